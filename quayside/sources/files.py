@@ -1,0 +1,19 @@
+"""Listing paths on whatever file system the session is configured for."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, sorted. The folder need not exist."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
+    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
