@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.cleaning import canal, logistics, ports, routes, trade
 from quayside.cleaning.audit import AuditTrail
 from quayside.sources import tables
+from quayside.storage import read_table
 
 
 @dataclass(frozen=True)
@@ -41,5 +42,5 @@ def load_clean(spark: SparkSession, data_dir: str, table: tables.Table) -> DataF
     """
     stored = tables.stored_clean_path(spark, data_dir, table)
     if stored:
-        return spark.read.parquet(stored)
+        return read_table(spark, stored)
     return RULES[table.name].clean(tables.load(spark, data_dir, table))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import canal, logistics, overview, ports, routes, trade
-from quayside.runtime import map_concurrently, new_folder, write_table
+from quayside.runtime import map_concurrently
 from quayside.sources.tables import RAW_TABLES, load, small_table
+from quayside.storage import new_folder, write_table
 
 # The reports behind each numbered figure. The summaries belong to none.
 FIGURES = {

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from quayside.cleaning import RULES, load_clean, trade
 from quayside.cleaning.audit import AuditTrail, audit_log
 from quayside.operators.quality import quality_profile
-from quayside.runtime import map_concurrently, new_folder, run_concurrently, write_table
+from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
 from quayside.sources.csv_files import read_exported_csv, write_csv
 from quayside.sources.tables import RAW_TABLES, ROW_NO, Table, load, small_table
+from quayside.storage import new_folder, write_table
 
 PROFILE_SCHEMA = (
     "table_name string, n_rows bigint, n_columns int, null_cells bigint, duplicate_rows bigint"

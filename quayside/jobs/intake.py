@@ -13,14 +13,7 @@ from quayside.functions.numbers import first_where
 from quayside.functions.parsing import parse_date
 from quayside.jobs.cleaning import clean_and_export, write_log
 from quayside.operators.joins import lookup
-from quayside.runtime import (
-    cached,
-    map_concurrently,
-    materialize,
-    new_folder,
-    run_concurrently,
-    write_table,
-)
+from quayside.runtime import cached, map_concurrently, run_concurrently
 from quayside.sources import deliveries
 from quayside.sources.csv_files import read_csv
 from quayside.sources.deliveries import load_deliveries
@@ -35,6 +28,7 @@ from quayside.sources.tables import (
     small_table,
 )
 from quayside.sources.upserts import UpsertTable
+from quayside.storage import materialize, new_folder, write_table
 
 INTAKE_SCHEMA = (
     "dataset string, n_files bigint, rejected_files bigint, rejected_records bigint, "

@@ -9,9 +9,9 @@ from quayside.cleaning import load_clean
 from quayside.cleaning.canal import TOTAL
 from quayside.models.training import held_out_result
 from quayside.operators.joins import lookup
-from quayside.runtime import new_folder, write_table
 from quayside.sources.csv_files import write_csv
 from quayside.sources.tables import CANAL, WATERWAY
+from quayside.storage import new_folder, write_table
 
 MIN_MONTHS = 24
 

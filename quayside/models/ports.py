@@ -15,8 +15,9 @@ from quayside.functions.statistics import varies
 from quayside.models import training
 from quayside.operators.median import exact_median
 from quayside.plans.ports import CONGESTION, HARBOR_SIZES, VOLUME
-from quayside.runtime import materialize, new_folder, run_concurrently, write_table
+from quayside.runtime import run_concurrently
 from quayside.sources.tables import PORTS, ROW_NO, load, small_table
+from quayside.storage import materialize, new_folder, write_table
 
 # Depths in metres are held to this range, so that one wild entry cannot bend the fit.
 PLAUSIBLE_DEPTHS = (0.0, 100.0)
@@ -89,7 +90,7 @@ def port_segments(
         }
     ).withColumn("features", training.feature_vector([F.col(name) for name in PROFILE_MEASURES]))
 
-    if all(mean is None for _, mean, _ in scaling):
+    if all(deviation is None for _, _, deviation in scaling):
         placed = standardized.withColumn("segment", F.lit(0))
     else:
         means = KMeans(k=k, seed=seed, maxIter=20, tol=1e-2, predictionCol="segment")

@@ -22,8 +22,8 @@ from quayside.functions.labels import map_values
 from quayside.functions.numbers import clamp
 from quayside.models import training
 from quayside.operators.ranking import top_frequent
-from quayside.runtime import new_folder
 from quayside.sources.tables import ROUTES, ROW_NO, load
+from quayside.storage import new_folder
 
 # Logarithms are taken against a middling leg, which keeps a feature apart from its square.
 _MIDDLING_KM = 200

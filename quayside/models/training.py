@@ -10,9 +10,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.runtime import run_concurrently, write_table
+from quayside.runtime import run_concurrently
 from quayside.sources.csv_files import write_csv
 from quayside.sources.tables import ROW_NO
+from quayside.storage import write_table
 
 TRAIN = "train"
 TEST = "test"

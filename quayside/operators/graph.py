@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators import graph_blocks
 from quayside.operators.joins import lookup
-from quayside.runtime import block_rows, materialize, new_folder, write_table
+from quayside.runtime import block_rows
+from quayside.storage import list_paths, materialize, new_folder, read_table, write_table
 
 # An edge is a few numbers in NumPy arrays, so a task takes several times as many as it takes rows.
 _EDGES_PER_BLOCK_ROW = 4
@@ -104,7 +105,7 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         improved = offered.groupBy("node").agg(F.min("distance").alias("distance"))
 
-    found = spark.read.schema(improved.schema).option("recursiveFileLookup", True).parquet(folder)
+    found = read_table(spark, *list_paths(spark, folder, "*"), schema=improved.schema)
     return found.groupBy("node").agg(F.min("distance").alias("distance"))
 
 

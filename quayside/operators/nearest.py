@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.geo import AXES, great_circle_km, to_space
 from quayside.functions.numbers import clamp, round_even
 from quayside.operators.joins import lookup
-from quayside.runtime import materialize
+from quayside.storage import materialize
 
 _SPLITS_PER_AXIS = 4
 _SAME_SPOT_KM = 1e-9

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import relative_change
 from quayside.operators.ranking import first_k_per_group
-from quayside.runtime import block_rows, materialize
+from quayside.runtime import block_rows
+from quayside.storage import materialize
 
 # Any series beyond the longest MAX_LONG_SERIES holds less than that fraction of the rows. The two
 # limits also bound the summary tables, which have a row per series and block that meet.

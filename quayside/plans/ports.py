@@ -20,8 +20,8 @@ from quayside.operators.inference import ALPHA, pearson_test
 from quayside.operators.joins import lookup, with_global_stats
 from quayside.operators.nearest import nearest_within
 from quayside.operators.ranking import first_k, top_frequent, top_k
-from quayside.runtime import materialize
 from quayside.sources.tables import PORTS, ROW_NO, load
+from quayside.storage import materialize
 
 CONGESTION = "congestion_index"
 VOLUME = "annual_teu_millions"

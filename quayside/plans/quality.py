@@ -12,7 +12,7 @@ from quayside.functions.parsing import parse_date, parse_number
 from quayside.operators.joins import union_all
 from quayside.operators.quality import count_duplicates, count_violations, quality_profile
 from quayside.operators.series import Series
-from quayside.runtime import map_concurrently, materialize
+from quayside.runtime import map_concurrently
 from quayside.sources.tables import (
     CANAL,
     LOGISTICS,
@@ -25,6 +25,7 @@ from quayside.sources.tables import (
     Table,
     load,
 )
+from quayside.storage import materialize
 
 CODED_COLUMNS = (
     (PORTS, ("anchorage", "drydock", "railway", "harbor_size")),

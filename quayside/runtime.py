@@ -1,21 +1,15 @@
-"""What jobs need from the cluster: a shared folder, a task size and concurrent actions."""
+"""How jobs use the cluster: the size of a task, caching, and concurrent actions."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BLOCK_ROWS_SETTING = "spark.quayside.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 
@@ -25,44 +19,6 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-@cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="quayside-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long
-    as the process.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _local_folder()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as Parquet in place of earlier output, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that it outlives any executor."""
-    return write_table(df, new_folder(df.sparkSession, "stage"))
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while several actions read it. Lost partitions are recomputed."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import null_if_missing
 from quayside.operators.joins import lookup
 from quayside.operators.rows import normalize_columns
-from quayside.runtime import materialize
 from quayside.sources.tables import ROW_NO, WATERWAY, Table, conform
+from quayside.storage import escape_glob, materialize
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -42,7 +42,8 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
         **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
     texts = [name for name, data_type in columns.items() if data_type == "string"]
-    return reader.csv(path).withColumns({name: null_if_missing(F.col(name)) for name in texts})
+    blanked = {name: null_if_missing(F.col(name)) for name in texts}
+    return reader.csv(escape_glob(path)).withColumns(blanked)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = False) -> DataFrame:

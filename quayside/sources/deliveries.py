@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
 from quayside.operators.series import Series
-from quayside.runtime import materialize
-from quayside.sources.files import escape_glob, list_paths
 from quayside.sources.tables import DELIVERIES, RAW_TABLES, Table, load
+from quayside.storage import escape_glob, list_paths, materialize
 
 OK = "ok"
 OVERLONG = "overlong_record"
@@ -25,7 +24,7 @@ OVERLONG = "overlong_record"
 # The quantifiers are possessive, so matching takes linear time and no stack on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A﻿)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 
 _RECORDS_PER_SLICE = 1000

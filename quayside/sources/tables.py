@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.numbers import finite
 from quayside.functions.parsing import parse_as
 from quayside.operators.rows import normalize_columns
-from quayside.sources.files import list_paths
+from quayside.storage import list_paths, read_table
 
 # A row's place in its source file. It decides which row is "first" or "previous".
 ROW_NO = "row_no"
@@ -167,7 +167,7 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     for the raw one, so any report can be run on either.
     """
     path = stored_clean_path(spark, data_dir, table) or f"{data_dir}/{table.name}.parquet"
-    return conform(spark.read.parquet(path), table.columns, table.name)
+    return conform(read_table(spark, path), table.columns, table.name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.joins import anti_join
 from quayside.operators.rows import dedup_first
-from quayside.sources.files import list_paths
+from quayside.storage import list_paths, read_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -43,11 +43,11 @@ class UpsertTable:
         live = [self._folder(number, kind) for number, kind in self._live()]
         if not live:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot = self.spark.read.schema(self.schema).parquet(live[0])
+        snapshot = read_table(self.spark, live[0], schema=self.schema)
         if len(live) == 1:
             return snapshot
         versioned = StructType(list(self.schema)).add(_VERSION, "long")
-        changes = self.spark.read.schema(versioned).parquet(*live[1:])
+        changes = read_table(self.spark, *live[1:], schema=versioned)
         if len(live) > 2:
             changes = dedup_first(changes, self.key, F.desc(_VERSION))
         return self._overlay(snapshot, changes)

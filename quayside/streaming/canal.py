@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from quayside.cleaning.canal import ROLLING_ROWS, TOTAL, by_waterway, with_trends, with_valid_dates
 from quayside.operators.joins import lookup
 from quayside.operators.ranking import first_k_per_group
-from quayside.runtime import cached, new_folder
+from quayside.runtime import cached
 from quayside.sources.tables import CANAL, ROW_NO, WATERWAY
 from quayside.sources.upserts import UpsertTable
+from quayside.storage import new_folder
 from quayside.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 REPORT = (ROW_NO, WATERWAY, "date", TOTAL)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quayside.cleaning.ports import CONGESTION_WEIGHT, risk_score, with_depth
 from quayside.operators.ranking import first_k_per_group, top_k
 from quayside.plans.ports import CONGESTION, rank_by_risk
-from quayside.runtime import new_folder
 from quayside.sources.tables import PORTS, ROW_NO
 from quayside.sources.upserts import UpsertTable
+from quayside.storage import new_folder
 from quayside.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 # A lead in the risk score that rounding to three decimals cannot turn into a tie.

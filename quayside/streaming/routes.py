@@ -10,9 +10,10 @@ from quayside.cleaning.ports import CRITICAL_RISK
 from quayside.cleaning.routes import KM, is_high_risk
 from quayside.operators.joins import lookup
 from quayside.plans.routes import PORT_KEY, start_ports
-from quayside.runtime import cached, materialize, new_folder
+from quayside.runtime import cached
 from quayside.sources import deliveries
 from quayside.sources.tables import DELIVERIES, PORTS, ROUTES, ROW_NO
+from quayside.storage import materialize, new_folder, read_table
 from quayside.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -53,7 +54,7 @@ def stream_route_alerts(
     )
     path = f"{out_dir}/route_alerts"
     run_stream(alerts.writeStream.format("parquet").option("path", path), out_dir, "alerts", pace)
-    return spark.read.schema(alerts.schema).parquet(path)
+    return read_table(spark, path, schema=alerts.schema)
 
 
 def stream_csv_intake(

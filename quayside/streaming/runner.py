@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quayside.sources.files import escape_glob, list_paths
 from quayside.sources.tables import Table, conform
+from quayside.storage import escape_glob, list_paths, read_table
 
 
 @dataclass(frozen=True)
@@ -57,4 +57,4 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """All rows appended to a table so far; none before the first batch."""
     if not list_paths(spark, path, "batch=*"):
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    return read_table(spark, path, schema=schema).drop("batch")

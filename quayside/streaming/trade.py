@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quayside.cleaning import trade
 from quayside.functions.numbers import total
 from quayside.operators.aggregates import value_counts
-from quayside.runtime import new_folder, run_concurrently
+from quayside.runtime import cached, run_concurrently
 from quayside.sources.tables import ROW_NO, TRADE
 from quayside.sources.upserts import UpsertTable
+from quayside.storage import new_folder
 from quayside.streaming.runner import CATCH_UP, Pace, append_batch, read_stream, run_stream
 
 
@@ -57,6 +58,13 @@ def stream_trade_totals(
         )
     )
     stored = UpsertTable(spark, f"{out_dir}/trade_totals", totals.schema, ("year", "reporter"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(stored.upsert)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Spark saves its state by computing the batch, which a replayed upsert would skip.
+            batch.count()
+            stored.upsert(batch, batch_id)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(take_in)
     run_stream(writer, out_dir, "trade_totals", pace)
     return stored.read()
