@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning.audit import FILTERING, AuditTrail, count_rows
 from quayside.functions.labels import cut
-from quayside.functions.numbers import BILLION, round_even
-from quayside.operators.joins import lookup, semi_join
+from quayside.functions.numbers import BILLION, first_where, round_even
+from quayside.operators.joins import salted_lookup, semi_join
 from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
 from quayside.sources.tables import ROW_NO, TRADE
 
@@ -86,10 +86,22 @@ def enrich(flows: DataFrame) -> DataFrame:
     )
 
 
+def valid_reports(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The rows that pass the value, year and self-trade rules, repeats included."""
+    return keep_positive(raw, VALUE).where(in_period(years) & ~is_self_trade())
+
+
+def first_value_of(flow: str) -> Column:
+    """Aggregate: the value of a group's first report of a flow, which is the one ``clean`` keeps.
+
+    A report that needs only values can use this instead of the clean table, and saves a shuffle.
+    """
+    return first_where(F.col(VALUE), F.col("flow") == flow, ROW_NO)
+
+
 def clean(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Drop invalid flows, keep the first report of each, and add the measures."""
-    valid = keep_positive(raw, VALUE).where(in_period(years) & ~is_self_trade())
-    return enrich(dedup_first(valid, TRADE.key, ROW_NO))
+    return enrich(dedup_first(valid_reports(raw, years), TRADE.key, ROW_NO))
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def rejected(raw: DataFrame) -> DataFrame:
         .drop("reports")
     )
     repeats = (
-        lookup(valid, winners, TRADE.key, "inner", nulls_equal=True)
+        salted_lookup(valid, winners, TRADE.key, ROW_NO, "inner", nulls_equal=True)
         .where(F.col(ROW_NO) > F.col("kept_row_no"))
         .withColumn("reason", F.lit("duplicate"))
     )

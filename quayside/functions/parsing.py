@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import finite, flag
+from quayside.functions.numbers import flag
 
 # What spreadsheets and data tools write for a missing value; pandas reads the same list.
 MISSING_TOKENS = (
@@ -63,8 +64,16 @@ def is_number_text(text: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """Whether text is a number without point or exponent that fits 64 bits; null for null."""
-    fits = F.regexp_extract(text, _INTEGER, 1).try_cast("bigint").isNotNull()
-    return F.when(text.isNotNull(), text.rlike(_INTEGER) & fits)
+    value = F.get(_matches(text, _INTEGER), 0).try_cast("bigint")
+    return F.when(text.isNotNull(), value.isNotNull())
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """The group of an anchored pattern, as a list of one text or none.
+
+    Working on this list needs no conditions, in each of which Spark would match the text again.
+    """
+    return F.regexp_extract_all(text, F.lit(pattern))
 
 
 def parse_number(text: Column) -> Column:
@@ -72,7 +81,8 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``12d``, ``0x1p3`` and ``Infinity``.
     """
-    return finite(F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).try_cast("double"))
+    numbers = _matches(text, _DECIMAL).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
 
 
 def parse_integer(text: Column) -> Column:
@@ -82,7 +92,7 @@ def parse_integer(text: Column) -> Column:
     return (
         F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint"))
         .when(size == 0, 0)
-        .when(size.between(1, 1e19) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+        .when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 

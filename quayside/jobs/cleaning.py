@@ -51,7 +51,7 @@ def clean_and_export(raw: DataFrame, table: Table, out_dir: str, read_back: bool
         if read_back:
             write_csv(exported, path)
             return quality_profile(read_exported_csv(spark, path, dict(exported.dtypes)), name).first()
-        profile = quality_profile(exported, name)
+        profile = quality_profile(exported, name, distinct=bool(table.key))
         return run_concurrently(spark, profile.first, lambda: write_csv(exported, path))[0]
 
     def clean() -> Outcome:

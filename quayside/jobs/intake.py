@@ -12,7 +12,7 @@ from quayside.cleaning.audit import AuditTrail, count_rows
 from quayside.functions.numbers import first_where
 from quayside.functions.parsing import parse_date
 from quayside.jobs.cleaning import clean_and_export, write_log
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.runtime import cached, map_concurrently, run_concurrently
 from quayside.sources import deliveries
 from quayside.sources.csv_files import read_csv
@@ -89,14 +89,15 @@ def csv_load_canal_strict(
         refused = verdicts.where(~F.col("accepted")).select(
             "file_id", F.lit("bad_date").alias("refusal")
         )
-        loaded = lookup(rows, refused, ["file_id"], "left_anti").withColumn("date", F.col("day"))
+        loaded = salted_lookup(rows, refused, ["file_id"], "record_no", "left_anti")
+        loaded = loaded.withColumn("date", F.col("day")).drop("day")
         judged = files.join(refused, "file_id", "left")
         set_aside = deliveries.quarantined(
             judged.withColumn("status", F.coalesce("refusal", "status")), records
         )
         run_concurrently(
             spark,
-            lambda: write_table(loaded.drop("day"), f"{out_dir}/loaded/{CANAL.name}"),
+            lambda: write_table(loaded, f"{out_dir}/loaded/{CANAL.name}"),
             lambda: write_table(set_aside, f"{out_dir}/quarantine/{CANAL.name}"),
         )
     return verdicts

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quayside.cleaning import load_clean
 from quayside.cleaning.canal import TOTAL
 from quayside.models.training import held_out_result
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup
 from quayside.sources.csv_files import write_csv
-from quayside.sources.tables import CANAL, WATERWAY
-from quayside.storage import new_folder, write_table
+from quayside.sources.tables import CANAL, ROW_NO, WATERWAY
+from quayside.storage import materialize, new_folder, write_table
 
 MIN_MONTHS = 24
 
@@ -65,10 +65,12 @@ def canal_baseline_forecast(
     folder = f"{out_dir or new_folder(spark, 'models')}/canal_baseline"
     reports = load_clean(spark, data_dir, CANAL)
     normal = reports.where((F.col("is_crisis") == 0) & F.isnotnull(TOTAL))
+    normal = materialize(normal.select(ROW_NO, WATERWAY, "date", "year_month", TOTAL))
     forecasts = write_table(
         forecast_year(normal.where(F.year("date") < year), year), f"{folder}/predictions"
     )
-    tested = lookup(normal, forecasts, [WATERWAY, "year_month"], "inner")
+    actual = normal.where(F.year("date") == year)
+    tested = salted_lookup(actual, forecasts, [WATERWAY, "year_month"], ROW_NO, "inner")
     errors = (F.abs(F.col(name) - F.col(TOTAL)) for name in ("forecast", "flat_mean"))
     write_csv(held_out_result(tested, "mean_absolute_error", *errors), f"{folder}/held_out")
     return forecasts

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import graph_blocks
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.skew import HotKeys
 from quayside.runtime import block_rows
 from quayside.storage import list_paths, materialize, new_folder, read_table, write_table
 
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels, n_arcs = [], None
     for level in count():
         arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        step = partial(graph_blocks.contract, seed=level)
+        step = partial(graph_blocks.merge_connected, seed=level)
         roots = materialize(_in_blocks(arcs, n_arcs, step, "node long, root long, home boolean"))
         parents = roots.groupBy("node").agg(
             F.coalesce(F.min(F.when(F.col("home"), F.col("root"))), F.min("root")).alias("parent")
@@ -86,12 +87,14 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     length = F.col("length")
     improves = near + length < far
 
+    hubs = {end: HotKeys.of(edges, [end]) for end in ("a", "b")}
     edges = edges.withColumns({"distance_a": F.lit(math.inf), "distance_b": F.lit(math.inf)})
     improved = sources.select("node", "distance")
     for iteration in count():
         improved = write_table(improved, f"{folder}/{iteration}")
-        for end in ("a", "b"):
-            offers = lookup(edges, improved.withColumnRenamed("node", end), [end])
+        for end, other_end in (("a", "b"), ("b", "a")):
+            at_end = improved.withColumnRenamed("node", end)
+            offers = salted_lookup(edges, at_end, [end], other_end, hot=hubs[end])
             known = f"distance_{end}"
             edges = offers.withColumn(known, F.least(known, "distance")).drop("distance")
         edges = materialize(edges)
@@ -133,8 +136,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
     received = F.sum(F.col("share") * F.col("score"))
     next_score = ((1 - damping) * baseline + damping * received).alias("score")
     scores = shares.select("id").distinct().withColumn("score", baseline)
+    hubs = HotKeys.of(shares, ["giver"])
     for done in range(1, iterations + 1):
-        passed = lookup(shares, scores.withColumnRenamed("id", "giver"), ["giver"], "inner")
+        givers = scores.withColumnRenamed("id", "giver")
+        passed = salted_lookup(shares, givers, ["giver"], "id", "inner", hot=hubs)
         scores = passed.groupBy("id").agg(next_score)
         if done % _ITERATIONS_PER_STAGE == 0 and done < iterations:
             scores = materialize(scores)
@@ -148,7 +153,9 @@ def _link_shares(links: DataFrame, nodes: DataFrame, even: float) -> DataFrame:
     """
     givers = nodes.select(F.col("node").alias("source"), F.col("id").alias("giver"), "sent")
     takers = nodes.select(F.col("node").alias("target"), "id", F.isnull("sent").alias("is_sink"))
-    numbered = lookup(lookup(links, givers, ["source"]), takers, ["target"])
+    big_takers = HotKeys.of(links, ["target"])
+    numbered = salted_lookup(links, givers, ["source"], "target")
+    numbered = salted_lookup(numbered, takers, ["target"], "giver", hot=big_takers)
     share = F.col("weight") / F.col("sent")
     direct = numbered.select("giver", "id", "is_sink", share.alias("share")).unionByName(
         takers.select(F.lit(_POOL).alias("giver"), "id", "is_sink", F.lit(even).alias("share"))

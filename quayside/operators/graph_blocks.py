@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 
-def contract(batches: Batches, max_rows: int, seed: int) -> Iterator[pa.RecordBatch]:
+def merge_connected(batches: Batches, max_rows: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Map every node of a block to a ``root`` drawn at random from its component in that block.
 
     All blocks rank the nodes alike for one ``seed``. ``home`` marks the nodes whose outgoing

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import HotKeys
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same column names."""
@@ -21,7 +23,7 @@ def lookup(
     how: str = "left",
     nulls_equal: bool = False,
 ) -> DataFrame:
-    """Join ``df``, however skewed, to a ``table`` with one or a few rows per key.
+    """Join ``df`` to a ``table`` that has one or a few rows per key.
 
     Adaptive execution measures ``table`` and broadcasts it if it is small. Otherwise it splits
     the oversized partitions of ``df``, but only if the join sits directly on two shuffles of its
@@ -40,6 +42,30 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    df: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    nulls_equal: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """A ``lookup`` for keys of which one may hold a large share of ``df``.
+
+    Adaptive execution judges skew by compressed bytes and so overlooks masses of similar rows.
+    Here the rows of a hot key are dealt into slices by the hash of ``spread_by``, which a retried
+    task reproduces, and only those keys' rows of ``table`` are copied, once per slice. Pass ``hot``
+    if the keys are known already or are cheaper to measure on another table.
+    """
+    hot = HotKeys.of(df, on) if hot is None else hot
+    if not hot:
+        return lookup(df, table, on, how, nulls_equal)
+    dealt = df.withColumn("_slice", F.pmod(F.hash(spread_by), hot.n_slices()))
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), hot.n_slices() - 1)))
+    return lookup(dealt, copied, [*on, "_slice"], how, nulls_equal).drop("_slice")
+
+
 def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``keys``. Nulls equal each other."""
     return lookup(df, keys.select(*on).distinct(), on, "left_semi", nulls_equal=True)
@@ -66,6 +92,7 @@ def asof_forward(
     marker_day: str,
     series_day: str,
     order_by: str,
+    marker_id: str,
 ) -> DataFrame:
     """Give each marker the first row of its series, by ``order_by``, dated on or after its day.
 
@@ -92,4 +119,4 @@ def asof_forward(
         .where("_asked")
         .select(key, F.col(series_day).alias(marker_day), "match")
     )
-    return lookup(markers, answers, [key, marker_day])
+    return salted_lookup(markers, answers, [key, marker_day], marker_id)

@@ -4,38 +4,36 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import clamp
-from quayside.runtime import block_rows
+from quayside.functions.numbers import clamp, finite
+from quayside.runtime import block_rows, sketch
 
-# One task merges the sketches of all the others, so their number is kept bounded.
-MAX_SKETCHES = 4096
 
-
-def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float | None:
+def exact_median(df: DataFrame, column: str, accuracy: int = 4000) -> float | None:
     """The middle one of a column's finite values, or the mean of the middle two.
 
     Spark's ``median`` gathers every distinct value in one buffer. Clamping a column to a range
     around its middle leaves the median as it is, and leaves only the few distinct values inside
     that range. A quantile sketch with a guaranteed rank error finds the range. Each pass narrows
-    it over a thousandfold at the default ``accuracy``, which affects the cost but not the result.
+    it some 500-fold at the default ``accuracy``, which affects the cost but not the result.
     """
     value = F.col(column)
-    values = df.select(value.cast("double")).where(F.abs(value) < math.inf).coalesce(MAX_SKETCHES)
+    values = df.select(finite(value.cast("double")).alias(column))
     margin = 3 / accuracy
     limit = block_rows(df.sparkSession)
     low, high = -math.inf, math.inf
     # Where the two middle ranks lie among the values strictly between low and high, as shares.
     lower_middle = upper_middle = 0.5
+
+    def inside() -> Column:
+        return F.when((value > low) & (value < high), value)
+
     while True:
         shares = [min(max(s, 0.0), 1.0) for s in (lower_middle - margin, upper_middle + margin)]
-        n_before, bracket = (
-            values.where((value > low) & (value < high))
-            .agg(F.count("*"), F.percentile_approx(value, shares, accuracy))
-            .first()
-        )
+        quantiles = F.percentile_approx(inside(), shares, accuracy)
+        n_before, bracket = sketch(values, F.count(inside()), quantiles).first()
         if n_before == 0:
             return None
         low = bracket[0] if lower_middle > 0 else low
@@ -44,14 +42,13 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float |
             return low
         if 3 * margin * n_before <= limit:
             break
-        n, n_below, n_inside = values.agg(
-            F.count("*"), F.count_if(value <= low), F.count_if((value > low) & (value < high))
-        ).first()
+        counts = values.agg(F.count(value), F.count_if(value <= low), F.count(inside()))
+        n, n_below, n_inside = counts.first()
         if n_inside <= limit:
             break
         lower_middle = ((n + 1) // 2 - n_below) / n_inside
         upper_middle = (n // 2 + 1 - n_below) / n_inside
-    return values.agg(F.median(clamp(value, low, high))).first()[0]
+    return sketch(values, F.median(clamp(value, low, high))).first()[0]
 
 
 def impute_median(df: DataFrame, column: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import AXES, great_circle_km, to_space
 from quayside.functions.numbers import clamp, round_even
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup, union_all
+from quayside.operators.rows import dedup_first
+from quayside.operators.skew import HotKeys
 from quayside.storage import materialize
 
 _SPLITS_PER_AXIS = 4
 _SAME_SPOT_KM = 1e-9
+_NO_SITE = 2**63 - 1
 
 
 def nearest_within(
@@ -32,27 +35,30 @@ def nearest_within(
     position = to_space(F.col("latitude"), F.col("longitude"))
     size = 2 * (max_km + 0.001)
     sites = _one_per_spot(sites.select(F.col("id").alias("site_id"), position.alias("site")))
-    probes = origins.select("id", position.alias("origin"))
+    unmatched = F.struct(F.lit(float(max_km)).alias("distance_km"), F.lit(_NO_SITE).alias("site_id"))
+    probes = origins.select("id", position.alias("origin"), unmatched.alias("best"))
     probes = probes.withColumn("cell", F.explode(_cells_around("origin", size)))
-    matches = None
+    matches = []
     while True:
         sites = materialize(sites.withColumn("cell", _cell("site", size)))
         crowded = sites.groupBy("cell").count().where(F.col("count") > cell_sites).select("cell")
-        any_crowded = not crowded.isEmpty()
-        sparse = lookup(sites, crowded, ["cell"], "left_anti") if any_crowded else sites
-        found = lookup(probes, sparse, ["cell"], "inner").select("id", _match("site"))
-        matches = _best(found if matches is None else found.unionByName(matches))
-        if not any_crowded:
+        busy = HotKeys.of(probes, ["cell"])
+        if crowded.isEmpty():
+            matches.append(_compare(probes, sites, busy))
             break
+        marked = crowded.withColumn("is_crowded", F.lit(True))
+        sites = salted_lookup(sites, marked, ["cell"], "site_id")
+        matches.append(_compare(probes, sites.where(F.isnull("is_crowded")), busy))
+
         size /= _SPLITS_PER_AXIS
-        sites = lookup(sites, crowded, ["cell"], "left_semi")
-        state = materialize(_descend(probes, sites, matches, size, max_km))
-        matches = state.where("is_best").select("id", "match")
-        probes = state.where("is_open").select("id", "origin", "cell")
+        sites = sites.where("is_crowded").drop("is_crowded")
+        state = materialize(_descend(probes, _smaller_cells(sites, size), busy))
+        matches.append(state.where("is_best").select("id", F.col("best").alias("match")))
+        probes = state.where("is_open").drop("is_best", "is_open")
         if probes.isEmpty():
             break
-    within = matches.where(F.col("match.distance_km") <= max_km)
-    return within.select("id", "match.site_id", "match.distance_km")
+    found = union_all(matches).select("id", "match.site_id", "match.distance_km")
+    return dedup_first(found, ["id"], "distance_km", "site_id")
 
 
 def _cell(point: str, size: float) -> Column:
@@ -70,52 +76,53 @@ def _cell_sql(point: str, size: float, shift: tuple[float, ...]) -> str:
     return f"struct({', '.join(indexes)})"
 
 
+def _first_site() -> list[Column]:
+    """Aggregates: the smallest site id of a group, and that site's position."""
+    position = F.struct(*(F.min_by(f"site.{axis}", "site_id").alias(axis) for axis in AXES))
+    return [F.min("site_id").alias("site_id"), position.alias("site")]
+
+
 def _one_per_spot(sites: DataFrame) -> DataFrame:
     """Of sites at the same spot, only the one with the smallest id can ever win."""
-    first = F.struct(*(F.min_by(f"site.{axis}", "site_id").alias(axis) for axis in AXES))
-    spots = sites.groupBy(_cell("site", _SAME_SPOT_KM).alias("spot"))
-    return spots.agg(F.min("site_id").alias("site_id"), first.alias("site")).drop("spot")
+    return sites.groupBy(_cell("site", _SAME_SPOT_KM).alias("spot")).agg(*_first_site()).drop("spot")
+
+
+def _smaller_cells(sites: DataFrame, size: float) -> DataFrame:
+    """Each ``child`` of each cell, with its first site and the box around all its sites."""
+    return sites.groupBy("cell", _cell("site", size).alias("child")).agg(
+        *_first_site(),
+        F.struct(*(F.min(f"site.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"site.{axis}").alias(axis) for axis in AXES)).alias("high"),
+    )
 
 
-def _match(point: str, name: str = "match") -> Column:
+def _match(point: str) -> Column:
     """Distance and site id as one struct, whose order is that of better to worse matches."""
     distance = round_even(great_circle_km(F.col("origin"), F.col(point)), 3)
-    return F.struct(distance.alias("distance_km"), "site_id").alias(name)
+    return F.struct(distance.alias("distance_km"), "site_id")
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("id").agg(F.min("match").alias("match"))
+def _compare(probes: DataFrame, sites: DataFrame, busy: HotKeys) -> DataFrame:
+    """The sites in the probed cells that beat their origin's best match."""
+    pairs = salted_lookup(probes, sites, ["cell"], "id", "inner", hot=busy)
+    return pairs.withColumn("match", _match("site")).where("match < best").select("id", "match")
 
 
-def _descend(
-    probes: DataFrame, sites: DataFrame, matches: DataFrame, size: float, max_km: float
-) -> DataFrame:
-    """Move probes into the smaller cubes, marking each origin's best match and its open probes.
+def _descend(probes: DataFrame, children: DataFrame, busy: HotKeys) -> DataFrame:
+    """Move probes into the smaller cells, marking new best matches and the probes still open.
 
-    The first site of a cube is a real match. The closest corner of the box around its sites, taken
-    with that smallest id, is the best that the cube could still offer.
+    The first site of a cell is a real match. The closest point of the box around its sites, taken
+    with that smallest id, is the best that the cell could still offer.
     """
-    children = sites.groupBy("cell", _cell("site", size).alias("child")).agg(
-        F.min("site_id").alias("site_id"),
-        F.struct(*(F.min_by(f"site.{a}", "site_id").alias(a) for a in AXES)).alias("site"),
-        F.struct(*(F.min(f"site.{a}").alias(a) for a in AXES)).alias("low"),
-        F.struct(*(F.max(f"site.{a}").alias(a) for a in AXES)).alias("high"),
-    )
     origin, low, high = F.col("origin"), F.col("low"), F.col("high")
-    closest = F.struct(*(clamp(origin[a], low[a], high[a]).alias(a) for a in AXES))
-    candidates = (
-        lookup(probes, children, ["cell"], "inner")
+    closest = F.struct(*(clamp(origin[axis], low[axis], high[axis]).alias(axis) for axis in AXES))
+    return (
+        salted_lookup(probes, children, ["cell"], "id", "inner", hot=busy)
         .withColumn("closest", closest)
-        .select("id", "origin", "child", _match("site"), _match("closest", "bound"))
-        .where(F.col("bound.distance_km") <= max_km)
-        .unionByName(matches, allowMissingColumns=True)
-        .withColumn("best", F.min("match").over(Window.partitionBy("id")))
+        .withColumns({"match": _match("site"), "bound": _match("closest")})
+        .where("bound < best")
+        .withColumn("best", F.least("best", F.min("match").over(Window.partitionBy("id"))))
+        .withColumns({"is_best": F.expr("match = best"), "is_open": F.expr("bound < best")})
+        .where("is_best OR is_open")
+        .select("id", "origin", "best", F.col("child").alias("cell"), "is_best", "is_open")
     )
-    return candidates.select(
-        "id",
-        "origin",
-        F.col("child").alias("cell"),
-        "match",
-        (F.col("match") == F.col("best")).alias("is_best"),
-        (F.col("bound") < F.col("best")).alias("is_open"),
-    ).where("is_best OR is_open")

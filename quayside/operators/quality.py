@@ -18,11 +18,15 @@ def _all_columns(df: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
 
 
-def quality_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: rows, columns, null cells, and rows that repeat another in every column."""
+def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> DataFrame:
+    """One row: rows, columns, null cells, and rows that repeat another in every column.
+
+    Finding the repeats shuffles the whole table; set ``distinct`` for one that cannot have any.
+    """
     copies = F.col("_copies")
     nulls_in_row = sum(column.isNull().cast("int") for column in _all_columns(df))
-    return _distinct_rows(df).agg(
+    rows = df.withColumn("_copies", F.lit(1)) if distinct else _distinct_rows(df)
+    return rows.agg(
         F.lit(table_name).alias("table_name"),
         F.zeroifnull(F.sum(copies)).alias("n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),

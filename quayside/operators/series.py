@@ -2,12 +2,12 @@
 
 A plain window puts a whole series in one task. Here only short series take that path. A long one
 is cut into blocks of consecutive rows, each block is windowed by a task of its own, and what it
-needs to know about earlier rows comes from a table with one summary row per block.
+needs to know about earlier rows comes from a table with one summary row per block. ``HotKeys``
+bounds the number of long series and of blocks, so these tables can be broadcast.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -16,14 +16,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import relative_change
 from quayside.operators.ranking import first_k_per_group
-from quayside.runtime import block_rows
+from quayside.operators.skew import HotKeys
 from quayside.storage import materialize
 
-# Any series beyond the longest MAX_LONG_SERIES holds less than that fraction of the rows. The two
-# limits also bound the summary tables, which have a row per series and block that meet.
-MAX_LONG_SERIES = 2_000
-MAX_BLOCKS = 50_000
-
 _BLOCK = "_block"
 _CARRY = "_carry"
 
@@ -46,16 +41,11 @@ class Series:
     @classmethod
     def of(cls, df: DataFrame, key: str, *order_by: str) -> Series:
         """Measure the series of ``df`` and cut those too long for one task into blocks."""
-        limit = block_rows(df.sparkSession)
-        sizes = df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        longest = dict(sizes.orderBy(F.desc("_rows")).take(MAX_LONG_SERIES))
-        if not longest:
+        hot = HotKeys.of(df, [key])
+        if not hot:
             return cls(key, order_by, df, None)
-        if None in longest:
-            raise ValueError(f"The series key {key} holds nulls")
-        is_long = F.coalesce(F.col(key).isin(*longest), F.lit(False))
-        n_blocks = min(math.ceil(sum(longest.values()) / limit), MAX_BLOCKS)
-        ranges = df.where(is_long).repartitionByRange(n_blocks, key, *order_by)
+        is_long = F.isnotnull(key) & hot.is_hot()
+        ranges = df.where(is_long).repartitionByRange(sum(hot.slices.values()), key, *order_by)
         # Range bounds differ between evaluations, so the block numbers are stored once.
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(key, order_by, df.where(~is_long), blocks)

@@ -68,7 +68,8 @@ def canal_marker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event of the marker table, its waterway's first report on or after that day."""
     markers = load(spark, data_dir, MARKERS)
     reports = dated_reports(spark, data_dir).select(WATERWAY, "date", ROW_NO, TOTAL)
-    return asof_forward(markers, reports, WATERWAY, "marker_date", "date", ROW_NO).select(
+    matched = asof_forward(markers, reports, WATERWAY, "marker_date", "date", ROW_NO, "marker_id")
+    return matched.select(
         *markers.columns,
         F.col("match.row_no").alias("matched_row_no"),
         F.col("match.date").alias("matched_date"),

@@ -10,10 +10,10 @@ from quayside.cleaning.ports import CRITICAL_RISK
 from quayside.cleaning.routes import is_high_risk
 from quayside.cleaning.trade import EXPORT, IMPORT, VALUE, value_of
 from quayside.functions.numbers import total
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup
 from quayside.operators.rows import dedup_first
-from quayside.plans.trade import valued_flows
-from quayside.sources.tables import LOGISTICS, PORTS, ROUTES, ROW_NO, TRADE
+from quayside.operators.skew import HotKeys
+from quayside.sources.tables import LOGISTICS, PORTS, ROUTES, ROW_NO, TRADE, load
 
 
 def _port_risk_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,13 @@ def import_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     of the imports for which that risk is known.
     """
     risks = _port_risk_by_country(spark, data_dir).withColumnRenamed("iso3", "partner_iso")
+    flows = load_clean(spark, data_dir, TRADE).where(F.col("flow") == IMPORT)
+    flows = flows.where(F.isnotnull("reporter") & F.isnotnull("partner") & F.isnotnull(VALUE))
+    big_suppliers = HotKeys.of(load(spark, data_dir, TRADE), ["partner_iso"])
     value, risk = F.col(VALUE), F.col("mean_port_risk")
     imports, covered = total(value), total(F.when(risk.isNotNull(), value))
     return (
-        lookup(valued_flows(spark, data_dir, IMPORT), risks, ["partner_iso"])
+        salted_lookup(flows, risks, ["partner_iso"], ROW_NO, hot=big_suppliers)
         .groupBy("year", "reporter")
         .agg(
             F.count("*").alias("n_partners"),

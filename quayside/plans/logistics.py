@@ -11,7 +11,7 @@ from quayside.cleaning.ports import with_depth
 from quayside.functions.numbers import first_where
 from quayside.operators.aggregates import grouped_histogram
 from quayside.operators.inference import ALPHA, corr_matrix, fit_line, pearson_test, ttest_pooled
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup
 from quayside.operators.median import median_split
 from quayside.operators.ranking import top_k
 from quayside.plans import FOCUS_COUNTRY, FOCUS_ISO3
@@ -65,7 +65,7 @@ def _scores_with_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("depth"))
     )
     scored = load(spark, data_dir, LOGISTICS).where(F.isnotnull("lpi_score"))
-    return lookup(scored, depths, ["iso3"], "inner")
+    return salted_lookup(scored, depths, ["iso3"], ROW_NO, "inner")
 
 
 def logistics_depth_test(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:

@@ -17,7 +17,7 @@ from quayside.functions.labels import display_name, map_values
 from quayside.functions.statistics import pearson, zero_if_negligible
 from quayside.operators.aggregates import value_counts
 from quayside.operators.inference import ALPHA, pearson_test
-from quayside.operators.joins import lookup, with_global_stats
+from quayside.operators.joins import salted_lookup, with_global_stats
 from quayside.operators.nearest import nearest_within
 from quayside.operators.ranking import first_k, top_frequent, top_k
 from quayside.sources.tables import PORTS, ROW_NO, load
@@ -132,7 +132,8 @@ def nearest_safe_port(spark: SparkSession, data_dir: str, max_km: float = 300) -
     )
     critical, safe = ports.where("is_critical"), ports.where("is_safe")
     names = safe.select(F.col("id").alias("site_id"), F.col("port_name").alias("safe_port_name"))
-    diversions = lookup(nearest_within(critical, safe, max_km), names, ["site_id"])
+    nearest = materialize(nearest_within(critical, safe, max_km))
+    diversions = salted_lookup(nearest, names, ["site_id"], "id")
     return critical.join(diversions, "id", "left").select(
         F.col("id").alias(ROW_NO),
         "port_name",

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning.trade import VALUE
 from quayside.operators.joins import union_all
-from quayside.operators.median import MAX_SKETCHES
 from quayside.plans.overview import raw_measures
-from quayside.runtime import map_concurrently
+from quayside.runtime import map_concurrently, sketch
 from quayside.sources.tables import PORTS, ROUTES, TRADE, Table, load
 
 QUANTILE_MEASURES = (
@@ -46,7 +45,8 @@ def approx_quantiles(
     """Quantiles of the main measures, each within 0.1% of the values from its true rank."""
     shares = [percent / 100 for percent in percents]
     sketched = union_all(
-        values.coalesce(MAX_SKETCHES).agg(
+        sketch(
+            values,
             F.lit(measure).alias("measure"),
             F.count("value").alias("n"),
             F.percentile_approx("value", shares, 2500).alias("estimates"),
@@ -72,9 +72,8 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def estimates(entities: tuple[Table, dict[str, list[str]]]) -> DataFrame:
         table, columns = entities
-        rows = load(spark, data_dir, table).coalesce(MAX_SKETCHES)
-        sketched = rows.agg(F.array(*(estimate(*item) for item in columns.items())).alias("all"))
-        return sketched.select(F.inline("all"))
+        together = F.array(*(estimate(*item) for item in columns.items())).alias("estimates")
+        return sketch(load(spark, data_dir, table), together).select(F.inline("estimates"))
 
     return union_all(map_concurrently(spark, estimates, ENTITIES))
 
@@ -105,11 +104,9 @@ def approx_busiest_ports(spark: SparkSession, data_dir: str, share: float = 0.00
         F.lit(math.ceil(2 / share)),
         F.lit(math.ceil(40 / share)),
     )
+    routes = load(spark, data_dir, ROUTES).where(F.isnotnull("start_port"))
     return (
-        load(spark, data_dir, ROUTES)
-        .where(F.isnotnull("start_port"))
-        .coalesce(MAX_SKETCHES)
-        .agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
+        sketch(routes, frequent.alias("frequent"), F.count("*").alias("n_total"))
         .select(F.inline("frequent").alias("start_port", "routes_estimate"), "n_total")
         .where(F.col("routes_estimate") >= cutoff * F.col("n_total"))
     )

@@ -5,20 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.cleaning import load_clean
-from quayside.cleaning.trade import EXPORT, IMPORT, PAIR, VALUE, pair_measures, value_of
+from quayside.cleaning.trade import (
+    EXPORT,
+    IMPORT,
+    PAIR,
+    VALUE,
+    first_value_of,
+    pair_measures,
+    valid_reports,
+)
 from quayside.functions.labels import format_value
 from quayside.functions.numbers import BILLION, TRILLION, relative_change, total
 from quayside.operators.graph import pagerank
 from quayside.operators.ranking import argmax_group, first_k_per_group, top_groups
 from quayside.plans import FOCUS_COUNTRY
-from quayside.sources.tables import TRADE, load
+from quayside.sources.tables import ROW_NO, TRADE, load
 
 
-def valued_flows(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
-    """The clean rows of these flows that name both countries and a value."""
-    rows = load_clean(spark, data_dir, TRADE).where(F.col("flow").isin(*flows))
-    return rows.where(F.isnotnull("reporter") & F.isnotnull("partner") & F.isnotnull(VALUE))
+def _valid_reports(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
+    reports = valid_reports(load(spark, data_dir, TRADE))
+    return reports.where(F.col("flow").isin(*flows) & F.isnotnull("reporter"))
+
+
+def _between_countries(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
+    return _valid_reports(spark, data_dir, *flows).where(F.isnotnull("partner"))
+
+
+def _clean_values(reports: DataFrame) -> DataFrame:
+    """The key and value of those clean rows that have a value."""
+    first = reports.groupBy(*TRADE.key).agg(F.min_by(VALUE, ROW_NO).alias(VALUE))
+    return first.where(F.isnotnull(VALUE))
 
 
 def top_exporters(spark: SparkSession, data_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
@@ -67,13 +83,11 @@ def trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_pair_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports against imports for every year and pair of countries, one-way pairs included."""
     return (
-        load_clean(spark, data_dir, TRADE)
-        .where(F.col("flow").isin(EXPORT, IMPORT))
-        .where(F.isnotnull("reporter") & F.isnotnull("partner"))
+        _between_countries(spark, data_dir, EXPORT, IMPORT)
         .groupBy(*PAIR)
         .agg(
-            F.zeroifnull(F.max(value_of(EXPORT))).alias("export_val"),
-            F.zeroifnull(F.max(value_of(IMPORT))).alias("import_val"),
+            F.zeroifnull(first_value_of(EXPORT)).alias("export_val"),
+            F.zeroifnull(first_value_of(IMPORT)).alias("import_val"),
         )
         .withColumns(pair_measures(F.col("export_val"), F.col("import_val")))
     )
@@ -82,7 +96,7 @@ def trade_pair_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_partners_by_reporter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Every country's largest export partners, with their shares of its exports."""
     pairs = (
-        valued_flows(spark, data_dir, EXPORT)
+        _clean_values(_between_countries(spark, data_dir, EXPORT))
         .groupBy("reporter", "partner")
         .agg(total(F.col(VALUE)).alias("exports_usd"))
     )
@@ -99,8 +113,7 @@ def trade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's exports and imports against those of the calendar year before."""
     year_before = Window.partitionBy("reporter", "flow").orderBy("year").rangeBetween(-1, -1)
     return (
-        load_clean(spark, data_dir, TRADE)
-        .where(F.col("flow").isin(EXPORT, IMPORT) & F.isnotnull("reporter") & F.isnotnull(VALUE))
+        _clean_values(_valid_reports(spark, data_dir, EXPORT, IMPORT))
         .groupBy("reporter", "flow", "year")
         .agg(total(F.col(VALUE)).alias("total_usd"))
         .withColumn("previous_usd", F.max("total_usd").over(year_before))
@@ -116,16 +129,17 @@ def trade_mirror_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(sent.isNull(), "importer").when(received.isNull(), "exporter").otherwise("both")
     )
     return (
-        valued_flows(spark, data_dir, EXPORT, IMPORT)
+        _between_countries(spark, data_dir, EXPORT, IMPORT)
         .groupBy(
             "year",
             F.when(is_export, reporter).otherwise(partner).alias("exporter"),
             F.when(is_export, partner).otherwise(reporter).alias("importer"),
         )
         .agg(
-            F.max(value_of(EXPORT)).alias("exporter_usd"),
-            F.max(value_of(IMPORT)).alias("importer_usd"),
+            first_value_of(EXPORT).alias("exporter_usd"),
+            first_value_of(IMPORT).alias("importer_usd"),
         )
+        .where(sent.isNotNull() | received.isNotNull())
         .withColumns({"gap_usd": received - sent, "reported_by": reported_by})
     )
 
@@ -137,6 +151,6 @@ def trade_centrality(
 
     A disruption in a central market spreads furthest.
     """
-    exports = valued_flows(spark, data_dir, EXPORT).where(F.col("year") == year)
-    links = exports.select("reporter", "partner", VALUE).toDF("source", "target", "weight")
+    exports = _between_countries(spark, data_dir, EXPORT).where(F.col("year") == year)
+    links = _clean_values(exports).drop("year", "flow").toDF("source", "target", "weight")
     return pagerank(links, iterations=iterations).toDF("country", "centrality")

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 BLOCK_ROWS_SETTING = "spark.quayside.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
+MAX_SKETCHES = 4096
+_STORED_BYTES_PER_ROW = 16
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -19,6 +21,17 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def is_tiny(df: DataFrame) -> bool:
+    """Whether Spark's size estimate puts all of ``df`` within one block, at no cost of a job."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _STORED_BYTES_PER_ROW * block_rows(df.sparkSession)
+
+
+def sketch(df: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate a whole table into sketches, bounding how many the last task has to merge."""
+    return df.coalesce(MAX_SKETCHES).agg(*aggregates)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while several actions read it. Lost partitions are recomputed."""

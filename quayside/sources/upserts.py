@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.joins import anti_join
 from quayside.operators.rows import dedup_first
-from quayside.storage import list_paths, read_table
+from quayside.storage import list_paths, no_rows, read_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -42,7 +42,7 @@ class UpsertTable:
         """The current rows; none before the first write."""
         live = [self._folder(number, kind) for number, kind in self._live()]
         if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         snapshot = read_table(self.spark, live[0], schema=self.schema)
         if len(live) == 1:
             return snapshot

@@ -27,6 +27,11 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it fall away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet paths as one table. Giving the schema saves the job that would infer it."""
     reader = spark.read if schema is None else spark.read.schema(schema)

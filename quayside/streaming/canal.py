@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.cleaning.canal import ROLLING_ROWS, TOTAL, by_waterway, with_trends, with_valid_dates
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup
 from quayside.operators.ranking import first_k_per_group
 from quayside.runtime import cached
 from quayside.sources.tables import CANAL, ROW_NO, WATERWAY
@@ -26,7 +26,7 @@ def _context(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     covers the longest rolling mean and the last known total.
     """
     starts = arriving.groupBy(WATERWAY).agg(F.min(ROW_NO).alias("start"))
-    history = lookup(stored, starts, [WATERWAY], "inner").select(
+    history = salted_lookup(stored, starts, [WATERWAY], ROW_NO, "inner").select(
         *REPORT,
         F.struct(*TRENDS).alias("before"),
         (F.col(ROW_NO) < F.col("start")).alias("is_lead_in"),

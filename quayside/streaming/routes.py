@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from quayside.cleaning import load_clean
 from quayside.cleaning.ports import CRITICAL_RISK
 from quayside.cleaning.routes import KM, is_high_risk
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_lookup
 from quayside.plans.routes import PORT_KEY, start_ports
 from quayside.runtime import cached
 from quayside.sources import deliveries
 from quayside.sources.tables import DELIVERIES, PORTS, ROUTES, ROW_NO
-from quayside.storage import materialize, new_folder, read_table
+from quayside.storage import materialize, new_folder, no_rows
 from quayside.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -24,24 +24,16 @@ from quayside.streaming.runner import (
 )
 
 
-def stream_route_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Store one alert for every arriving route that is high-risk or starts at a critical port.
-
-    The ports are cleaned once, when the stream starts.
-    """
-    out_dir = out_dir or new_folder(spark, "alerts-stream")
-    ports = materialize(start_ports(load_clean(spark, data_dir, PORTS)))
+def alerts(routes: DataFrame, ports: DataFrame) -> DataFrame:
+    """The routes of positive length that are high-risk or start at one of the critical ports."""
     at_critical_port = F.col("risk_category") == CRITICAL_RISK
     reason = (
         F.when(is_high_risk() & at_critical_port, "both")
         .when(is_high_risk(), "route")
         .when(at_critical_port, "port")
     )
-    routes = read_stream(spark, data_dir, ROUTES, pace).where(F.col(KM) > 0)
-    alerts = (
-        lookup(routes, ports, PORT_KEY)
+    return (
+        salted_lookup(routes.where(F.col(KM) > 0), ports, PORT_KEY, ROW_NO)
         .select(
             ROW_NO,
             "start_port",
@@ -52,9 +44,25 @@ def stream_route_alerts(
         )
         .where(F.isnotnull("reason"))
     )
+
+
+def stream_route_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Store one alert for every arriving route that is high-risk or starts at a critical port.
+
+    The ports are cleaned once, when the stream starts.
+    """
+    out_dir = out_dir or new_folder(spark, "alerts-stream")
     path = f"{out_dir}/route_alerts"
-    run_stream(alerts.writeStream.format("parquet").option("path", path), out_dir, "alerts", pace)
-    return read_table(spark, path, schema=alerts.schema)
+    ports = materialize(start_ports(load_clean(spark, data_dir, PORTS)))
+    routes = read_stream(spark, data_dir, ROUTES, pace)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        append_batch(alerts(batch, ports), path, batch_id)
+
+    run_stream(routes.writeStream.foreachBatch(take_in), out_dir, "route_alerts", pace)
+    return read_appended(spark, path, alerts(no_rows(spark, routes.schema), ports).schema)
 
 
 def stream_csv_intake(

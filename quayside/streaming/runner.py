@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from quayside.sources.tables import Table, conform
-from quayside.storage import escape_glob, list_paths, read_table
+from quayside.storage import escape_glob, list_paths, no_rows, read_table
 
 
 @dataclass(frozen=True)
@@ -56,5 +56,5 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows appended to a table so far; none before the first batch."""
     if not list_paths(spark, path, "batch=*"):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return read_table(spark, path, schema=schema).drop("batch")
