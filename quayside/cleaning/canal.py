@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning.audit import CORRECTION, DATES, OUTLIERS, AuditTrail, count_rows
@@ -10,7 +10,7 @@ from quayside.functions.labels import calendar_parts
 from quayside.functions.numbers import flag, round_even
 from quayside.functions.parsing import parse_date
 from quayside.operators.series import Series
-from quayside.sources.tables import CANAL, ROW_NO, WATERWAY
+from quayside.sources.tables import CANAL, ROW_NO, WATERWAY, load
 
 TOTAL = "total_transits"
 NORMAL = "Normal"
@@ -27,6 +27,11 @@ def with_valid_dates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", parse_date(F.col("date"))).where(F.isnotnull("date"))
 
 
+def load_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports in ``data_dir`` that have a valid date, with their totals as reported."""
+    return with_valid_dates(load(spark, data_dir, CANAL))
+
+
 def by_waterway(reports: DataFrame) -> Series:
     """Reports as one series per waterway, in the order in which they were published."""
     return Series.of(reports, WATERWAY, ROW_NO)

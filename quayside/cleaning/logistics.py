@@ -32,6 +32,11 @@ def out_of_range(score: str) -> Column:
     return ~F.col(score).between(*SCORE_RANGE)
 
 
+def clamp_scores(raw: DataFrame) -> DataFrame:
+    """Move scores that lie off the scale to its nearer end."""
+    return raw.withColumns({name: clamp(F.col(name), *SCORE_RANGE) for name in SCORES})
+
+
 def lpi_category() -> Column:
     """The band of the overall score, upper limits included."""
     return cut(F.col("lpi_score"), CATEGORY_EDGES, CATEGORY_LABELS)
@@ -53,7 +58,7 @@ def above_world_avg(clamped: DataFrame) -> Column:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Clamp the scores, rate each country and keep its first row. The mean includes repeats."""
-    clamped = raw.withColumns({name: clamp(F.col(name), *SCORE_RANGE) for name in SCORES})
+    clamped = clamp_scores(raw)
     rated = clamped.withColumns(
         {
             "lpi_category": lpi_category(),

@@ -28,7 +28,7 @@ from quayside.sources.tables import (
     small_table,
 )
 from quayside.sources.upserts import UpsertTable
-from quayside.storage import materialize, new_folder, write_table
+from quayside.storage import materialize, new_folder, read_table, write_table
 
 INTAKE_SCHEMA = (
     "dataset string, n_files bigint, rejected_files bigint, rejected_records bigint, "
@@ -39,8 +39,13 @@ INTAKE_SCHEMA = (
 def import_csv(
     spark: SparkSession, path: str, table: Table, data_dir: str, multiline: bool = False
 ) -> DataFrame:
-    """Store a source CSV file as the raw table that all other jobs and reports read."""
-    return write_table(read_csv(spark, path, table, multiline), f"{data_dir}/{table.name}.parquet")
+    """Store a source CSV file as the raw table that all other jobs and reports read.
+
+    Raw data cannot be recomputed, so a table that exists already is never replaced.
+    """
+    target = f"{data_dir}/{table.name}.parquet"
+    read_csv(spark, path, table, multiline).write.mode("errorifexists").parquet(target)
+    return read_table(spark, target)
 
 
 def load_dataset(

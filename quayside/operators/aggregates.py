@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import clamp
-from quayside.operators.joins import lookup, with_global_stats
+from quayside.operators.joins import salted_lookup, with_global_stats
 
 
 def column_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -90,9 +90,11 @@ def grouped_histogram(
     """
     values = _values(df, column, [key])
     ranges = values.groupBy(key).agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
-    if groups is not None:
-        ranges = F.broadcast(ranges.where(F.col(key).isin(*groups)))
-    return _count_bins(lookup(values, ranges, [key], "inner"), [key], bins)
+    if groups is None:
+        ranged = salted_lookup(values, ranges, [key], "_value", "inner")
+    else:
+        ranged = values.join(F.broadcast(ranges.where(F.col(key).isin(*groups))), key)
+    return _count_bins(ranged, [key], bins)
 
 
 def _values(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def lookup(
     how: str = "left",
     nulls_equal: bool = False,
 ) -> DataFrame:
-    """Join ``df`` to a ``table`` that has one or a few rows per key.
+    """Join ``df`` to a ``table`` that has one or a few rows per key. Text compares exactly.
 
     Adaptive execution measures ``table`` and broadcasts it if it is small. Otherwise it splits
     the oversized partitions of ``df``, but only if the join sits directly on two shuffles of its

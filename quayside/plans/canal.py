@@ -15,15 +15,15 @@ from quayside.cleaning.canal import (
     TOTAL,
     by_waterway,
     is_normal,
+    load_dated,
     outliers,
     reconcile_totals,
     rounded_trends,
     with_normal_mean,
-    with_valid_dates,
 )
 from quayside.functions.labels import map_values
 from quayside.functions.numbers import first_where, relative_change
-from quayside.operators.aggregates import column_summary, conditional_means
+from quayside.operators.aggregates import column_summary, conditional_means, grouped_histogram
 from quayside.operators.inference import ALPHA, ttest_pooled
 from quayside.operators.joins import asof_forward
 from quayside.operators.series import Series
@@ -37,13 +37,8 @@ DISRUPTIONS = {
 }
 
 
-def dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that have a valid date, with their totals as reported."""
-    return with_valid_dates(load(spark, data_dir, CANAL))
-
-
 def _reconciled(spark: SparkSession, data_dir: str) -> Series:
-    return reconcile_totals(by_waterway(dated_reports(spark, data_dir)))
+    return reconcile_totals(by_waterway(load_dated(spark, data_dir)))
 
 
 def canal_event_markers(
@@ -60,14 +55,14 @@ def canal_event_markers(
         )
         for start, label in markers.items()
     ]
-    per_waterway = dated_reports(spark, data_dir).groupBy(WATERWAY)
+    per_waterway = load_dated(spark, data_dir).groupBy(WATERWAY)
     return per_waterway.agg(F.array(*matches).alias("matches")).select(WATERWAY, F.inline("matches"))
 
 
 def canal_marker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event of the marker table, its waterway's first report on or after that day."""
     markers = load(spark, data_dir, MARKERS)
-    reports = dated_reports(spark, data_dir).select(WATERWAY, "date", ROW_NO, TOTAL)
+    reports = load_dated(spark, data_dir).select(WATERWAY, "date", ROW_NO, TOTAL)
     matched = asof_forward(markers, reports, WATERWAY, "marker_date", "date", ROW_NO, "marker_id")
     return matched.select(
         *markers.columns,
@@ -81,14 +76,14 @@ def canal_timeline(
     spark: SparkSession, data_dir: str, markers: Mapping[date, str] = DISRUPTIONS
 ) -> DataFrame:
     """Each waterway's traffic over time, with the disruptions marked and its peak."""
-    peaked = by_waterway(dated_reports(spark, data_dir)).with_stats(peak_transits=F.max(TOTAL))
+    peaked = by_waterway(load_dated(spark, data_dir)).with_stats(peak_transits=F.max(TOTAL))
     marker = map_values(F.col("date"), markers).alias("marker")
     return peaked.rows().select(ROW_NO, WATERWAY, "date", TOTAL, marker, "peak_transits")
 
 
 def canal_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waterway's mean traffic under each kind of event, with its range around that mean."""
-    flagged = dated_reports(spark, data_dir).where(F.isnotnull("event_flag"))
+    flagged = load_dated(spark, data_dir).where(F.isnotnull("event_flag"))
     mean, low, high = F.col("mean_value"), F.col("min_value"), F.col("max_value")
     return column_summary(flagged, TOTAL, [WATERWAY, "event_flag"]).select(
         WATERWAY,
@@ -102,6 +97,11 @@ def canal_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def canal_traffic_histograms(spark: SparkSession, data_dir: str, bins: int = 12) -> DataFrame:
+    """Each waterway's distribution of monthly traffic, which a pooled histogram would blur."""
+    return grouped_histogram(load_dated(spark, data_dir), WATERWAY, TOTAL, [bins]).drop("bins")
+
+
 def crisis_impact(reports: DataFrame, *by: str) -> DataFrame:
     """Mean traffic in normal and in crisis months, and the loss as a percentage."""
     means = conditional_means(TOTAL, {"normal_mean": is_normal(), "crisis_mean": ~is_normal()})
@@ -111,7 +111,7 @@ def crisis_impact(reports: DataFrame, *by: str) -> DataFrame:
 
 def canal_crisis_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic each waterway loses in crisis months."""
-    return crisis_impact(dated_reports(spark, data_dir), WATERWAY)
+    return crisis_impact(load_dated(spark, data_dir), WATERWAY)
 
 
 def canal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def canal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "blockage_mean": event == "Ever Given Blockage",
         "houthi_mean": event == "Houthi Crisis",
     }
-    per_waterway = dated_reports(spark, data_dir).groupBy(WATERWAY)
+    per_waterway = load_dated(spark, data_dir).groupBy(WATERWAY)
     return per_waterway.agg(F.count("*").alias("n_rows"), *conditional_means(TOTAL, months))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.cleaning.logistics import SCORES
 from quayside.cleaning.ports import with_depth
 from quayside.functions.numbers import first_where
 from quayside.operators.aggregates import grouped_histogram
@@ -56,6 +57,24 @@ def logistics_summary(spark: SparkSession, data_dir: str, focus: str = FOCUS_ISO
     )
 
 
+def country_vs_world(spark: SparkSession, data_dir: str, focus: str = FOCUS_ISO3) -> DataFrame:
+    """The focus country beside the world mean on every score, to show where it falls behind."""
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("score"),
+            first_where(F.col(name), F.col("iso3") == focus, ROW_NO).alias("focus_value"),
+            F.avg(name).alias("world_mean"),
+        )
+        for name in SCORES
+    ]
+    return (
+        load(spark, data_dir, LOGISTICS)
+        .agg(F.array(*comparisons).alias("comparisons"))
+        .select(F.inline("comparisons"))
+        .withColumn("gap", F.col("focus_value") - F.col("world_mean"))
+    )
+
+
 def _scores_with_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows of the index with the mean ``depth`` of their country's ports."""
     depths = (

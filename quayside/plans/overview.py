@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import load_clean
+from quayside.cleaning.canal import load_dated
 from quayside.cleaning.ports import with_depth
 from quayside.functions.labels import map_values
 from quayside.operators.aggregates import column_summary, grouped_histogram
 from quayside.operators.joins import union_all
 from quayside.operators.median import exact_median
 from quayside.plans import FOCUS_COUNTRY, FOCUS_ISO3
-from quayside.plans.canal import crisis_impact, dated_reports
+from quayside.plans.canal import crisis_impact
 from quayside.plans.logistics import logistics_summary
 from quayside.plans.ports import congested_ports, riskiest_ports
 from quayside.plans.trade import top_partners
@@ -60,7 +61,7 @@ def overview_histograms(
 ) -> DataFrame:
     """The distribution of each source's headline measure, at each number of bins."""
     measures = raw_measures(spark, data_dir, HEADLINE_MEASURES)
-    measures["total_transits"] = as_measure(dated_reports(spark, data_dir), "total_transits")
+    measures["total_transits"] = as_measure(load_dated(spark, data_dir), "total_transits")
     values = union_all(measures.values())
     return grouped_histogram(values, "measure", "value", bins, HEADLINE_MEASURES)
 
@@ -108,7 +109,7 @@ def risk_dashboard(
 ) -> DataFrame:
     """The dashboard's key figures as ``(panel, position, label, value)``, for a focus country."""
     scores = logistics_summary(spark, data_dir, iso3)
-    traffic = crisis_impact(dated_reports(spark, data_dir))
+    traffic = crisis_impact(load_dated(spark, data_dir))
     panels = {
         "lpi": _as_bars(scores, {caption: "focus_score", "Monde avg": "mean_score"}),
         "canal": _as_bars(

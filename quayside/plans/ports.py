@@ -15,7 +15,7 @@ from quayside.cleaning.ports import (
 )
 from quayside.functions.labels import display_name, map_values
 from quayside.functions.statistics import pearson, zero_if_negligible
-from quayside.operators.aggregates import value_counts
+from quayside.operators.aggregates import histogram, value_counts
 from quayside.operators.inference import ALPHA, pearson_test
 from quayside.operators.joins import salted_lookup, with_global_stats
 from quayside.operators.nearest import nearest_within
@@ -91,6 +91,11 @@ def riskiest_ports(
     return rank_by_risk(ports, ports.agg(F.max("max_depth")).scalar(), k, threshold)
 
 
+def port_risk_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The distribution of the clean ports' risk scores, for judging where the risk bands cut."""
+    return histogram(load_clean(spark, data_dir, PORTS), "risk_score", [bins]).drop("bins")
+
+
 def ports_summary(
     spark: SparkSession, data_dir: str, threshold: float = CRITICAL_CONGESTION
 ) -> DataFrame:
