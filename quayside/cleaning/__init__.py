@@ -1,7 +1,7 @@
 """The cleaning rules of the five datasets.
 
-Every dataset's module has ``clean(raw)``, which returns the clean rows, and ``audit(raw, cleaned)``,
-which counts what each step did. Neither writes any output; ``quayside.jobs`` does.
+Every dataset's module has ``clean(raw)``, which returns the clean rows, and
+``audit(raw, cleaned)``, which counts what each step did. Storing both is left to ``quayside.jobs``.
 """
 
 from __future__ import annotations

@@ -54,9 +54,9 @@ def total_mismatch(tolerance: int = TOTAL_TOLERANCE) -> Column:
 
 def reconcile_totals(series: Series, tolerance: int = TOTAL_TOLERANCE) -> Series:
     """Distrust all totals of a waterway that has one mismatch, and sum its directions instead."""
-    judged = series.with_stats(_distrusted=F.bool_or(total_mismatch(tolerance)))
+    screened = series.with_stats(_distrusted=F.bool_or(total_mismatch(tolerance)))
     reconciled = F.when(F.col("_distrusted"), both_directions()).otherwise(F.col(TOTAL))
-    return judged.with_columns(total_transits=reconciled).drop("_distrusted")
+    return screened.with_columns(total_transits=reconciled).drop("_distrusted")
 
 
 def rounded_trends() -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning.audit import CORRECTION, FILTERING, AuditTrail, count_rows
 from quayside.functions.labels import threshold_label
-from quayside.functions.numbers import round_even
+from quayside.functions.numbers import all_known, round_even
 from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
 from quayside.sources.tables import ROUTES, ROW_NO
 
@@ -36,8 +36,7 @@ def speed_kmh() -> Column:
 
 def implausible_duration(speeds: tuple[float, float] = PLAUSIBLE_SPEEDS) -> Column:
     """Whether no truck could cover the distance in that time. False if either is unknown."""
-    both_known = F.isnotnull(KM) & F.isnotnull(MINUTES)
-    return F.coalesce(~speed_kmh().between(*speeds), both_known)
+    return F.coalesce(~speed_kmh().between(*speeds), all_known(KM, MINUTES))
 
 
 def typical_minutes(speed: float = TYPICAL_SPEED) -> Column:

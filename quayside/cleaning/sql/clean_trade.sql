@@ -1,6 +1,6 @@
--- uses: judged_trade
+-- uses: screened_trade
 WITH kept AS (
-    SELECT * EXCLUDE (reason) FROM judged_trade WHERE reason IS NULL
+    SELECT * EXCLUDE (reason) FROM screened_trade WHERE reason IS NULL
     QUALIFY row_no = min(row_no) OVER (PARTITION BY year, reporter, partner, flow)
 ), pairs AS (
     SELECT year, reporter, partner,

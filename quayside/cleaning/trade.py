@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning.audit import FILTERING, AuditTrail, count_rows
 from quayside.functions.labels import cut
-from quayside.functions.numbers import BILLION, first_where, round_even
+from quayside.functions.numbers import BILLION, all_known, first_where, round_even
 from quayside.operators.joins import salted_lookup, semi_join
 from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
 from quayside.sources.tables import ROW_NO, TRADE
@@ -78,7 +78,7 @@ def enrich(flows: DataFrame) -> DataFrame:
     """
     pair = Window.partitionBy(F.xxhash64(*PAIR), *PAIR)
     traded = F.bool_or(F.col("flow").isin(EXPORT, IMPORT)).over(pair)
-    defined = traded & F.col("reporter").isNotNull() & F.col("partner").isNotNull()
+    defined = traded & all_known("reporter", "partner")
     exports, imports = (F.zeroifnull(F.max(value_of(f)).over(pair)) for f in (EXPORT, IMPORT))
     measures = {name: F.when(defined, m) for name, m in pair_measures(exports, imports).items()}
     return flows.withColumns(measures).select(
@@ -106,8 +106,8 @@ def clean(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The rows that ``clean`` drops, with the ``reason`` and, for repeats, the ``kept_row_no``."""
-    judged = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE)))
-    valid = judged.where(F.isnull("reason"))
+    screened = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE)))
+    valid = screened.where(F.isnull("reason"))
     winners = (
         valid.groupBy(*TRADE.key)
         .agg(F.min(ROW_NO).alias("kept_row_no"), F.count("*").alias("reports"))
@@ -119,7 +119,7 @@ def rejected(raw: DataFrame) -> DataFrame:
         .where(F.col(ROW_NO) > F.col("kept_row_no"))
         .withColumn("reason", F.lit("duplicate"))
     )
-    return repeats.unionByName(judged.where(F.isnotnull("reason")), allowMissingColumns=True)
+    return repeats.unionByName(screened.where(F.isnotnull("reason")), allowMissingColumns=True)
 
 
 def changes(stored: DataFrame, arriving: DataFrame, *precedence: Column | str) -> DataFrame:
@@ -144,9 +144,9 @@ def changes(stored: DataFrame, arriving: DataFrame, *precedence: Column | str) -
 
 def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
     """Count the rows that each rule removes from those that reach it."""
-    judged = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE)))
+    screened = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE)))
     by_reason = {reason: F.col("reason") == reason for reason in REJECTION_REASONS}
-    counts = count_rows(judged, not_positive=F.col(VALUE) <= 0, **by_reason)
+    counts = count_rows(screened, not_positive=F.col(VALUE) <= 0, **by_reason)
     trail = AuditTrail("Trade", counts.n_rows)
     left = counts.n_rows - counts.value
     trail.check(FILTERING, "values must be positive", counts.not_positive, left)

@@ -19,6 +19,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def all_known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this can be pushed to the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def round_even(value: Column, decimals: int = 0) -> Column:
     """Scale, round half to even and unscale, in doubles, as NumPy does.
 

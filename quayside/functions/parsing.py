@@ -63,9 +63,8 @@ def is_number_text(text: Column) -> Column:
 
 
 def is_integer_text(text: Column) -> Column:
-    """Whether text is a number without point or exponent that fits 64 bits; null for null."""
-    value = F.get(_matches(text, _INTEGER), 0).try_cast("bigint")
-    return F.when(text.isNotNull(), value.isNotNull())
+    """Whether text is a number without point or exponent that fits 64 bits."""
+    return F.get(_matches(text, _INTEGER), 0).try_cast("bigint").isNotNull()
 
 
 def _matches(text: Column, pattern: str) -> Column:

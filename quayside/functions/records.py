@@ -1,0 +1,19 @@
+"""Building several result rows from one input row or one aggregation."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def record(**fields: Any) -> Column:
+    """A struct of named columns and constants."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def as_rows(records: Iterable[Column]) -> Column:
+    """A row for each record. Inside ``agg``, the records may hold aggregates."""
+    return F.inline(F.array(*records))

@@ -39,33 +39,34 @@ class Outcome:
     profile: Row
 
 
-def clean_and_export(raw: DataFrame, table: Table, out_dir: str, read_back: bool) -> Outcome:
-    """Clean one raw table once, then export, profile and audit the stored result.
+def _export(cleaned: DataFrame, table: Table, out_dir: str, read_back: bool) -> Row:
+    """Write the clean rows as CSV and profile them, from those files if ``read_back`` is set."""
+    spark, name = cleaned.sparkSession, table.clean_name
+    rows, path = cleaned.drop(ROW_NO), f"{out_dir}/{name}"
+    if read_back:
+        write_csv(rows, path)
+        return quality_profile(read_exported_csv(spark, path, dict(rows.dtypes)), name).first()
+    profile = quality_profile(rows, name, distinct=bool(table.key))
+    return run_concurrently(spark, profile.first, lambda: write_csv(rows, path))[0]
 
-    With ``read_back``, the profile is taken from the exported CSV files and so proves them.
-    """
-    spark, rules, name = raw.sparkSession, RULES[table.name], table.clean_name
 
-    def export_and_profile(cleaned: DataFrame) -> Row:
-        exported, path = cleaned.drop(ROW_NO), f"{out_dir}/{name}"
-        if read_back:
-            write_csv(exported, path)
-            return quality_profile(read_exported_csv(spark, path, dict(exported.dtypes)), name).first()
-        profile = quality_profile(exported, name, distinct=bool(table.key))
-        return run_concurrently(spark, profile.first, lambda: write_csv(exported, path))[0]
+def clean_and_export(raw: DataFrame, table: Table, out_dir: str, read_back: bool) -> Outcome:
+    """Clean one raw table once, then export, profile and audit the stored result."""
+    spark, rules = raw.sparkSession, RULES[table.name]
 
     def clean() -> Outcome:
-        cleaned = write_table(rules.clean(raw), f"{out_dir}/{name}.parquet")
+        cleaned = write_table(rules.clean(raw), f"{out_dir}/{table.clean_name}.parquet")
         trail, after = run_concurrently(
-            spark, lambda: rules.audit(raw, cleaned), lambda: export_and_profile(cleaned)
+            spark,
+            lambda: rules.audit(raw, cleaned),
+            lambda: _export(cleaned, table, out_dir, read_back),
         )
         return Outcome(cleaned, trail, after)
 
-    outcome, before = run_concurrently(
-        spark, clean, lambda: quality_profile(raw.drop(ROW_NO), table.name).first()
-    )
+    raw_profile = quality_profile(raw.drop(ROW_NO), table.name)
+    outcome, before = run_concurrently(spark, clean, raw_profile.first)
     profiles = small_table(spark, [before, outcome.profile], PROFILE_SCHEMA)
-    write_csv(profiles.coalesce(1), f"{out_dir}/profiles/{name}")
+    write_csv(profiles.coalesce(1), f"{out_dir}/profiles/{table.clean_name}")
     return outcome
 
 
@@ -120,10 +121,12 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     Every input is checked for its required columns before any output is touched.
     """
     out_dir = out_dir or new_folder(spark, "etl")
-    inputs = map_concurrently(spark, lambda table: (load(spark, data_dir, table), table), RAW_TABLES)
-    outcomes = map_concurrently(
-        spark, lambda given: clean_and_export(*given, out_dir, read_back=True), inputs
-    )
+    raw = {table.name: load(spark, data_dir, table) for table in RAW_TABLES}
+
+    def run(table: Table) -> Outcome:
+        return clean_and_export(raw[table.name], table, out_dir, read_back=True)
+
+    outcomes = map_concurrently(spark, run, RAW_TABLES)
     write_log(spark, (outcome.trail for outcome in outcomes), f"{out_dir}/etl_log")
     return small_table(spark, (outcome.profile for outcome in outcomes), PROFILE_SCHEMA)
 

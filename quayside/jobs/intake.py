@@ -96,9 +96,9 @@ def csv_load_canal_strict(
         )
         loaded = salted_lookup(rows, refused, ["file_id"], "record_no", "left_anti")
         loaded = loaded.withColumn("date", F.col("day")).drop("day")
-        judged = files.join(refused, "file_id", "left")
+        screened = files.join(refused, "file_id", "left")
         set_aside = deliveries.quarantined(
-            judged.withColumn("status", F.coalesce("refusal", "status")), records
+            screened.withColumn("status", F.coalesce("refusal", "status")), records
         )
         run_concurrently(
             spark,

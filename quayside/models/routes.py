@@ -59,7 +59,7 @@ def rate_routes(routes: DataFrame, model: LogisticRegressionModel | None) -> Dat
 
 
 def time_routes(routes: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """Add ``predicted_minutes``, always at a plausible speed. Without a model it is the flat one."""
+    """Add ``predicted_minutes``, always at a plausible speed; the flat one without a model."""
     speed = F.coalesce(clamp(F.exp("prediction"), *PLAUSIBLE_SPEEDS), F.lit(TYPICAL_SPEED))
     minutes = clamp(F.col(KM) / speed * 60, 0.0, sys.float_info.max)
     scored = training.predict(model, routes, _speed_features())
@@ -82,14 +82,15 @@ def route_risk_classifier(
     estimator = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4)
     model = training.fit(estimator, routes, _risk_features(), label)
 
-    commonest = top_frequent(routes.where(F.col("split") == training.TRAIN), "risk_level", 1).first()
+    trained_on = routes.where(F.col("split") == training.TRAIN)
+    commonest = top_frequent(trained_on, "risk_level", 1).select("risk_level").scalar()
     return training.publish(
         folder,
         model,
         rate_routes(routes, model).select(ROW_NO, "split", "risk_level", "predicted_level"),
         "accuracy",
         level == F.col("predicted_level"),
-        level == F.lit(commonest.risk_level if commonest else None),
+        level == commonest,
     )
 
 

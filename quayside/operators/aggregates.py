@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import clamp
+from quayside.functions.records import as_rows, record
 from quayside.operators.joins import salted_lookup, with_global_stats
 
 
@@ -38,15 +39,12 @@ def value_counts(df: DataFrame, column: str, domain: Sequence | None = None) ->
     value = F.col(column)
     if domain is None:
         return df.where(value.isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
-    counts = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(member).alias(column),
-            F.count_if(value == member).alias("n"),
+    return df.agg(
+        as_rows(
+            record(position=position, **{column: member}, n=F.count_if(value == member))
+            for position, member in enumerate(domain, start=1)
         )
-        for position, member in enumerate(domain, start=1)
-    ]
-    return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
 
 
 def crosstab(

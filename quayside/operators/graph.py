@@ -11,17 +11,18 @@ import math
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import graph_blocks
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.joins import lookup, salted_lookup, semi_join
 from quayside.operators.skew import HotKeys
 from quayside.runtime import block_rows
 from quayside.storage import list_paths, materialize, new_folder, read_table, write_table
 
 # An edge is a few numbers in NumPy arrays, so a task takes several times as many as it takes rows.
 _EDGES_PER_BLOCK_ROW = 4
+_ITERATIONS_PER_SWEEP = 8
 _ITERATIONS_PER_STAGE = 5
 _POOL = -1
 
@@ -78,31 +79,27 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` are undirected ``(a, b, length)`` with lengths of 0 or more, and ``sources`` has one
     ``(node, distance)`` per starting point. In an iteration every task follows paths through its
     whole block, so iterations count the blocks that a path crosses and not its edges. Edges that
-    can no longer shorten a path are dropped, and the remaining ones move closer together.
+    can no longer shorten a path are dropped, which brings the remaining ones into fewer blocks.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "distances")
-    near = F.least("distance_a", "distance_b")
-    far = F.greatest("distance_a", "distance_b")
-    length = F.col("length")
-    improves = near + length < far
-
     hubs = {end: HotKeys.of(edges, [end]) for end in ("a", "b")}
+    offer = F.least("distance_a", "distance_b") + F.col("length")
+    farther = F.greatest("distance_a", "distance_b")
+    is_pending = offer < farther
+
     edges = edges.withColumns({"distance_a": F.lit(math.inf), "distance_b": F.lit(math.inf)})
     improved = sources.select("node", "distance")
     for iteration in count():
         improved = write_table(improved, f"{folder}/{iteration}")
-        for end, other_end in (("a", "b"), ("b", "a")):
-            at_end = improved.withColumnRenamed("node", end)
-            offers = salted_lookup(edges, at_end, [end], other_end, hot=hubs[end])
-            known = f"distance_{end}"
-            edges = offers.withColumn(known, F.least(known, "distance")).drop("distance")
-        edges = materialize(edges)
-        # No distance found from here on can be below the smallest improvement that is pending.
-        floor, n_edges = edges.agg(F.min(F.when(improves, near + length)), F.count("*")).first()
+        edges = materialize(_with_distances(edges, improved, hubs))
+        if iteration and iteration % _ITERATIONS_PER_SWEEP == 0:
+            edges = materialize(_unfinished_parts(edges, is_pending, hubs["a"]))
+        # No distance found from here on can be below the smallest offer that is pending.
+        floor, n_edges = edges.agg(F.min(F.when(is_pending, offer)), F.count("*")).first()
         if floor is None:
             break
-        edges = edges.where(improves | (floor + length < far))
+        edges = edges.where(is_pending | (floor + F.col("length") < farther))
         offered = _in_blocks(
             edges, n_edges if iteration else None, graph_blocks.relax, "node long, distance double"
         )
@@ -112,6 +109,23 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.min("distance").alias("distance"))
 
 
+def _with_distances(edges: DataFrame, improved: DataFrame, hubs: dict[str, HotKeys]) -> DataFrame:
+    """Bring the distances that edges know of their two ends up to date."""
+    for end, other_end in (("a", "b"), ("b", "a")):
+        known, at_end = f"distance_{end}", improved.withColumnRenamed("node", end)
+        offers = salted_lookup(edges, at_end, [end], other_end, hot=hubs[end])
+        edges = offers.withColumn(known, F.least(known, "distance")).drop("distance")
+    return edges
+
+
+def _unfinished_parts(edges: DataFrame, is_pending: Column, hubs: HotKeys) -> DataFrame:
+    """The edges connected to a pending one. Without the rest, a long road fits in one block."""
+    labels = materialize(connected_components(edges).withColumnRenamed("node", "a"))
+    unfinished = semi_join(labels, edges.where(is_pending), ["a"]).select("component").distinct()
+    nodes = salted_lookup(labels, unfinished, ["component"], "a", "left_semi")
+    return salted_lookup(edges, nodes.select("a"), ["a"], "b", "left_semi", hot=hubs)
+
+
 def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Weighted PageRank of each ``node`` of the links ``(source, target, weight)``, as ``score``.
 

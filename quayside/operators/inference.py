@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.records import record
 from quayside.functions.statistics import (
     complete_pairs,
     correlation_p_value,
@@ -31,9 +32,10 @@ def with_significance(df: DataFrame, p_value: Column, alpha: float = ALPHA) -> D
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` of every two columns ``a`` and ``b``, over the ``n`` rows that have both."""
     pairs = list(combinations_with_replacement(columns, 2))
-    points = F.array(*(F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs))
+    points = F.array(*(record(x=F.col(a), y=F.col(b)) for a, b in pairs))
     # A row of nulls changes no statistic, and gives an empty table its full matrix.
-    padded = df.select(*columns).unionByName(df.sparkSession.range(1).select(), True)
+    blank_row = df.sparkSession.range(1).select()
+    padded = df.select(*columns).unionByName(blank_row, allowMissingColumns=True)
     x, y = F.col("point.x"), F.col("point.y")
     names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
     a, b, r = F.col("names")[0], F.col("names")[1], F.col("r")
@@ -71,12 +73,13 @@ def fit_line(df: DataFrame, x: str, y: str, points: int = 50) -> DataFrame:
     seq, low, high = F.col("seq"), F.col("low"), F.col("high")
     last = points - 1
     at = F.when(seq == last, high).otherwise(low + seq * ((high - low) / last))
+    fitted = F.col("slope") * at + F.col("intercept")
     return (
         df.dropna(subset=[x, y])
         .agg(F.min(x).alias("low"), F.max(x).alias("high"), *linear_fit(x, y))
         .where(F.col("slope").isNotNull())
         .withColumn("seq", F.explode(F.sequence(F.lit(0), F.lit(last))))
-        .select(seq.cast("bigint"), at.alias(x), (F.col("slope") * at + F.col("intercept")).alias(y))
+        .select(seq.cast("bigint"), at.alias(x), fitted.alias(y))
     )
 
 
@@ -90,14 +93,13 @@ def ttest_pooled(
     test is null if a sample is empty or both are constant.
     """
     a, b = F.when(in_first, F.col(column)), F.when(~in_first, F.col(column))
+    squares = F.var_pop(a) * F.count(a) + F.var_pop(b) * F.count(b)
     samples = df.groupBy(*by).agg(
         F.count(a).alias("n_a"),
         F.count(b).alias("n_b"),
         F.avg(a).alias("mean_a"),
         F.avg(b).alias("mean_b"),
-        F.when(varies(a) | varies(b), F.var_pop(a) * F.count(a) + F.var_pop(b) * F.count(b)).alias(
-            "squares"
-        ),
+        F.when(varies(a) | varies(b), squares).alias("squares"),
     )
     dof = F.when(F.col("squares").isNotNull(), F.expr("n_a + n_b - 2"))
     t_stat = F.expr(

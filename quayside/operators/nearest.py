@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import AXES, great_circle_km, to_space
 from quayside.functions.numbers import clamp, round_even
+from quayside.functions.records import record
 from quayside.operators.joins import salted_lookup, union_all
 from quayside.operators.rows import dedup_first
 from quayside.operators.skew import HotKeys
@@ -35,7 +36,7 @@ def nearest_within(
     position = to_space(F.col("latitude"), F.col("longitude"))
     size = 2 * (max_km + 0.001)
     sites = _one_per_spot(sites.select(F.col("id").alias("site_id"), position.alias("site")))
-    unmatched = F.struct(F.lit(float(max_km)).alias("distance_km"), F.lit(_NO_SITE).alias("site_id"))
+    unmatched = record(distance_km=float(max_km), site_id=_NO_SITE)
     probes = origins.select("id", position.alias("origin"), unmatched.alias("best"))
     probes = probes.withColumn("cell", F.explode(_cells_around("origin", size)))
     matches = []
@@ -84,7 +85,8 @@ def _first_site() -> list[Column]:
 
 def _one_per_spot(sites: DataFrame) -> DataFrame:
     """Of sites at the same spot, only the one with the smallest id can ever win."""
-    return sites.groupBy(_cell("site", _SAME_SPOT_KM).alias("spot")).agg(*_first_site()).drop("spot")
+    spots = sites.groupBy(_cell("site", _SAME_SPOT_KM).alias("spot"))
+    return spots.agg(*_first_site()).drop("spot")
 
 
 def _smaller_cells(sites: DataFrame, size: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import percent
+from quayside.functions.records import as_rows, record
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
@@ -37,15 +38,12 @@ def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> D
 
 def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per named rule: the rows that break it, as a count and a percentage."""
-    counts = [
-        F.struct(F.lit(rule).alias("rule"), F.count_if(broken).alias("violations"))
-        for rule, broken in rules.items()
-    ]
-    return (
-        df.agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
-        .select("n_rows", F.inline("counts"))
-        .withColumn("share_pct", percent(F.col("violations"), F.col("n_rows")))
-        .drop("n_rows")
+    counts = {rule: F.count_if(broken) for rule, broken in rules.items()}
+    return df.agg(
+        as_rows(
+            record(rule=rule, violations=n, share_pct=percent(n, F.count("*")))
+            for rule, n in counts.items()
+        )
     )
 
 

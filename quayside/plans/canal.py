@@ -23,6 +23,7 @@ from quayside.cleaning.canal import (
 )
 from quayside.functions.labels import map_values
 from quayside.functions.numbers import first_where, relative_change
+from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import column_summary, conditional_means, grouped_histogram
 from quayside.operators.inference import ALPHA, ttest_pooled
 from quayside.operators.joins import asof_forward
@@ -46,17 +47,16 @@ def canal_event_markers(
 ) -> DataFrame:
     """Each waterway's first published report dated on or after each of a few disruptions."""
     day = F.col("date")
-    matches = [
-        F.struct(
-            F.lit(start).alias("marker_date"),
-            F.lit(label).alias("label"),
-            first_where(day, day >= start, ROW_NO).alias("matched_date"),
-            first_where(F.col(TOTAL), day >= start, ROW_NO).alias(TOTAL),
+    matches = as_rows(
+        record(
+            marker_date=start,
+            label=label,
+            matched_date=first_where(day, day >= start, ROW_NO),
+            total_transits=first_where(F.col(TOTAL), day >= start, ROW_NO),
         )
         for start, label in markers.items()
-    ]
-    per_waterway = load_dated(spark, data_dir).groupBy(WATERWAY)
-    return per_waterway.agg(F.array(*matches).alias("matches")).select(WATERWAY, F.inline("matches"))
+    )
+    return load_dated(spark, data_dir).groupBy(WATERWAY).agg(matches)
 
 
 def canal_marker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

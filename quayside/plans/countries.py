@@ -9,7 +9,7 @@ from quayside.cleaning import load_clean
 from quayside.cleaning.ports import CRITICAL_RISK
 from quayside.cleaning.routes import is_high_risk
 from quayside.cleaning.trade import EXPORT, IMPORT, VALUE, value_of
-from quayside.functions.numbers import total
+from quayside.functions.numbers import all_known, total
 from quayside.operators.joins import salted_lookup
 from quayside.operators.rows import dedup_first
 from quayside.operators.skew import HotKeys
@@ -36,7 +36,7 @@ def import_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     risks = _port_risk_by_country(spark, data_dir).withColumnRenamed("iso3", "partner_iso")
     flows = load_clean(spark, data_dir, TRADE).where(F.col("flow") == IMPORT)
-    flows = flows.where(F.isnotnull("reporter") & F.isnotnull("partner") & F.isnotnull(VALUE))
+    flows = flows.where(all_known("reporter", "partner", VALUE))
     big_suppliers = HotKeys.of(load(spark, data_dir, TRADE), ["partner_iso"])
     value, risk = F.col(VALUE), F.col("mean_port_risk")
     imports, covered = total(value), total(F.when(risk.isNotNull(), value))

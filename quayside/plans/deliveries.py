@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import is_integer_text, is_number_text
-from quayside.sources.deliveries import check_headers, load_deliveries, padded_cells, split_records
+from quayside.functions.parsing import is_integer_text, is_number_text, null_if_missing
+from quayside.sources.deliveries import check_headers, load_deliveries, padded_fields, split_records
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,26 +21,26 @@ def csv_check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, missing cells, duplicate rows and overlong records of every headed file."""
     is_data = (F.col("record_no") > 0) & ~F.col("overlong")
-    # Spark writes nulls and quotes out in JSON, so equal text means equal cells.
     distinct = (
         split_records(_files(spark, data_dir), "dataset", header_row=True)
-        .withColumn("cells", F.when(is_data, padded_cells()))
-        .groupBy("file_id", "dataset", "width", "overlong", F.to_json("cells").alias("row"))
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count("cells").alias("n_rows"),
-            F.sum(F.array_size(F.array_compact("cells"))).alias("n_filled"),
-        )
+        .withColumn("cells", F.when(is_data, F.transform(padded_fields(), null_if_missing)))
+        .groupBy("file_id", "dataset", "width", "overlong", "cells")
+        .agg(F.count("*").alias("copies"))
     )
-    n_rows = F.sum("n_rows")
+
+    def over_records(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.col("copies") * amount.cast("int")))
+
+    n_rows = over_records(F.isnotnull("cells"))
+    nulls_in_record = F.col("width") - F.array_size(F.array_compact("cells"))
     return (
         distinct.groupBy("file_id", "dataset", "width")
         .agg(
             n_rows.alias("n_rows"),
             F.col("width").alias("n_columns"),
-            (n_rows * F.col("width") - F.zeroifnull(F.sum("n_filled"))).alias("null_cells"),
-            (n_rows - F.count("row")).alias("duplicate_rows"),
-            F.sum(F.col("n_records") * F.col("overlong").cast("int")).alias("overlong_records"),
+            over_records(nulls_in_record).alias("null_cells"),
+            (n_rows - F.count("cells")).alias("duplicate_rows"),
+            over_records(F.col("overlong")).alias("overlong_records"),
         )
         .drop("width")
     )
@@ -49,20 +49,27 @@ def csv_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each file would load as, to find numbers that load as text."""
     files = _files(spark, data_dir)
-    cell = F.col("cell")
+    field, kind = F.col("field"), F.col("kind")
+    kind_of_field = (
+        F.when(null_if_missing(field).isNull(), "null")
+        .when(~is_number_text(field), "text")
+        .when(is_integer_text(field), "integer")
+        .otherwise("decimal")
+    )
     counts = (
         split_records(files)
         .where(~F.col("overlong"))
-        .select("file_id", F.posexplode(padded_cells()).alias("index", "cell"))
+        .select("file_id", F.posexplode(padded_fields()).alias("index", "field"))
+        .withColumn("kind", kind_of_field)
         .groupBy("file_id", "index")
         .agg(
-            F.count_if(cell.isNull()).alias("null_cells"),
-            F.count_if(~is_number_text(cell)).alias("text_cells"),
-            F.count_if(~is_integer_text(cell)).alias("not_integers"),
+            F.count_if(kind == "null").alias("null_cells"),
+            F.count_if(kind == "text").alias("text_cells"),
+            F.bool_and(kind == "integer").alias("all_integers"),
         )
     )
     inferred = (
-        F.when(F.col("null_cells") + F.col("not_integers") == 0, "bigint")
+        F.when(F.col("all_integers"), "bigint")
         .when(F.col("text_cells") == 0, "double")
         .otherwise("string")
     )

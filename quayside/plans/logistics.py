@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.cleaning.logistics import SCORES
 from quayside.cleaning.ports import with_depth
 from quayside.functions.numbers import first_where
+from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import grouped_histogram
 from quayside.operators.inference import ALPHA, corr_matrix, fit_line, pearson_test, ttest_pooled
 from quayside.operators.joins import salted_lookup
@@ -59,20 +60,17 @@ def logistics_summary(spark: SparkSession, data_dir: str, focus: str = FOCUS_ISO
 
 def country_vs_world(spark: SparkSession, data_dir: str, focus: str = FOCUS_ISO3) -> DataFrame:
     """The focus country beside the world mean on every score, to show where it falls behind."""
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("score"),
-            first_where(F.col(name), F.col("iso3") == focus, ROW_NO).alias("focus_value"),
-            F.avg(name).alias("world_mean"),
+    is_focus = F.col("iso3") == focus
+    comparisons = as_rows(
+        record(
+            score=name,
+            focus_value=first_where(F.col(name), is_focus, ROW_NO),
+            world_mean=F.avg(name),
         )
         for name in SCORES
-    ]
-    return (
-        load(spark, data_dir, LOGISTICS)
-        .agg(F.array(*comparisons).alias("comparisons"))
-        .select(F.inline("comparisons"))
-        .withColumn("gap", F.col("focus_value") - F.col("world_mean"))
     )
+    compared = load(spark, data_dir, LOGISTICS).agg(comparisons)
+    return compared.withColumn("gap", F.col("focus_value") - F.col("world_mean"))
 
 
 def _scores_with_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quayside.cleaning import load_clean
 from quayside.cleaning.canal import load_dated
 from quayside.cleaning.ports import with_depth
 from quayside.functions.labels import map_values
+from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import column_summary, grouped_histogram
 from quayside.operators.joins import union_all
 from quayside.operators.median import exact_median
@@ -127,8 +128,9 @@ def risk_dashboard(
 
 def _as_bars(summary: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Labelled columns of a one-row summary as numbered rows."""
-    bars = [
-        F.struct(F.lit(label).alias("label"), F.col(name).alias("value"))
-        for label, name in columns.items()
-    ]
-    return summary.select(F.posexplode(F.array(*bars))).select(F.col("pos") + 1, "col.*")
+    return summary.select(
+        as_rows(
+            record(position=position, label=label, value=F.col(name))
+            for position, (label, name) in enumerate(columns.items(), start=1)
+        )
+    )

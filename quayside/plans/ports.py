@@ -34,8 +34,8 @@ CRITICAL_CONGESTION = 0.6
 def port_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ports in each harbor size class."""
     counts = value_counts(load(spark, data_dir, PORTS), "harbor_size", list(HARBOR_SIZES))
-    label = map_values(F.col("harbor_size"), HARBOR_SIZES)
-    return counts.select("position", "harbor_size", label.alias("label"), F.col("n").alias("n_ports"))
+    label = map_values(F.col("harbor_size"), HARBOR_SIZES).alias("label")
+    return counts.select("position", "harbor_size", label, F.col("n").alias("n_ports"))
 
 
 def depth_by_country(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from quayside.cleaning import canal, logistics, ports, routes, trade
 from quayside.functions.labels import year_month
 from quayside.functions.numbers import percent
 from quayside.functions.parsing import parse_date, parse_number
+from quayside.functions.records import as_rows, record
 from quayside.operators.joins import union_all
 from quayside.operators.quality import count_duplicates, count_violations, quality_profile
 from quayside.operators.series import Series
@@ -73,7 +76,7 @@ def quality_profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rows break each validation rule, each rule being judged on its own."""
+    """How many raw rows break each validation rule, each rule being applied on its own."""
     rules = validation_rules()
 
     def violations(table: Table) -> DataFrame:
@@ -111,20 +114,19 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     A corrupted column can have as many values as rows, so they are numbered as a series.
     """
 
-    def frequencies(coded: tuple[Table, tuple[str, ...]]) -> DataFrame:
-        table, names = coded
-        cells = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).cast("string").alias("value"),
-                (F.col(name) if table.columns[name] == "bigint" else F.lit(0)).alias("number"),
+    def frequencies(table: Table, names: tuple[str, ...]) -> DataFrame:
+        cells = as_rows(
+            record(
+                column_name=name,
+                value=F.col(name).cast("string"),
+                number=F.col(name) if table.columns[name] == "bigint" else 0,
             )
             for name in names
-        ]
-        values = load(spark, data_dir, table).select(F.inline(F.array(*cells)))
+        )
+        values = load(spark, data_dir, table).select(cells)
         return _named(table, values.groupBy(*values.columns).agg(F.count("*").alias("n")))
 
-    counts = materialize(union_all(map_concurrently(spark, frequencies, CODED_COLUMNS)))
+    counts = materialize(union_all(starmap(frequencies, CODED_COLUMNS)))
     is_value = F.isnotnull("value")
     return (
         Series.of(counts, "column_name", "number", "value")

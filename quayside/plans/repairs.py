@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import starmap
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import canal, logistics, ports, routes
 from quayside.functions.parsing import strip
+from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import value_counts
 from quayside.operators.joins import anti_join, union_all
 from quayside.operators.median import impute_median
 from quayside.operators.rows import keep_positive
-from quayside.runtime import map_concurrently
 from quayside.sources.tables import (
     CANAL,
     LOGISTICS,
@@ -49,17 +51,18 @@ def _remember(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _changed_cells(repaired: DataFrame, table: Table, rule: str) -> DataFrame:
-    def cell(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("reported")[name].cast("double").alias("reported"),
-            F.col(name).cast("double").alias("repaired"),
+    cells = as_rows(
+        record(
+            table_name=table.name,
+            row_no=F.col(ROW_NO),
+            rule=rule,
+            column_name=name,
+            reported=F.col("reported")[name].cast("double"),
+            repaired=F.col(name).cast("double"),
         )
-
-    cells = F.array(*map(cell, repaired.schema["reported"].dataType.names))
-    return repaired.select(
-        F.lit(table.name).alias("table_name"), ROW_NO, F.lit(rule).alias("rule"), F.inline(cells)
-    ).where(~F.col("reported").eqNullSafe(F.col("repaired")))
+        for name in repaired.schema["reported"].dataType.names
+    )
+    return repaired.select(cells).where(~F.col("reported").eqNullSafe(F.col("repaired")))
 
 
 def repaired_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +90,7 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Joins pass over these in silence, so they explain the gaps in reports that combine tables.
     """
 
-    def unmatched(link: tuple[Table, str, list[tuple[Table, str]]]) -> DataFrame:
-        target, key, users = link
+    def unmatched(target: Table, key: str, users: list[tuple[Table, str]]) -> DataFrame:
         used = union_all(
             value_counts(load(spark, data_dir, table), name).select(
                 F.lit(table.name).alias("table_name"),
@@ -100,9 +102,10 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             for table, name in users
         )
         defined = load(spark, data_dir, target).select(F.col(key).alias("value"))
-        return anti_join(used, defined, ["value"]).withColumn("value", F.col("value").cast("string"))
+        undefined = anti_join(used, defined, ["value"])
+        return undefined.withColumn("value", F.col("value").cast("string"))
 
-    return union_all(map_concurrently(spark, unmatched, LINKS))
+    return union_all(starmap(unmatched, LINKS))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +115,12 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     ``usual`` is the commonest spelling of that country, port or city across all tables.
     """
 
-    def mentions(named: tuple[Table, dict[str, str]]) -> DataFrame:
-        table, kinds = named
-        cells = [
-            F.struct(F.lit(kind).alias("kind"), F.col(name).alias("spelling"))
-            for name, kind in kinds.items()
-        ]
-        return load(spark, data_dir, table).select(F.inline(F.array(*cells)))
+    def mentions(table: Table, kinds: dict[str, str]) -> DataFrame:
+        names = as_rows(record(kind=kind, spelling=F.col(name)) for name, kind in kinds.items())
+        return load(spark, data_dir, table).select(names)
 
     spellings = materialize(
-        union_all(map_concurrently(spark, mentions, NAME_COLUMNS))
+        union_all(starmap(mentions, NAME_COLUMNS))
         .where(F.isnotnull("spelling"))
         .groupBy("kind", "spelling")
         .agg(F.count("*").alias("n_rows"))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning.trade import VALUE
+from quayside.functions.numbers import all_known
+from quayside.functions.records import as_rows, record
 from quayside.operators.joins import union_all
 from quayside.plans.overview import raw_measures
-from quayside.runtime import map_concurrently, sketch
-from quayside.sources.tables import PORTS, ROUTES, TRADE, Table, load
+from quayside.runtime import sketch
+from quayside.sources.tables import PORTS, ROUTES, TRADE, load
 
 QUANTILE_MEASURES = (
     "max_depth",
@@ -24,7 +27,11 @@ QUANTILE_MEASURES = (
 ENTITIES = (
     (
         TRADE,
-        {"reporters": ["reporter"], "partners": ["partner"], "trade_pairs": ["reporter", "partner"]},
+        {
+            "reporters": ["reporter"],
+            "partners": ["partner"],
+            "trade_pairs": ["reporter", "partner"],
+        },
     ),
     (PORTS, {"ports": ["port_name", "country"]}),
     (ROUTES, {"cities": ["destination_city"], "legs": ["start_port", "destination_city"]}),
@@ -54,35 +61,29 @@ def approx_quantiles(
         for measure, values in raw_measures(spark, data_dir, QUANTILE_MEASURES).items()
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return sketched.select("measure", "n", F.explode(by_percent).alias("percent", "estimate")).select(
-        "measure", "percent", "n", "estimate"
-    )
+    estimates = sketched.select("*", F.explode(by_percent).alias("percent", "estimate"))
+    return estimates.select("measure", "percent", "n", "estimate")
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many countries, ports, cities and pairs the raw tables hold: a check on a load."""
 
     def estimate(entity: str, columns: list[str]) -> Column:
-        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-        return F.struct(
-            F.lit(entity).alias("entity"),
-            F.count_if(complete).alias("n_rows"),
-            _distinct_estimate(F.when(complete, F.xxhash64(*columns))).alias("estimate"),
-        )
+        complete = all_known(*columns)
+        distinct = _distinct_estimate(F.when(complete, F.xxhash64(*columns)))
+        return record(entity=entity, n_rows=F.count_if(complete), estimate=distinct)
 
-    def estimates(entities: tuple[Table, dict[str, list[str]]]) -> DataFrame:
-        table, columns = entities
-        together = F.array(*(estimate(*item) for item in columns.items())).alias("estimates")
-        return sketch(load(spark, data_dir, table), together).select(F.inline("estimates"))
-
-    return union_all(map_concurrently(spark, estimates, ENTITIES))
+    return union_all(
+        sketch(load(spark, data_dir, table), as_rows(starmap(estimate, entities.items())))
+        for table, entities in ENTITIES
+    )
 
 
 def approx_reporter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many partners every reporter has and what its median flow is, however large it is."""
+    """Every reporter's number of partners and median flow, estimated however large it is."""
     return (
         load(spark, data_dir, TRADE)
-        .where(F.isnotnull("reporter") & F.isnotnull("partner") & (F.col(VALUE) > 0))
+        .where(all_known("reporter", "partner") & (F.col(VALUE) > 0))
         .groupBy("reporter")
         .agg(
             F.count("*").alias("n_rows"),

@@ -39,7 +39,8 @@ def _clean_values(reports: DataFrame) -> DataFrame:
 
 def top_exporters(spark: SparkSession, data_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
     """The largest exporters of a year, in trillions of dollars."""
-    exports = load(spark, data_dir, TRADE).where((F.col("year") == year) & (F.col("flow") == EXPORT))
+    flows = load(spark, data_dir, TRADE)
+    exports = flows.where((F.col("year") == year) & (F.col("flow") == EXPORT))
     trillions = F.col("total") / TRILLION
     return top_groups(exports, "reporter", VALUE, k).select(
         "position",

@@ -1,4 +1,4 @@
-"""Headed CSV files in the common dialect: double quotes, doubled inside, and no backslash escapes."""
+"""Headed CSV files in the common dialect: double quotes, doubled inside, no backslash escapes."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from quayside.sources.tables import ROW_NO, WATERWAY, Table, conform
 from quayside.storage import escape_glob, materialize
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Left unset, the reader takes NUL for an escape character and drops it from quoted text.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 
 # A file with quoted line breaks can only be read by one task, so exported files are kept modest.
 RECORDS_PER_FILE = 1_000_000
@@ -39,7 +41,7 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
     """
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
     reader = spark.read.schema(schema).options(
-        **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
+        **_READING, lineSep="\n", multiLine=True, mode="FAILFAST"
     )
     texts = [name for name, data_type in columns.items() if data_type == "string"]
     blanked = {name: null_if_missing(F.col(name)) for name in texts}
@@ -53,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = Fal
     becomes a waterway, numbered from 1. Large files are split over many tasks, unless
     ``multiline`` is set for fields that hold line breaks.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    text = spark.read.options(**_READING, multiLine=multiline).csv(path)
     placed = normalize_columns(
         text.select(
             "*",

@@ -92,10 +92,10 @@ def split_records(files: DataFrame, *carried: Column | str, header_row: bool = F
     )
 
 
-def padded_cells() -> Column:
-    """A split record's cells, as many as its header has names, with nulls for missing values."""
+def padded_fields() -> Column:
+    """A split record's fields, filled up with nulls to as many as its header has names."""
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("fields"))
-    return F.concat(F.transform("fields", null_if_missing), padding)
+    return F.concat("fields", padding)
 
 
 def files_of(deliveries: DataFrame, table: Table) -> DataFrame:
@@ -133,7 +133,10 @@ def accepted(records: DataFrame) -> DataFrame:
 def quarantined(files: DataFrame, records: DataFrame) -> DataFrame:
     """Rejected files and overlong records, each with its ``reason`` and its ``text`` as sent."""
     bad_records = records.where(F.isnotnull("rejected_text")).select(
-        "file_id", "record_no", F.lit(OVERLONG).alias("reason"), F.col("rejected_text").alias("text")
+        "file_id",
+        "record_no",
+        F.lit(OVERLONG).alias("reason"),
+        F.col("rejected_text").alias("text"),
     )
     bad_files = files.where(F.col("status") != OK).select(
         "file_id", F.col("status").alias("reason"), F.col("content").alias("text")

@@ -49,7 +49,7 @@ def stream_riskiest_ports(
     pace: Pace = CATCH_UP,
     k: int = 8,
 ) -> DataFrame:
-    """Keep the ranking of the riskiest ports current, storing only ports that can still enter it."""
+    """Keep the ranking of the riskiest ports current, storing only those that can enter it."""
     out_dir = out_dir or new_folder(spark, "ports-stream")
     ports = with_depth(read_stream(spark, data_dir, PORTS, pace)).select(
         ROW_NO, "port_name", "country", "max_depth", CONGESTION

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import trade
-from quayside.functions.numbers import total
+from quayside.functions.numbers import all_known, total
 from quayside.operators.aggregates import value_counts
 from quayside.runtime import cached, run_concurrently
 from quayside.sources.tables import ROW_NO, TRADE
@@ -36,8 +36,8 @@ def stream_clean_trade(
             lambda: stored.upsert(trade.changes(stored.read(), valid, ROW_NO), batch_id),
         )
 
-    judged = reports.withColumn("reason", trade.rejection_reason(trade.lacks_positive_value()))
-    run_stream(judged.writeStream.foreachBatch(take_in), out_dir, "trade_current", pace)
+    screened = reports.withColumn("reason", trade.rejection_reason(trade.lacks_positive_value()))
+    run_stream(screened.writeStream.foreachBatch(take_in), out_dir, "trade_current", pace)
     return stored.read()
 
 
@@ -49,7 +49,7 @@ def stream_trade_totals(
     totals = (
         read_stream(spark, data_dir, TRADE, pace)
         .where(F.col("flow").isin(trade.EXPORT, trade.IMPORT))
-        .where(F.isnotnull("year") & F.isnotnull("reporter"))
+        .where(all_known("year", "reporter"))
         .groupBy("year", "reporter")
         .agg(
             F.count("*").alias("n_rows"),

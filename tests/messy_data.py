@@ -46,7 +46,8 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 ODD_DEPTHS = [None, "", "unknown", "12,5", "12d", "N/A", "NaN", "Infinity", "1e999", "0x1p3", "."]
 ODD_DEPTHS += [" 12.5 ", "\t9\u00a0", "+9", "14.", ".5", "1.35e1", "-3", "0", "1 2", "\u0661\u0662"]
 ODD_DATES = [None, "", "invalid", "2021-02-30", "01/03/2021", "2021-3-1", "2021-03", " 2021-03-01"]
-ODD_DATES += ["2021-03-01\n", "2021-03-01T00", "0000-01-01", "2020-02-29", "2023-02-29", "1900-01-31"]
+ODD_DATES += ["2021-03-01\n", "2021-03-01T00", "0000-01-01", "2020-02-29", "2023-02-29"]
+ODD_DATES += ["1900-01-31", "0001-01-01", "1582-10-10", "9999-12-31"]
 ANSWERS = ["Yes", "Yes", "No", "yes", "Y", " Yes ", "\tYes", "Yes\u00a0", "", None]
 
 
@@ -65,7 +66,8 @@ class _Maker(random.Random):
     def logistics_index(self):
         country, iso3 = self.choice(COUNTRIES)
         scores = {s: self.either(round(self.uniform(0.5, 5.5), 1), ODD_NUMBERS) for s in SCORES}
-        return {"country": country, "iso3": iso3, "rank": self.either(7, [None, 1, 90], 0.5), **scores}
+        rank = self.choice([None, 1, 7, 90])
+        return {"country": country, "iso3": iso3, "rank": rank, **scores}
 
     def ports(self):
         country, iso3 = self.choice(COUNTRIES[: self.choice([4, len(COUNTRIES)])])
@@ -106,6 +108,7 @@ class _Maker(random.Random):
         if waterway == 4:
             north = south = 50
         error = {1: self.choice([0, 5, -6]), 2: self.choice([0, 5, -5])}.get(waterway, 0)
+        total = north + south + error
         flags = [None, "normal", "Houthi Crisis", "Ever Given Blockage"]
         month = f"{self.randint(2019, 2024)}-{self.randint(1, 12):02d}-01"
         return {
@@ -113,12 +116,13 @@ class _Maker(random.Random):
             "date": self.either(month, ODD_DATES),
             "northbound": self.either(north, [None], 0.1),
             "southbound": self.either(south, [None], 0.1),
-            "total_transits": self.either(north + south + error, [None], {5: 0.9}.get(waterway, 0.1)),
+            "total_transits": self.either(total, [None], {5: 0.9}.get(waterway, 0.1)),
             "event_flag": self.either("Normal", flags, {6: 1}.get(waterway, 0.3)),
         }
 
     def road_routes(self):
-        km = self.either(self.randint(1, 14) * 50.0, [*ODD_NUMBERS, 0.0, -3.0, 0.5, 5.0, 99.9], 0.25)
+        odd_lengths = [*ODD_NUMBERS, 0.0, -3.0, 0.5, 5.0, 99.9]
+        km = self.either(self.randint(1, 14) * 50.0, odd_lengths, 0.25)
         city = self.either(f"C{self.randint(1, 150)}", [None, "", "Hub City", "Hub City"])
         return {
             "start_port": self.either(self.choice(PORT_NAMES), ["Port of P0"], 0.2),
@@ -159,7 +163,8 @@ class _Maker(random.Random):
             writer.writerows([cells] * self.choice([1, 1, 1, 2]))
             text.write(self.either("", [ending]))
         content = text.getvalue()
-        return {"dataset": table.name, "content": self.either(content, [content.rstrip("\r\n")], 0.3)}
+        content = self.either(content, [content.rstrip("\r\n")], 0.3)
+        return {"dataset": table.name, "content": content}
 
 
 def messy_tables(seed):

@@ -37,7 +37,7 @@ def month(total, north=None, south=None, flag="Normal", waterway=1):
 
 def legs(*km_and_minutes):
     return [
-        {"start_port": "P", "destination_city": f"C{i}", "distance_km": km, "duration_minutes": time}
+        {"destination_city": f"C{i}", "distance_km": km, "duration_minutes": time}
         for i, (km, time) in enumerate(km_and_minutes)
     ]
 
@@ -152,7 +152,8 @@ def test_a_missing_flag_is_a_crisis(clean):
     rows = clean(CANAL, [month(100), month(60, flag=None)])
     assert column(rows, "is_crisis") == [0, 1]
     assert column(rows, "transit_vs_normal") == [1, 0.6]
-    assert tuple(rows.select("quarter", "quarter_label", "year_month").first()) == (4, "Q4", "2021-11")
+    first = rows.first()
+    assert (first.quarter, first.quarter_label, first.year_month) == (4, "Q4", "2021-11")
 
 
 def test_implausible_durations_are_repaired(clean):

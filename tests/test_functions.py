@@ -40,7 +40,8 @@ def test_integers_must_be_whole_and_fit(apply):
 
 def test_dates_must_be_real_and_written_in_full(apply):
     bad = ["2021-02-29", "2021-3-1", "2021-03", "2021-03-01 ", "2021-03-01\n", "0000-01-01", None]
-    assert apply(parsing.parse_date, ["2020-02-29", *bad]) == [date(2020, 2, 29), *[None] * len(bad)]
+    assert apply(parsing.parse_date, bad) == [None] * len(bad)
+    assert apply(parsing.parse_date, ["2020-02-29"]) == [date(2020, 2, 29)]
 
 
 def test_strict_dates_fail_on_bad_text_but_not_on_nulls(apply):
@@ -87,7 +88,8 @@ def test_bins_and_bands_close_on_opposite_sides(apply):
 
 
 def test_labels(apply):
-    money = apply(lambda value: labels.format_value(value, 2, "$", "T"), [1234.125, -1, None], "double")
+    amounts = [1234.125, -1, None]
+    money = apply(lambda value: labels.format_value(value, 2, "$", "T"), amounts, "double")
     assert money == ["$1234.12T", "$-1.00T", None]
     names = ["Port of Port of A", "port of B", None]
     assert apply(labels.display_name, names) == ["A", "port of B", None]
@@ -108,7 +110,12 @@ def test_a_constant_has_no_correlation_however_it_is_split(spark):
 
 @pytest.mark.parametrize(
     ("a", "b", "degrees"),
-    [((0, 179.5), (0, -179.5), 1), ((89, 0), (89, 180), 2), ((90, 5), (90, 77), 0), ((0, 0), (0, 180), 180)],
+    [
+        ((0, 179.5), (0, -179.5), 1),
+        ((89, 0), (89, 180), 2),
+        ((90, 5), (90, 77), 0),
+        ((0, 0), (0, 180), 180),
+    ],
 )
 def test_distances_cross_the_date_line_and_the_poles(spark, a, b, degrees):
     ends = (geo.to_space(F.lit(north), F.lit(east)) for north, east in (a, b))

@@ -67,7 +67,8 @@ def test_congestion_against_volume_in_each_country(spark, data_dir):
 def test_timeliness_in_the_two_halves(spark, data_dir):
     halves = by_sql(data_dir, "timeliness_halves")
     high, low = ([r["timeliness"] for r in halves if r["lpi_group"] == g] for g in ("high", "low"))
-    scores = [r["lpi_score"] for r in by_sql(data_dir, "typed_logistics") if r["lpi_score"] is not None]
+    index = by_sql(data_dir, "typed_logistics")
+    scores = [row["lpi_score"] for row in index if row["lpi_score"] is not None]
     expected = {
         "median_score": statistics.median(scores) if scores else None,
         "n_high": len(high),

@@ -79,7 +79,9 @@ def test_depths_beat_the_median(spark, sample, tmp_path):
         (port_depth_model, "ports", "max_depth", "99", "predicted_depth"),
     ],
 )
-def test_held_out_labels_have_no_influence(spark, sample, tmp_path, job, table, label, other, prediction):
+def test_held_out_labels_have_no_influence(
+    spark, sample, tmp_path, job, table, label, other, prediction
+):
     rows = [{**r, label: other} if r["row_no"] % 5 == 0 else r for r in read_rows(sample, table)]
     before, after = (
         dict(job(spark, folder).select("row_no", prediction).collect())
@@ -103,13 +105,17 @@ def test_every_eligible_row_gets_its_split_and_a_usable_prediction(spark, reques
     levels = ("Low", "Medium", "High")
 
     rated = route_risk_classifier(spark, data_dir).collect()
-    assert splits(rated) == {r["row_no"]: split(r, r["risk_level"] in levels, "unlabelled") for r in sound}
+    assert splits(rated) == {
+        row["row_no"]: split(row, row["risk_level"] in levels, "unlabelled") for row in sound
+    }
     assert all(row.predicted_level in levels for row in rated)
     timed = route_duration_model(spark, data_dir).collect()
     assert splits(timed) == {r["row_no"]: split(r, r in sound, "repair") for r in routes}
     assert all(0 <= row.predicted_minutes < math.inf for row in timed)
     ports, sounded = by_sql(data_dir, "typed_ports"), port_depth_model(spark, data_dir).collect()
-    assert splits(sounded) == {p["row_no"]: split(p, p["max_depth"] is not None, "missing") for p in ports}
+    assert splits(sounded) == {
+        port["row_no"]: split(port, port["max_depth"] is not None, "missing") for port in ports
+    }
     assert all(math.isfinite(row.predicted_depth) for row in sounded)
 
 
@@ -125,7 +131,8 @@ def test_one_training_row_is_enough(spark, tmp_path):
 
 def test_segments_are_tight_and_measured_from_their_means(spark, data_dir, sample, tmp_path):
     rows = port_segments(spark, data_dir, str(tmp_path)).collect()
-    profiles = {p["row_no"]: [p[m] for m in PROFILE_MEASURES] for p in by_sql(data_dir, "clean_ports")}
+    ports = by_sql(data_dir, "clean_ports")
+    profiles = {port["row_no"]: [port[name] for name in PROFILE_MEASURES] for port in ports}
     assert sorted(r.row_no for r in rows) == sorted(n for n, p in profiles.items() if None not in p)
     assert len(read_rows_of(spark, tmp_path / "port_segments/scaling")) == len(PROFILE_MEASURES)
     if not rows:
@@ -171,7 +178,12 @@ def test_forecasts_beat_a_flat_mean(spark, sample, tmp_path):
 def test_a_forecast_recovers_season_and_trend_and_stops_at_zero(spark, tmp_path):
     def reports(waterway, years, traffic):
         return [
-            {"waterway_id": waterway, "date": f"{y}-{m:02d}-01", "total_transits": traffic(y - 2024, m), "event_flag": "Normal"}
+            {
+                "waterway_id": waterway,
+                "date": f"{y}-{m:02d}-01",
+                "total_transits": traffic(y - 2024, m),
+                "event_flag": "Normal",
+            }
             for y in years
             for m in range(1, 13)
         ]
@@ -181,4 +193,5 @@ def test_a_forecast_recovers_season_and_trend_and_stops_at_zero(spark, tmp_path)
     too_short = reports(3, [2023, 2023, 2024], lambda t, m: 5)
     folder = write_tables(tmp_path, canal_traffic=growing + dying + too_short)
     rows = canal_baseline_forecast(spark, folder).orderBy("waterway_id", "year_month").collect()
-    assert [r.forecast for r in rows] == pytest.approx([1000 + m * m for m in range(1, 13)] + [0] * 12)
+    expected = [1000 + m * m for m in range(1, 13)] + [0] * 12
+    assert [row.forecast for row in rows] == pytest.approx(expected)

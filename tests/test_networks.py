@@ -11,7 +11,7 @@ import pytest
 from quayside.operators.allocation import assign_within_capacity
 from quayside.operators.graph import connected_components, pagerank, shortest_distances
 from quayside.operators.nearest import nearest_within
-from quayside.plans import rerouting
+from quayside.plans import rerouting, road_network
 from quayside.plans.ports import nearest_safe_port
 from quayside.plans.trade import trade_centrality
 from quayside.sources.tables import small_table
@@ -72,7 +72,11 @@ def nearest(place, sites, max_km=300):
 
 def road_edges(data_dir):
     return {
-        leg["row_no"]: (("port", leg["start_port"]), ("city", leg["destination_city"]), leg["distance_km"])
+        leg["row_no"]: (
+            ("port", leg["start_port"]),
+            ("city", leg["destination_city"]),
+            leg["distance_km"],
+        )
         for leg in by_sql(data_dir, "road_legs")
     }
 
@@ -84,7 +88,8 @@ def tangled_graph(chain_length):
     chain, spokes, mesh = ids[300:], ids[:150], ids[150:299]
     pairs = [*pairwise(chain), *((spokes[0], end) for end in spokes[1:]), (ids[299], ids[299])]
     pairs += [draw.sample(mesh, 2) for _ in range(250)]
-    return [(a, b, draw.choice([0.0, 0.1, 2.5, 40.0])) for a, b in pairs], [chain[0], spokes[5], *mesh[:9]]
+    edges = [(a, b, draw.choice([0.0, 0.1, 2.5, 40.0])) for a, b in pairs]
+    return edges, [chain[0], spokes[5], *mesh[:9]]
 
 
 def test_components_across_many_blocks(spark, tiny_blocks):
@@ -96,7 +101,7 @@ def test_components_across_many_blocks(spark, tiny_blocks):
 
 
 def test_shortest_distances_across_many_blocks(spark, tiny_blocks):
-    edges, sources = tangled_graph(chain_length=12)
+    edges, sources = tangled_graph(chain_length=70)
     starts = small_table(spark, [(node, 0.0) for node in sources], "node bigint, distance double")
     found = shortest_distances(small_table(spark, edges, EDGES), starts)
     assert dict(found.collect()) == pytest.approx(dijkstra(edges, sources))
@@ -110,7 +115,7 @@ def test_road_networks(spark, data_dir):
         first_leg = min(row_no for row_no, (port, _, _) in edges.items() if port in places)
         sizes = {"network_id": first_leg, "n_ports": kinds["port"], "n_cities": kinds["city"]}
         expected += [{"kind": kind, "name": name, **sizes} for kind, name in places]
-    assert_same_rows(rerouting.road_network_groups(spark, data_dir), expected)
+    assert_same_rows(road_network.road_network_groups(spark, data_dir), expected)
 
 
 def test_road_distances(spark, data_dir):
@@ -118,15 +123,19 @@ def test_road_distances(spark, data_dir):
     ports = by_sql(data_dir, "clean_ports")
     targets = {("port", p["port_name"]) for p in ports if p["risk_category"] == "Faible"}
     shortest = dijkstra(edges, targets & {port for port, _, _ in edges})
+    direct = defaultdict(list)
+    for port, city, km in edges:
+        if port in targets:
+            direct[city].append(km)
     expected = [
         {
             "destination_city": city[1],
             "shortest_km": shortest.get(city),
-            "direct_km": min((km for p, c, km in edges if c == city and p in targets), default=None),
+            "direct_km": min(direct[city], default=None),
         }
         for city in {city for _, city, _ in edges}
     ]
-    assert_same_rows(rerouting.road_distance_to_low_risk_port(spark, data_dir), expected)
+    assert_same_rows(road_network.road_distance_to_low_risk_port(spark, data_dir), expected)
 
 
 def test_a_road_of_thousands_of_legs(spark, tmp_path):
@@ -137,14 +146,15 @@ def test_a_road_of_thousands_of_legs(spark, tmp_path):
     random.Random(1).shuffle(legs)
     port = {"port_name": "P0", "max_depth": "10", "congestion_index": 0.1}
     folder = write_tables(tmp_path, road_routes=legs, ports=[port])
-    groups = rerouting.road_network_groups(spark, folder).drop("kind", "name").distinct()
+    groups = road_network.road_network_groups(spark, folder).drop("kind", "name").distinct()
     assert rows_of(groups) == [{"network_id": 1, "n_ports": 2501, "n_cities": 2500}]
-    distances = rerouting.road_distance_to_low_risk_port(spark, folder).drop("direct_km")
+    distances = road_network.road_distance_to_low_risk_port(spark, folder).drop("direct_km")
     assert dict(distances.collect()) == {f"P{i}": 2 * i + 1 for i in range(2500)}
 
 
 def test_trade_centrality(spark, data_dir):
-    flows = [r for r in by_sql(data_dir, "valued_flows") if (r["year"], r["flow"]) == (2023, "Export")]
+    flows = by_sql(data_dir, "valued_flows")
+    flows = [row for row in flows if (row["year"], row["flow"]) == (2023, "Export")]
     scores = power_iteration([(r["reporter"], r["partner"], r["trade_value_usd"]) for r in flows])
     assert dict(trade_centrality(spark, data_dir).collect()) == pytest.approx(scores, rel=1e-12)
 
@@ -221,8 +231,12 @@ def test_assignments_respect_capacity_and_leave_no_cheaper_room(spark, tiny_bloc
 
 def test_a_rerouting_plan_covers_the_displaced_cities_within_capacity(spark, data_dir):
     risks = {row["row_no"]: row for row in by_sql(data_dir, "route_port_risk")}
-    legs = {(r["start_port"], r["destination_city"]): r | risks[r["row_no"]] for r in by_sql(data_dir, "road_legs")}
-    displaced = [key for key, r in legs.items() if r["choice"] == 1 and r["risk_category"] == "Critique"]
+    legs = {
+        (leg["start_port"], leg["destination_city"]): leg | risks[leg["row_no"]]
+        for leg in by_sql(data_dir, "road_legs")
+    }
+    nearest_legs = {ends: leg for ends, leg in legs.items() if leg["choice"] == 1}
+    displaced = [ends for ends, leg in nearest_legs.items() if leg["risk_category"] == "Critique"]
     plan = rerouting.capacity_rerouting_plan(spark, data_dir).collect()
     assert sorted((row.closed_port, row.destination_city) for row in plan) == sorted(displaced)
     load = Counter()
@@ -230,15 +244,20 @@ def test_a_rerouting_plan_covers_the_displaced_cities_within_capacity(spark, dat
         assert (row.status == "rerouted") == (row.new_port is not None)
         if row.new_port is not None:
             leg = legs[row.new_port, row.destination_city]
-            assert leg["risk_score"] <= 0.7 and leg["distance_km"] == row.new_km and row.extra_km >= 0
+            assert leg["risk_score"] <= 0.7
+            assert leg["distance_km"] == row.new_km and row.extra_km >= 0
             load[row.new_port_row_no] += row.demand_teu
             assert load[row.new_port_row_no] <= row.spare_teu
 
 
 def test_a_full_port_sends_cities_on_to_the_next(spark, tmp_path):
+    def port(name, depth, **figures):
+        return {"port_name": name, "iso3": "X", "max_depth": depth, **figures}
+
     ports = [
-        {"port_name": name, "iso3": "X", "max_depth": depth, "congestion_index": congestion, "annual_teu_millions": volume}
-        for name, depth, congestion, volume in [("Shut", "2", 0.9, 4), ("Near", "20", 0.2, 4), ("Far", "20", 0.2, 5)]
+        port("Shut", "2", congestion_index=0.9, annual_teu_millions=4),
+        port("Near", "20", congestion_index=0.2, annual_teu_millions=4),
+        port("Far", "20", congestion_index=0.2, annual_teu_millions=5),
     ]
     reach = {"A": {"Near": 20, "Far": 90}, "B": {"Near": 30, "Far": 50}, "C": {"Near": 40}, "D": {}}
     legs = [

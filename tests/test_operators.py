@@ -89,7 +89,11 @@ def test_the_first_row_of_each_key_survives_any_partitioning(spark, keys):
 def test_series_match_pandas_at_any_block_size(spark, block_rows):
     draw = random.Random(block_rows)
     rows = [
-        (draw.choice([1, 1, 1, 2, i]), i * 7 - 500, None if 60 < i < 130 else draw.choice([None, 0, i, -i]))
+        (
+            draw.choice([1, 1, 1, 2, i]),
+            i * 7 - 500,
+            None if 60 < i < 130 else draw.choice([None, 0, i, -i]),
+        )
         for i in range(200)
     ]
     table = small_table(spark, draw.sample(rows, len(rows)), "key bigint, at bigint, value bigint")
@@ -122,7 +126,8 @@ def test_series_match_pandas_at_any_block_size(spark, block_rows):
 def test_ties_between_groups_go_to_the_smaller_key(spark):
     rows = [("b", 1), ("b", 1), ("a", 2), ("c", None), ("d", -1), (None, 99)]
     table = small_table(spark, rows, "key string, value double")
-    assert column(ranking.top_groups(table, "key", "value", 3), "key", "position") == ["a", "b", "c"]
+    largest = ranking.top_groups(table, "key", "value", 3)
+    assert column(largest, "key", "position") == ["a", "b", "c"]
     assert column(ranking.top_frequent(table, "key", 2), "key", "position") == ["b", "a"]
     assert dict(aggregates.value_counts(table, "key").collect()) == {"a": 1, "b": 2, "c": 1, "d": 1}
 
@@ -139,11 +144,12 @@ def test_null_keys_match_only_when_asked(spark):
 
 def test_column_names_are_normalized_unless_they_collide(spark):
     table = spark.range(1).select("id", "id")
-    assert normalize_columns(table.toDF(" LPI Score ", "Max-Depth")).columns == ["lpi_score", "max-depth"]
+    normalized = normalize_columns(table.toDF(" LPI Score ", "Max-Depth"))
+    assert normalized.columns == ["lpi_score", "max-depth"]
     with pytest.raises(ValueError, match="lpi_score"):
         normalize_columns(table.toDF("LPI Score", "lpi_score"))
 
 
 def test_a_profile_counts_rows_with_nulls_as_duplicates(spark):
-    table = small_table(spark, [(1, None), (1, None), (2, "x")], "a int, b string").toDF("a.b", "count")
+    table = small_table(spark, [(1, None), (1, None), (2, "x")], "`a.b` int, count string")
     assert tuple(quality.quality_profile(table, "t").first()) == ("t", 3, 2, 2, 1)

@@ -49,7 +49,8 @@ def test_quantiles(spark, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    found = {row.entity: row for row in sketches.approx_distinct_entities(spark, data_dir).collect()}
+    estimates = sketches.approx_distinct_entities(spark, data_dir).collect()
+    found = {row.entity: row for row in estimates}
     assert len(found) == 6
     for table, entities in sketches.ENTITIES:
         rows = read_rows(data_dir, table.name)

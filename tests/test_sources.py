@@ -15,7 +15,9 @@ from quayside.sources.tables import CANAL, ROUTES, load, small_table
 from quayside.sources.upserts import UpsertTable
 from tests.support import column, read_csv_folder, rows_of, settings
 
-ROUTE_HEADER = "Risk Level, Start Port ,destination_city,notes,COUNTRY_ISO,Distance Km,duration_minutes"
+ROUTE_HEADER = (
+    "Risk Level, Start Port ,destination_city,notes,COUNTRY_ISO,Distance Km,duration_minutes"
+)
 
 
 def test_columns_are_taken_by_normalized_name_and_given_their_types(spark, tmp_path):
@@ -34,7 +36,10 @@ def test_columns_are_taken_by_normalized_name_and_given_their_types(spark, tmp_p
     pq.write_table(pa.table(given), folder / "road_routes.parquet")
     routes = load(spark, str(folder), ROUTES)
     assert dict(routes.dtypes) == ROUTES.columns
-    assert routes.collect() == [(1, "7", "A", None, 12.5, None, "Low"), (2, "8", "B", None, None, 3, None)]
+    assert routes.collect() == [
+        (1, "7", "A", None, 12.5, None, "Low"),
+        (2, "8", "B", None, None, 3, None),
+    ]
 
 
 def test_a_split_csv_file_is_numbered_in_file_order(spark, tmp_path):
@@ -66,12 +71,16 @@ def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
     # Random strings of the characters that CSV readers and writers treat specially.
     draw = random.Random(9)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "\ufeff", "\U0001f6a2", "'"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "\ufeff", "'"]
+    pieces += ["\U0001f6a2", "\0", "\x1a", "\x85", "\u2028"]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randint(0, 5)))
 
-    rows = [(text(), i, draw.random() * 10.0 ** draw.randint(-300, 300), text()) for i in range(4000)]
+    def number():
+        return draw.random() * 10.0 ** draw.randint(-300, 300)
+
+    rows = [(text(), i, number(), text()) for i in range(4000)]
     rows += [("NA", -1, None, None), (None, -2, 5e-324, "x" * 100_000)]
     table = small_table(spark, rows, "first string, row_no bigint, number double, last string")
     write_csv(table, str(tmp_path))

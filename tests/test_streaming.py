@@ -74,7 +74,7 @@ def test_late_rows_restarts_and_a_replayed_batch(spark, messy, tmp_path, job):
 def test_rejections_are_counted_by_rule(spark, messy, tmp_path):
     stream_clean_trade(spark, messy, str(tmp_path))
     counts = spark.read.parquet(f"{tmp_path}/trade_rejections").select("reason", "n").collect()
-    expected = Counter(row["reason"] for row in by_sql(messy, "judged_trade") if row["reason"])
+    expected = Counter(row["reason"] for row in by_sql(messy, "screened_trade") if row["reason"])
     assert dict(counts) == expected
 
 
