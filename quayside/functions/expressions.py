@@ -1,4 +1,4 @@
-"""Building several result rows from one input row or one aggregation."""
+"""Helpers for writing expressions: structs, constant arrays, names and rows made of structs."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ def record(**fields: Any) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts without line breaks, built in one call to the JVM, not one each."""
+    return F.split(F.lit("\n".join(texts)), "\n")
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_rows(records: Iterable[Column]) -> Column:
     """A row for each record. Inside ``agg``, the records may hold aggregates."""
     return F.inline(F.array(*records))

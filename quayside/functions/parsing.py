@@ -8,6 +8,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import text_array
 from quayside.functions.numbers import flag
 
 # What spreadsheets and data tools write for a missing value; pandas reads the same list.
@@ -47,7 +48,7 @@ def strip(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and missing-value tokens; other text stays as it is."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(text_array(MISSING_TOKENS), text), text)
 
 
 def normalize_name(name: Column) -> Column:

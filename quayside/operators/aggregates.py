@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.numbers import clamp
-from quayside.functions.records import as_rows, record
 from quayside.operators.joins import salted_lookup, with_global_stats
 
 

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.records import record
+from quayside.functions.expressions import record
 from quayside.functions.statistics import (
     complete_pairs,
     correlation_p_value,

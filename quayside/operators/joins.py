@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import quoted
 from quayside.operators.skew import HotKeys
 
 
@@ -30,15 +31,13 @@ def lookup(
     own, which is not so when ``table`` has just been grouped by the same key. Adding the key's
     hash to the join key guarantees those shuffles, and gives the sorts a cheap numeric prefix.
     """
-    types = dict(df.dtypes)
     renamed = {name: f"_other_{name}" for name in on}
-    left = [F.col(name) for name in on]
-    right = [F.col(other) for other in renamed.values()]
-    same_hash = F.xxhash64(*left) == F.xxhash64(
-        *(column.try_cast(types[name]) for name, column in zip(on, right))
-    )
-    same_key = [a.eqNullSafe(b) if nulls_equal else a == b for a, b in zip(left, right)]
-    joined = df.join(table.withColumnsRenamed(renamed), [same_hash, *same_key], how)
+    left, right = list(map(quoted, on)), list(map(quoted, renamed.values()))
+    types = dict(df.dtypes)
+    right_as_left = (f"try_cast({other} AS {types[name]})" for name, other in zip(on, right))
+    conditions = [f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right_as_left)})"]
+    conditions += [f"{a} {'<=>' if nulls_equal else '='} {b}" for a, b in zip(left, right)]
+    joined = df.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
 
 

@@ -7,9 +7,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import record
 from quayside.functions.geo import AXES, great_circle_km, to_space
 from quayside.functions.numbers import clamp, round_even
-from quayside.functions.records import record
 from quayside.operators.joins import salted_lookup, union_all
 from quayside.operators.rows import dedup_first
 from quayside.operators.skew import HotKeys

@@ -7,16 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.numbers import percent
-from quayside.functions.records import as_rows, record
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
-    return df.groupBy(*_all_columns(df)).agg(F.count("*").alias("_copies"))
-
-
-def _all_columns(df: DataFrame) -> list[Column]:
-    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
 
 
 def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> DataFrame:
@@ -24,15 +20,14 @@ def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> D
 
     Finding the repeats shuffles the whole table; set ``distinct`` for one that cannot have any.
     """
-    copies = F.col("_copies")
-    nulls_in_row = sum(column.isNull().cast("int") for column in _all_columns(df))
+    nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
     rows = df.withColumn("_copies", F.lit(1)) if distinct else _distinct_rows(df)
     return rows.agg(
         F.lit(table_name).alias("table_name"),
-        F.zeroifnull(F.sum(copies)).alias("n_rows"),
+        F.expr("zeroifnull(sum(_copies)) AS n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
-        F.zeroifnull(F.sum(copies * nulls_in_row)).alias("null_cells"),
-        F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows"),
+        F.expr(f"zeroifnull(sum(_copies * ({nulls_in_row}))) AS null_cells"),
+        F.expr("zeroifnull(sum(_copies - 1)) AS duplicate_rows"),
     )
 
 

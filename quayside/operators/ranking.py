@@ -29,10 +29,9 @@ def first_k_per_group(
     """The first ``k`` rows of every key, numbered from 1. Null keys equal each other.
 
     Spark applies the limit before the shuffle as well as after it, so a hot key sends at most
-    ``k`` rows from each task. The leading hash lets both sorts compare numbers instead of names
-    with a long common prefix.
+    ``k`` rows from each task.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(position, F.row_number().over(window)).where(F.col(position) <= k)
 
 

@@ -36,5 +36,11 @@ def keep_positive(df: DataFrame, column: str) -> DataFrame:
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], *order_by: Column | str) -> DataFrame:
-    """Keep the first row of every key. Null keys equal each other."""
-    return first_k_per_group(df, keys, order_by, 1, "_position").drop("_position")
+    """Keep the first row of every key. Null keys equal each other.
+
+    Each task drops its own repeats before the shuffle, so a much repeated key costs one row per
+    task. The leading hash lets the sorts compare numbers, not names with a long common prefix.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    first = first_k_per_group(hashed, ["_hash", *keys], order_by, 1, "_position")
+    return first.drop("_hash", "_position")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import quoted
 from quayside.runtime import block_rows, is_tiny, sketch
 
 # Any key beyond the MAX_HOT_KEYS commonest holds less than that fraction of the rows.
@@ -57,4 +58,4 @@ class HotKeys:
         return F.when(self.is_hot(), F.expr(f"map({entries})[{self._hash()}]")).otherwise(1)
 
     def _hash(self) -> str:
-        return f"xxhash64({', '.join(f'`{name}`' for name in self.on)})"
+        return f"xxhash64({', '.join(map(quoted, self.on))})"

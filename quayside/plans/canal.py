@@ -21,9 +21,9 @@ from quayside.cleaning.canal import (
     rounded_trends,
     with_normal_mean,
 )
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.labels import map_values
 from quayside.functions.numbers import first_where, relative_change
-from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import column_summary, conditional_means, grouped_histogram
 from quayside.operators.inference import ALPHA, ttest_pooled
 from quayside.operators.joins import asof_forward

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning.logistics import SCORES
 from quayside.cleaning.ports import with_depth
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.numbers import first_where
-from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import grouped_histogram
 from quayside.operators.inference import ALPHA, corr_matrix, fit_line, pearson_test, ttest_pooled
 from quayside.operators.joins import salted_lookup

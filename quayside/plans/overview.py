@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quayside.cleaning import load_clean
 from quayside.cleaning.canal import load_dated
 from quayside.cleaning.ports import with_depth
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.labels import map_values
-from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import column_summary, grouped_histogram
 from quayside.operators.joins import union_all
 from quayside.operators.median import exact_median

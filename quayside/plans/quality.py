@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import canal, logistics, ports, routes, trade
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.labels import year_month
 from quayside.functions.numbers import percent
 from quayside.functions.parsing import parse_date, parse_number
-from quayside.functions.records import as_rows, record
 from quayside.operators.joins import union_all
 from quayside.operators.quality import count_duplicates, count_violations, quality_profile
 from quayside.operators.series import Series

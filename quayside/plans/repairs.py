@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import canal, logistics, ports, routes
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.parsing import strip
-from quayside.functions.records import as_rows, record
 from quayside.operators.aggregates import value_counts
 from quayside.operators.joins import anti_join, union_all
 from quayside.operators.median import impute_median

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning.trade import VALUE
+from quayside.functions.expressions import as_rows, record
 from quayside.functions.numbers import all_known
-from quayside.functions.records import as_rows, record
 from quayside.operators.joins import union_all
 from quayside.plans.overview import raw_measures
 from quayside.runtime import sketch

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.expressions import quoted, text_array
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
 from quayside.operators.series import Series
@@ -49,10 +50,8 @@ def _fields(record: Column) -> Column:
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Add each file's normalized ``header``, its ``missing_columns`` and its ``status``."""
-    required = map_values(
-        F.col("dataset"),
-        {t.name: F.split(F.lit(",".join(sorted(t.file_columns))), ",") for t in RAW_TABLES},
-    )
+    by_dataset = {table.name: text_array(sorted(table.file_columns)) for table in RAW_TABLES}
+    required = map_values(F.col("dataset"), by_dataset)
     line, header, none = F.col("_line"), F.col("header"), F.array().cast("array<string>")
     names = F.when(line == "", none).otherwise(F.transform(_fields(line), normalize_name))
     status = (
@@ -110,12 +109,14 @@ def parse_records(files: DataFrame, table: Table, optional: Sequence[str] = ())
     its text in ``rejected_text``; ``accepted`` and ``quarantined`` take the two kinds apart.
     """
     columns = {**table.file_columns, **dict.fromkeys(optional, "string")}
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
+    places = F.transform(
+        text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
+    )
     records = split_records(files.where(F.col("status") == OK), places.alias("places"))
     texts = records.select(
         "file_id",
         "record_no",
-        *(F.expr(f"get(fields, places[{i}])").alias(name) for i, name in enumerate(columns)),
+        *(F.expr(f"get(fields, places[{i}]) AS {quoted(name)}") for i, name in enumerate(columns)),
         F.when(F.col("overlong"), F.col("record")).alias("rejected_text"),
     )
     typed = {

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions.expressions import quoted
 from quayside.functions.numbers import finite
 from quayside.functions.parsing import parse_as
 from quayside.operators.rows import normalize_columns
@@ -142,13 +143,13 @@ def conform(df: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame
     absent = [name for name in columns if name not in found]
     if absent:
         raise ValueError(f"{source} lacks required columns: {', '.join(absent)}")
-
-    def typed(name: str, data_type: str) -> Column:
+    converted = {}
+    for name, data_type in columns.items():
         if found[name] != data_type:
-            return parse_as(F.col(name).cast("string"), data_type).alias(name)
-        return finite(F.col(name)).alias(name) if data_type == "double" else F.col(name)
-
-    return df.select(*(typed(name, data_type) for name, data_type in columns.items()))
+            converted[name] = parse_as(F.col(name).cast("string"), data_type)
+        elif data_type == "double":
+            converted[name] = finite(F.col(name))
+    return df.selectExpr(*map(quoted, columns)).withColumns(converted)
 
 
 def stored_clean_path(spark: SparkSession, data_dir: str, table: Table) -> str | None:

@@ -13,44 +13,45 @@ from quayside.operators.rows import dedup_first
 from quayside.storage import list_paths, no_rows, read_table
 
 _SNAPSHOT = "snapshot"
+_FOLDED = "folded"
 _CHANGES = "changes"
 _VERSION = "_version"
 
+# The snapshot is rewritten once the changed rows reach this share of it.
+_REWRITE_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A full snapshot followed by change sets, each in a numbered folder under ``path``.
 
-    An upsert writes only its own rows, and every ``compact_after`` change sets are folded into a
-    new snapshot. A version counts once Spark has put ``_SUCCESS`` in its folder, so a write that
-    stops halfway leaves the previous version readable. Writing a version that already counts does
-    nothing, so a streaming batch can be replayed. There must be one writer at a time. Folders
-    older than the latest snapshot are no longer read and are left for the owner to expire.
+    An upsert writes only its own rows. More than ``max_change_sets`` are folded into one, or into
+    a new snapshot if they have grown large, so writes stay in proportion to the changes.
+
+    A version counts once Spark has put ``_SUCCESS`` in its folder, so a write that stops halfway
+    leaves the previous version readable. Writing a version that already counts does nothing, so a
+    streaming batch can be replayed. There must be one writer at a time. Folders older than the
+    latest snapshot are no longer read and are left for the owner to expire.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
-    compact_after: int = 16
+    max_change_sets: int = 16
 
     def version(self) -> int:
         """The latest complete version; -1 if there is none."""
-        return max((number for number, _ in self._live()), default=-1)
+        names = (folder.rpartition("/")[2] for folder in self._live_folders())
+        return max((int(name.partition(".")[0]) for name in names), default=-1)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        live = [self._folder(number, kind) for number, kind in self._live()]
+        live = self._live_folders()
         if not live:
             return no_rows(self.spark, self.schema)
-        snapshot = read_table(self.spark, live[0], schema=self.schema)
-        if len(live) == 1:
-            return snapshot
-        versioned = StructType(list(self.schema)).add(_VERSION, "long")
-        changes = read_table(self.spark, *live[1:], schema=versioned)
-        if len(live) > 2:
-            changes = dedup_first(changes, self.key, F.desc(_VERSION))
-        return self._overlay(snapshot, changes)
+        snapshot = self._latest_rows(live[:1])
+        return self._overlay(snapshot, self._latest_rows(live[1:])) if live[1:] else snapshot
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
@@ -58,31 +59,41 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, which have one row per key, in place of those with the same keys."""
-        n_live = len(self._live())
-        if 0 < n_live <= self.compact_after:
-            self._write(rows, version, _CHANGES)
+        live = self._live_folders()
+        if len(live) <= self.max_change_sets:
+            self._write(rows, version, _CHANGES if live else _SNAPSHOT)
+            return
+        snapshot, earlier = self._latest_rows(live[:1]), self._latest_rows(live[1:])
+        changed = self._overlay(earlier, rows)
+        if earlier.count() < _REWRITE_SHARE * snapshot.count():
+            self._write(changed, version, _FOLDED)
         else:
-            self.replace(self._overlay(self.read(), rows) if n_live else rows, version)
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return anti_join(older, newer, self.key).unionByName(newer.select(*self.schema.names))
+            self.replace(self._overlay(snapshot, changed), version)
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}.{kind}"
-
-    def _live(self) -> list[tuple[int, str]]:
-        """The latest complete snapshot and the complete change sets after it."""
-        live: list[tuple[int, str]] = []
+    def _live_folders(self) -> list[str]:
+        """The latest complete snapshot, then the complete change sets that apply to it."""
+        live: list[str] = []
         for marker in list_paths(self.spark, self.path, "*/_SUCCESS"):
-            number, kind = marker.split("/")[-2].split(".")
-            if kind == _SNAPSHOT:
+            folder = marker.removesuffix("/_SUCCESS")
+            if folder.endswith(_SNAPSHOT):
                 live.clear()
-            live.append((int(number), kind))
+            elif folder.endswith(_FOLDED):
+                del live[1:]
+            live.append(folder)
         return live
 
+    def _latest_rows(self, folders: list[str]) -> DataFrame:
+        versioned = StructType(list(self.schema)).add(_VERSION, "long")
+        rows = read_table(self.spark, *folders, schema=versioned)
+        latest = dedup_first(rows, self.key, F.desc(_VERSION)) if len(folders) > 1 else rows
+        return latest.drop(_VERSION)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return anti_join(older, newer, self.key).unionByName(newer.select(*self.schema.names))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version <= self.version():
             return
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(version, kind))
+        writer.mode("overwrite").parquet(f"{self.path}/{version:012d}.{kind}")

@@ -100,19 +100,20 @@ def keyed(spark, tmp_path):
     def rows(values):
         return small_table(spark, values.items(), "key string, value bigint")
 
-    return UpsertTable(spark, str(tmp_path), rows({}).schema, ("key",), compact_after=2), rows
+    return UpsertTable(spark, str(tmp_path), rows({}).schema, ("key",), max_change_sets=2), rows
 
 
 def test_upserts_give_the_latest_rows_across_compactions(keyed, tmp_path):
     table, rows = keyed
     draw, expected = random.Random(1), {}
     assert rows_of(table.read()) == []
-    for version in range(7):
-        batch = dict.fromkeys(draw.sample([None, *"abcde"], 3), version)
+    for version, n_keys in enumerate([12, 2, 2, 2, 9, 2, 2]):
+        batch = dict.fromkeys(draw.sample([None, *"abcdefghijk"], n_keys), version)
         table.upsert(rows(batch), version)
         expected |= batch
         assert sorted(table.read().collect(), key=str) == sorted(rows(expected).collect(), key=str)
-    assert len(list(tmp_path.glob("*.snapshot"))) == 3
+    kinds = [path.suffix[1:] for path in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "folded", "changes", "snapshot", "changes"]
 
 
 def test_a_failed_write_leaves_the_old_rows_and_a_replay_changes_nothing(keyed):
