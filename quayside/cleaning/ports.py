@@ -23,6 +23,7 @@ RISK_LABELS = ("Faible", "Modéré", "Élevé", "Critique")
 
 LOW_RISK = RISK_LABELS[0]
 CRITICAL_RISK = RISK_LABELS[-1]
+CRITICAL_RISK_ABOVE = RISK_EDGES[-2]
 ACCEPTABLE_RISK_SCORE = 0.5
 
 

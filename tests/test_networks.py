@@ -235,17 +235,22 @@ def test_a_rerouting_plan_covers_the_displaced_cities_within_capacity(spark, dat
         (leg["start_port"], leg["destination_city"]): leg | risks[leg["row_no"]]
         for leg in by_sql(data_dir, "road_legs")
     }
-    nearest_legs = {ends: leg for ends, leg in legs.items() if leg["choice"] == 1}
-    displaced = [ends for ends, leg in nearest_legs.items() if leg["risk_category"] == "Critique"]
+    closed = defaultdict(list)
+    for (_, city), leg in legs.items():
+        if leg["risk_category"] == "Critique":
+            closed[city].append(leg)
     plan = rerouting.capacity_rerouting_plan(spark, data_dir).collect()
-    assert sorted((row.closed_port, row.destination_city) for row in plan) == sorted(displaced)
+    assert sorted(row.destination_city for row in plan) == sorted(closed)
     load = Counter()
     for row in plan:
+        lost = min(closed[row.destination_city], key=lambda leg: leg["choice"])
+        assert row.closed_port == lost["start_port"]
         assert (row.status == "rerouted") == (row.new_port is not None)
         if row.new_port is not None:
             leg = legs[row.new_port, row.destination_city]
             assert leg["risk_score"] <= 0.7
-            assert leg["distance_km"] == row.new_km and row.extra_km >= 0
+            assert row.new_km == leg["distance_km"]
+            assert row.extra_km == leg["distance_km"] - lost["distance_km"]
             load[row.new_port_row_no] += row.demand_teu
             assert load[row.new_port_row_no] <= row.spare_teu
 
