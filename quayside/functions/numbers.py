@@ -78,6 +78,14 @@ def total(value: Column) -> Column:
     return F.coalesce(F.sum(whole) + F.sum(value - whole), F.lit(0.0))
 
 
+def bounded_mean(column: str) -> Column:
+    """Aggregate: a mean that stays within the values' range, so equal values give just that value.
+
+    Rounding in the sum would otherwise break ties and make a constant seem to vary.
+    """
+    return clamp(finite(F.avg(column)), F.min(column), F.max(column))
+
+
 def first_where(value: Column, condition: Column, order_by: str) -> Column:
     """Aggregate: the value, even if null, of the first row that meets the condition."""
     return F.min_by(value, F.when(condition, F.col(order_by)))

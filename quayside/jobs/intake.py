@@ -36,15 +36,13 @@ INTAKE_SCHEMA = (
 )
 
 
-def import_csv(
-    spark: SparkSession, path: str, table: Table, data_dir: str, multiline: bool = False
-) -> DataFrame:
+def import_csv(spark: SparkSession, path: str, table: Table, data_dir: str) -> DataFrame:
     """Store a source CSV file as the raw table that all other jobs and reports read.
 
     Raw data cannot be recomputed, so a table that exists already is never replaced.
     """
     target = f"{data_dir}/{table.name}.parquet"
-    read_csv(spark, path, table, multiline).write.mode("errorifexists").parquet(target)
+    read_csv(spark, path, table).write.mode("errorifexists").parquet(target)
     return read_table(spark, target)
 
 

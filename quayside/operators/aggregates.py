@@ -8,20 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, record
-from quayside.functions.numbers import clamp
+from quayside.functions.numbers import bounded_mean
 from quayside.operators.joins import salted_lookup, with_global_stats
 
 
 def column_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows, non-null values, mean, minimum and maximum, of the table or of each group."""
-    low, high = F.min(column), F.max(column)
     return df.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.count(column).alias("n_values"),
-        # Rounding in the sum can push the mean of equal values just outside their range.
-        clamp(F.avg(column), low, high).alias("mean_value"),
-        low.alias("min_value"),
-        high.alias("max_value"),
+        bounded_mean(column).alias("mean_value"),
+        F.min(column).alias("min_value"),
+        F.max(column).alias("max_value"),
     )
 
 

@@ -8,6 +8,7 @@ and keeps nodes with close ids together.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -18,7 +19,7 @@ from quayside.operators import graph_blocks
 from quayside.operators.joins import lookup, salted_lookup, semi_join
 from quayside.operators.skew import HotKeys
 from quayside.runtime import block_rows
-from quayside.storage import list_paths, materialize, new_folder, read_table, write_table
+from quayside.storage import LoopTable, list_paths, materialize, new_folder, read_table, write_table
 
 # An edge is a few numbers in NumPy arrays, so a task takes several times as many as it takes rows.
 _EDGES_PER_BLOCK_ROW = 4
@@ -31,7 +32,7 @@ def _block_edges(edges: DataFrame) -> int:
     return _EDGES_PER_BLOCK_ROW * block_rows(edges.sparkSession)
 
 
-def _in_blocks(edges: DataFrame, n_edges: int | None, step, schema: str) -> DataFrame:
+def _in_blocks(edges: DataFrame, n_edges: int | None, step: Callable, schema: str) -> DataFrame:
     """Apply a block step: with the session's parallelism at first, later in full-size blocks."""
     size = _block_edges(edges)
     n_tasks = [] if n_edges is None else [math.ceil(n_edges / size)]
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller graph. A task sees whole neighbourhoods and picks their representatives at random, so
     each level removes a steady share of the nodes: a long chain takes logarithmically many levels.
     """
-    levels, n_arcs = [], None
+    levels, n_arcs, remaining = [], None, LoopTable()
     for level in count():
         arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         step = partial(graph_blocks.merge_connected, seed=level)
@@ -55,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.coalesce(F.min(F.when(F.col("home"), F.col("root"))), F.min("root")).alias("parent")
         )
         levels.append(parents)
-        edges = materialize(
+        edges = remaining.advance(
             roots.join(parents, "node")
             .where(F.col("root") != F.col("parent"))
             .select(F.least("root", "parent").alias("a"), F.greatest("root", "parent").alias("b"))
@@ -82,7 +83,7 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     can no longer shorten a path are dropped, which brings the remaining ones into fewer blocks.
     """
     spark = edges.sparkSession
-    folder = new_folder(spark, "distances")
+    folder, remaining = new_folder(spark, "distances"), LoopTable()
     hubs = {end: HotKeys.of(edges, [end]) for end in ("a", "b")}
     offer = F.least("distance_a", "distance_b") + F.col("length")
     farther = F.greatest("distance_a", "distance_b")
@@ -92,9 +93,9 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     improved = sources.select("node", "distance")
     for iteration in count():
         improved = write_table(improved, f"{folder}/{iteration}")
-        edges = materialize(_with_distances(edges, improved, hubs))
+        edges = remaining.advance(_with_distances(edges, improved, hubs))
         if iteration and iteration % _ITERATIONS_PER_SWEEP == 0:
-            edges = materialize(_unfinished_parts(edges, is_pending, hubs["a"]))
+            edges = remaining.advance(_unfinished_parts(edges, is_pending, hubs["a"]))
         # No distance found from here on can be below the smallest offer that is pending.
         floor, n_edges = edges.agg(F.min(F.when(is_pending, offer)), F.count("*")).first()
         if floor is None:

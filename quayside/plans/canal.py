@@ -161,7 +161,7 @@ def canal_network_series(spark: SparkSession, data_dir: str) -> DataFrame:
     months = first_reports.groupBy("year_month").agg(
         F.count("*").alias("n_waterways"),
         F.sum("is_crisis").alias("crisis_waterways"),
-        F.sum(TOTAL).alias(TOTAL),
+        F.try_sum(TOTAL).alias(TOTAL),
     )
     in_order = Window.orderBy("year_month")
     trends = {"mom_change_pct": relative_change(F.col(TOTAL), F.lag(TOTAL).over(in_order))}

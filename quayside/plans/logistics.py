@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.cleaning.logistics import SCORES
 from quayside.cleaning.ports import with_depth
 from quayside.functions.expressions import as_rows, record
-from quayside.functions.numbers import first_where
+from quayside.functions.numbers import bounded_mean, first_where
 from quayside.operators.aggregates import grouped_histogram
 from quayside.operators.inference import ALPHA, corr_matrix, fit_line, pearson_test, ttest_pooled
 from quayside.operators.joins import salted_lookup
@@ -78,7 +78,7 @@ def _scores_with_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     depths = (
         with_depth(load(spark, data_dir, PORTS))
         .groupBy("iso3")
-        .agg(F.avg("max_depth").alias("depth"))
+        .agg(bounded_mean("max_depth").alias("depth"))
         .where(F.isnotnull("depth"))
     )
     scored = load(spark, data_dir, LOGISTICS).where(F.isnotnull("lpi_score"))

@@ -14,6 +14,7 @@ from quayside.cleaning.ports import (
     with_depth,
 )
 from quayside.functions.labels import display_name, map_values
+from quayside.functions.numbers import bounded_mean
 from quayside.functions.statistics import pearson, zero_if_negligible
 from quayside.operators.aggregates import histogram, value_counts
 from quayside.operators.inference import ALPHA, pearson_test
@@ -41,7 +42,7 @@ def port_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_by_country(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Mean port depth, shallowest first, in the countries with the most ports."""
     ports = with_depth(load(spark, data_dir, PORTS))
-    largest = top_frequent(ports, "country", k, F.avg("max_depth").alias("mean_depth"))
+    largest = top_frequent(ports, "country", k, bounded_mean("max_depth").alias("mean_depth"))
     by_depth = first_k(largest, [F.asc_nulls_last("mean_depth"), "country"], k)
     return by_depth.select("position", "country", F.col("n").alias("n_ports"), "mean_depth")
 

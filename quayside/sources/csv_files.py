@@ -6,7 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.functions.csv_text import fields_of
+from quayside.functions.expressions import quoted
 from quayside.functions.parsing import null_if_missing
 from quayside.operators.joins import lookup
 from quayside.operators.rows import normalize_columns
@@ -48,22 +51,38 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
     return reader.csv(escape_glob(path)).withColumns(blanked)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = False) -> DataFrame:
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. The scan stops at the first that does."""
+    lines = spark.read.text(path)
+    return not lines.where(~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')).isEmpty()
+
+
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text, with each record's file, split and id. Short records are padded."""
+    options = {**_READING, "multiLine": _has_open_quotes(spark, path)}
+    header = spark.read.options(**options).csv(path).schema
+    misfit = F.col("_misfit")
+    reader = spark.read.schema(StructType(list(header)).add("_misfit", "string")).options(
+        **options, columnNameOfCorruptRecord="_misfit", columnPruning=False
+    )
+    refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), misfit))
+    is_overlong = F.array_size(fields_of(misfit)) > len(header)
+    return reader.csv(path).select(
+        *map(quoted, header.names),
+        F.when(is_overlong, refusal).otherwise(F.col("_metadata.file_path")).alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+
+
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a source CSV file, or a folder of files with one header, as a raw table.
 
     Columns are matched by normalized name and rows are numbered in file order. Each canal file
-    becomes a waterway, numbered from 1. Large files are split over many tasks, unless
-    ``multiline`` is set for fields that hold line breaks.
+    becomes a waterway, numbered from 1. A record with too many fields fails the read. Large files
+    are split over many tasks, unless fields hold line breaks; then each file is one task.
     """
-    text = spark.read.options(**_READING, multiLine=multiline).csv(path)
-    placed = normalize_columns(
-        text.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
+    placed = normalize_columns(_read_as_text(spark, path))
     present = [name for name in table.file_columns if name in placed.columns]
     blanked = placed.withColumns({name: null_if_missing(F.col(name)) for name in present})
     place = {"_file": "string", "_split": "bigint", "_id": "bigint"}

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.csv_text import fields_of, first_record, records_of
 from quayside.functions.expressions import quoted, text_array
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
@@ -22,12 +23,6 @@ from quayside.storage import escape_glob, list_paths, materialize
 OK = "ok"
 OVERLONG = "overlong_record"
 
-# The quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-
 _RECORDS_PER_SLICE = 1000
 
 
@@ -36,24 +31,12 @@ def _with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-
-
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Add each file's normalized ``header``, its ``missing_columns`` and its ``status``."""
     by_dataset = {table.name: text_array(sorted(table.file_columns)) for table in RAW_TABLES}
     required = map_values(F.col("dataset"), by_dataset)
     line, header, none = F.col("_line"), F.col("header"), F.array().cast("array<string>")
-    names = F.when(line == "", none).otherwise(F.transform(_fields(line), normalize_name))
+    names = F.when(line == "", none).otherwise(F.transform(fields_of(line), normalize_name))
     status = (
         F.when(required.isNull(), "unknown_dataset")
         .when(F.size(header) == 0, "empty")
@@ -61,7 +44,7 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
         .when(F.size("missing_columns") > 0, "missing_column")
         .otherwise(OK)
     )
-    first_lines = deliveries.withColumn("_line", F.regexp_extract("content", _RECORD, 1))
+    first_lines = deliveries.withColumn("_line", first_record(F.col("content")))
     return (
         _with_computed_once(first_lines, "header", names)
         .withColumn("missing_columns", F.coalesce(F.array_except(required, header), none))
@@ -77,13 +60,13 @@ def split_records(files: DataFrame, *carried: Column | str, header_row: bool = F
     ``fields`` and whether it is ``overlong``. Data records count from 1; ``header_row`` includes
     the header as record 0, so that files without data still have a row.
     """
-    lines = F.regexp_extract_all("content", F.lit(_RECORD))
+    lines = records_of(F.col("content"))
     per_file = files.select("file_id", F.size("header").alias("width"), *carried, "content")
     records = per_file.select("*", F.posexplode(lines).alias("record_no", "record")).drop("content")
     if not header_row:
         records = records.where(F.col("record_no") > 0)
     spread = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE))
-    return _with_computed_once(spread, "fields", _fields(F.col("record"))).withColumns(
+    return _with_computed_once(spread, "fields", fields_of(F.col("record"))).withColumns(
         {
             "record_no": F.col("record_no").cast("bigint"),
             "overlong": F.size("fields") > F.col("width"),

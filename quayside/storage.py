@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,10 +21,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, sorted. The folder need not exist."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
@@ -74,3 +80,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it outlives any executor."""
     return write_table(df, new_folder(df.sparkSession, "stage"))
+
+
+class LoopTable:
+    """The state of an iteration, kept in the shared folder without a copy piling up per step."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Materialize the next state, then remove the one that the previous call wrote."""
+        spark = df.sparkSession
+        folder = new_folder(spark, "loop")
+        stored = write_table(df, folder)
+        if self._own_folder:
+            file_system, superseded = _locate(spark, self._own_folder)
+            file_system.delete(superseded, True)
+        self._own_folder = folder
+        return stored

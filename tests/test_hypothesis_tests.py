@@ -13,7 +13,7 @@ from quayside.plans.canal import canal_crisis_ttest
 from quayside.plans.logistics import logistics_depth_test, timeliness_ttest
 from quayside.plans.ports import congestion_volume_by_country
 from quayside.sources.tables import small_table
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, write_tables
 
 UNTESTED = {"p_value": None, "significant": None}
 
@@ -54,6 +54,14 @@ def test_scores_against_depth(spark, data_dir):
     assert_same_rows(logistics_depth_test(spark, data_dir), [expected])
 
 
+def test_equal_depths_do_not_correlate_however_many_ports_share_them(spark, tmp_path):
+    index = [{"iso3": f"C{n}", "lpi_score": n / 4} for n in range(1, 20)]
+    ports = [{"iso3": f"C{n}", "max_depth": "12.3"} for n in range(1, 20) for _ in range(n)]
+    folder = write_tables(tmp_path, logistics_index=index, ports=ports)
+    found = logistics_depth_test(spark, folder).first()
+    assert (found.n, found.r, found.p_value) == (19, None, None)
+
+
 def test_congestion_against_volume_in_each_country(spark, data_dir):
     countries = defaultdict(list)
     for port in by_sql(data_dir, "clean_ports"):

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 
 from quayside.cli import catalog, main
 from quayside.runtime import map_concurrently
-from quayside.storage import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import read_csv_folder
+from quayside.storage import SHARED_FOLDER_SETTING, LoopTable, materialize, shared_folder
+from tests.support import read_csv_folder, settings
 
 
 def session_without_folder(master):
@@ -22,6 +22,17 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_a_loop_keeps_only_its_latest_state(spark, tmp_path):
+    session = spark.newSession()
+    with settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    state, rows = LoopTable(), session.range(1)
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("id + 1 AS id"))
+    assert rows.first().id == 3
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_only_a_local_session_may_use_a_temporary_folder():
     assert os.path.isdir(shared_folder(session_without_folder("local[4]")))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -56,12 +56,22 @@ def test_each_canal_file_is_a_waterway(spark, tmp_path):
     header = ",".join(CANAL.file_columns)
     (tmp_path / "a.csv").write_text(f'{header}\n2021-01-01,1,2,3.0,"Lock\nRepair"\nx,,,,Normal\n')
     (tmp_path / "b.csv").write_text(f"{header}\n2021-01-01,4,5,9,Normal\n")
-    reports = read_csv(spark, str(tmp_path), CANAL, multiline=True)
+    reports = read_csv(spark, str(tmp_path), CANAL)
     assert column(reports, "waterway_id") == [1, 1, 2]
     assert column(reports, "total_transits") == [3, None, 9]
     assert column(reports, "event_flag")[0] == "Lock\nRepair"
 
 
+@pytest.mark.parametrize("port", ["A", '"A,\nB"'])
+def test_short_records_are_padded_and_overlong_ones_refused(spark, tmp_path, port):
+    path = tmp_path / "routes.csv"
+    path.write_text(f"{ROUTE_HEADER}\nLow,{port}\n")
+    assert read_csv(spark, str(path), ROUTES).first().start_port == port.strip('"')
+    path.write_text(f"{ROUTE_HEADER}\nLow,{port}\nLow,A,B,,MAR,1,234.5,60\n")
+    with pytest.raises(PySparkException, match="more fields than its header: Low,A,B"):
+        read_csv(spark, str(path), ROUTES)
+
+
 def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("date,northbound\n")
     with pytest.raises(ValueError, match="southbound, total_transits, event_flag"):

@@ -1,7 +1,11 @@
 """Streams end in the batch result, whatever the arrival order, batch sizes and restarts."""
 
 import random
+import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +75,24 @@ def test_late_rows_restarts_and_a_replayed_batch(spark, messy, tmp_path, job):
     assert_same_rows(feed.send(rows[2::4], rows[3::4]), expected_rows(job, messy))
 
 
+def test_a_watching_stream_takes_in_files_until_it_is_stopped(spark, messy, tmp_path):
+    feed = Feed(spark, stream_trade_totals, tmp_path)
+    watching = Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_trade_totals, spark, str(feed.data), str(feed.out), watching)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(shutil.copy(f"{messy}/trade_flows.parquet", tmp_path)).rename(feed.table / "new")
+            while not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), by_sql(messy, "stream_trade_totals"))
+
+
 def test_rejections_are_counted_by_rule(spark, messy, tmp_path):
     stream_clean_trade(spark, messy, str(tmp_path))
     counts = spark.read.parquet(f"{tmp_path}/trade_rejections").select("reason", "n").collect()
