@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+# The loops are possessive, so matching takes linear time and no stack on long fields.
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_BOM = r"\x{FEFF}"
+_AT_FIELD_START = rf"(?<![^,\n{_BOM}])"
+# A record is made of plain runs, quoted fields, stray quotes and stray carriage returns.
+_RECORD = rf'(?:\A{_BOM})?+((?:[^"\r\n]+|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++)'
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
 
 
 def records_of(content: Column) -> Column:

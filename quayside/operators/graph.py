@@ -1,4 +1,4 @@
-"""Graph algorithms over edge tables with ``bigint`` node ids.
+"""Components and shortest paths of edge tables with ``bigint`` node ids.
 
 Every iteration's result goes to the shared folder, so plans stay short and a lost executor costs
 one step at most. Edges are spread by ranges of both their ends, which splits a hub over many tasks
@@ -23,18 +23,13 @@ from quayside.storage import LoopTable, list_paths, materialize, new_folder, rea
 
 # An edge is a few numbers in NumPy arrays, so a task takes several times as many as it takes rows.
 _EDGES_PER_BLOCK_ROW = 4
+# How often a search that is still running sets aside the parts of the graph that are finished.
 _ITERATIONS_PER_SWEEP = 8
-_ITERATIONS_PER_STAGE = 5
-_POOL = -1
-
-
-def _block_edges(edges: DataFrame) -> int:
-    return _EDGES_PER_BLOCK_ROW * block_rows(edges.sparkSession)
 
 
 def _in_blocks(edges: DataFrame, n_edges: int | None, step: Callable, schema: str) -> DataFrame:
     """Apply a block step: with the session's parallelism at first, later in full-size blocks."""
-    size = _block_edges(edges)
+    size = _EDGES_PER_BLOCK_ROW * block_rows(edges.sparkSession)
     n_tasks = [] if n_edges is None else [math.ceil(n_edges / size)]
     spread = edges.repartitionByRange(*n_tasks, "a", "b").sortWithinPartitions("a")
     return spread.mapInArrow(partial(step, max_rows=2 * size), schema)
@@ -125,60 +120,3 @@ def _unfinished_parts(edges: DataFrame, is_pending: Column, hubs: HotKeys) -> Da
     unfinished = semi_join(labels, edges.where(is_pending), ["a"]).select("component").distinct()
     nodes = salted_lookup(labels, unfinished, ["component"], "a", "left_semi")
     return salted_lookup(edges, nodes.select("a"), ["a"], "b", "left_semi", hot=hubs)
-
-
-def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Weighted PageRank of each ``node`` of the links ``(source, target, weight)``, as ``score``.
-
-    Nodes may be of any type and weights must be positive. A node without links passes its score to
-    all nodes equally. The total score of such nodes is carried by one extra pool node, so that an
-    iteration is a single join and sum, with no separate pass for that total.
-    """
-    links = materialize(links)
-    ends = links.selectExpr(
-        "inline(array(struct(source AS node, weight), struct(target AS node, NULL AS weight)))"
-    )
-    nodes = materialize(
-        ends.groupBy("node")
-        .agg(F.sum("weight").alias("sent"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    n_nodes, n_sinks = nodes.agg(F.count("*"), F.count_if(F.isnull("sent"))).first()
-    even = 1 / max(n_nodes, 1)
-    shares = materialize(_link_shares(links, nodes, even))
-
-    baseline = F.when(F.col("id") == _POOL, n_sinks * even).otherwise(even)
-    received = F.sum(F.col("share") * F.col("score"))
-    next_score = ((1 - damping) * baseline + damping * received).alias("score")
-    scores = shares.select("id").distinct().withColumn("score", baseline)
-    hubs = HotKeys.of(shares, ["giver"])
-    for done in range(1, iterations + 1):
-        givers = scores.withColumnRenamed("id", "giver")
-        passed = salted_lookup(shares, givers, ["giver"], "id", "inner", hot=hubs)
-        scores = passed.groupBy("id").agg(next_score)
-        if done % _ITERATIONS_PER_STAGE == 0 and done < iterations:
-            scores = materialize(scores)
-    return nodes.join(scores, "id").select("node", "score")
-
-
-def _link_shares(links: DataFrame, nodes: DataFrame, even: float) -> DataFrame:
-    """The ``share`` of a ``giver``'s score that goes to ``id``, the pool's links included.
-
-    The pool gives to every node, and receives a copy of whatever the nodes without links receive.
-    """
-    givers = nodes.select(F.col("node").alias("source"), F.col("id").alias("giver"), "sent")
-    takers = nodes.select(F.col("node").alias("target"), "id", F.isnull("sent").alias("is_sink"))
-    big_takers = HotKeys.of(links, ["target"])
-    numbered = salted_lookup(links, givers, ["source"], "target")
-    numbered = salted_lookup(numbered, takers, ["target"], "giver", hot=big_takers)
-    share = F.col("weight") / F.col("sent")
-    direct = numbered.select("giver", "id", "is_sink", share.alias("share")).unionByName(
-        takers.select(F.lit(_POOL).alias("giver"), "id", "is_sink", F.lit(even).alias("share"))
-    )
-    pooled_share = F.sum(F.when(F.col("is_sink"), F.col("share")).otherwise(0.0))
-    into_pool = (
-        direct.where(F.col("is_sink") | (F.col("giver") == _POOL))
-        .groupBy("giver")
-        .agg(F.lit(_POOL).alias("id"), pooled_share.alias("share"))
-    )
-    return direct.drop("is_sink").unionByName(into_pool)

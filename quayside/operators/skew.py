@@ -34,14 +34,13 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, on: Sequence[str]) -> HotKeys:
         """Find them with a frequent-items sketch: one scan of the key, and no shuffle of rows."""
-        keys = df.select(*on)
-        if is_tiny(keys):
+        if is_tiny(df):
             return cls(tuple(on), {})
         commonest = F.call_function(
             "approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
         )
         limit = block_rows(df.sparkSession)
-        counts = {key: n for key, n in sketch(keys, commonest).first()[0] if n > limit}
+        counts = {key: n for key, n in sketch(df, commonest).first()[0] if n > limit}
         slice_rows = max(limit / _SLICES_PER_BLOCK, sum(counts.values()) / MAX_SLICES, 1)
         return cls(tuple(on), {key: math.ceil(n / slice_rows) for key, n in counts.items()})
 

@@ -90,13 +90,14 @@ def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline measure before and after cleaning: how far an analysis of raw data is off."""
 
+    def summary(rows: DataFrame, measure: str, stage: str) -> DataFrame:
+        figures = column_summary(as_measure(rows, measure), "value")
+        return figures.select(F.lit(measure).alias("measure"), F.lit(stage).alias("stage"), "*")
+
     def compare(measure: str) -> DataFrame:
-        return union_all(
-            column_summary(
-                as_measure(read(spark, data_dir, MEASURE_TABLES[measure]), measure), "value"
-            ).select(F.lit(measure).alias("measure"), F.lit(stage).alias("stage"), "*")
-            for stage, read in {"raw": load, "clean": load_clean}.items()
-        )
+        table = MEASURE_TABLES[measure]
+        before = summary(load(spark, data_dir, table), measure, "raw")
+        return before.unionByName(summary(load_clean(spark, data_dir, table), measure, "clean"))
 
     return union_all(map_concurrently(spark, compare, HEADLINE_MEASURES))
 

@@ -7,7 +7,7 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.cleaning import canal, logistics, ports, routes
+from quayside.cleaning import canal, logistics, ports, routes, trade
 from quayside.functions.expressions import as_rows, record
 from quayside.functions.parsing import strip
 from quayside.operators.aggregates import value_counts
@@ -84,6 +84,25 @@ def repaired_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows whose latest valid report has another value than the first, which cleaning keeps.
+
+    If the later report was a correction, the clean table is off by ``difference_usd``.
+    """
+    kept, latest = F.col("kept_usd"), F.col("latest_usd")
+    return (
+        trade.valid_reports(load(spark, data_dir, TRADE))
+        .groupBy(*TRADE.key)
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.min_by(trade.VALUE, ROW_NO).alias("kept_usd"),
+            F.max_by(trade.VALUE, ROW_NO).alias("latest_usd"),
+        )
+        .where(~kept.eqNullSafe(latest))
+        .withColumn("difference_usd", latest - kept)
+    )
+
+
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country codes, ports and waterways that are used but never defined, with their rows.
 

@@ -16,7 +16,7 @@ from quayside.cleaning.trade import (
 )
 from quayside.functions.labels import format_value
 from quayside.functions.numbers import BILLION, TRILLION, relative_change, total
-from quayside.operators.graph import pagerank
+from quayside.operators.centrality import pagerank
 from quayside.operators.ranking import argmax_group, first_k_per_group, top_groups
 from quayside.plans import FOCUS_COUNTRY
 from quayside.sources.tables import ROW_NO, TRADE, load

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 BLOCK_ROWS_SETTING = "spark.quayside.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 MAX_SKETCHES = 4096
-_STORED_BYTES_PER_ROW = 16
+
+# Size estimates come from compressed files, in which a row takes at least about this much.
+_STORED_BYTES_PER_ROW = 8
 
 
 def block_rows(spark: SparkSession) -> int:
-    """How many rows of one series or graph a single task should work on at once."""
+    """How many rows of one key a single task should take at most."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 

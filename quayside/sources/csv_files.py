@@ -42,7 +42,7 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
     Every value comes back unchanged, except that empty text and missing-value tokens are null.
     A file with another header or a damaged record fails the read.
     """
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
     reader = spark.read.schema(schema).options(
         **_READING, lineSep="\n", multiLine=True, mode="FAILFAST"
     )
@@ -54,7 +54,7 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     """Whether some line ends inside quotes. The scan stops at the first that does."""
     lines = spark.read.text(path)
-    return not lines.where(~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')).isEmpty()
+    return not lines.where(~F.col("value").rlike(r'\A(?:[^"]+|"[^"]*")*+\z')).isEmpty()
 
 
 def _read_as_text(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from itertools import pairwise
 import pytest
 
 from quayside.operators.allocation import assign_within_capacity
-from quayside.operators.graph import connected_components, pagerank, shortest_distances
+from quayside.operators.centrality import pagerank
+from quayside.operators.graph import connected_components, shortest_distances
 from quayside.operators.nearest import nearest_within
 from quayside.plans import rerouting, road_network
 from quayside.plans.ports import nearest_safe_port
