@@ -16,7 +16,7 @@ from quayside import jobs, models, plans, streaming
 from quayside.jobs.intake import import_csv
 from quayside.session import build_session
 from quayside.sources.tables import RAW_TABLES
-from quayside.storage import write_table
+from quayside.storage import temporary_stages, write_table
 from quayside.streaming.runner import Pace
 
 
@@ -71,10 +71,12 @@ def _run(args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.name} stores its results and needs --out.")
         options["out_dir"] = args.out
 
-    result = function(build_session(), args.data_dir, **options)
-    if args.out and not stores_itself:
-        result = write_table(result, f"{args.out}/{args.name}")
-    result.show(args.show, truncate=40)
+    spark = build_session()
+    with temporary_stages(spark):
+        result = function(spark, args.data_dir, **options)
+        if args.out and not stores_itself:
+            result = write_table(result, f"{args.out}/{args.name}")
+        result.show(args.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.parsing import parse_date
 from quayside.plans import canal, logistics, overview, ports, routes, trade
 from quayside.runtime import map_concurrently
-from quayside.sources.tables import RAW_TABLES, load, small_table
+from quayside.sources.tables import CANAL, RAW_TABLES, load, small_table
 from quayside.storage import new_folder, write_table
 
 # The reports behind each numbered figure. The summaries belong to none.
@@ -40,13 +42,18 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(overview.risk_dashboard(spark, data_dir), f"{out_dir}/risk_dashboard")
 
 
-def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analysis_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict_dates: bool = False
+) -> DataFrame:
     """Store every report in a folder of its name, and list the stored tables with their sizes.
 
-    Every input is checked for its required columns before any output is touched.
+    Every input is checked for its required columns before any output is touched. Canal reports
+    with an unreadable date are left out, or stop the run at that point if ``strict_dates`` is set.
     """
     out_dir = out_dir or new_folder(spark, "analysis")
     map_concurrently(spark, lambda table: load(spark, data_dir, table), RAW_TABLES)
+    if strict_dates:
+        load(spark, data_dir, CANAL).agg(F.max(parse_date(F.col("date"), strict=True))).first()
 
     def store(entry: tuple) -> tuple[str, int | None, int]:
         figure, report = entry

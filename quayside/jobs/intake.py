@@ -28,7 +28,7 @@ from quayside.sources.tables import (
     small_table,
 )
 from quayside.sources.upserts import UpsertTable
-from quayside.storage import materialize, new_folder, read_table, write_table
+from quayside.storage import materialize, new_folder, read_table, temporary_stages, write_table
 
 INTAKE_SCHEMA = (
     "dataset string, n_files bigint, rejected_files bigint, rejected_records bigint, "
@@ -42,7 +42,8 @@ def import_csv(spark: SparkSession, path: str, table: Table, data_dir: str) -> D
     Raw data cannot be recomputed, so a table that exists already is never replaced.
     """
     target = f"{data_dir}/{table.name}.parquet"
-    read_csv(spark, path, table).write.mode("errorifexists").parquet(target)
+    with temporary_stages(spark):
+        read_csv(spark, path, table).write.mode("errorifexists").parquet(target)
     return read_table(spark, target)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.cleaning import load_clean
 from quayside.cleaning.ports import FACILITY_WEIGHTS, with_depth
-from quayside.functions.numbers import clamp, finite
+from quayside.functions.numbers import clamp, finite, round_even
 from quayside.functions.parsing import encode_yes_no
 from quayside.functions.statistics import varies
 from quayside.models import training
@@ -33,7 +33,7 @@ def _depth_features() -> Column:
 
 def estimate_depths(raw_ports: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add ``predicted_depth``. Without a model, nothing is known and it is 0."""
-    depth = F.zeroifnull(clamp(F.col("prediction"), *PLAUSIBLE_DEPTHS))
+    depth = F.zeroifnull(clamp(round_even(F.col("prediction"), 2), *PLAUSIBLE_DEPTHS))
     scored = training.predict(model, raw_ports, _depth_features())
     return scored.withColumn("predicted_depth", depth).drop("prediction")
 

@@ -19,7 +19,7 @@ from quayside.cleaning.routes import (
     typical_minutes,
 )
 from quayside.functions.labels import map_values
-from quayside.functions.numbers import clamp
+from quayside.functions.numbers import clamp, round_even
 from quayside.models import training
 from quayside.operators.ranking import top_frequent
 from quayside.sources.tables import ROUTES, ROW_NO, load
@@ -61,7 +61,7 @@ def rate_routes(routes: DataFrame, model: LogisticRegressionModel | None) -> Dat
 def time_routes(routes: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add ``predicted_minutes``, always at a plausible speed; the flat one without a model."""
     speed = F.coalesce(clamp(F.exp("prediction"), *PLAUSIBLE_SPEEDS), F.lit(TYPICAL_SPEED))
-    minutes = clamp(F.col(KM) / speed * 60, 0.0, sys.float_info.max)
+    minutes = clamp(round_even(F.col(KM) / speed * 60, 2), 0.0, sys.float_info.max)
     scored = training.predict(model, routes, _speed_features())
     return scored.withColumn("predicted_minutes", minutes).drop("prediction")
 

@@ -7,6 +7,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +18,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_stages: ContextVar[list[str] | None] = ContextVar("temporary_stages", default=None)
+
 
 def escape_glob(path: str) -> str:
     """A path as a glob pattern that matches only itself."""
@@ -77,24 +82,47 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_stage(spark: SparkSession) -> str:
+    folder = new_folder(spark, "stage")
+    if (stages := _temporary_stages.get()) is not None:
+        stages.append(folder)
+    return folder
+
+
+def _remove_stage(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``_new_stage`` gave out. No other path is ever deleted."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it outlives any executor."""
-    return write_table(df, new_folder(df.sparkSession, "stage"))
+    return write_table(df, _new_stage(df.sparkSession))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends. Store its results inside it."""
+    stages: list[str] = []
+    token = _temporary_stages.set(stages)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(token)
+        for folder in stages:
+            _remove_stage(spark, folder)
 
 
 class LoopTable:
     """The state of an iteration, kept in the shared folder without a copy piling up per step."""
 
     def __init__(self) -> None:
-        self._own_folder: str | None = None
+        self._stage: str | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Materialize the next state, then remove the one that the previous call wrote."""
-        spark = df.sparkSession
-        folder = new_folder(spark, "loop")
-        stored = write_table(df, folder)
-        if self._own_folder:
-            file_system, superseded = _locate(spark, self._own_folder)
-            file_system.delete(superseded, True)
-        self._own_folder = folder
+        superseded, self._stage = self._stage, _new_stage(df.sparkSession)
+        stored = write_table(df, self._stage)
+        if superseded:
+            _remove_stage(df.sparkSession, superseded)
         return stored

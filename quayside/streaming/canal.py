@@ -12,7 +12,7 @@ from quayside.operators.ranking import first_k_per_group
 from quayside.runtime import cached
 from quayside.sources.tables import CANAL, ROW_NO, WATERWAY
 from quayside.sources.upserts import UpsertTable
-from quayside.storage import new_folder
+from quayside.storage import new_folder, temporary_stages
 from quayside.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 REPORT = (ROW_NO, WATERWAY, "date", TOTAL)
@@ -51,7 +51,7 @@ def stream_canal_rolling(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.withColumn("is_lead_in", F.lit(False))
         affected = _context(stored.read(), batch).unionByName(arriving, allowMissingColumns=True)
-        with cached(affected) as rows:
+        with temporary_stages(spark), cached(affected) as rows:
             revised = with_trends(by_waterway(rows)).rows().where(~F.col("is_lead_in"))
             stored.upsert(revised.where(~F.col("before").eqNullSafe(F.struct(*TRENDS))), batch_id)
 

@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from quayside.jobs import analysis, cleaning
 from quayside.plans.countries import country_risk_profile
@@ -183,6 +184,12 @@ def test_the_dashboard_is_stored(spark, sample, tmp_path):
     assert_same_rows(stored, by_sql(sample, "risk_dashboard"))
 
 
+def test_a_strict_analysis_stops_at_an_unreadable_date(spark, messy, tmp_path):
+    with pytest.raises(PySparkException, match="Not a yyyy-MM-dd date"):
+        analysis.analysis_run(spark, messy, str(tmp_path), strict_dates=True)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_analysis_stores_every_table(spark, data_dir, tmp_path):
     listing = rows_of(analysis.analysis_run(spark, data_dir, str(tmp_path)))
     assert len(listing) == 23

@@ -1,4 +1,4 @@
-"""Column functions on the values at which built-in behaviour would differ."""
+"""Column functions where built-in behaviour would differ. The corrupted text is made up."""
 
 import math
 from datetime import date

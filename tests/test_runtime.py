@@ -8,8 +8,14 @@ from pyspark.errors import AnalysisException
 
 from quayside.cli import catalog, main
 from quayside.runtime import map_concurrently
-from quayside.storage import SHARED_FOLDER_SETTING, LoopTable, materialize, shared_folder
-from tests.support import read_csv_folder, settings
+from quayside.storage import (
+    SHARED_FOLDER_SETTING,
+    LoopTable,
+    materialize,
+    shared_folder,
+    temporary_stages,
+)
+from tests.support import read_csv_folder
 
 
 def session_without_folder(master):
@@ -22,15 +28,26 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
-def test_a_loop_keeps_only_its_latest_state(spark, tmp_path):
-    session = spark.newSession()
-    with settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
-    state, rows = LoopTable(), session.range(1)
+def shared_entries(spark):
+    return set(os.listdir(shared_folder(spark)))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    before, state, rows = shared_entries(spark), LoopTable(), spark.range(1)
     for _ in range(3):
         rows = state.advance(rows.selectExpr("id + 1 AS id"))
     assert rows.first().id == 3
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(shared_entries(spark) - before) == 1
+
+
+def test_a_block_removes_its_own_stages_from_all_threads_and_no_others(spark):
+    kept = materialize(spark.range(2))
+    before = shared_entries(spark)
+    with temporary_stages(spark):
+        map_concurrently(spark, materialize, [kept, kept])
+        assert len(shared_entries(spark) - before) == 2
+    assert shared_entries(spark) == before
+    assert kept.count() == 2
 
 
 def test_only_a_local_session_may_use_a_temporary_folder():
