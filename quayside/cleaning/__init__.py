@@ -21,8 +21,8 @@ from quayside.storage import read_table
 class Rules:
     """How one raw table is cleaned and audited."""
 
-    clean: Callable[[DataFrame], DataFrame]
-    audit: Callable[[DataFrame, DataFrame], AuditTrail]
+    clean: Callable[..., DataFrame]
+    audit: Callable[..., AuditTrail]
 
 
 RULES = {

@@ -47,12 +47,12 @@ def bad_coordinates() -> Column:
     return bad_latitude() | bad_longitude()
 
 
-def risk_score(deepest: Column) -> Column:
-    """Risk from being congested, and shallow compared with the deepest port."""
+def risk_score(
+    deepest: Column, weights: tuple[float, float] = (SHALLOWNESS_WEIGHT, CONGESTION_WEIGHT)
+) -> Column:
+    """Risk from being shallow compared with the deepest port, and from being congested."""
     shallowness = scale_by_max(F.col("max_depth"), deepest, invert=True)
-    return weighted_score(
-        [(shallowness, SHALLOWNESS_WEIGHT), (F.col("congestion_index"), CONGESTION_WEIGHT)]
-    )
+    return weighted_score(zip((shallowness, F.col("congestion_index")), weights))
 
 
 def risk_category() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.cleaning.audit import FILTERING, AuditTrail, count_rows
-from quayside.functions.labels import cut
+from quayside.functions.labels import cut, first_match
 from quayside.functions.numbers import BILLION, all_known, first_where, round_even
 from quayside.operators.joins import salted_lookup, semi_join
 from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
@@ -43,9 +43,10 @@ def lacks_positive_value() -> Column:
     return F.coalesce(F.col(VALUE) <= 0, F.lit(True))
 
 
-def rejection_reason(bad_value: Column) -> Column:
+def rejection_reason(bad_value: Column, years: Sequence[int] = YEARS) -> Column:
     """The first of ``REJECTION_REASONS`` that applies to a row; null for a valid row."""
-    return F.when(bad_value, "value").when(~in_period(), "year").when(is_self_trade(), "self_trade")
+    broken = (bad_value, ~in_period(years), is_self_trade())
+    return first_match(list(zip(broken, REJECTION_REASONS)))
 
 
 def value_of(flow: str) -> Column:
@@ -142,16 +143,16 @@ def changes(stored: DataFrame, arriving: DataFrame, *precedence: Column | str) -
     return merged.withColumn("change", change).where(F.isnotnull("change")).drop("_before")
 
 
-def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
+def audit(raw: DataFrame, cleaned: DataFrame, years: Sequence[int] = YEARS) -> AuditTrail:
     """Count the rows that each rule removes from those that reach it."""
-    screened = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE)))
+    screened = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE), years))
     by_reason = {reason: F.col("reason") == reason for reason in REJECTION_REASONS}
     counts = count_rows(screened, not_positive=F.col(VALUE) <= 0, **by_reason)
     trail = AuditTrail("Trade", counts.n_rows)
     left = counts.n_rows - counts.value
     trail.check(FILTERING, "values must be positive", counts.not_positive, left)
     left -= counts.year
-    trail.check(FILTERING, f"years must be {YEARS[0]} to {YEARS[-1]}", counts.year, left)
+    trail.check(FILTERING, f"years must be among {sorted(years)}", counts.year, left)
     left -= counts.self_trade
     if counts.self_trade:
         trail.note(FILTERING, "reporter and partner must differ", counts.self_trade, left)

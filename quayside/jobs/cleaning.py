@@ -11,8 +11,9 @@ The audit log goes to ``logs/NAME`` for a single dataset and to ``etl_log`` for
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -50,15 +51,20 @@ def _export(cleaned: DataFrame, table: Table, out_dir: str, read_back: bool) ->
     return run_concurrently(spark, profile.first, lambda: write_csv(rows, path))[0]
 
 
-def clean_and_export(raw: DataFrame, table: Table, out_dir: str, read_back: bool) -> Outcome:
-    """Clean one raw table once, then export, profile and audit the stored result."""
+def clean_and_export(
+    raw: DataFrame, table: Table, out_dir: str, read_back: bool, **options: Any
+) -> Outcome:
+    """Clean one raw table once, then export, profile and audit the stored result.
+
+    ``options`` go to the table's cleaning rules and to their audit alike.
+    """
     spark, rules = raw.sparkSession, RULES[table.name]
 
     def clean() -> Outcome:
-        cleaned = write_table(rules.clean(raw), f"{out_dir}/{table.clean_name}.parquet")
+        cleaned = write_table(rules.clean(raw, **options), f"{out_dir}/{table.clean_name}.parquet")
         trail, after = run_concurrently(
             spark,
-            lambda: rules.audit(raw, cleaned),
+            lambda: rules.audit(raw, cleaned, **options),
             lambda: _export(cleaned, table, out_dir, read_back),
         )
         return Outcome(cleaned, trail, after)
@@ -78,10 +84,11 @@ def write_log(spark: SparkSession, trails: Iterable[AuditTrail], path: str) -> D
 
 
 def _clean_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None, table: Table
+    spark: SparkSession, data_dir: str, out_dir: str | None, table: Table, **options: Any
 ) -> DataFrame:
     out_dir = out_dir or new_folder(spark, table.clean_name)
-    outcome = clean_and_export(load(spark, data_dir, table), table, out_dir, read_back=False)
+    raw = load(spark, data_dir, table)
+    outcome = clean_and_export(raw, table, out_dir, read_back=False, **options)
     write_log(spark, [outcome.trail], f"{out_dir}/logs/{table.clean_name}")
     return outcome.rows
 
@@ -98,9 +105,14 @@ def clean_ports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _clean_dataset(spark, data_dir, out_dir, tables.PORTS)
 
 
-def clean_trade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_trade(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] = trade.YEARS,
+) -> DataFrame:
     """Clean trade flows: drop invalid and repeated rows, and add intensity and pair measures."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.TRADE)
+    return _clean_dataset(spark, data_dir, out_dir, tables.TRADE, years=years)
 
 
 def clean_canal_traffic(

@@ -156,6 +156,15 @@ def test_the_log_counts_each_step_on_the_rows_that_reach_it(spark, tmp_path):
     assert len(read_csv_folder(tmp_path / "out" / "etl_log")) == len(log)
 
 
+def test_other_years_apply_to_both_the_rows_and_the_log(spark, tmp_path):
+    flows = [{"year": year, "trade_value_usd": 1.0} for year in (2021, 2024, 2025)]
+    folder = write_tables(tmp_path / "in", trade_flows=flows)
+    rows = cleaning.clean_trade(spark, folder, str(tmp_path), years=[2025]).collect()
+    assert [row.year for row in rows] == [2025]
+    log = {row["action"]: row["affected"] for row in read_csv_folder(tmp_path / "logs/trade_clean")}
+    assert (log["Filtrage"], log["Doublons"], log["Export"]) == ("2", "0", "1")
+
+
 def test_checks_that_find_nothing_are_logged_as_validations(spark, empty):
     log = rows_of(cleaning.etl_audit_log(spark, empty))
     passed, ending = noted("Validation", 0), [noted("Doublons", 0), noted("Export", 0)]
