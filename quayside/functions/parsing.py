@@ -8,7 +8,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.expressions import text_array
 from quayside.functions.numbers import flag
 
 # What spreadsheets and data tools write for a missing value; pandas reads the same list.
@@ -48,7 +47,7 @@ def strip(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and missing-value tokens; other text stays as it is."""
-    return F.when(~F.array_contains(text_array(MISSING_TOKENS), text), text)
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def normalize_name(name: Column) -> Column:
@@ -87,13 +86,14 @@ def parse_number(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Read a plain decimal with a whole value that fits 64 bits: ``2023.0``, not ``2023.5``."""
-    size = F.abs(parse_number(text))
-    exact = F.regexp_extract(text, _DECIMAL, 1).try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint"))
-        .when(size == 0, 0)
-        .when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
-    )
+
+    def whole_value(number: Column) -> Column:
+        size, exact = F.abs(number.cast("double")), number.try_cast("decimal(38,19)")
+        is_whole = size.between(1, 1e19) & (exact % 1 == 0)
+        return F.when(size == 0, 0).when(is_whole, exact.try_cast("bigint"))
+
+    any_form = F.get(F.transform(_matches(text, _DECIMAL), whole_value), 0)
+    return F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint")).otherwise(any_form)
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:

@@ -143,7 +143,16 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("spelling"))
         .groupBy("kind", "spelling")
         .agg(F.count("*").alias("n_rows"))
-    ).withColumn("name", F.collate(strip(F.col("spelling")), "UNICODE_CI"))
+        .withColumn("name", strip(F.col("spelling")))
+    )
+    # Unicode collation is many times slower than comparing bytes, and ASCII has no need of it.
+    is_ascii = F.octet_length("name") == F.length("name")
+    plain = spellings.where(is_ascii).withColumn("name", F.lower("name"))
+    accented = spellings.where(~is_ascii).withColumn("name", F.collate("name", "UNICODE_CI"))
+    return _rarer_spellings(plain).unionByName(_rarer_spellings(accented))
+
+
+def _rarer_spellings(spellings: DataFrame) -> DataFrame:
     commonest = F.min(F.struct(-F.col("n_rows"), "spelling"))["spelling"]
     usual = (
         spellings.groupBy("kind", "name")

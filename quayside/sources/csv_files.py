@@ -12,7 +12,6 @@ from quayside.functions.csv_text import fields_of
 from quayside.functions.expressions import quoted
 from quayside.functions.parsing import null_if_missing
 from quayside.operators.joins import lookup
-from quayside.operators.rows import normalize_columns
 from quayside.sources.tables import ROW_NO, WATERWAY, Table, conform
 from quayside.storage import escape_glob, materialize
 
@@ -46,9 +45,12 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
     reader = spark.read.schema(schema).options(
         **_READING, lineSep="\n", multiLine=True, mode="FAILFAST"
     )
-    texts = [name for name, data_type in columns.items() if data_type == "string"]
-    blanked = {name: null_if_missing(F.col(name)) for name in texts}
-    return reader.csv(escape_glob(path)).withColumns(blanked)
+    return _blank_missing(reader.csv(escape_glob(path)))
+
+
+def _blank_missing(df: DataFrame) -> DataFrame:
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    return df.withColumns({name: null_if_missing(df[quoted(name)]) for name in texts})
 
 
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
@@ -82,11 +84,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     becomes a waterway, numbered from 1. A record with too many fields fails the read. Large files
     are split over many tasks, unless fields hold line breaks; then each file is one task.
     """
-    placed = normalize_columns(_read_as_text(spark, path))
-    present = [name for name in table.file_columns if name in placed.columns]
-    blanked = placed.withColumns({name: null_if_missing(F.col(name)) for name in present})
-    place = {"_file": "string", "_split": "bigint", "_id": "bigint"}
-    records = materialize(conform(blanked, {**table.file_columns, **place}, path))
+    columns = {**table.file_columns, "_file": "string", "_split": "bigint", "_id": "bigint"}
+    records = materialize(_blank_missing(conform(_read_as_text(spark, path), columns, path)))
 
     # Ids run consecutively within a split, so one offset per split turns them into row numbers.
     in_file_order = Window.orderBy("_file", "_split")
@@ -94,5 +93,6 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         (F.sum(F.count("*")).over(in_file_order) - F.max("_id")).alias("_offset"),
         F.dense_rank().over(Window.orderBy("_file")).cast("bigint").alias(WATERWAY),
     )
-    numbered = lookup(records, offsets, ["_file", "_split"])
+    # Once stored, the offsets have a known size, so Spark can join them without moving the rows.
+    numbered = lookup(records, materialize(offsets), ["_file", "_split"])
     return numbered.withColumn(ROW_NO, F.col("_id") + F.col("_offset")).select(*table.columns)

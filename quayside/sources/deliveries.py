@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import fields_of, first_record, records_of
-from quayside.functions.expressions import quoted, text_array
+from quayside.functions.expressions import text_array
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
 from quayside.operators.series import Series
@@ -96,17 +96,14 @@ def parse_records(files: DataFrame, table: Table, optional: Sequence[str] = ())
         text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
     )
     records = split_records(files.where(F.col("status") == OK), places.alias("places"))
-    texts = records.select(
-        "file_id",
-        "record_no",
-        *(F.expr(f"get(fields, places[{i}]) AS {quoted(name)}") for i, name in enumerate(columns)),
-        F.when(F.col("overlong"), F.col("record")).alias("rejected_text"),
+    # Picking the cells in one step keeps the generated code small enough for the JVM to compile.
+    cells = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
+    typed = (
+        parse_as(F.get("cells", index), data_type).alias(name)
+        for index, (name, data_type) in enumerate(columns.items())
     )
-    typed = {
-        name: null_if_missing(F.col(name)) if kind == "string" else parse_as(F.col(name), kind)
-        for name, kind in columns.items()
-    }
-    return texts.withColumns(typed)
+    rejected_text = F.when(F.col("overlong"), F.col("record")).alias("rejected_text")
+    return records.withColumn("cells", cells).select("file_id", "record_no", *typed, rejected_text)
 
 
 def accepted(records: DataFrame) -> DataFrame:

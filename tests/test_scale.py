@@ -11,7 +11,8 @@ from quayside.operators.series import Series
 from quayside.operators.skew import HotKeys
 from quayside.plans import ports, trade
 from quayside.runtime import BLOCK_ROWS_SETTING
-from quayside.sources.tables import CANAL, LOGISTICS, PORTS, ROUTES, TRADE
+from quayside.sources.deliveries import files_of, load_deliveries, parse_records
+from quayside.sources.tables import CANAL, LOGISTICS, PORTS, RAW_TABLES, ROUTES, TRADE
 from tests.support import final_plan, settings
 
 N_ROWS = 90_000
@@ -80,6 +81,16 @@ def test_cleaning_needs_no_join_and_no_python(spark, sample, table, shuffles):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*, 1, Partial", plan)
 
 
+@pytest.mark.parametrize("table", RAW_TABLES, ids=lambda table: table.name)
+def test_generated_code_stays_small_enough_to_be_compiled(spark, sample, table):
+    """The JVM only interprets a method of over 8,000 bytes, which is several times slower."""
+    files = files_of(load_deliveries(spark, sample), table)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for df in (parse_records(files, table), load_clean(spark, sample, table)):
+            code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = first_plan(trade.top_exporters(spark, sample))
