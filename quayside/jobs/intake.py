@@ -13,7 +13,7 @@ from quayside.functions.numbers import first_where
 from quayside.functions.parsing import parse_date
 from quayside.jobs.cleaning import clean_and_export, write_log
 from quayside.operators.joins import lookup, salted_lookup
-from quayside.runtime import cached, map_concurrently, run_concurrently
+from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import deliveries
 from quayside.sources.csv_files import read_csv
 from quayside.sources.deliveries import load_deliveries
@@ -52,7 +52,8 @@ def load_dataset(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse one dataset's files once, and store and return its records and its quarantine."""
     files = deliveries.files_of(delivered, table)
-    with cached(deliveries.parse_records(files, table, optional)) as records:
+    with temporary_stages(delivered.sparkSession):
+        records = materialize(deliveries.parse_records(files, table, optional))
         loaded = write_table(deliveries.accepted(records), f"{out_dir}/loaded/{table.name}")
         set_aside = deliveries.quarantined(files, records)
         return loaded, write_table(set_aside, f"{out_dir}/quarantine/{table.name}")
@@ -75,7 +76,8 @@ def csv_load_canal_strict(
     out_dir = out_dir or new_folder(spark, "canal-load")
     files = deliveries.files_of(load_deliveries(spark, data_dir), CANAL)
     is_bad = F.isnotnull("date") & F.isnull("day")
-    with cached(deliveries.parse_records(files, CANAL)) as records:
+    with temporary_stages(spark):
+        records = materialize(deliveries.parse_records(files, CANAL))
         rows = deliveries.accepted(records).withColumn("day", parse_date(F.col("date")))
         findings = rows.groupBy("file_id").agg(
             F.count("*").alias("n_rows"),

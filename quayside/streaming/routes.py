@@ -13,7 +13,7 @@ from quayside.plans.routes import PORT_KEY, start_ports
 from quayside.runtime import cached
 from quayside.sources import deliveries
 from quayside.sources.tables import DELIVERIES, PORTS, ROUTES, ROW_NO
-from quayside.storage import materialize, new_folder, no_rows
+from quayside.storage import materialize, new_folder, no_rows, temporary_stages
 from quayside.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -76,7 +76,8 @@ def stream_csv_intake(
     files = deliveries.check_headers(first_sent)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(deliveries.parse_records(batch, ROUTES)) as records:
+        with cached(batch), temporary_stages(spark):
+            records = materialize(deliveries.parse_records(batch, ROUTES))
             append_batch(deliveries.accepted(records), path, batch_id)
             set_aside = deliveries.quarantined(batch, records)
             append_batch(set_aside, f"{out_dir}/route_quarantine", batch_id)
