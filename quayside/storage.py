@@ -7,7 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -38,6 +38,15 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a write has just put in ``folder`` another suffix."""
+    file_system, _ = _locate(spark, folder)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    for path in list_paths(spark, folder, f"part-*{old}"):
+        if not file_system.rename(path_of(path), path_of(path.removesuffix(old) + new)):
+            raise OSError(f"Could not rename {path}.")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it fall away."""
     return spark.createDataFrame([], schema).limit(0)
@@ -113,6 +122,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _remove_stage(spark, folder)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the stages that it needed on the way."""
+    folder = _new_stage(spark)
+    with temporary_stages(spark):
+        return write_table(build(), folder)
+
+
 class LoopTable:
     """The state of an iteration, kept in the shared folder without a copy piling up per step."""
 
