@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import clamp, finite
-from quayside.runtime import block_rows, sketch
+from quayside.operators.sketching import quantiles
+from quayside.runtime import block_rows
 
 
 def exact_median(df: DataFrame, column: str, accuracy: int = 4000) -> float | None:
@@ -32,8 +33,7 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 4000) -> float | No
 
     while True:
         shares = [min(max(s, 0.0), 1.0) for s in (lower_middle - margin, upper_middle + margin)]
-        quantiles = F.percentile_approx(inside(), shares, accuracy)
-        n_before, bracket = sketch(values, F.count(inside()), quantiles).first()
+        n_before, bracket = quantiles(values, inside(), shares, accuracy).first()
         if n_before == 0:
             return None
         low = bracket[0] if lower_middle > 0 else low
@@ -48,7 +48,8 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 4000) -> float | No
             break
         lower_middle = ((n + 1) // 2 - n_below) / n_inside
         upper_middle = (n // 2 + 1 - n_below) / n_inside
-    return sketch(values, F.median(clamp(value, low, high))).first()[0]
+    frequencies = values.groupBy(clamp(value, low, high).alias("clamped")).count()
+    return frequencies.agg(F.percentile("clamped", 0.5, F.col("count"))).first()[0]
 
 
 def impute_median(df: DataFrame, column: str) -> DataFrame:

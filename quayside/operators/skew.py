@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import quoted
-from quayside.runtime import block_rows, is_tiny, sketch
+from quayside.operators.sketching import frequent_items
+from quayside.runtime import block_rows
 
 # Any key beyond the MAX_HOT_KEYS commonest holds less than that fraction of the rows.
 MAX_HOT_KEYS = 2_000
@@ -34,13 +35,9 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, on: Sequence[str]) -> HotKeys:
         """Find them with a frequent-items sketch: one scan of the key, and no shuffle of rows."""
-        if is_tiny(df):
-            return cls(tuple(on), {})
-        commonest = F.call_function(
-            "approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
-        )
         limit = block_rows(df.sparkSession)
-        counts = {key: n for key, n in sketch(df, commonest).first()[0] if n > limit}
+        commonest = frequent_items(df, F.xxhash64(*on), MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
+        counts = dict(commonest.where(F.col("count") > limit).select("item", "count").collect())
         slice_rows = max(limit / _SLICES_PER_BLOCK, sum(counts.values()) / MAX_SLICES, 1)
         return cls(tuple(on), {key: math.ceil(n / slice_rows) for key, n in counts.items()})
 

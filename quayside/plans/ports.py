@@ -65,7 +65,7 @@ def congested_ports(
     spark: SparkSession, data_dir: str, k: int = 6, threshold: float = CRITICAL_CONGESTION
 ) -> DataFrame:
     """The most congested of the ports above the critical level."""
-    critical = load(spark, data_dir, PORTS).where(F.col(CONGESTION) > threshold)
+    critical = load(spark, data_dir, PORTS, where=F.col(CONGESTION) > threshold)
     label = display_name(F.col("port_name")).alias("label")
     return top_k(critical, CONGESTION, k, ROW_NO).select("position", ROW_NO, label, CONGESTION)
 

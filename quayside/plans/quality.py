@@ -101,10 +101,9 @@ def ports_bad_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(ports.bad_latitude(), "latitude")
         .otherwise("longitude")
     )
-    return (
-        load(spark, data_dir, PORTS)
-        .where(ports.bad_coordinates())
-        .select(ROW_NO, "port_name", "country", "latitude", "longitude", problem.alias("problem"))
+    misplaced = load(spark, data_dir, PORTS, where=ports.bad_coordinates())
+    return misplaced.select(
+        ROW_NO, "port_name", "country", "latitude", "longitude", problem.alias("problem")
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,9 @@ from quayside.cleaning.trade import VALUE
 from quayside.functions.expressions import as_rows, record
 from quayside.functions.numbers import all_known
 from quayside.operators.joins import union_all
+from quayside.operators.sketching import frequent_items, per_bundle, quantiles
 from quayside.plans.overview import raw_measures
-from quayside.runtime import sketch
-from quayside.sources.tables import PORTS, ROUTES, TRADE, load
+from quayside.sources.tables import PORTS, ROUTES, TRADE, Table, load, small_table
 
 QUANTILE_MEASURES = (
     "max_depth",
@@ -37,13 +36,9 @@ ENTITIES = (
     (ROUTES, {"cities": ["destination_city"], "legs": ["start_port", "destination_city"]}),
 )
 
-
-def _distinct_estimate(value: Column) -> Column:
-    """Aggregate: exact up to 16,384 values, then with a standard error under 1%.
-
-    A theta sketch keeps the smallest hashes, so row order and repeats have no effect on it.
-    """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(value, 14))
+# A theta sketch keeps the smallest hashes, so row order and repeats have no effect on it. With
+# 2**14 of them it is exact up to that many values, and then has a standard error under 1%.
+_THETA_BITS = 14
 
 
 def approx_quantiles(
@@ -52,42 +47,52 @@ def approx_quantiles(
     """Quantiles of the main measures, each within 0.1% of the values from its true rank."""
     shares = [percent / 100 for percent in percents]
     sketched = union_all(
-        sketch(
-            values,
-            F.lit(measure).alias("measure"),
-            F.count("value").alias("n"),
-            F.percentile_approx("value", shares, 2500).alias("estimates"),
-        )
+        quantiles(values, F.col("value"), shares, 1250).withColumn("measure", F.lit(measure))
         for measure, values in raw_measures(spark, data_dir, QUANTILE_MEASURES).items()
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     estimates = sketched.select("*", F.explode(by_percent).alias("percent", "estimate"))
-    return estimates.select("measure", "percent", "n", "estimate")
+    return estimates.where("n > 0").select("measure", "percent", "n", "estimate")
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many countries, ports, cities and pairs the raw tables hold: a check on a load."""
 
-    def estimate(entity: str, columns: list[str]) -> Column:
-        complete = all_known(*columns)
-        distinct = _distinct_estimate(F.when(complete, F.xxhash64(*columns)))
-        return record(entity=entity, n_rows=F.count_if(complete), estimate=distinct)
+    def sketched(table: Table, entities: dict[str, list[str]]) -> DataFrame:
+        sketches = as_rows(
+            record(
+                entity=entity,
+                n_rows=F.count_if(all_known(*columns)),
+                sketch=F.theta_sketch_agg(
+                    F.when(all_known(*columns), F.xxhash64(*columns)), _THETA_BITS
+                ),
+            )
+            for entity, columns in entities.items()
+        )
+        return per_bundle(load(spark, data_dir, table), sketches)
 
-    return union_all(
-        sketch(load(spark, data_dir, table), as_rows(starmap(estimate, entities.items())))
-        for table, entities in ENTITIES
+    names = [entity for _, entities in ENTITIES for entity in entities]
+    nothing = small_table(spark, [(name, 0) for name in names], "entity string, n_rows bigint")
+    bundles = union_all(sketched(table, entities) for table, entities in ENTITIES)
+    return (
+        bundles.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("entity")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_BITS)).alias("estimate"),
+        )
     )
 
 
 def approx_reporter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporter's number of partners and median flow, estimated however large it is."""
+    partners = F.theta_sketch_agg(F.xxhash64("partner"), _THETA_BITS)
     return (
-        load(spark, data_dir, TRADE)
-        .where(all_known("reporter", "partner") & (F.col(VALUE) > 0))
+        load(spark, data_dir, TRADE, where=all_known("reporter", "partner") & (F.col(VALUE) > 0))
         .groupBy("reporter")
         .agg(
             F.count("*").alias("n_rows"),
-            _distinct_estimate(F.xxhash64("partner")).alias("partners_estimate"),
+            F.theta_sketch_estimate(partners).alias("partners_estimate"),
             F.percentile_approx(VALUE, 0.5, 250).alias("median_estimate"),
         )
     )
@@ -99,15 +104,8 @@ def approx_busiest_ports(spark: SparkSession, data_dir: str, share: float = 0.00
     The frequent-items sketch is sized so that a count is off by under a tenth of ``share``.
     """
     cutoff = 0.75 * share
-    frequent = F.call_function(
-        "approx_top_k",
-        F.col("start_port"),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(40 / share)),
-    )
     routes = load(spark, data_dir, ROUTES).where(F.isnotnull("start_port"))
-    return (
-        sketch(routes, frequent.alias("frequent"), F.count("*").alias("n_total"))
-        .select(F.inline("frequent").alias("start_port", "routes_estimate"), "n_total")
-        .where(F.col("routes_estimate") >= cutoff * F.col("n_total"))
-    )
+    sizes = math.ceil(2 / share), math.ceil(40 / share)
+    busiest = frequent_items(routes, F.col("start_port"), *sizes)
+    busiest = busiest.toDF("start_port", "routes_estimate", "n_total")
+    return busiest.where(F.col("routes_estimate") >= cutoff * F.col("n_total"))

@@ -1,22 +1,20 @@
-"""How jobs use the cluster: the size of a task, caching, and concurrent actions."""
+"""How jobs use the cluster: the size of a task, reuse of results, and concurrent actions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_ROWS_SETTING = "spark.quayside.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
-MAX_SKETCHES = 4096
 
-# Size estimates come from compressed files, in which a row takes at least about this much.
-_STORED_BYTES_PER_ROW = 8
+_shared: ContextVar[dict[Hashable, Future] | None] = ContextVar("shared_results", default=None)
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -24,15 +22,33 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def is_tiny(df: DataFrame) -> bool:
-    """Whether Spark's size estimate puts all of ``df`` within one block, at no cost of a job."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _STORED_BYTES_PER_ROW * block_rows(df.sparkSession)
+@contextmanager
+def sharing_results() -> Iterator[None]:
+    """Let the reports of a block share what they ask for through ``once``.
 
+    Their input tables must not change while it lasts.
+    """
+    token = _shared.set({})
+    try:
+        yield
+    finally:
+        _shared.reset(token)
 
-def sketch(df: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate a whole table into sketches, bounding how many the last task has to merge."""
-    return df.coalesce(MAX_SKETCHES).agg(*aggregates)
+
+def once(key: Hashable, compute: Callable[[], Any], keep: Callable | None = None) -> Any:
+    """The result of ``compute``. Under ``sharing_results``, all who give this key get the same.
+
+    ``keep``, such as storing a table, is applied to the result only if it is shared.
+    """
+    shared, own = _shared.get(), Future()
+    if shared is None:
+        return compute()
+    if shared.setdefault(key, own) is own:
+        try:
+            own.set_result(keep(compute()) if keep else compute())
+        except BaseException as failure:
+            own.set_exception(failure)
+    return shared[key].result()
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from quayside.functions.expressions import quoted
 from quayside.functions.numbers import finite
 from quayside.functions.parsing import parse_as
 from quayside.operators.rows import normalize_columns
+from quayside.runtime import once
 from quayside.storage import list_paths, read_table
 
 # A row's place in its source file. It decides which row is "first" or "previous".
@@ -129,14 +130,24 @@ MARKERS = Table(
 DELIVERIES = Table(
     "csv_deliveries", {"file_id": "bigint", "dataset": "string", "content": "string"}
 )
+DEMAND = Table(
+    "city_demand", {"demand_id": "bigint", "destination_city": "string", "demand_teu": "bigint"}
+)
+CAPACITY = Table(
+    "port_capacity",
+    {"terminal_id": "bigint", "port_name": "string", "iso3": "string", "spare_teu": "bigint"},
+)
 
 RAW_TABLES = (LOGISTICS, PORTS, TRADE, CANAL, ROUTES)
 
 
-def conform(df: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
+def conform(
+    df: DataFrame, columns: Mapping[str, str], source: str, keep_extra: bool = False
+) -> DataFrame:
     """Take the declared columns by normalized name and give them their declared types.
 
-    Non-finite numbers and unreadable values become null. An absent column is an error.
+    Non-finite numbers and unreadable values become null. An absent column is an error, and so is
+    an unreadable ``row_no``. With ``keep_extra``, the undeclared columns follow as they are.
     """
     df = normalize_columns(df)
     found = dict(df.dtypes)
@@ -149,7 +160,20 @@ def conform(df: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame
             converted[name] = parse_as(F.col(name).cast("string"), data_type)
         elif data_type == "double":
             converted[name] = finite(F.col(name))
-    return df.selectExpr(*map(quoted, columns)).withColumns(converted)
+    if ROW_NO in columns:
+        converted[ROW_NO] = checked_row_no(df, source)
+    extra = [name for name in found if name not in columns] if keep_extra else []
+    return df.selectExpr(*map(quoted, [*columns, *extra])).withColumns(converted)
+
+
+def checked_row_no(df: DataFrame, source: str) -> Column:
+    """``row_no`` as a bigint. Without it no row is the first, so a bad one stops the work."""
+    data_type = dict(df.dtypes).get(ROW_NO, "nothing")
+    if not data_type.endswith(("int", "string", "double")):
+        raise ValueError(f"The {ROW_NO} of {source} must be a whole number, not {data_type}.")
+    given = F.col(ROW_NO)
+    number = given if data_type == "bigint" else parse_as(given.cast("string"), "bigint")
+    return F.coalesce(number, F.raise_error(f"{source} has a {ROW_NO} that cannot be read."))
 
 
 def stored_clean_path(spark: SparkSession, data_dir: str, table: Table) -> str | None:
@@ -161,14 +185,33 @@ def stored_clean_path(spark: SparkSession, data_dir: str, table: Table) -> str |
     return found[0] if only_clean else None
 
 
-def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``data_dir/NAME.parquet`` with its declared columns.
+def load(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    where: Column | None = None,
+    keep_extra: bool = False,
+) -> DataFrame:
+    """Read ``data_dir/NAME.parquet`` with its declared columns, and others if ``keep_extra``.
 
     ``data_dir`` may also be the output folder of the cleaning job. The clean table then stands in
     for the raw one, so any report can be run on either.
+
+    A filter on a double cannot reach the scan once non-finite values have been made null. Given as
+    ``where``, it is applied to the stored values too, so it must not hold because of a null.
     """
-    path = stored_clean_path(spark, data_dir, table) or f"{data_dir}/{table.name}.parquet"
-    return conform(read_table(spark, path), table.columns, table.name)
+
+    def read() -> DataFrame:
+        path = stored_clean_path(spark, data_dir, table) or f"{data_dir}/{table.name}.parquet"
+        return normalize_columns(read_table(spark, path))
+
+    stored = once(("stored", data_dir, table.name), read)
+    if where is None:
+        key = ("conformed", data_dir, table.name, keep_extra)
+        return once(key, lambda: conform(stored, table.columns, table.name, keep_extra))
+    if table.columns.items() <= set(stored.dtypes):
+        stored = stored.where(where)
+    return conform(stored, table.columns, table.name, keep_extra).where(where)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

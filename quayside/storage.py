@@ -38,6 +38,36 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every file at or below a path, whatever its name, in the order of their paths."""
+    file_system, located = _locate(spark, path)
+    sizes, pending = {}, [located]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                sizes[status.getPath().toString()] = status.getLen()
+    return dict(sorted(sizes.items()))
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """A file's path, or that of a staged copy if its name is one that Spark's readers skip."""
+    name = path.rpartition("/")[2]
+    if not (name.startswith(("_", ".")) or name.endswith("._COPYING_")):
+        return path
+    source_system, source = _locate(spark, path)
+    target_system, target = _locate(spark, f"{_new_stage(spark)}/copy")
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(source_system, source, target_system, target, False, source_system.getConf())
+    return target_system.makeQualified(target).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A listed path in the escaped form in which a scan reports a row's file."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that a write has just put in ``folder`` another suffix."""
     file_system, _ = _locate(spark, folder)
@@ -58,9 +88,9 @@ def read_table(spark: SparkSession, *paths: str, schema: StructType | None = Non
     return reader.parquet(*map(escape_glob, paths))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``df`` as Parquet in place of earlier output, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_table(df.sparkSession, path, schema=df.schema)
 
 
@@ -104,9 +134,9 @@ def _remove_stage(spark: SparkSession, folder: str) -> None:
     file_system.delete(path, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it outlives any executor."""
-    return write_table(df, _new_stage(df.sparkSession))
+    return write_table(df, _new_stage(df.sparkSession), *partition_by)
 
 
 @contextmanager

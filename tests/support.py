@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,9 +14,11 @@ import pyarrow.parquet as pq
 
 from quayside import definitions
 from quayside.functions.parsing import MISSING_TOKENS
-from quayside.sources.tables import DELIVERIES, MARKERS, RAW_TABLES
+from quayside.sources.tables import CAPACITY, DELIVERIES, DEMAND, MARKERS, RAW_TABLES
+from quayside.storage import shared_folder
 
 TABLES = {table.name: table for table in (*RAW_TABLES, MARKERS, DELIVERIES)}
+PLANNING_TABLES = {table.name: table for table in (DEMAND, CAPACITY)}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -33,7 +36,7 @@ CLEAN_STATEMENTS = {
 
 def arrow_table(name, rows):
     """Rows as an input table. Columns left out are null, except the first, which counts from 1."""
-    columns = TABLES[name].columns
+    columns = (TABLES | PLANNING_TABLES)[name].columns
     numbered = [{next(iter(columns)): i, **row} for i, row in enumerate(rows, start=1)]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
     return pa.Table.from_pylist(numbered, schema)
@@ -42,7 +45,7 @@ def arrow_table(name, rows):
 def write_tables(folder, **rows_by_table):
     """Make a data folder with these rows. Tables that are not named are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
+    for name in {*TABLES, *rows_by_table}:
         pq.write_table(arrow_table(name, rows_by_table.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -118,6 +121,10 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def shared_entries(spark):
+    return set(os.listdir(shared_folder(spark)))
+
+
 def final_plan(df):
     """The physical plan as it stands once the query has run."""
     df.collect()

@@ -1,18 +1,22 @@
 """Properties of the plans that matter on a large cluster: balance, pushdown and few shuffles."""
 
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.cleaning import load_clean
+from quayside.operators import sketching
 from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.running import with_running_total
 from quayside.operators.series import Series
 from quayside.operators.skew import HotKeys
-from quayside.plans import ports, trade
+from quayside.plans import ports, quality, sketches, trade
 from quayside.runtime import BLOCK_ROWS_SETTING
 from quayside.sources.deliveries import files_of, load_deliveries, parse_records
 from quayside.sources.tables import CANAL, LOGISTICS, PORTS, RAW_TABLES, ROUTES, TRADE
+from quayside.storage import materialize
 from tests.support import final_plan, settings
 
 N_ROWS = 90_000
@@ -70,6 +74,29 @@ def test_a_long_series_is_shared_between_tasks(skewed):
     assert largest_task_share(series.rows()) < 0.1
 
 
+def test_a_series_is_split_however_well_it_compresses(skewed):
+    constant = materialize(skewed.selectExpr("1 AS key", "id div 20000 AS id").coalesce(1))
+    assert os.path.getsize(constant.inputFiles()[0].removeprefix("file://")) < 2000
+    assert Series.of(constant, "key", "id").long.count() == N_ROWS
+
+
+def test_a_running_total_spreads_a_hot_group(skewed):
+    totals = with_running_total(skewed, ["key"], ["id"], F.lit(3)).drop("group_weight")
+    assert totals.where("weight_before != if(key = 0, id, 0)").isEmpty()
+    assert largest_task_share(totals) < 0.2
+
+
+def test_sketches_scan_in_all_tasks_and_merge_in_bundles(skewed, monkeypatch):
+    monkeypatch.setattr(sketching, "TASKS_PER_BUNDLE", 5)
+    sizes = sketching.per_bundle(skewed, F.count("*"))
+    assert sorted(n for (n,) in sizes.collect()) == [15_000, 37_500, 37_500]
+    assert "Coalesce" not in final_plan(sizes)
+    n, estimates = sketching.quantiles(skewed, F.col("id"), [0.01, 0.5, 0.99], 200).first()
+    assert n == N_ROWS and estimates == pytest.approx([900, 45_000, 89_100], abs=N_ROWS / 200)
+    commonest = sketching.frequent_items(skewed, F.col("key"), 1, 1000).first()
+    assert tuple(commonest) == (0, pytest.approx(N_ROWS / 3, rel=0.02), N_ROWS)
+
+
 @pytest.mark.parametrize(
     ("table", "shuffles"), [(LOGISTICS, 1), (PORTS, 1), (TRADE, 2), (CANAL, 1), (ROUTES, 1)]
 )
@@ -98,6 +125,19 @@ def test_filters_and_columns_reach_the_scan(spark, sample):
     assert "struct<year:bigint,reporter:string,flow:string,trade_value_usd:double>" in plan
 
 
+@pytest.mark.parametrize(
+    ("report", "pushed"),
+    [
+        (ports.congested_ports, "GreaterThan(congestion_index,0.6)"),
+        (quality.ports_bad_coordinates, "GreaterThan(latitude,90.0)"),
+        (sketches.approx_reporter_profile, "GreaterThan(trade_value_usd,0.0)"),
+    ],
+)
+def test_filters_on_doubles_reach_the_scan(spark, sample, report, pushed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert pushed in first_plan(report(spark, sample))
+
+
 def test_a_ranking_neither_sorts_nor_shuffles_its_table(spark, sample):
     plan = first_plan(ports.riskiest_ports(spark, sample))
     assert "TakeOrderedAndProject" in plan
