@@ -16,6 +16,7 @@ _AT_FIELD_START = rf"(?<![^,\n{_BOM}])"
 # A record is made of plain runs, quoted fields, stray quotes and stray carriage returns.
 _RECORD = rf'(?:\A{_BOM})?+((?:[^"\r\n]+|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++)'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]+|"")*+\z'
 
 
 def records_of(content: Column) -> Column:
@@ -28,6 +29,11 @@ def first_record(content: Column) -> Column:
     return F.regexp_extract(content, _RECORD, 1)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def fields_of(record: Column) -> Column:
     """The fields of a record, unquoted."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +39,16 @@ _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _DECIMAL = rf"\A{_SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_SPACE}*+\z"
 _INTEGER = rf"\A{_SPACE}*+([+-]?\d++){_SPACE}*+\z"
-_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+
+ISO_DATES = ("yyyy-MM-dd",)
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d{2}",
+    "dd": r"\d{2}",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
 
 
 def strip(text: Column) -> Column:
@@ -67,6 +78,25 @@ def is_integer_text(text: Column) -> Column:
     return F.get(_matches(text, _INTEGER), 0).try_cast("bigint").isNotNull()
 
 
+def kind_of_field(field: Column) -> Column:
+    """What a CSV field holds: ``null``, an ``integer``, a ``decimal`` or ``text``."""
+    return (
+        F.when(null_if_missing(field).isNull(), "null")
+        .when(~is_number_text(field), "text")
+        .when(is_integer_text(field), "integer")
+        .otherwise("decimal")
+    )
+
+
+def inferred_type(kind: Column) -> Column:
+    """Aggregate: the type of a column with fields of these kinds. A gap makes integers doubles."""
+    return (
+        F.when(F.bool_and(kind == "integer"), "bigint")
+        .when(F.bool_and(kind != "text"), "double")
+        .otherwise("string")
+    )
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The group of an anchored pattern, as a list of one text or none.
 
@@ -88,26 +118,52 @@ def parse_integer(text: Column) -> Column:
     """Read a plain decimal with a whole value that fits 64 bits: ``2023.0``, not ``2023.5``."""
 
     def whole_value(number: Column) -> Column:
-        size, exact = F.abs(number.cast("double")), number.try_cast("decimal(38,19)")
-        is_whole = size.between(1, 1e19) & (exact % 1 == 0)
-        return F.when(size == 0, 0).when(is_whole, exact.try_cast("bigint"))
+        # Wholeness is judged from the digits and the exponent, as any cast would round first.
+        digits = F.regexp_replace(number, r"[eE].*|\D", "")
+        significant = F.length(F.rtrim(digits, F.lit("0")))
+        before_point = F.length(F.regexp_extract(number, r"\A[+-]?(\d*)", 1))
+        exponent = F.zeroifnull(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"))
+        is_whole = (significant <= before_point + exponent) & (F.abs(number.cast("double")) < 1e19)
+        exact = number.try_cast("decimal(38,0)").try_cast("bigint")
+        return F.when(significant == 0, 0).when(is_whole, exact)
 
     any_form = F.get(F.transform(_matches(text, _DECIMAL), whole_value), 0)
     return F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint")).otherwise(any_form)
 
 
-def parse_date(text: Column, strict: bool = False) -> Column:
-    """Read a real day written exactly ``yyyy-MM-dd``.
+def parse_date(text: Column, formats: Sequence[str] = ISO_DATES, strict: bool = False) -> Column:
+    """Read a real day written exactly in the first of the ``formats`` that fits.
 
-    Other text gives null, or fails the query if ``strict`` is set. A null stays null either way.
+    A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and separators. A time must
+    be real but is dropped, and a missing month or day is the first. Time zone and locale play no
+    part. Other text gives null, or fails the query if ``strict`` is set; a null stays null.
     """
-    day = F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    day = F.coalesce(*(_day_in_format(text, one) for one in formats))
     if not strict:
         return day
-    failure = F.raise_error(F.concat(F.lit("Not a yyyy-MM-dd date: "), text))
+    failure = F.raise_error(F.concat(F.lit(f"Not a {' or '.join(formats)} date: "), text))
     return F.when(text.isNotNull(), F.coalesce(day, failure))
 
 
+def date_format_of(text: Column, formats: Sequence[str]) -> Column:
+    """The format in which ``parse_date`` reads a text; null if there is none."""
+    return F.coalesce(*(F.when(_day_in_format(text, one).isNotNull(), one) for one in formats))
+
+
+def _day_in_format(text: Column, date_format: str) -> Column:
+    parts = [run.group() for run in re.finditer(r"([A-SU-Za-z])\1*|.", date_format)]
+    fields = [part for part in parts if part.isalpha() and part != "T"]
+    if "yyyy" not in fields or len(_DATE_FIELDS.keys() & fields) < len(fields):
+        raise ValueError(f"{date_format!r} is no date format made of {', '.join(_DATE_FIELDS)}.")
+    pattern = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
+    year_month_day = (
+        F.substring(text, date_format.index(name) + 1, len(name)) if name in fields else F.lit("01")
+        for name in ("yyyy", "MM", "dd")
+    )
+    iso = text if date_format in ISO_DATES else F.concat_ws("-", *year_month_day)
+    return F.when(text.rlike(rf"\A{pattern}\z"), iso.try_cast("date"))
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """Read text as the named Spark type: string, double, bigint, int or date."""
     if data_type == "string":

@@ -35,6 +35,8 @@ def test_integers_must_be_whole_and_fit(apply):
     good = {"2023": 2023, "2023.0": 2023, " +2.023e3 ": 2023, "-0.0": 0, "0e999999999": 0}
     good |= {str(n): n for n in (2**53 + 1, 2**63 - 1, -(2**63))} | {f"{2**53 + 1}.0": 2**53 + 1}
     bad = ["2023.5", "0.5", str(2**63), "1e19", "1e-300", "1e999999999", "12d", "1,234", "", None]
+    good |= {"202300e-2": 2023, ".2023e4": 2023, "20.": 20, f"7.{'0' * 60}": 7, "0.001e21": 10**18}
+    bad += ["2023.00000000000000000001", "1e-400", "202301e-2", f"7.{'0' * 60}1"]
     assert apply(parsing.parse_integer, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
@@ -44,6 +46,28 @@ def test_dates_must_be_real_and_written_in_full(apply):
     assert apply(parsing.parse_date, ["2020-02-29"]) == [date(2020, 2, 29)]
 
 
+def test_dates_are_read_in_the_first_format_that_fits(spark, apply):
+    formats = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM", "MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMddTHH"]
+    good = {
+        "2021-03-28 02:30:00": (date(2021, 3, 28), formats[0]),
+        "2021-03": (date(2021, 3, 1), formats[1]),
+        "01/03/2021": (date(2021, 1, 3), formats[2]),
+        "13/03/2021": (date(2021, 3, 13), formats[3]),
+        "20210304T05": (date(2021, 3, 4), formats[4]),
+    }
+    bad = ["2021-03-01 24:00:00", "2021-03-01 00:00:60", "2021-13", "1/3/2021", " 2021-03", None]
+
+    def read(text):
+        return F.struct(parsing.parse_date(text, formats), parsing.date_format_of(text, formats))
+
+    # In this zone the clocks skipped the first of these times.
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+        assert apply(read, [*good, *bad]) == [*good.values(), *[(None, None)] * len(bad)]
+    for unusable in ("MM/dd", "yy-MM", "yyyy-MMM", "yyyy-MM-MM"):
+        with pytest.raises(ValueError, match="is no date format"):
+            parsing.parse_date(F.lit(""), [unusable])
+
+
 def test_strict_dates_fail_on_bad_text_but_not_on_nulls(apply):
     def strict(text):
         return parsing.parse_date(text, strict=True)
