@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import is_integer_text, is_number_text, null_if_missing
-from quayside.sources.deliveries import check_headers, load_deliveries, padded_fields, split_records
+from quayside.functions.parsing import inferred_type, kind_of_field, null_if_missing
+from quayside.sources.deliveries import (
+    check_headers,
+    first_parts,
+    load_deliveries,
+    padded_fields,
+    split_records,
+)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +21,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's normalized header, checked against the columns that its dataset requires."""
-    return _files(spark, data_dir).drop("content")
+    return first_parts(_files(spark, data_dir)).drop("content", "records_before")
 
 
 def csv_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,38 +55,28 @@ def csv_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each file would load as, to find numbers that load as text."""
     files = _files(spark, data_dir)
-    field, kind = F.col("field"), F.col("kind")
-    kind_of_field = (
-        F.when(null_if_missing(field).isNull(), "null")
-        .when(~is_number_text(field), "text")
-        .when(is_integer_text(field), "integer")
-        .otherwise("decimal")
-    )
+    kind = F.col("kind")
     counts = (
         split_records(files)
         .where(~F.col("overlong"))
         .select("file_id", F.posexplode(padded_fields()).alias("index", "field"))
-        .withColumn("kind", kind_of_field)
+        .withColumn("kind", kind_of_field(F.col("field")))
         .groupBy("file_id", "index")
         .agg(
             F.count_if(kind == "null").alias("null_cells"),
             F.count_if(kind == "text").alias("text_cells"),
-            F.bool_and(kind == "integer").alias("all_integers"),
+            inferred_type(kind).alias("inferred_type"),
         )
     )
-    inferred = (
-        F.when(F.col("all_integers"), "bigint")
-        .when(F.col("text_cells") == 0, "double")
-        .otherwise("string")
-    )
     return (
-        files.select("file_id", F.posexplode("header").alias("index", "column_name"))
+        first_parts(files)
+        .select("file_id", F.posexplode("header").alias("index", "column_name"))
         .join(counts, ["file_id", "index"], "left")
         .select(
             "file_id",
             (F.col("index") + 1).alias("position"),
             "column_name",
-            inferred.alias("inferred_type"),
+            F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
             F.zeroifnull("null_cells").alias("null_cells"),
             F.zeroifnull("text_cells").alias("text_cells"),
         )

@@ -6,14 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quayside.functions.csv_text import fields_of
 from quayside.functions.expressions import quoted
 from quayside.functions.parsing import null_if_missing
 from quayside.operators.joins import lookup
-from quayside.sources.tables import ROW_NO, WATERWAY, Table, conform
-from quayside.storage import escape_glob, materialize
+from quayside.sources import deliveries
+from quayside.sources.csv_records import read_records
+from quayside.sources.extra_columns import extra_types, typed_extras
+from quayside.sources.tables import ROW_NO, WATERWAY, Table
+from quayside.storage import escape_glob, list_files, materialize
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 # Left unset, the reader takes NUL for an escape character and drops it from quoted text.
@@ -53,46 +54,41 @@ def _blank_missing(df: DataFrame) -> DataFrame:
     return df.withColumns({name: null_if_missing(df[quoted(name)]) for name in texts})
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes. The scan stops at the first that does."""
-    lines = spark.read.text(path)
-    return not lines.where(~F.col("value").rlike(r'\A(?:[^"]+|"[^"]*")*+\z')).isEmpty()
-
-
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text, with each record's file, split and id. Short records are padded."""
-    options = {**_READING, "multiLine": _has_open_quotes(spark, path)}
-    header = spark.read.options(**options).csv(path).schema
-    misfit = F.col("_misfit")
-    reader = spark.read.schema(StructType(list(header)).add("_misfit", "string")).options(
-        **options, columnNameOfCorruptRecord="_misfit", columnPruning=False
-    )
-    refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), misfit))
-    is_overlong = F.array_size(fields_of(misfit)) > len(header)
-    return reader.csv(path).select(
-        *map(quoted, header.names),
-        F.when(is_overlong, refusal).otherwise(F.col("_metadata.file_path")).alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-
-
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a source CSV file, or a folder of files with one header, as a raw table.
+def read_csv(spark: SparkSession, path: str, table: Table, keep_extra: bool = False) -> DataFrame:
+    """Read a source CSV file, or all files in a folder that have any content, as a raw table.
 
     Columns are matched by normalized name and rows are numbered in file order. Each canal file
-    becomes a waterway, numbered from 1. A record with too many fields fails the read. Large files
-    are split over many tasks, unless fields hold line breaks; then each file is one task.
+    becomes a waterway, numbered from 1. A faulty header or a record with too many fields fails the
+    read. With ``keep_extra``, undeclared columns follow the others, each with its inferred type.
     """
-    columns = {**table.file_columns, "_file": "string", "_split": "bigint", "_id": "bigint"}
-    records = materialize(_blank_missing(conform(_read_as_text(spark, path), columns, path)))
-
-    # Ids run consecutively within a split, so one offset per split turns them into row numbers.
-    in_file_order = Window.orderBy("_file", "_split")
-    offsets = records.groupBy("_file", "_split").agg(
-        (F.sum(F.count("*")).over(in_file_order) - F.max("_id")).alias("_offset"),
-        F.dense_rank().over(Window.orderBy("_file")).cast("bigint").alias(WATERWAY),
+    paths = [file for file, size in list_files(spark, path).items() if size]
+    if not paths:
+        raise ValueError(f"There is nothing to read in {path}.")
+    records = read_records(spark, dict(enumerate(paths, start=1)))
+    files = materialize(_described_files(records, table))
+    for file in files.where(F.col("status") != deliveries.OK).orderBy("file_id").take(1):
+        absent = ", ".join(name for name in table.columns if name in file.missing_columns)
+        fault = f"lacks required columns: {absent}" if absent else "has two columns of one name"
+        raise ValueError(f"{paths[file.file_id - 1]} {fault}")
+
+    width = F.size("header").alias("width")
+    layout = files.select("file_id", "rows_before", width, *deliveries.layout(table, (), keep_extra))
+    split = deliveries.with_fields(lookup(records.where("record_no > 0"), layout, ["file_id"]))
+    refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), "record"))
+    row_no = F.when(F.col("overlong"), refusal).otherwise(F.col("rows_before") + F.col("record_no"))
+    placed = [row_no.alias(ROW_NO), F.col("file_id").alias(WATERWAY)]
+    rows = deliveries.typed_records(split, table, placed, (), keep_extra)
+    extras = extra_types(deliveries.extra_names(files, table.columns), rows) if keep_extra else {}
+    return rows.select(*table.columns, *typed_extras(extras))
+
+
+def _described_files(records: DataFrame, table: Table) -> DataFrame:
+    """One row per file: its checked header, and the number of data rows in earlier files."""
+    sizes = records.groupBy("file_id").agg(F.max("record_no").alias("n_rows"))
+    rows_before = F.sum("n_rows").over(Window.orderBy("file_id")) - F.col("n_rows")
+    headers = records.where("record_no = 0").select(
+        "file_id", F.lit(table.name).alias("dataset"), F.col("record").alias("content")
+    )
+    return deliveries.check_headers(headers).join(
+        sizes.withColumn("rows_before", rows_before), "file_id"
     )
-    # Once stored, the offsets have a known size, so Spark can join them without moving the rows.
-    numbered = lookup(records, materialize(offsets), ["_file", "_split"])
-    return numbered.withColumn(ROW_NO, F.col("_id") + F.col("_offset")).select(*table.columns)

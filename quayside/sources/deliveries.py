@@ -3,11 +3,14 @@
 Spark's CSV reader applies one header to all files, so these are split with its regular-expression
 functions instead. The records of all files are spread over the cluster before their fields are
 read, which keeps one very large file from holding up a stage.
+
+A file from a folder that is too large for one row comes as several parts. Each repeats the header,
+and tells in ``records_before`` how many data records the earlier parts hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +19,17 @@ from quayside.functions.csv_text import fields_of, first_record, records_of
 from quayside.functions.expressions import text_array
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
-from quayside.operators.series import Series
-from quayside.sources.tables import DELIVERIES, RAW_TABLES, Table, load
-from quayside.storage import escape_glob, list_paths, materialize
+from quayside.sources.csv_records import read_records
+from quayside.sources.extra_columns import EXTRAS
+from quayside.sources.tables import DELIVERIES, RAW_TABLES, Table, load, small_table
+from quayside.storage import escape_glob, list_files, list_paths, materialize_result, readable_path
 
 OK = "ok"
 OVERLONG = "overlong_record"
 
+MAX_WHOLE_FILE_BYTES = 64 << 20
+RECORDS_PER_PART = 50_000
+
 _RECORDS_PER_SLICE = 1000
 
 
@@ -53,6 +60,15 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def first_parts(deliveries: DataFrame) -> DataFrame:
+    """One row per file."""
+    return deliveries.where(_records_before(deliveries) == 0)
+
+
+def _records_before(deliveries: DataFrame) -> Column:
+    return F.col("records_before") if "records_before" in deliveries.columns else F.lit(0)
+
+
 def split_records(files: DataFrame, *carried: Column | str, header_row: bool = False) -> DataFrame:
     """One row per record of the checked ``files``, with the ``carried`` columns of its file.
 
@@ -60,18 +76,23 @@ def split_records(files: DataFrame, *carried: Column | str, header_row: bool = F
     ``fields`` and whether it is ``overlong``. Data records count from 1; ``header_row`` includes
     the header as record 0, so that files without data still have a row.
     """
-    lines = records_of(F.col("content"))
-    per_file = files.select("file_id", F.size("header").alias("width"), *carried, "content")
-    records = per_file.select("*", F.posexplode(lines).alias("record_no", "record")).drop("content")
-    if not header_row:
-        records = records.where(F.col("record_no") > 0)
-    spread = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE))
-    return _with_computed_once(spread, "fields", fields_of(F.col("record"))).withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint"),
-            "overlong": F.size("fields") > F.col("width"),
-        }
+    before = _records_before(files).cast("bigint").alias("_before")
+    per_file = files.select("file_id", F.size("header").alias("width"), *carried, before, "content")
+    place = F.col("_place")
+    records = (
+        per_file.select("*", F.posexplode(records_of(F.col("content"))).alias("_place", "record"))
+        .where((place > 0) | (F.lit(header_row) & (F.col("_before") == 0)))
+        .withColumn("record_no", F.col("_before") + place)
+        .drop("content", "_before", "_place")
     )
+    spread = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE))
+    return with_fields(spread)
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each ``record``'s ``fields``, and whether it is ``overlong`` for its file's ``width``."""
+    split = _with_computed_once(records, "fields", fields_of(F.col("record")))
+    return split.withColumn("overlong", F.size("fields") > F.col("width"))
 
 
 def padded_fields() -> Column:
@@ -85,25 +106,55 @@ def files_of(deliveries: DataFrame, table: Table) -> DataFrame:
     return check_headers(deliveries.where(F.col("dataset") == table.name))
 
 
-def parse_records(files: DataFrame, table: Table, optional: Sequence[str] = ()) -> DataFrame:
+def parse_records(
+    files: DataFrame, table: Table, optional: Sequence[str] = (), keep_extra: bool = False
+) -> DataFrame:
     """Type the records of the accepted ``files``, matching each file's columns by name.
 
-    ``optional`` names further text columns, null where a file lacks them. An overlong record has
-    its text in ``rejected_text``; ``accepted`` and ``quarantined`` take the two kinds apart.
+    ``optional`` names further text columns, null where a file lacks them, and ``keep_extra`` adds
+    all undeclared ones as ``extras``. An overlong record has its text in ``rejected_text``;
+    ``accepted`` and ``quarantined`` take the two kinds apart.
     """
+    usable = files.where(F.col("status") == OK)
+    records = split_records(usable, *layout(table, optional, keep_extra))
+    rejected_text = F.when(F.col("overlong"), F.col("record")).alias("rejected_text")
+    leading = ["file_id", "record_no", rejected_text]
+    return typed_records(records, table, leading, optional, keep_extra)
+
+
+def layout(table: Table, optional: Sequence[str], keep_extra: bool) -> list[Column]:
+    """What ``typed_records`` needs to know of a checked file: where in a record each column is."""
+    names = text_array([*table.file_columns, *optional])
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    return [places.alias("places"), *([F.col("header")] if keep_extra else [])]
+
+
+def typed_records(
+    records: DataFrame,
+    table: Table,
+    leading: Sequence[Column | str],
+    optional: Sequence[str],
+    keep_extra: bool,
+) -> DataFrame:
+    """The ``leading`` columns and the typed fields of records that carry their file's layout."""
     columns = {**table.file_columns, **dict.fromkeys(optional, "string")}
-    places = F.transform(
-        text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
-    )
-    records = split_records(files.where(F.col("status") == OK), places.alias("places"))
     # Picking the cells in one step keeps the generated code small enough for the JVM to compile.
     cells = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
-    typed = (
+    typed = [
         parse_as(F.get("cells", index), data_type).alias(name)
         for index, (name, data_type) in enumerate(columns.items())
-    )
-    rejected_text = F.when(F.col("overlong"), F.col("record")).alias("rejected_text")
-    return records.withColumn("cells", cells).select("file_id", "record_no", *typed, rejected_text)
+    ]
+    if keep_extra:
+        fields = F.transform("header", lambda _, place: null_if_missing(F.get("fields", place)))
+        by_name = F.map_from_arrays("header", fields)
+        typed.append(F.map_filter(by_name, lambda name, _: ~name.isin(*columns)).alias(EXTRAS))
+    return records.withColumn("cells", cells).select(*leading, *typed)
+
+
+def extra_names(files: DataFrame, known: Iterable[str]) -> DataFrame:
+    """Each ``name`` in the headers of the accepted files that is neither empty nor ``known``."""
+    names = files.where(F.col("status") == OK).select(F.explode("header").alias("name"))
+    return names.where(~F.col("name").isin("", *known))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -126,28 +177,57 @@ def quarantined(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``folder/DATASET/*.csv`` as deliveries, numbered in the order of their paths.
+    """Every file below ``folder/DATASET`` as a delivery, numbered in the order of their paths.
 
-    Spark skips files of zero bytes, so these do not count as delivered.
+    A file counts whatever its name or size. Only the folders of Parquet tables are passed over.
     """
-    files = spark.read.format("binaryFile").load(f"{escape_glob(folder)}/*/*.csv")
-    paths = Series.of(files.select("path", F.lit(0).alias("inbox")), "inbox", "path")
-    numbered = paths.with_sum_before("earlier", F.lit(1)).rows()
+    listed = [
+        (subfolder.rpartition("/")[2], path, size)
+        for subfolder in list_paths(spark, folder, "*")
+        if not subfolder.endswith(".parquet")
+        for path, size in list_files(spark, subfolder).items()
+        if path != subfolder
+    ]
+    if not listed:
+        raise ValueError(f"{folder} holds neither {DELIVERIES.name}.parquet nor folders of files.")
+    small, large = {}, {}
+    for file_id, (_, path, size) in enumerate(listed, start=1):
+        if size:
+            (large if size > MAX_WHOLE_FILE_BYTES else small)[file_id] = path
+    contents = small_table(spark, [], "file_id long, content string, records_before long")
+    if small:
+        contents = contents.unionByName(_whole_files(spark, small), allowMissingColumns=True)
+    if large:
+        contents = contents.unionByName(_files_in_parts(spark, large))
+    datasets = enumerate((dataset for dataset, _, _ in listed), start=1)
     return (
-        files.join(numbered, "path")
-        .withColumns(
-            {
-                "file_id": F.col("earlier") + 1,
-                "dataset": F.element_at(F.split("path", "/"), -2),
-                "content": F.col("content").cast("string"),
-            }
-        )
-        .select(*DELIVERIES.columns)
+        small_table(spark, datasets, "file_id long, dataset string")
+        .join(contents, "file_id", "left")
+        .fillna({"content": "", "records_before": 0})
+    )
+
+
+def _whole_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    readable = {file_id: readable_path(spark, path) for file_id, path in paths.items()}
+    files = spark.read.format("binaryFile").load(list(map(escape_glob, readable.values())))
+    ids = small_table(spark, readable.items(), "file_id long, path string")
+    return files.join(ids, "path").select("file_id", F.col("content").cast("string"))
+
+
+def _files_in_parts(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    records = read_records(spark, paths)
+    part = F.floor(F.greatest(F.col("record_no") - 1, F.lit(0)) / RECORDS_PER_PART)
+    data = F.when(F.col("record_no") > 0, F.struct("record_no", "record"))
+    parts = records.groupBy("file_id", (part * RECORDS_PER_PART).alias("records_before")).agg(
+        F.sort_array(F.collect_list(data))["record"].alias("data")
     )
+    content = F.concat_ws("\r\n", "record", "data").alias("content")
+    headed = parts.join(records.where("record_no = 0"), "file_id")
+    return headed.select("file_id", content, "records_before")
 
 
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of deliveries in ``data_dir``, or else the CSV files in its subfolders."""
+    """The table of deliveries in ``data_dir``, or else the files in its subfolders."""
     if list_paths(spark, data_dir, f"{DELIVERIES.name}.parquet"):
         return load(spark, data_dir, DELIVERIES)
-    return materialize(read_folder(spark, data_dir))
+    return materialize_result(spark, lambda: read_folder(spark, data_dir))
