@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +13,16 @@ from quayside.operators.joins import anti_join
 from quayside.operators.rows import dedup_first
 from quayside.storage import list_paths, no_rows, read_table
 
+BUCKETS_SETTING = "spark.quayside.buckets"
+DEFAULT_BUCKETS = 16
+
 _SNAPSHOT = "snapshot"
 _FOLDED = "folded"
 _CHANGES = "changes"
 _VERSION = "_version"
+# A bucket is a range of these hash values and is named after it, so their number may change.
+_HASHES = 1 << 16
+_BUCKET = "hashes"
 
 # The snapshot is rewritten once the changed rows reach this share of it.
 _REWRITE_SHARE = 0.5
@@ -26,32 +33,36 @@ class UpsertTable:
     """A full snapshot followed by change sets, each in a numbered folder under ``path``.
 
     An upsert writes only its own rows. More than ``max_change_sets`` are folded into one, or into
-    a new snapshot if they have grown large, so writes stay in proportion to the changes.
+    a new snapshot if they have grown large, so writes stay in proportion to the changes. With
+    ``bucket_by``, columns that a key determines, every version is divided into buckets, and a
+    batch can read just those that it touches.
 
     A version counts once Spark has put ``_SUCCESS`` in its folder, so a write that stops halfway
     leaves the previous version readable. Writing a version that already counts does nothing, so a
-    streaming batch can be replayed. There must be one writer at a time. Folders older than the
-    latest snapshot are no longer read and are left for the owner to expire.
+    streaming batch can be replayed. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
     max_change_sets: int = 16
 
     def version(self) -> int:
         """The latest complete version; -1 if there is none."""
-        names = (folder.rpartition("/")[2] for folder in self._live_folders())
+        names = (folder.rpartition("/")[2] for folder in _live_folders(self.spark, self.path))
         return max((int(name.partition(".")[0]) for name in names), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        live = self._live_folders()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        snapshot = self._latest_rows(live[:1])
-        return self._overlay(snapshot, self._latest_rows(live[1:])) if live[1:] else snapshot
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in the buckets of the rows ``near``; none before a write."""
+        live = _live_folders(self.spark, self.path)
+        snapshot, changes = (self._buckets(folders) for folders in (live[:1], live[1:]))
+        if live and self.bucket_by and near is not None:
+            hashes = sorted(row[0] for row in near.select(self._hash()).distinct().collect())
+            snapshot, changes = (_holding(hashes, buckets) for buckets in (snapshot, changes))
+        rows = self._rows(snapshot)
+        return self._overlay(rows, self._rows(changes, len(live) > 2)) if changes else rows
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
@@ -59,34 +70,32 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, which have one row per key, in place of those with the same keys."""
-        live = self._live_folders()
+        live = _live_folders(self.spark, self.path)
         if len(live) <= self.max_change_sets:
             self._write(rows, version, _CHANGES if live else _SNAPSHOT)
             return
-        snapshot, earlier = self._latest_rows(live[:1]), self._latest_rows(live[1:])
+        snapshot = self._rows(self._buckets(live[:1]))
+        earlier = self._rows(self._buckets(live[1:]), has_repeats=True)
         changed = self._overlay(earlier, rows)
         if earlier.count() < _REWRITE_SHARE * snapshot.count():
             self._write(changed, version, _FOLDED)
         else:
             self.replace(self._overlay(snapshot, changed), version)
 
-    def _live_folders(self) -> list[str]:
-        """The latest complete snapshot, then the complete change sets that apply to it."""
-        live: list[str] = []
-        for marker in list_paths(self.spark, self.path, "*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            if folder.endswith(_SNAPSHOT):
-                live.clear()
-            elif folder.endswith(_FOLDED):
-                del live[1:]
-            live.append(folder)
-        return live
+    def _buckets(self, folders: list[str]) -> list[str]:
+        if not self.bucket_by:
+            return folders
+        return [path for one in folders for path in list_paths(self.spark, one, f"{_BUCKET}=*")]
+
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(_HASHES))
 
-    def _latest_rows(self, folders: list[str]) -> DataFrame:
+    def _rows(self, folders: list[str], has_repeats: bool = False) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
         versioned = StructType(list(self.schema)).add(_VERSION, "long")
         rows = read_table(self.spark, *folders, schema=versioned)
-        latest = dedup_first(rows, self.key, F.desc(_VERSION)) if len(folders) > 1 else rows
-        return latest.drop(_VERSION)
+        return (dedup_first(rows, self.key, F.desc(_VERSION)) if has_repeats else rows).drop(_VERSION)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return anti_join(older, newer, self.key).unionByName(newer.select(*self.schema.names))
@@ -95,5 +104,39 @@ class UpsertTable:
         if version <= self.version():
             return
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = stamped.write
+        if self.bucket_by:
+            width = -(-_HASHES // int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+            first = self._hash() - self._hash() % width
+            bucketed = stamped.withColumn(_BUCKET, F.concat_ws("-", first, first + width))
+            writer = bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(f"{self.path}/{version:012d}.{kind}")
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new read uses. The owner may expire them at any time."""
+    live = _live_folders(spark, path)
+    return [one for one in list_paths(spark, path, "*") if one not in live and [one] < live[-1:]]
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The latest complete snapshot, then the complete change sets that apply to it."""
+    live: list[str] = []
+    for folder in reversed(list_paths(spark, path, "*")):
+        is_folded_in = live and live[-1].endswith(_FOLDED) and not folder.endswith(_SNAPSHOT)
+        if not is_folded_in and list_paths(spark, folder, "_SUCCESS"):
+            live.append(folder)
+            if folder.endswith(_SNAPSHOT):
+                break
+    return live[::-1]
+
+
+def _holding(hashes: list[int], buckets: list[str]) -> list[str]:
+    """The buckets whose range includes any of the sorted hashes."""
+    ranges = (map(int, bucket.rpartition("=")[2].split("-")) for bucket in buckets)
+    return [
+        bucket
+        for bucket, (first, end) in zip(buckets, ranges)
+        if bisect_left(hashes, first) < bisect_left(hashes, end)
+    ]

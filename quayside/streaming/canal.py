@@ -19,18 +19,22 @@ REPORT = (ROW_NO, WATERWAY, "date", TOTAL)
 TRENDS = ("mom_change_pct", *ROLLING_ROWS)
 
 
-def _context(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The stored reports that ``arriving`` ones can revise, and the few before that they need.
-
-    The earlier ones are marked ``is_lead_in``. Taking the latest both with and without a total
-    covers the longest rolling mean and the last known total.
-    """
+def _history(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored reports of the waterways in a batch. Those before it are marked ``is_lead_in``."""
     starts = arriving.groupBy(WATERWAY).agg(F.min(ROW_NO).alias("start"))
-    history = salted_lookup(stored, starts, [WATERWAY], ROW_NO, "inner").select(
+    return salted_lookup(stored, starts, [WATERWAY], ROW_NO, "inner").select(
         *REPORT,
         F.struct(*TRENDS).alias("before"),
         (F.col(ROW_NO) < F.col("start")).alias("is_lead_in"),
     )
+
+
+def _context(history: DataFrame) -> DataFrame:
+    """The reports that a batch can revise, and the few before that they need.
+
+    Taking the latest both with and without a total covers the longest rolling mean and the last
+    known total.
+    """
     earlier = history.where("is_lead_in").withColumn("has_total", F.isnotnull(TOTAL))
     reach = max(ROLLING_ROWS.values())
     lead_in = first_k_per_group(earlier, [WATERWAY, "has_total"], [F.desc(ROW_NO)], reach)
@@ -46,12 +50,13 @@ def stream_canal_rolling(
     schema = StructType(list(reports.schema))
     for name in TRENDS:
         schema.add(name, "double")
-    stored = UpsertTable(spark, f"{out_dir}/canal_rolling", schema, (ROW_NO,))
+    stored = UpsertTable(spark, f"{out_dir}/canal_rolling", schema, (ROW_NO,), (WATERWAY,))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.withColumn("is_lead_in", F.lit(False))
-        affected = _context(stored.read(), batch).unionByName(arriving, allowMissingColumns=True)
-        with temporary_stages(spark), cached(affected) as rows:
+        history = _history(stored.read(near=batch), batch)
+        rows = _context(history).unionByName(arriving, allowMissingColumns=True)
+        with temporary_stages(spark), cached(history), cached(rows):
             revised = with_trends(by_waterway(rows)).rows().where(~F.col("is_lead_in"))
             stored.upsert(revised.where(~F.col("before").eqNullSafe(F.struct(*TRENDS))), batch_id)
 

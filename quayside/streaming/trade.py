@@ -20,12 +20,13 @@ def stream_clean_trade(
 ) -> DataFrame:
     """Keep the clean trade table current, letting a late earlier report replace a stored one.
 
-    A batch recomputes only the pairs it touches and writes only the rows that changed. The rows
-    that each rule rejects are counted per batch in ``trade_rejections``.
+    A batch reads only the buckets of its own pairs and writes only the rows that changed. The
+    rows that each rule rejects are counted per batch in ``trade_rejections``.
     """
     out_dir = out_dir or new_folder(spark, "trade-stream")
     reports = read_stream(spark, data_dir, TRADE, pace)
-    stored = UpsertTable(spark, f"{out_dir}/trade_current", trade.enrich(reports).schema, TRADE.key)
+    schema = trade.enrich(reports).schema
+    stored = UpsertTable(spark, f"{out_dir}/trade_current", schema, TRADE.key, trade.PAIR)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         rejections = value_counts(batch, "reason", trade.REJECTION_REASONS).drop("position")
@@ -33,7 +34,7 @@ def stream_clean_trade(
         run_concurrently(
             spark,
             lambda: append_batch(rejections, f"{out_dir}/trade_rejections", batch_id),
-            lambda: stored.upsert(trade.changes(stored.read(), valid, ROW_NO), batch_id),
+            lambda: stored.upsert(trade.changes(stored.read(near=valid), valid, ROW_NO), batch_id),
         )
 
     screened = reports.withColumn("reason", trade.rejection_reason(trade.lacks_positive_value()))

@@ -1,7 +1,10 @@
 """Loading tables, reading and writing CSV, and the upsert table."""
 
+import csv
+import io
 import math
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,11 +12,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quayside.cleaning import load_clean
+from quayside.functions.csv_text import fields_of
 from quayside.functions.parsing import MISSING_TOKENS
+from quayside.jobs.intake import import_csv
 from quayside.sources.csv_files import read_csv, read_exported_csv, write_csv
+from quayside.sources.csv_records import read_records
 from quayside.sources.tables import CANAL, ROUTES, load, small_table
-from quayside.sources.upserts import UpsertTable
-from tests.support import column, read_csv_folder, rows_of, settings
+from quayside.sources.upserts import BUCKETS_SETTING, UpsertTable, superseded_versions
+from quayside.storage import shared_folder
+from tests.support import column, read_csv_folder, rows_of, settings, shared_entries
 
 ROUTE_HEADER = (
     "Risk Level, Start Port ,destination_city,notes,COUNTRY_ISO,Distance Km,duration_minutes"
@@ -42,6 +50,18 @@ def test_columns_are_taken_by_normalized_name_and_given_their_types(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize(
+    ("row_no", "failure"),
+    [([{"file": 1}], ValueError), (["first"], PySparkException), ([1, None], PySparkException)],
+)
+def test_an_unreadable_row_no_is_an_error(spark, tmp_path, row_no, failure):
+    given = {name: pa.nulls(len(row_no), pa.string()) for name in ROUTES.columns}
+    pq.write_table(pa.table(given | {"row_no": row_no}), tmp_path / "routes_clean.parquet")
+    for read in (load, load_clean):
+        with pytest.raises(failure, match="row_no"):
+            read(spark, str(tmp_path), ROUTES).collect()
+
+
 def test_a_split_csv_file_is_numbered_in_file_order(spark, tmp_path):
     lines = [f'Low,"P, {i}",NA,,MAR,{i},?' for i in range(1, 3001)]
     path = tmp_path / "routes.csv"
@@ -52,6 +72,36 @@ def test_a_split_csv_file_is_numbered_in_file_order(spark, tmp_path):
     assert tuple(routes.where("row_no = 7").first()) == (7, "P, 7", None, "MAR", 7, None, "Low")
 
 
+@pytest.mark.parametrize("port", ["Pier", 'Q 12" pier', '"North\r\nPier"', '"left open'])
+def test_odd_quotes_neither_stop_splitting_nor_change_other_rows(spark, tmp_path, port):
+    lines = [f"P,C,MAR,{i},9,High" + ("\n" if i % 1000 < 500 else "\r\n") for i in range(2000)]
+    lines[700] = f"{port},C,MAR,700,9,High\n"
+    path = tmp_path / "a b%.csv"
+    path.write_bytes((",".join(ROUTES.file_columns) + "\n" + "".join(lines)).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        before = shared_entries(spark)
+        routes = read_csv(spark, str(path), ROUTES)
+        stages = [Path(shared_folder(spark), name) for name in shared_entries(spark) - before]
+    assert max(len(list(stage.glob("part-*"))) for stage in stages) >= 8
+    assert column(routes, "distance_km") == list(range(2000))
+    assert set(column(routes, "risk_level")) == {"High"}
+    assert column(routes, "start_port")[700] == (port[1:-1] if port.endswith('"') else port)
+
+
+def test_records_are_found_across_splits_and_blocks(spark, tiny_blocks, tmp_path):
+    # Made-up fields of the characters that decide where a record ends.
+    draw, text = random.Random(2), io.StringIO()
+    pieces = ['"', ",", "\n", "\r\n", "a", ',"', "é"]
+    records = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in "ab"] for _ in range(300)]
+    for fields in records:
+        csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\r\n"])).writerow(fields)
+    (tmp_path / "_a.csv").write_bytes(text.getvalue().encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = read_records(spark, {1: f"file:{tmp_path}/_a.csv"})
+    assert column(found, "record_no", "record_no") == list(range(300))
+    assert column(found.withColumn("f", fields_of(F.col("record"))), "f", "record_no") == records
+
+
 def test_each_canal_file_is_a_waterway(spark, tmp_path):
     header = ",".join(CANAL.file_columns)
     (tmp_path / "a.csv").write_text(f'{header}\n2021-01-01,1,2,3.0,"Lock\nRepair"\nx,,,,Normal\n')
@@ -69,7 +119,7 @@ def test_short_records_are_padded_and_overlong_ones_refused(spark, tmp_path, por
     assert read_csv(spark, str(path), ROUTES).first().start_port == port.strip('"')
     path.write_text(f"{ROUTE_HEADER}\nLow,{port}\nLow,A,B,,MAR,1,234.5,60\n")
     with pytest.raises(PySparkException, match="more fields than its header: Low,A,B"):
-        read_csv(spark, str(path), ROUTES)
+        import_csv(spark, str(path), ROUTES, str(tmp_path / "data"))
 
 
 def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
@@ -105,12 +155,12 @@ def test_any_text_and_number_survives_an_export(spark, tmp_path):
     assert seen_by_python == {i: (first or "", last or "") for first, i, _, last in rows}
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
+@pytest.fixture(params=[(), ("key",)], ids=["plain", "bucketed"])
+def keyed(spark, tmp_path, request):
     def rows(values):
         return small_table(spark, values.items(), "key string, value bigint")
 
-    return UpsertTable(spark, str(tmp_path), rows({}).schema, ("key",), max_change_sets=2), rows
+    return UpsertTable(spark, str(tmp_path), rows({}).schema, ("key",), request.param, 2), rows
 
 
 def test_upserts_give_the_latest_rows_across_compactions(keyed, tmp_path):
@@ -124,6 +174,19 @@ def test_upserts_give_the_latest_rows_across_compactions(keyed, tmp_path):
         assert sorted(table.read().collect(), key=str) == sorted(rows(expected).collect(), key=str)
     kinds = [path.suffix[1:] for path in sorted(tmp_path.iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "folded", "changes", "snapshot", "changes"]
+    expired = superseded_versions(table.spark, table.path)
+    assert expired == [f"file:{path}" for path in sorted(tmp_path.iterdir())[:5]]
+
+
+def test_a_row_is_found_in_its_own_buckets_however_many_there_are(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id AS key", "0L AS value")
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ("key",), ("key",))
+    table.upsert(rows, 0)
+    with settings(spark, {BUCKETS_SETTING: "7"}):
+        table.upsert(rows.where("key % 2 = 0").selectExpr("key", "1L AS value"), 1)
+    near = table.read(near=rows.where("key = 42"))
+    assert len(near.inputFiles()) == 2 and near.count() < 100
+    assert near.where("key = 42").collect() == [(42, 1)]
 
 
 def test_a_failed_write_leaves_the_old_rows_and_a_replay_changes_nothing(keyed):

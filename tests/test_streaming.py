@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.sources.upserts import UpsertTable
 from quayside.streaming.canal import stream_canal_rolling
 from quayside.streaming.ports import stream_riskiest_ports
 from quayside.streaming.routes import stream_csv_intake, stream_route_alerts
@@ -93,6 +94,22 @@ def test_a_watching_stream_takes_in_files_until_it_is_stopped(spark, messy, tmp_
     assert_same_rows(job.result(), by_sql(messy, "stream_trade_totals"))
 
 
+@pytest.mark.parametrize("job", [stream_clean_trade, stream_canal_rolling])
+def test_a_batch_of_one_row_reads_one_bucket(spark, sample, tmp_path, monkeypatch, job):
+    feed, buckets, read = Feed(spark, job, tmp_path), [], UpsertTable.read
+    stored = feed.send(read_rows(sample, SOURCES[job]))
+
+    def watched(table, near=None):
+        rows = read(table, near)
+        buckets.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read", watched)
+    feed.send([stored.first().asDict() | {"row_no": 0, "date": "2021-01-01"}])
+    in_the_batch, at_the_end = buckets
+    assert len(in_the_batch) == 1 and len(at_the_end) > 5
+
+
 def test_rejections_are_counted_by_rule(spark, messy, tmp_path):
     stream_clean_trade(spark, messy, str(tmp_path))
     counts = spark.read.parquet(f"{tmp_path}/trade_rejections").select("reason", "n").collect()
@@ -127,4 +144,4 @@ def test_a_report_in_order_rewrites_nothing_and_sees_past_missing_totals(spark,
     feed.send([report(1, 100), *(report(i, None) for i in range(2, 40))])
     latest = feed.send([report(40, 150)]).where("row_no = 40").first()
     assert (latest.mom_change_pct, latest.rolling_12m) == (0.5, 150)
-    assert spark.read.parquet(f"{feed.out}/canal_rolling/*.changes").count() == 1
+    assert spark.read.parquet(f"{feed.out}/canal_rolling/*.changes/*=*").count() == 1
