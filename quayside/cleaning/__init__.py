@@ -1,46 +1,70 @@
 """The cleaning rules of the five datasets.
 
-Every dataset's module has ``clean(raw)``, which returns the clean rows, and
-``audit(raw, cleaned)``, which counts what each step did. Storing both is left to ``quayside.jobs``.
+Every dataset's module has ``clean(raw)``, which returns the clean rows, and ``audit(count)``, which
+counts on the raw rows what each step does. Storing both is left to ``quayside.jobs``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.cleaning import canal, logistics, ports, routes, trade
 from quayside.cleaning.audit import AuditTrail
+from quayside.functions.expressions import quoted
 from quayside.sources import tables
 from quayside.storage import read_table
 
 
 @dataclass(frozen=True)
 class Rules:
-    """How one raw table is cleaned and audited."""
+    """How one raw table is cleaned and audited.
+
+    ``statistics`` gives the whole-table figures that both need, as keyword arguments for them.
+    ``review`` adds to a trail what can only be counted on the clean rows.
+    """
 
     clean: Callable[..., DataFrame]
     audit: Callable[..., AuditTrail]
+    statistics: Callable[[DataFrame], dict[str, Any]] = lambda raw: {}
+    review: Callable[[AuditTrail, DataFrame], None] = lambda trail, cleaned: None
 
 
 RULES = {
     tables.LOGISTICS.name: Rules(logistics.clean, logistics.audit),
-    tables.PORTS.name: Rules(ports.clean, ports.audit),
-    tables.TRADE.name: Rules(trade.clean, trade.audit),
-    tables.CANAL.name: Rules(canal.clean, canal.audit),
-    tables.ROUTES.name: Rules(routes.clean, routes.audit),
+    tables.PORTS.name: Rules(ports.clean, ports.audit, ports.statistics),
+    tables.TRADE.name: Rules(trade.clean, trade.audit, trade.statistics),
+    tables.CANAL.name: Rules(canal.clean, canal.audit, review=canal.review),
+    tables.ROUTES.name: Rules(routes.clean, routes.audit, routes.statistics),
 }
 
 
+def clean_table(raw: DataFrame, table: tables.Table, **options: Any) -> DataFrame:
+    """Apply a table's rules. Undeclared columns come last, and have no effect on the others.
+
+    One that has the name of a column which cleaning adds is replaced by that.
+    """
+    extra = [name for name in raw.columns if name not in table.columns]
+    if not extra:
+        return RULES[table.name].clean(raw, **options)
+    packed = raw.select(*table.columns, F.struct(*map(quoted, extra)).alias("_extra"))
+    cleaned = RULES[table.name].clean(packed, **options)
+    own = cleaned.drop("_extra").columns
+    return cleaned.select(*own, *(F.col("_extra")[n].alias(n) for n in extra if n not in own))
+
+
 def load_clean(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
     """The clean rows of a table.
 
     They are read as stored if ``data_dir`` is the cleaning job's output. Otherwise the raw table
     is cleaned on the way, and Spark leaves out the steps whose columns the caller never uses.
     """
-    stored = tables.stored_clean_path(spark, data_dir, table)
-    if stored:
-        return read_table(spark, stored)
-    return RULES[table.name].clean(tables.load(spark, data_dir, table))
+    path = tables.stored_clean_path(spark, data_dir, table)
+    if not path:
+        return clean_table(tables.load(spark, data_dir, table), table)
+    stored = read_table(spark, path)
+    return stored.withColumn(tables.ROW_NO, tables.checked_row_no(stored, table.clean_name))

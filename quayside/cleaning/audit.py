@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.tables import Table, small_table
+from quayside.operators.quality import count_in_profile, quality_profile
+from quayside.sources.tables import ROW_NO, Table, small_table
 
 LOG_SCHEMA = (
     "dataset string, step int, action string, detail string, affected bigint, "
@@ -30,26 +31,37 @@ ENRICHMENT = "Enrichissement"
 DUPLICATES = "Doublons"
 EXPORT = "Export"
 
+# How an audit gets its figures on the raw rows: ``count_rows`` or ``count_and_profile`` on them.
+Counter = Callable[..., Row]
 
-def count_rows(df: DataFrame, **conditions: Column) -> Row:
-    """Count all rows, as ``n_rows``, and those that meet each named condition, in one scan."""
+
+def count_rows(df: DataFrame, *extremes: Column, **conditions: Column) -> Row:
+    """In one scan: ``n_rows``, the rows that meet each named condition, and minima or maxima."""
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return df.agg(F.count("*").alias("n_rows"), *counts).first()
+    return df.agg(F.count("*").alias("n_rows"), *counts, *extremes).first()
+
+
+def count_and_profile(df: DataFrame, table: Table, *extremes: Column, **conditions: Column) -> Row:
+    """The table's quality profile followed by the figures of ``count_rows``, in the same scan."""
+    counts = (count_in_profile(condition).alias(name) for name, condition in conditions.items())
+    return quality_profile(df.drop(ROW_NO), table.name, *counts, *extremes).first()
 
 
 @dataclass
 class AuditTrail:
-    """The actions taken on one dataset, in order."""
+    """The actions taken on one dataset, in order, and the figures ``found`` on its raw rows."""
 
     dataset: str
-    raw_rows: int
+    found: Row = field(default_factory=Row)
+    valid_rows: int = 0
     entries: list[tuple] = field(default_factory=list)
 
     def note(
         self, action: str, detail: str, affected: int | None = None, rows_left: int | None = None
     ) -> None:
         """Log an action. One that removed rows also shows the raw row count and ``rows_left``."""
-        sizes = (self.raw_rows, rows_left) if affected and rows_left is not None else (None, None)
+        removed_some = affected and rows_left is not None
+        sizes = (self.found.n_rows, rows_left) if removed_some else (None, None)
         now = datetime.now().isoformat(sep=" ", timespec="seconds")
         step = len(self.entries) + 1
         self.entries.append((self.dataset, step, action, detail, affected, *sizes, now))
@@ -58,15 +70,12 @@ class AuditTrail:
         """Log a check: as ``action`` if it had to intervene, else as a passed validation."""
         self.note(action if affected else VALIDATION, detail, affected, rows_left)
 
-    def finish(self, table: Table, cleaned: DataFrame, valid_rows: int) -> AuditTrail:
+    def finish(self, table: Table, added: Sequence[str], clean_rows: int) -> AuditTrail:
         """Log the steps that end every dataset: enrichment, removal of repeats and export."""
-        added = [name for name in cleaned.columns if name not in table.columns]
         self.note(ENRICHMENT, f"added {', '.join(added)}")
-        clean_rows = valid_rows
         if table.key:
-            clean_rows = cleaned.count()
             detail = f"later repeats of ({', '.join(table.key)}) removed"
-            self.note(DUPLICATES, detail, valid_rows - clean_rows, clean_rows)
+            self.note(DUPLICATES, detail, self.valid_rows - clean_rows, clean_rows)
         self.note(EXPORT, f"rows of {table.clean_name}", clean_rows)
         return self
 

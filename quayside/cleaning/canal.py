@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.cleaning.audit import CORRECTION, DATES, OUTLIERS, AuditTrail, count_rows
+from quayside.cleaning.audit import CORRECTION, DATES, OUTLIERS, AuditTrail, Counter
 from quayside.functions.labels import calendar_parts
 from quayside.functions.numbers import flag, round_even
-from quayside.functions.parsing import parse_date
+from quayside.functions.parsing import ISO_DATES, parse_date
 from quayside.operators.series import Series
 from quayside.sources.tables import CANAL, ROW_NO, WATERWAY, load
 
@@ -22,9 +24,10 @@ OUTLIER_Z_SCORE = 3
 ROLLING_ROWS = {"rolling_3m": 3, "rolling_12m": 12}
 
 
-def with_valid_dates(raw: DataFrame) -> DataFrame:
-    """The raw reports whose date is a real day, with ``date`` typed."""
-    return raw.withColumn("date", parse_date(F.col("date"))).where(F.isnotnull("date"))
+def with_valid_dates(raw: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
+    """The raw reports whose date is a real day in one of the formats, with ``date`` typed."""
+    typed = raw.withColumn("date", parse_date(F.col("date"), date_formats))
+    return typed.where(F.isnotnull("date"))
 
 
 def load_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +84,9 @@ def outliers(series: Series, threshold: float = OUTLIER_Z_SCORE) -> DataFrame:
     return series.with_z_score("z_score", TOTAL).rows().where(F.abs("z_score") > threshold)
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """Drop bad dates, reconcile totals and add calendar, trend and crisis features."""
-    series = reconcile_totals(by_waterway(with_valid_dates(raw)))
+    series = reconcile_totals(by_waterway(with_valid_dates(raw, date_formats)))
     calendar = [part.alias(name) for name, part in calendar_parts(F.col("date")).items()]
     against_normal = round_even(F.try_divide(TOTAL, "normal_mean"), 3)
     return (
@@ -100,13 +103,18 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
-    """Count invalid dates, inconsistent totals and outliers."""
-    is_dated = parse_date(F.col("date")).isNotNull()
-    counts = count_rows(raw, dated=is_dated, mismatched=total_mismatch() & is_dated)
-    trail = AuditTrail("Suez", counts.n_rows)
-    trail.note(DATES, "dates must be real days", counts.n_rows - counts.dated, counts.dated)
+def audit(count: Counter, date_formats: Sequence[str] = ISO_DATES) -> AuditTrail:
+    """Count invalid dates and inconsistent totals."""
+    is_dated = parse_date(F.col("date"), date_formats).isNotNull()
+    counts = count(dated=is_dated, mismatched=total_mismatch() & is_dated)
+    trail = AuditTrail("Suez", counts, counts.dated)
+    detail = f"dates must be real days written {' or '.join(date_formats)}"
+    trail.note(DATES, detail, counts.n_rows - counts.dated, counts.dated)
     trail.check(CORRECTION, "totals must match northbound plus southbound", counts.mismatched)
+    return trail
+
+
+def review(trail: AuditTrail, cleaned: DataFrame) -> None:
+    """Count the outliers among the reconciled totals."""
     n_outliers = outliers(by_waterway(cleaned.select(ROW_NO, WATERWAY, TOTAL))).count()
     trail.note(OUTLIERS, f"totals beyond {OUTLIER_Z_SCORE} deviations counted and kept", n_outliers)
-    return trail.finish(CANAL, cleaned, counts.dated)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.cleaning.audit import COLUMNS, VALIDATION, AuditTrail, count_rows
+from quayside.cleaning.audit import COLUMNS, VALIDATION, AuditTrail, Counter
 from quayside.functions.labels import cut
 from quayside.functions.numbers import clamp, flag, weighted_score
 from quayside.operators.rows import dedup_first
@@ -69,11 +69,11 @@ def clean(raw: DataFrame) -> DataFrame:
     return dedup_first(rated, LOGISTICS.key, ROW_NO)
 
 
-def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
-    """Count the clamped values of each score and the repeats."""
-    counts = count_rows(raw, **{name: out_of_range(name) for name in SCORES})
-    trail = AuditTrail("LPI", counts.n_rows)
+def audit(count: Counter) -> AuditTrail:
+    """Count the clamped values of each score."""
+    counts = count(**{f"off_{name}": out_of_range(name) for name in SCORES})
+    trail = AuditTrail("LPI", counts, counts.n_rows)
     trail.note(COLUMNS, "columns matched by normalized name")
     for name in SCORES:
-        trail.note(VALIDATION, f"{name} clamped to the scale of 1 to 5", counts[name])
-    return trail.finish(LOGISTICS, cleaned, counts.n_rows)
+        trail.note(VALIDATION, f"{name} clamped to the scale of 1 to 5", counts[f"off_{name}"])
+    return trail

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.cleaning.audit import COORDINATES, ENCODING, IMPUTATION, AuditTrail, count_rows
+from quayside.cleaning.audit import COORDINATES, ENCODING, IMPUTATION, AuditTrail, Counter
 from quayside.functions.labels import cut
 from quayside.functions.numbers import scale_by_max, weighted_score
 from quayside.functions.parsing import encode_yes_no, parse_number
-from quayside.operators.median import exact_median, impute_median
+from quayside.operators.median import exact_median
 from quayside.operators.rows import dedup_first
 from quayside.sources.tables import PORTS, ROW_NO
 
@@ -34,12 +34,12 @@ def with_depth(raw: DataFrame) -> DataFrame:
 
 def bad_latitude() -> Column:
     """Whether the latitude lies beyond a pole."""
-    return F.abs("latitude") > 90
+    return ~F.col("latitude").between(-90, 90)
 
 
 def bad_longitude() -> Column:
     """Whether the longitude lies beyond the date line."""
-    return F.abs("longitude") > 180
+    return ~F.col("longitude").between(-180, 180)
 
 
 def bad_coordinates() -> Column:
@@ -66,15 +66,23 @@ def infrastructure_score(deepest: Column) -> Column:
     return weighted_score([(scale_by_max(F.col("max_depth"), deepest), DEPTH_WEIGHT), *facilities])
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def statistics(raw: DataFrame) -> dict[str, float | None]:
+    """The depth that ports without one are given."""
+    return {"median_depth": exact_median(with_depth(raw), "max_depth")}
+
+
+def clean(raw: DataFrame, median_depth: float | None = None) -> DataFrame:
     """Fill depths, keep each port's first row, encode its facilities and score it.
 
     The median and the greatest depth include repeated rows.
     """
     measured = with_depth(raw)
     deepest = measured.agg(F.max("max_depth")).scalar()
+    if median_depth is None:
+        median_depth = exact_median(measured, "max_depth")
+    filled = measured.withColumn("max_depth", F.coalesce("max_depth", F.lit(median_depth)))
     return (
-        dedup_first(impute_median(measured, "max_depth"), PORTS.key, ROW_NO)
+        dedup_first(filled, PORTS.key, ROW_NO)
         .withColumns({name: encode_yes_no(F.col(name)) for name in FACILITY_WEIGHTS})
         .withColumn("risk_score", risk_score(deepest))
         .withColumn("risk_category", risk_category())
@@ -82,14 +90,13 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
-    """Count impossible coordinates, filled depths and repeats, and report the median depth."""
-    measured = with_depth(raw)
-    counts = count_rows(measured, misplaced=bad_coordinates(), filled=F.isnull("max_depth"))
-    trail = AuditTrail("WPI", counts.n_rows)
+def audit(count: Counter, median_depth: float | None) -> AuditTrail:
+    """Count impossible coordinates and filled depths, and report the median depth."""
+    counts = count(misplaced=bad_coordinates(), filled=parse_number(F.col("max_depth")).isNull())
+    trail = AuditTrail("WPI", counts, counts.n_rows)
     trail.note(COORDINATES, "impossible coordinates counted and kept", counts.misplaced)
-    median = exact_median(measured, "max_depth")
-    trail.check(IMPUTATION, f"missing depths take the median in metres: {median}", counts.filled)
+    detail = f"missing depths take the median in metres: {median_depth}"
+    trail.check(IMPUTATION, detail, counts.filled)
     for name in FACILITY_WEIGHTS:
         trail.note(ENCODING, f"{name} is 1 for Yes and 0 otherwise")
-    return trail.finish(PORTS, cleaned, counts.n_rows)
+    return trail

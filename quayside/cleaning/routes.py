@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.cleaning.audit import CORRECTION, FILTERING, AuditTrail, count_rows
+from quayside.cleaning.audit import CORRECTION, FILTERING, AuditTrail, Counter
 from quayside.functions.labels import threshold_label
 from quayside.functions.numbers import all_known, round_even
-from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
+from quayside.operators.rows import dedup_first, has_non_positive, keep_positive, lacks_amount
 from quayside.sources.tables import ROUTES, ROW_NO
 
 KM = "distance_km"
@@ -29,9 +29,9 @@ def is_high_risk() -> Column:
     return F.col("risk_level").eqNullSafe("High")
 
 
-def speed_kmh() -> Column:
-    """The speed that distance and duration imply; null for a duration of 0."""
-    return round_even(F.try_divide(KM, F.col(MINUTES) / 60), 1)
+def speed_kmh(minutes: Column | None = None) -> Column:
+    """The speed that the distance implies with the leg's own or other minutes; null for 0."""
+    return round_even(F.try_divide(KM, (F.col(MINUTES) if minutes is None else minutes) / 60), 1)
 
 
 def implausible_duration(speeds: tuple[float, float] = PLAUSIBLE_SPEEDS) -> Column:
@@ -44,14 +44,20 @@ def typical_minutes(speed: float = TYPICAL_SPEED) -> Column:
     return F.col(KM) / speed * 60
 
 
+def repaired_minutes(
+    speeds: tuple[float, float] = PLAUSIBLE_SPEEDS, speed: float = TYPICAL_SPEED
+) -> Column:
+    """The reported duration if it is plausible, else whole minutes at a flat speed."""
+    repaired = F.when(implausible_duration(speeds), round_even(typical_minutes(speed)))
+    return repaired.otherwise(F.col(MINUTES))
+
+
 def repair_durations(
     legs: DataFrame, speeds: tuple[float, float] = PLAUSIBLE_SPEEDS, speed: float = TYPICAL_SPEED
 ) -> DataFrame:
-    """Replace implausible durations by whole minutes at a flat speed, and add ``speed_kmh``."""
-    repaired = F.when(implausible_duration(speeds), round_even(typical_minutes(speed)))
-    return legs.withColumn(MINUTES, repaired.otherwise(F.col(MINUTES))).withColumn(
-        "speed_kmh", speed_kmh()
-    )
+    """Replace implausible durations, and add ``speed_kmh``."""
+    repaired = legs.withColumn(MINUTES, repaired_minutes(speeds, speed))
+    return repaired.withColumn("speed_kmh", speed_kmh())
 
 
 def route_costs(
@@ -70,22 +76,30 @@ def corridor() -> Column:
     return threshold_label(F.col(KM), CORRIDOR_LIMITS_KM, CORRIDOR_LABELS)
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def statistics(raw: DataFrame) -> dict[str, bool]:
+    """Whether missing distances are dropped."""
+    return {"drop_missing": has_non_positive(raw, KM)}
+
+
+def clean(raw: DataFrame, drop_missing: bool | None = None) -> DataFrame:
     """Drop bad distances, keep each leg's first row, repair its duration and add its costs."""
-    legs = dedup_first(keep_positive(raw, KM), ROUTES.key, ROW_NO)
+    legs = dedup_first(keep_positive(raw, KM, drop_missing), ROUTES.key, ROW_NO)
     return repair_durations(legs).withColumns({**route_costs(), "corridor": corridor()})
 
 
-def audit(raw: DataFrame, cleaned: DataFrame) -> AuditTrail:
-    """Count rejected distances, repaired durations and repeats."""
-    kept = F.col("_kept")
-    counts = count_rows(
-        raw.withColumn("_kept", ~fails_positive_check(raw, KM)),
+def audit(count: Counter, drop_missing: bool) -> AuditTrail:
+    """Count rejected distances and repaired durations, and report the range of speeds."""
+    kept = ~lacks_amount(KM, drop_missing)
+    speed = F.when(kept, speed_kmh())
+    counts = count(
+        F.min(speed).alias("slowest"),
+        F.max(speed).alias("fastest"),
         not_positive=F.col(KM) <= 0,
         kept=kept,
         repaired=kept & implausible_duration(),
     )
-    trail = AuditTrail("Routes", counts.n_rows)
+    trail = AuditTrail("Routes", counts, counts.kept)
     trail.check(FILTERING, "distances must be positive", counts.not_positive, counts.kept)
-    trail.check(CORRECTION, f"implausible durations assume {TYPICAL_SPEED} km/h", counts.repaired)
-    return trail.finish(ROUTES, cleaned, counts.kept)
+    found = f"speeds found from {counts.slowest} to {counts.fastest} km/h"
+    trail.check(CORRECTION, f"{found}; implausible ones assume {TYPICAL_SPEED}", counts.repaired)
+    return trail

@@ -5,15 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.cleaning.audit import FILTERING, AuditTrail, count_rows
+from quayside.cleaning.audit import FILTERING, AuditTrail, Counter
 from quayside.functions.labels import cut, first_match
 from quayside.functions.numbers import BILLION, all_known, first_where, round_even
 from quayside.operators.joins import salted_lookup, semi_join
-from quayside.operators.rows import dedup_first, fails_positive_check, keep_positive
-from quayside.sources.tables import ROW_NO, TRADE
+from quayside.operators.rows import (
+    dedup_first,
+    fails_positive_check,
+    has_non_positive,
+    keep_positive,
+    lacks_amount,
+)
+from quayside.sources.tables import ROW_NO, TRADE, load, stored_clean_path
 
 VALUE = "trade_value_usd"
 PAIR = ("year", "reporter", "partner")
@@ -40,7 +46,7 @@ def is_self_trade() -> Column:
 
 def lacks_positive_value() -> Column:
     """The value rule for increments, which cannot see the whole table: null never passes."""
-    return F.coalesce(F.col(VALUE) <= 0, F.lit(True))
+    return lacks_amount(VALUE, drop_missing=True)
 
 
 def rejection_reason(bad_value: Column, years: Sequence[int] = YEARS) -> Column:
@@ -87,9 +93,17 @@ def enrich(flows: DataFrame) -> DataFrame:
     )
 
 
-def valid_reports(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def valid_reports(
+    raw: DataFrame, years: Sequence[int] = YEARS, drop_missing: bool | None = None
+) -> DataFrame:
     """The rows that pass the value, year and self-trade rules, repeats included."""
-    return keep_positive(raw, VALUE).where(in_period(years) & ~is_self_trade())
+    return keep_positive(raw, VALUE, drop_missing).where(in_period(years) & ~is_self_trade())
+
+
+def load_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid reports in a folder. A stored clean table is valid whole, whatever its years."""
+    flows = load(spark, data_dir, TRADE)
+    return flows if stored_clean_path(spark, data_dir, TRADE) else valid_reports(flows)
 
 
 def first_value_of(flow: str) -> Column:
@@ -100,9 +114,16 @@ def first_value_of(flow: str) -> Column:
     return first_where(F.col(VALUE), F.col("flow") == flow, ROW_NO)
 
 
-def clean(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def statistics(raw: DataFrame) -> dict[str, bool]:
+    """Whether missing values are dropped."""
+    return {"drop_missing": has_non_positive(raw, VALUE)}
+
+
+def clean(
+    raw: DataFrame, years: Sequence[int] = YEARS, drop_missing: bool | None = None
+) -> DataFrame:
     """Drop invalid flows, keep the first report of each, and add the measures."""
-    return enrich(dedup_first(valid_reports(raw, years), TRADE.key, ROW_NO))
+    return enrich(dedup_first(valid_reports(raw, years, drop_missing), TRADE.key, ROW_NO))
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -143,17 +164,25 @@ def changes(stored: DataFrame, arriving: DataFrame, *precedence: Column | str) -
     return merged.withColumn("change", change).where(F.isnotnull("change")).drop("_before")
 
 
-def audit(raw: DataFrame, cleaned: DataFrame, years: Sequence[int] = YEARS) -> AuditTrail:
-    """Count the rows that each rule removes from those that reach it."""
-    screened = raw.withColumn("reason", rejection_reason(fails_positive_check(raw, VALUE), years))
-    by_reason = {reason: F.col("reason") == reason for reason in REJECTION_REASONS}
-    counts = count_rows(screened, not_positive=F.col(VALUE) <= 0, **by_reason)
-    trail = AuditTrail("Trade", counts.n_rows)
-    left = counts.n_rows - counts.value
-    trail.check(FILTERING, "values must be positive", counts.not_positive, left)
-    left -= counts.year
-    trail.check(FILTERING, f"years must be among {sorted(years)}", counts.year, left)
-    left -= counts.self_trade
-    if counts.self_trade:
-        trail.note(FILTERING, "reporter and partner must differ", counts.self_trade, left)
-    return trail.finish(TRADE, cleaned, left)
+def audit(count: Counter, drop_missing: bool, years: Sequence[int] = YEARS) -> AuditTrail:
+    """Count the rows that each rule removes from those that reach it, and report the years."""
+    bad_value = lacks_amount(VALUE, drop_missing)
+    reason, year = rejection_reason(bad_value, years), F.when(~bad_value, F.col("year"))
+    studied = F.array_compact(F.array(*(F.max(F.when(year == y, y)) for y in sorted(years))))
+    counts = count(
+        F.min(year).alias("earliest"),
+        F.max(year).alias("latest"),
+        studied.alias("studied"),
+        not_positive=F.col(VALUE) <= 0,
+        **{f"by_{name}": reason == name for name in REJECTION_REASONS},
+    )
+    after_value = counts.n_rows - counts.by_value
+    after_year = after_value - counts.by_year
+    trail = AuditTrail("Trade", counts, after_year - counts.by_self_trade)
+    trail.check(FILTERING, "values must be positive", counts.not_positive, after_value)
+    detail = f"years found from {counts.earliest} to {counts.latest}; kept {counts.studied}"
+    trail.check(FILTERING, detail, counts.by_year, after_year)
+    if counts.by_self_trade:
+        detail = "reporter and partner must differ"
+        trail.note(FILTERING, detail, counts.by_self_trade, trail.valid_rows)
+    return trail

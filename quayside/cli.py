@@ -50,7 +50,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _import(args: argparse.Namespace) -> None:
     table = next(table for table in RAW_TABLES if table.name == args.table)
-    stored = import_csv(build_session(), args.csv, table, args.data_dir)
+    stored = import_csv(build_session(), args.csv, table, args.data_dir, args.keep_extra)
     print(f"{table.name}: {stored.count()} rows")
 
 
@@ -87,8 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     importing = commands.add_parser("import", help="store a CSV file as a raw table")
     importing.set_defaults(command=_import)
     importing.add_argument("table", choices=[table.name for table in RAW_TABLES])
-    importing.add_argument("csv", help="a file, or a folder of files with the same header")
+    importing.add_argument("csv", help="a file, or a folder of files")
     importing.add_argument("data_dir", help="the folder of raw tables")
+    importing.add_argument("--keep-extra", action="store_true", help="keep undeclared columns")
 
     running = commands.add_parser("run", help="run a job or report")
     running.set_defaults(command=_run)

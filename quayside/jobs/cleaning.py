@@ -7,19 +7,25 @@ Under the output folder, a dataset whose clean name is NAME gets:
 * ``profiles/NAME``: its quality profile before and after cleaning.
 
 The audit log goes to ``logs/NAME`` for a single dataset and to ``etl_log`` for a whole run.
+Undeclared columns are left out unless ``keep_extra`` is set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.cleaning import RULES, load_clean, trade
-from quayside.cleaning.audit import AuditTrail, audit_log
+from quayside.cleaning import RULES, canal, clean_table, load_clean, routes, trade
+from quayside.cleaning.audit import VALIDATION, AuditTrail, audit_log, count_and_profile, count_rows
+from quayside.functions.expressions import as_rows, record
+from quayside.functions.parsing import ISO_DATES, date_format_of
 from quayside.operators.quality import quality_profile
+from quayside.operators.rows import keep_positive
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
 from quayside.sources.csv_files import read_exported_csv, write_csv
@@ -29,6 +35,11 @@ from quayside.storage import new_folder, write_table
 PROFILE_SCHEMA = (
     "table_name string, n_rows bigint, n_columns int, null_cells bigint, duplicate_rows bigint"
 )
+FIGURES_SCHEMA = (
+    "measure string, stage string, n_values bigint, min_value double, max_value double, "
+    "years array<bigint>"
+)
+COMMON_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM", "MM/dd/yyyy")
 
 
 @dataclass(frozen=True)
@@ -59,21 +70,35 @@ def clean_and_export(
     ``options`` go to the table's cleaning rules and to their audit alike.
     """
     spark, rules = raw.sparkSession, RULES[table.name]
+    options |= rules.statistics(raw)
+    path = f"{out_dir}/{table.clean_name}.parquet"
+    cleaned, trail = run_concurrently(
+        spark,
+        lambda: write_table(clean_table(raw, table, **options), path),
+        lambda: rules.audit(partial(count_and_profile, raw, table), **options),
+    )
+    after, _ = run_concurrently(
+        spark,
+        lambda: _export(cleaned, table, out_dir, read_back),
+        lambda: rules.review(trail, cleaned),
+    )
+    profiles = small_table(spark, [trail.found[: len(after)], after], PROFILE_SCHEMA)
+    write_csv(profiles.coalesce(1), f"{out_dir}/profiles/{table.clean_name}")
+    return Outcome(cleaned, trail.finish(table, _added(raw, cleaned), after.n_rows), after)
 
-    def clean() -> Outcome:
-        cleaned = write_table(rules.clean(raw, **options), f"{out_dir}/{table.clean_name}.parquet")
-        trail, after = run_concurrently(
-            spark,
-            lambda: rules.audit(raw, cleaned, **options),
-            lambda: _export(cleaned, table, out_dir, read_back),
-        )
-        return Outcome(cleaned, trail, after)
 
-    raw_profile = quality_profile(raw.drop(ROW_NO), table.name)
-    outcome, before = run_concurrently(spark, clean, raw_profile.first)
-    profiles = small_table(spark, [before, outcome.profile], PROFILE_SCHEMA)
-    write_csv(profiles.coalesce(1), f"{out_dir}/profiles/{table.clean_name}")
-    return outcome
+def _added(raw: DataFrame, cleaned: DataFrame) -> list[str]:
+    given = set(raw.columns)
+    return [name for name in cleaned.columns if name not in given]
+
+
+def options_for(table: Table, years: Sequence[int], date_formats: Sequence[str]) -> dict[str, Any]:
+    """Those options of a whole run that one table's rules take."""
+    by_table = {
+        tables.TRADE.name: {"years": years},
+        tables.CANAL.name: {"date_formats": date_formats},
+    }
+    return by_table.get(table.name, {})
 
 
 def write_log(spark: SparkSession, trails: Iterable[AuditTrail], path: str) -> DataFrame:
@@ -84,61 +109,106 @@ def write_log(spark: SparkSession, trails: Iterable[AuditTrail], path: str) -> D
 
 
 def _clean_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None, table: Table, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    table: Table,
+    keep_extra: bool,
+    **options: Any,
 ) -> DataFrame:
     out_dir = out_dir or new_folder(spark, table.clean_name)
-    raw = load(spark, data_dir, table)
+    raw = load(spark, data_dir, table, keep_extra=keep_extra)
     outcome = clean_and_export(raw, table, out_dir, read_back=False, **options)
     write_log(spark, [outcome.trail], f"{out_dir}/logs/{table.clean_name}")
     return outcome.rows
 
 
 def clean_logistics_index(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_extra: bool = False
 ) -> DataFrame:
     """Clean the logistics index: clamp and rate the scores, and keep one row per country."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.LOGISTICS)
+    return _clean_dataset(spark, data_dir, out_dir, tables.LOGISTICS, keep_extra)
 
 
-def clean_ports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_ports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_extra: bool = False
+) -> DataFrame:
     """Clean the ports: fill depths, encode facilities, score them and keep one row per port."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.PORTS)
+    return _clean_dataset(spark, data_dir, out_dir, tables.PORTS, keep_extra)
 
 
 def clean_trade(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    keep_extra: bool = False,
     years: Sequence[int] = trade.YEARS,
 ) -> DataFrame:
     """Clean trade flows: drop invalid and repeated rows, and add intensity and pair measures."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.TRADE, years=years)
+    return _clean_dataset(spark, data_dir, out_dir, tables.TRADE, keep_extra, years=years)
 
 
 def clean_canal_traffic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_extra: bool = False,
+    date_formats: Sequence[str] = ISO_DATES,
 ) -> DataFrame:
     """Clean canal traffic: drop bad dates, reconcile totals and add trend and crisis features."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.CANAL)
+    return _clean_dataset(
+        spark, data_dir, out_dir, tables.CANAL, keep_extra, date_formats=date_formats
+    )
 
 
-def clean_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_routes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_extra: bool = False
+) -> DataFrame:
     """Clean routes: drop bad distances, repair durations, add costs and keep one row per leg."""
-    return _clean_dataset(spark, data_dir, out_dir, tables.ROUTES)
+    return _clean_dataset(spark, data_dir, out_dir, tables.ROUTES, keep_extra)
 
 
-def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def canal_recover_dates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    date_formats: Sequence[str] = COMMON_DATE_FORMATS,
+) -> DataFrame:
+    """Clean canal traffic with several date formats, and show how each raw row's date was read."""
+    cleaned = clean_canal_traffic(spark, data_dir, out_dir, date_formats=date_formats)
+    given = load(spark, data_dir, tables.CANAL).select(
+        ROW_NO,
+        tables.WATERWAY,
+        F.col("date").alias("date_text"),
+        date_format_of(F.col("date"), date_formats).alias("date_format"),
+    )
+    results = cleaned.select(ROW_NO, "date", canal.TOTAL, "rolling_3m", "transit_vs_normal")
+    return given.join(results, ROW_NO, "left")
+
+
+def etl_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_extra: bool = False,
+    years: Sequence[int] = trade.YEARS,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
     """Clean all five datasets, write the log, and report the quality of the files as read back.
 
     Every input is checked for its required columns before any output is touched.
     """
     out_dir = out_dir or new_folder(spark, "etl")
-    raw = {table.name: load(spark, data_dir, table) for table in RAW_TABLES}
+    inputs = map_concurrently(
+        spark, lambda table: (table, load(spark, data_dir, table, keep_extra=keep_extra)), RAW_TABLES
+    )
 
-    def run(table: Table) -> Outcome:
-        return clean_and_export(raw[table.name], table, out_dir, read_back=True)
+    def run(given: tuple[Table, DataFrame]) -> Outcome:
+        table, raw = given
+        options = options_for(table, years, date_formats)
+        return clean_and_export(raw, table, out_dir, read_back=True, **options)
 
-    outcomes = map_concurrently(spark, run, RAW_TABLES)
+    outcomes = map_concurrently(spark, run, inputs)
     write_log(spark, (outcome.trail for outcome in outcomes), f"{out_dir}/etl_log")
     return small_table(spark, (outcome.profile for outcome in outcomes), PROFILE_SCHEMA)
 
@@ -148,12 +218,57 @@ def etl_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def audit(table: Table) -> AuditTrail:
         raw, rules = load(spark, data_dir, table), RULES[table.name]
-        return rules.audit(raw, rules.clean(raw))
+        statistics = rules.statistics(raw)
+        trail = rules.audit(partial(count_rows, raw), **statistics)
+        cleaned = rules.clean(raw, **statistics)
+        rules.review(trail, cleaned)
+        clean_rows = cleaned.count() if table.key else trail.valid_rows
+        return trail.finish(table, _added(raw, cleaned), clean_rows)
 
     out_dir = out_dir or new_folder(spark, "audit")
     return write_log(spark, map_concurrently(spark, audit, RAW_TABLES), f"{out_dir}/etl_log")
 
 
+def etl_observed_figures(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] = trade.YEARS,
+) -> DataFrame:
+    """Log the trade years and the range of route speeds that cleaning finds and leaves."""
+
+    def figures(measure: str, before: Column, after: Column) -> Column:
+        return as_rows(
+            record(
+                measure=measure,
+                stage=stage,
+                n_values=F.count(value),
+                min_value=F.min(value).cast("double"),
+                max_value=F.max(value).cast("double"),
+                years=F.sort_array(F.collect_set(value)) if measure == "year" else None,
+            )
+            for stage, value in {"before": before, "after": after}.items()
+        )
+
+    flows = keep_positive(load(spark, data_dir, tables.TRADE), trade.VALUE)
+    legs = keep_positive(load(spark, data_dir, tables.ROUTES), routes.KM)
+    year, final_speed = F.col("year"), routes.speed_kmh(routes.repaired_minutes())
+    of_years, of_speeds = run_concurrently(
+        spark,
+        flows.agg(figures("year", year, F.when(trade.in_period(years), year))).collect,
+        legs.agg(figures("speed_kmh", routes.speed_kmh(), final_speed)).collect,
+    )
+    on_trade, on_routes = AuditTrail("Trade"), AuditTrail("Routes")
+    for found in of_years:
+        on_trade.note(VALIDATION, f"years {found.stage} cleaning: {found.years}")
+    for found in of_speeds:
+        speeds = f"{found.min_value} to {found.max_value} km/h"
+        on_routes.note(VALIDATION, f"speeds {found.stage} cleaning: {speeds}")
+    out_dir = out_dir or new_folder(spark, "observed")
+    write_log(spark, [on_trade, on_routes], f"{out_dir}/logs/observed_figures")
+    return small_table(spark, [*of_years, *of_speeds], FIGURES_SCHEMA)
+
+
 def trade_rejected_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import trade
-from quayside.cleaning.audit import AuditTrail, count_rows
+from quayside.cleaning.audit import count_rows
+from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.numbers import first_where
-from quayside.functions.parsing import parse_date
-from quayside.jobs.cleaning import clean_and_export, write_log
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.functions.parsing import ISO_DATES, parse_date
+from quayside.jobs.cleaning import Outcome, clean_and_export, options_for, write_log
+from quayside.operators.joins import lookup, salted_lookup, union_all
+from quayside.operators.running import with_running_total
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import deliveries
-from quayside.sources.csv_files import read_csv
+from quayside.sources.csv_files import read_csv, read_exported_csv
 from quayside.sources.deliveries import load_deliveries
+from quayside.sources.extra_columns import extra_types, typed_extras
 from quayside.sources.tables import (
     CANAL,
     RAW_TABLES,
@@ -34,26 +38,47 @@ INTAKE_SCHEMA = (
     "dataset string, n_files bigint, rejected_files bigint, rejected_records bigint, "
     "raw_rows bigint, clean_rows bigint, null_cells bigint"
 )
+EXTRA_CELLS_SCHEMA = (
+    "dataset string, file_id bigint, record_no bigint, column_name string, column_type string, "
+    "text_value string, number_value double"
+)
+# Where a record came from. No normalized header has a space, so no extra column has these names.
+ORIGIN = {"file_id": "delivered file", "record_no": "delivered record"}
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """What became of one dataset's deliveries."""
 
+    table: Table
+    counts: tuple[int, ...]
+    outcome: Outcome
 
-def import_csv(spark: SparkSession, path: str, table: Table, data_dir: str) -> DataFrame:
+
+def import_csv(
+    spark: SparkSession, path: str, table: Table, data_dir: str, keep_extra: bool = False
+) -> DataFrame:
     """Store a source CSV file as the raw table that all other jobs and reports read.
 
     Raw data cannot be recomputed, so a table that exists already is never replaced.
     """
     target = f"{data_dir}/{table.name}.parquet"
     with temporary_stages(spark):
-        read_csv(spark, path, table).write.mode("errorifexists").parquet(target)
+        read_csv(spark, path, table, keep_extra).write.mode("errorifexists").parquet(target)
     return read_table(spark, target)
 
 
 def load_dataset(
-    delivered: DataFrame, table: Table, out_dir: str, optional: Sequence[str] = ()
+    delivered: DataFrame,
+    table: Table,
+    out_dir: str,
+    optional: Sequence[str] = (),
+    keep_extra: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse one dataset's files once, and store and return its records and its quarantine."""
     files = deliveries.files_of(delivered, table)
     with temporary_stages(delivered.sparkSession):
-        records = materialize(deliveries.parse_records(files, table, optional))
+        records = materialize(deliveries.parse_records(files, table, optional, keep_extra))
         loaded = write_table(deliveries.accepted(records), f"{out_dir}/loaded/{table.name}")
         set_aside = deliveries.quarantined(files, records)
         return loaded, write_table(set_aside, f"{out_dir}/quarantine/{table.name}")
@@ -67,7 +92,10 @@ def csv_load_trade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def csv_load_canal_strict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
 ) -> DataFrame:
     """Load canal series with typed dates, refusing whole any file that has an unreadable date.
 
@@ -78,7 +106,8 @@ def csv_load_canal_strict(
     is_bad = F.isnotnull("date") & F.isnull("day")
     with temporary_stages(spark):
         records = materialize(deliveries.parse_records(files, CANAL))
-        rows = deliveries.accepted(records).withColumn("day", parse_date(F.col("date")))
+        day = parse_date(F.col("date"), date_formats)
+        rows = deliveries.accepted(records).withColumn("day", day)
         findings = rows.groupBy("file_id").agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_bad).alias("bad_dates"),
@@ -87,9 +116,9 @@ def csv_load_canal_strict(
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
         )
-        headed = files.where(F.col("status") == deliveries.OK).select("file_id")
+        headed = deliveries.first_parts(files).where(F.col("status") == deliveries.OK)
         verdicts = write_table(
-            headed.join(findings, "file_id", "left").fillna(0).fillna(True),
+            headed.select("file_id").join(findings, "file_id", "left").fillna(0).fillna(True),
             f"{out_dir}/verdicts/{CANAL.name}",
         )
         refused = verdicts.where(~F.col("accepted")).select(
@@ -109,36 +138,94 @@ def csv_load_canal_strict(
     return verdicts
 
 
-def _as_raw_table(loaded: DataFrame, table: Table) -> DataFrame:
-    """Order loaded records by delivery. Each canal file is a waterway of its own."""
-    if WATERWAY in table.columns:
-        placed = loaded.withColumnsRenamed({"file_id": WATERWAY, "record_no": ROW_NO})
-    else:
-        placed = loaded.withColumn(ROW_NO, F.struct("file_id", "record_no"))
-    return placed.select(*table.columns)
-
+def _as_raw_table(loaded: DataFrame, table: Table, *further: Column) -> DataFrame:
+    """Number loaded records in order of delivery. Each canal file is a waterway of its own."""
+    sizes = loaded.groupBy("file_id").agg(F.max("record_no").alias("n_records"))
+    in_order = with_running_total(sizes, [], ["file_id"], F.col("n_records"))
+    starts = materialize(in_order.select("file_id", "weight_before"))
+    placed = salted_lookup(loaded, starts, ["file_id"], "record_no").withColumns(
+        {ROW_NO: F.col("weight_before") + F.col("record_no"), WATERWAY: F.col("file_id")}
+    )
+    return materialize(placed.select(*table.columns, *further))
 
-def etl_run_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the cleaning job from delivered CSV files, and count what became of each dataset."""
-    out_dir = out_dir or new_folder(spark, "etl-from-csv")
-    delivered = load_deliveries(spark, data_dir)
 
-    def run(table: Table) -> tuple[tuple, AuditTrail]:
-        loaded, set_aside = load_dataset(delivered, table, out_dir)
-        outcome, n_files, rejected = run_concurrently(
+def _clean_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    keep_extra: bool,
+    years: Sequence[int] = trade.YEARS,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> list[_Intake]:
+    def run(table: Table) -> _Intake:
+        files = deliveries.first_parts(deliveries.files_of(delivered, table))
+        loaded, set_aside = load_dataset(delivered, table, out_dir, keep_extra=keep_extra)
+        further = []
+        if keep_extra:
+            further = [F.col(name).alias(heading) for name, heading in ORIGIN.items()]
+            names = deliveries.extra_names(files, table.columns)
+            further += typed_extras(extra_types(names, loaded))
+        raw, options = _as_raw_table(loaded, table, *further), options_for(table, years, date_formats)
+        outcome, all_files, rejected = run_concurrently(
             spark,
-            lambda: clean_and_export(_as_raw_table(loaded, table), table, out_dir, read_back=True),
-            delivered.where(F.col("dataset") == table.name).count,
-            lambda: count_rows(
-                set_aside, files=F.isnull("record_no"), records=F.isnotnull("record_no")
-            ),
+            lambda: clean_and_export(raw, table, out_dir, read_back=True, **options),
+            lambda: count_rows(files, rejected=F.col("status") != deliveries.OK),
+            set_aside.where(F.isnotnull("record_no")).count,
         )
-        rows = (outcome.trail.raw_rows, outcome.profile.n_rows, outcome.profile.null_cells)
-        return (table.name, n_files, rejected.files, rejected.records, *rows), outcome.trail
+        rows = (outcome.trail.found.n_rows, outcome.profile.n_rows, outcome.profile.null_cells)
+        return _Intake(table, (*all_files, rejected, *rows), outcome)
+
+    with temporary_stages(spark):
+        delivered = load_deliveries(spark, data_dir)
+        intakes = map_concurrently(spark, run, RAW_TABLES)
+    write_log(spark, (intake.outcome.trail for intake in intakes), f"{out_dir}/etl_log")
+    return intakes
+
 
-    report, trails = zip(*map_concurrently(spark, run, RAW_TABLES))
-    write_log(spark, trails, f"{out_dir}/etl_log")
-    return small_table(spark, report, INTAKE_SCHEMA)
+def etl_run_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_extra: bool = False,
+    years: Sequence[int] = trade.YEARS,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
+    """Run the cleaning job from delivered CSV files, and count what became of each dataset.
+
+    With ``keep_extra``, the clean tables also hold each record's origin and undeclared columns.
+    """
+    out_dir = out_dir or new_folder(spark, "etl-from-csv")
+    intakes = _clean_deliveries(spark, data_dir, out_dir, keep_extra, years, date_formats)
+    return small_table(spark, ((one.table.name, *one.counts) for one in intakes), INTAKE_SCHEMA)
+
+
+def etl_keep_extra_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Clean delivered files with their undeclared columns, and list those cells as read back."""
+    out_dir = out_dir or new_folder(spark, "etl-extra-columns")
+    listed = [small_table(spark, [], EXTRA_CELLS_SCHEMA)]
+    for intake in _clean_deliveries(spark, data_dir, out_dir, keep_extra=True):
+        stored = intake.outcome.rows.drop(ROW_NO)
+        extra = stored.dtypes[stored.columns.index(ORIGIN["record_no"]) + 1 :]
+        if extra:
+            path = f"{out_dir}/{intake.table.clean_name}"
+            written = read_exported_csv(spark, path, dict(stored.dtypes))
+            cells = as_rows(_extra_cell(intake.table, *column) for column in extra)
+            listed.append(written.select(cells))
+    return union_all(listed)
+
+
+def _extra_cell(table: Table, name: str, data_type: str) -> Column:
+    value, is_text = F.col(quoted(name)), data_type == "string"
+    return record(
+        dataset=table.name,
+        **{part: F.col(heading) for part, heading in ORIGIN.items()},
+        column_name=name,
+        column_type=data_type,
+        text_value=F.lit(value if is_text else None).cast("string"),
+        number_value=F.lit(None if is_text else value).cast("double"),
+    )
 
 
 def merge_trade(stored: UpsertTable, records: DataFrame) -> DataFrame:
@@ -148,7 +235,7 @@ def merge_trade(stored: UpsertTable, records: DataFrame) -> DataFrame:
     nothing to write. Stored rows have no ``file_id``, which sorts them before any delivery.
     """
     valid = records.where(trade.rejection_reason(trade.lacks_positive_value()).isNull())
-    changed = materialize(trade.changes(stored.read(), valid, "file_id", "record_no"))
+    changed = materialize(trade.changes(stored.read(near=valid), valid, "file_id", "record_no"))
     if not changed.isEmpty():
         stored.upsert(changed, stored.version() + 1)
     return changed
@@ -163,7 +250,7 @@ def trade_merge_deliveries(
     """
     out_dir = out_dir or new_folder(spark, "trade-merge")
     start = trade.clean(load(spark, data_dir, TRADE)).drop(ROW_NO)
-    stored = UpsertTable(spark, f"{out_dir}/trade_merged", start.schema, TRADE.key)
+    stored = UpsertTable(spark, f"{out_dir}/trade_merged", start.schema, TRADE.key, trade.PAIR)
     _, (records, _) = run_concurrently(
         spark,
         lambda: stored.replace(start, version=0),

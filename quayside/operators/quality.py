@@ -15,10 +15,18 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
 
 
-def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> DataFrame:
+def count_in_profile(condition: Column) -> Column:
+    """An aggregate for ``quality_profile``: the number of rows that meet a condition."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
+
+
+def quality_profile(
+    df: DataFrame, table_name: str, *further: Column, distinct: bool = False
+) -> DataFrame:
     """One row: rows, columns, null cells, and rows that repeat another in every column.
 
     Finding the repeats shuffles the whole table; set ``distinct`` for one that cannot have any.
+    The ``further`` aggregates are taken in the same pass, and see repeated rows only once.
     """
     nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
     rows = df.withColumn("_copies", F.lit(1)) if distinct else _distinct_rows(df)
@@ -28,6 +36,7 @@ def quality_profile(df: DataFrame, table_name: str, distinct: bool = False) -> D
         F.lit(len(df.columns)).alias("n_columns"),
         F.expr(f"zeroifnull(sum(_copies * ({nulls_in_row}))) AS null_cells"),
         F.expr("zeroifnull(sum(_copies - 1)) AS duplicate_rows"),
+        *further,
     )
 
 

@@ -20,19 +20,33 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def has_non_positive(df: DataFrame, column: str) -> bool:
+    """Whether any amount is 0 or less. The scan stops at the first that it finds."""
+    return not df.where(F.col(column) <= 0).isEmpty()
+
+
+def lacks_amount(column: str, drop_missing: Column | bool) -> Column:
+    """Whether an amount is 0 or less; for a missing one, the answer is ``drop_missing``."""
+    return F.coalesce(F.col(column) <= 0, F.lit(drop_missing))
+
+
 def fails_positive_check(df: DataFrame, column: str) -> Column:
     """Whether a row of ``df`` is rejected for its amount.
 
     Amounts of 0 or less always are. Missing amounts are tolerated in a table that has no such
-    amount, and rejected with them otherwise. The scan for one stops at the first it finds.
+    amount, and rejected with them otherwise.
     """
-    not_positive = F.col(column) <= 0
-    return F.coalesce(not_positive, df.where(not_positive).exists())
+    return lacks_amount(column, df.where(F.col(column) <= 0).exists())
+
 
+def keep_positive(df: DataFrame, column: str, drop_missing: bool | None = None) -> DataFrame:
+    """Drop the rows that ``fails_positive_check`` rejects.
 
-def keep_positive(df: DataFrame, column: str) -> DataFrame:
-    """Drop the rows that ``fails_positive_check`` rejects."""
-    return df.where(~fails_positive_check(df, column))
+    A caller who knows ``has_non_positive`` already can pass it as ``drop_missing``.
+    """
+    if drop_missing is None:
+        return df.where(~fails_positive_check(df, column))
+    return df.where(~lacks_amount(column, drop_missing))
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], *order_by: Column | str) -> DataFrame:

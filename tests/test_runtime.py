@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from quayside.cli import catalog, main
-from quayside.runtime import map_concurrently
+from quayside.runtime import map_concurrently, once, sharing_results
 from quayside.storage import (
     SHARED_FOLDER_SETTING,
     LoopTable,
     materialize,
+    materialize_result,
     shared_folder,
     temporary_stages,
 )
-from tests.support import read_csv_folder
+from tests.support import read_csv_folder, shared_entries
 
 
 def session_without_folder(master):
@@ -28,10 +29,6 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
-def shared_entries(spark):
-    return set(os.listdir(shared_folder(spark)))
-
-
 def test_a_loop_keeps_only_its_latest_state(spark):
     before, state, rows = shared_entries(spark), LoopTable(), spark.range(1)
     for _ in range(3):
@@ -50,6 +47,24 @@ def test_a_block_removes_its_own_stages_from_all_threads_and_no_others(spark):
     assert kept.count() == 2
 
 
+def test_a_result_outlives_the_stages_that_led_to_it(spark):
+    before = shared_entries(spark)
+    result = materialize_result(spark, lambda: materialize(spark.range(3)).where("id > 0"))
+    assert len(shared_entries(spark) - before) == 1
+    assert result.count() == 2
+
+
+def test_results_are_shared_between_threads_but_only_within_their_block(spark):
+    calls = []
+
+    def shared(_):
+        return once("key", lambda: calls.append(1) or len(calls), keep=str)
+
+    with sharing_results():
+        assert map_concurrently(spark, shared, range(5)) == ["1"] * 5
+    assert [shared(0), shared(0)] == [2, 3]
+
+
 def test_only_a_local_session_may_use_a_temporary_folder():
     assert os.path.isdir(shared_folder(session_without_folder("local[4]")))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -82,6 +97,25 @@ def test_a_csv_file_is_imported_once_and_cleaned(spark, tmp_path):
         main(["import", "road_routes", str(source), data])
 
 
+def test_extra_columns_and_monthly_dates_survive_import_and_cleaning(spark, tmp_path):
+    source, data, out = tmp_path / "canal.csv", str(tmp_path / "data"), tmp_path / "out"
+    source.write_text(
+        "Date,Northbound,Southbound,Total Transits,Event Flag,Net.Tons,Pilot,normal_mean,Quarter\n"
+        '2021-03,4,5,9,Normal,1200,"Ames, J.",1.5,spring\n2021-04,5,6,11,Normal,1300,,,spring\n'
+    )
+    main(["import", "canal_traffic", str(source), data, "--keep-extra"])
+    options = ["--set", "keep_extra=True", "--set", "date_formats=['yyyy-MM']"]
+    main(["run", "clean_canal_traffic", data, "--out", str(out), *options])
+    stored = spark.read.parquet(str(out / "suez_clean.parquet"))
+    extra = [("net.tons", "bigint"), ("normal_mean", "double"), ("pilot", "string")]
+    assert stored.dtypes[-3:] == extra
+    shown = ("date", "quarter", "transit_vs_normal", *dict(extra))
+    assert sorted([row[name] for name in shown] for row in read_csv_folder(out / "suez_clean")) == [
+        ["2021-03-01", "1", "0.9", "1200", "1.5", "Ames, J."],
+        ["2021-04-01", "2", "1.1", "1300", "", ""],
+    ]
+
+
 def test_a_report_takes_parameters_and_can_be_stored(spark, sample, tmp_path):
     options = ["--set", "k=2", "--set", "reporter=Morocco", "--out", str(tmp_path)]
     main(["run", "top_partners", sample, *options])
