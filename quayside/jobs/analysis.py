@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.parsing import parse_date
 from quayside.plans import canal, logistics, overview, ports, routes, trade
-from quayside.runtime import map_concurrently
+from quayside.runtime import map_concurrently, sharing_results
 from quayside.sources.tables import CANAL, RAW_TABLES, load, small_table
-from quayside.storage import new_folder, write_table
+from quayside.storage import new_folder, temporary_stages, write_table
 
 # The reports behind each numbered figure. The summaries belong to none.
 FIGURES = {
@@ -51,9 +51,6 @@ def analysis_run(
     with an unreadable date are left out, or stop the run at that point if ``strict_dates`` is set.
     """
     out_dir = out_dir or new_folder(spark, "analysis")
-    map_concurrently(spark, lambda table: load(spark, data_dir, table), RAW_TABLES)
-    if strict_dates:
-        load(spark, data_dir, CANAL).agg(F.max(parse_date(F.col("date"), strict=True))).first()
 
     def store(entry: tuple) -> tuple[str, int | None, int]:
         figure, report = entry
@@ -61,5 +58,9 @@ def analysis_run(
         return report.__name__, figure, stored.count()
 
     entries = [(figure, report) for figure, reports in FIGURES.items() for report in reports]
-    listing = map_concurrently(spark, store, entries)
+    with temporary_stages(spark), sharing_results():
+        map_concurrently(spark, lambda table: load(spark, data_dir, table), RAW_TABLES)
+        if strict_dates:
+            load(spark, data_dir, CANAL).agg(F.max(parse_date(F.col("date"), strict=True))).first()
+        listing = map_concurrently(spark, store, entries)
     return small_table(spark, listing, "table_name string, figure int, n_rows bigint")

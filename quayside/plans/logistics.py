@@ -17,7 +17,9 @@ from quayside.operators.joins import salted_lookup
 from quayside.operators.median import median_split
 from quayside.operators.ranking import top_k
 from quayside.plans import FOCUS_COUNTRY, FOCUS_ISO3
+from quayside.runtime import once
 from quayside.sources.tables import LOGISTICS, PORTS, ROW_NO, load
+from quayside.storage import materialize
 
 DIMENSIONS = ("customs", "infrastructure", "logistics_quality", "tracking_tracing", "timeliness")
 
@@ -75,14 +77,25 @@ def country_vs_world(spark: SparkSession, data_dir: str, focus: str = FOCUS_ISO3
 
 def _scores_with_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows of the index with the mean ``depth`` of their country's ports."""
-    depths = (
-        with_depth(load(spark, data_dir, PORTS))
-        .groupBy("iso3")
-        .agg(bounded_mean("max_depth").alias("depth"))
-        .where(F.isnotnull("depth"))
-    )
-    scored = load(spark, data_dir, LOGISTICS).where(F.isnotnull("lpi_score"))
-    return salted_lookup(scored, depths, ["iso3"], ROW_NO, "inner")
+
+    def joined() -> DataFrame:
+        depths = (
+            with_depth(load(spark, data_dir, PORTS))
+            .groupBy("iso3")
+            .agg(bounded_mean("max_depth").alias("depth"))
+            .where(F.isnotnull("depth"))
+        )
+        scored = load(spark, data_dir, LOGISTICS).where(F.isnotnull("lpi_score"))
+        points = salted_lookup(scored, depths, ["iso3"], ROW_NO, "inner")
+        return points.select(ROW_NO, "iso3", "lpi_score", "depth")
+
+    return once(("scores with depth", data_dir), joined, keep=materialize)
+
+
+def _halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+    """The index with each row's ``lpi_group``, and the median score that parts the groups."""
+    index = load(spark, data_dir, LOGISTICS)
+    return once(("score halves", data_dir), lambda: median_split(index, "lpi_score", "lpi_group"))
 
 
 def logistics_depth_test(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
@@ -102,7 +115,7 @@ def logistics_depth_fit(spark: SparkSession, data_dir: str, line_points: int = 5
 
 def timeliness_ttest(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Test whether timeliness differs between countries above and below the median score."""
-    halves, median = median_split(load(spark, data_dir, LOGISTICS), "lpi_score", "lpi_group")
+    halves, median = _halves(spark, data_dir)
     return ttest_pooled(halves, "timeliness", F.col("lpi_group") == "high", alpha=alpha).select(
         F.lit(median).cast("double").alias("median_score"),
         F.col("n_a").alias("n_high"),
@@ -118,6 +131,6 @@ def timeliness_ttest(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -
 
 def timeliness_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """The distribution of timeliness in the high and low halves, each over its own range."""
-    halves, _ = median_split(load(spark, data_dir, LOGISTICS), "lpi_score", "lpi_group")
+    halves, _ = _halves(spark, data_dir)
     counts = grouped_histogram(halves, "lpi_group", "timeliness", [bins], ("high", "low"))
     return counts.drop("bins")

@@ -11,19 +11,21 @@ from quayside.cleaning.trade import (
     PAIR,
     VALUE,
     first_value_of,
+    load_valid,
     pair_measures,
-    valid_reports,
 )
 from quayside.functions.labels import format_value
 from quayside.functions.numbers import BILLION, TRILLION, relative_change, total
 from quayside.operators.centrality import pagerank
 from quayside.operators.ranking import argmax_group, first_k_per_group, top_groups
 from quayside.plans import FOCUS_COUNTRY
+from quayside.runtime import once
 from quayside.sources.tables import ROW_NO, TRADE, load
+from quayside.storage import materialize
 
 
 def _valid_reports(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
-    reports = valid_reports(load(spark, data_dir, TRADE))
+    reports = load_valid(spark, data_dir)
     return reports.where(F.col("flow").isin(*flows) & F.isnotnull("reporter"))
 
 
@@ -37,9 +39,20 @@ def _clean_values(reports: DataFrame) -> DataFrame:
     return first.where(F.isnotnull(VALUE))
 
 
+def _yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw flows summed and counted per year, reporter and kind, which several reports share."""
+
+    def summed() -> DataFrame:
+        counts = F.count("*").alias("n_rows"), F.count(VALUE).alias("n_values")
+        groups = load(spark, data_dir, TRADE).groupBy("year", "reporter", "flow")
+        return groups.agg(total(F.col(VALUE)).alias(VALUE), *counts)
+
+    return once(("yearly totals", data_dir), summed, keep=materialize)
+
+
 def top_exporters(spark: SparkSession, data_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
     """The largest exporters of a year, in trillions of dollars."""
-    flows = load(spark, data_dir, TRADE)
+    flows = _yearly_totals(spark, data_dir)
     exports = flows.where((F.col("year") == year) & (F.col("flow") == EXPORT))
     trillions = F.col("total") / TRILLION
     return top_groups(exports, "reporter", VALUE, k).select(
@@ -53,7 +66,7 @@ def top_exporters(spark: SparkSession, data_dir: str, year: int = 2023, k: int =
 def trade_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """World exports and imports of each year, in trillions of dollars."""
     return (
-        load(spark, data_dir, TRADE)
+        _yearly_totals(spark, data_dir)
         .where(F.isnotnull("year") & F.col("flow").isin(EXPORT, IMPORT))
         .groupBy("year", "flow")
         .agg((total(F.col(VALUE)) / TRILLION).alias("total_trillion"))
@@ -73,9 +86,10 @@ def top_partners(
 
 def trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flows, their mean size and the largest exporter over all years."""
-    flows = load(spark, data_dir, TRADE)
+    flows = _yearly_totals(spark, data_dir)
+    mean = F.try_divide(total(F.col(VALUE)), F.sum("n_values"))
     summary = flows.agg(
-        F.count("*").alias("n_rows"), (F.avg(VALUE) / BILLION).alias("mean_flow_billion")
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"), (mean / BILLION).alias("mean_flow_billion")
     )
     exports = flows.where(F.col("flow") == EXPORT)
     return summary.withColumn("top_exporter", argmax_group(exports, "reporter", VALUE))

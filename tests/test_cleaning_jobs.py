@@ -1,12 +1,14 @@
 """What the cleaning and analysis jobs store and report."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from quayside.jobs import analysis, cleaning
+from quayside.plans import trade
 from quayside.plans.countries import country_risk_profile
 from quayside.plans.ports import ports_summary
 from quayside.sources.tables import RAW_TABLES
@@ -165,6 +167,59 @@ def test_other_years_apply_to_both_the_rows_and_the_log(spark, tmp_path):
     assert (log["Filtrage"], log["Doublons"], log["Export"]) == ("2", "0", "1")
 
 
+def test_trade_reports_keep_all_years_of_a_stored_clean_table(spark, tmp_path):
+    export = {"reporter": "A", "partner": "B", "flow": "Export", "trade_value_usd": 5.0}
+    flows = [{**export, "year": year} for year in (2019, 2020, 2023)]
+    out = str(tmp_path / "out")
+    cleaning.clean_trade(spark, write_tables(tmp_path, trade_flows=flows), out, years=[2019, 2020])
+    for report in (trade.trade_pair_balance, trade.trade_growth, trade.trade_mirror_gaps):
+        assert sorted(row.year for row in report(spark, out).collect()) == [2019, 2020]
+    assert trade.top_partners_by_reporter(spark, out).first().exports_usd == 10
+    assert trade.trade_centrality(spark, out, year=2019, iterations=1).count() == 2
+
+
+def test_recovered_dates_are_cleaned_with_the_others(spark, tmp_path):
+    texts = ["2021-01-01", "2021-02", "mars 2020", "01/03/2021", "2021-04-01 10:00:00", None]
+    months = [
+        {"waterway_id": 1, "date": text, "total_transits": 10 * n, "event_flag": "Normal"}
+        for n, text in enumerate(texts, start=1)
+    ]
+    folder, out = write_tables(tmp_path / "in", canal_traffic=months), tmp_path / "out"
+    rows = cleaning.canal_recover_dates(spark, folder, str(out)).orderBy("row_no").collect()
+    assert [row[2:] for row in rows] == [
+        (texts[0], "yyyy-MM-dd", date(2021, 1, 1), 10, 10, 0.333),
+        (texts[1], "yyyy-MM", date(2021, 2, 1), 20, 15, 0.667),
+        (texts[2], None, None, None, None, None),
+        (texts[3], "MM/dd/yyyy", date(2021, 1, 3), 40, 23.3, 1.333),
+        (texts[4], "yyyy-MM-dd HH:mm:ss", date(2021, 4, 1), 50, 36.7, 1.667),
+        (None, None, None, None, None, None),
+    ]
+    assert "2021-02-01" in [row["date"] for row in read_csv_folder(out / "suez_clean")]
+    assert read_csv_folder(out / "logs" / "suez_clean")[0]["affected"] == "2"
+
+
+def test_the_years_and_speeds_found_are_reported_and_logged(spark, empty, tmp_path):
+    values = [(1999, 1.0), (2023, 1.0), (2023, 2.0), (None, 1.0), (2030, -1.0), (2022, None)]
+    legs = [(100.0, 60.0), (100.0, 10.0), (70.0, 0.0), (70.0, -60.0), (-5.0, 1.0), (9.0, None)]
+    folder = write_tables(
+        tmp_path / "in",
+        trade_flows=[{"year": year, "trade_value_usd": value} for year, value in values],
+        road_routes=[{"distance_km": km, "duration_minutes": minutes} for km, minutes in legs],
+    )
+    assert cleaning.etl_observed_figures(spark, folder, str(tmp_path)).collect() == [
+        ("year", "before", 3, 1999, 2023, [1999, 2023]),
+        ("year", "after", 2, 2023, 2023, [2023]),
+        ("speed_kmh", "before", 3, -70, 600, None),
+        ("speed_kmh", "after", 4, 69.8, 100, None),
+    ]
+    logged = read_csv_folder(tmp_path / "logs" / "observed_figures")
+    assert [row["dataset"] for row in logged] == ["Trade", "Trade", "Routes", "Routes"]
+    details = " ".join(row.detail for row in cleaning.etl_audit_log(spark, folder).collect())
+    assert "from 1999 to 2023; kept [2023]" in details and "from -70.0 to 600.0 km/h" in details
+    nothing = [row[2:] for row in cleaning.etl_observed_figures(spark, empty).collect()]
+    assert nothing == [(0, None, None, [])] * 2 + [(0, None, None, None)] * 2
+
+
 def test_checks_that_find_nothing_are_logged_as_validations(spark, empty):
     log = rows_of(cleaning.etl_audit_log(spark, empty))
     passed, ending = noted("Validation", 0), [noted("Doublons", 0), noted("Export", 0)]
