@@ -7,9 +7,8 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.cleaning import canal, logistics, ports, routes, trade
+from quayside.cleaning import canal, logistics, names, ports, routes, trade
 from quayside.functions.expressions import as_rows, record
-from quayside.functions.parsing import strip
 from quayside.operators.aggregates import value_counts
 from quayside.operators.joins import anti_join, union_all
 from quayside.operators.median import impute_median
@@ -26,14 +25,7 @@ from quayside.sources.tables import (
     Table,
     load,
 )
-from quayside.storage import materialize
 
-NAME_COLUMNS = (
-    (LOGISTICS, {"country": "country"}),
-    (PORTS, {"country": "country", "port_name": "port"}),
-    (TRADE, {"reporter": "country", "partner": "country"}),
-    (ROUTES, {"start_port": "port", "destination_city": "city"}),
-)
 # Each table and column that others point to, with the columns that point to it.
 LINKS = (
     (
@@ -46,8 +38,8 @@ LINKS = (
 )
 
 
-def _remember(df: DataFrame, *names: str) -> DataFrame:
-    return df.withColumn("reported", F.struct(*names))
+def _remember(df: DataFrame, *columns: str) -> DataFrame:
+    return df.withColumn("reported", F.struct(*columns))
 
 
 def _changed_cells(repaired: DataFrame, table: Table, rule: str) -> DataFrame:
@@ -91,7 +83,7 @@ def trade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kept, latest = F.col("kept_usd"), F.col("latest_usd")
     return (
-        trade.valid_reports(load(spark, data_dir, TRADE))
+        trade.load_valid(spark, data_dir)
         .groupBy(*TRADE.key)
         .agg(
             F.count("*").alias("n_reports"),
@@ -133,34 +125,13 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys compare exactly, so such a ``spelling`` escapes the removal of repeats and splits totals.
     ``usual`` is the commonest spelling of that country, port or city across all tables.
     """
-
-    def mentions(table: Table, kinds: dict[str, str]) -> DataFrame:
-        names = as_rows(record(kind=kind, spelling=F.col(name)) for name, kind in kinds.items())
-        return load(spark, data_dir, table).select(names)
-
-    spellings = materialize(
-        union_all(starmap(mentions, NAME_COLUMNS))
-        .where(F.isnotnull("spelling"))
-        .groupBy("kind", "spelling")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("name", strip(F.col("spelling")))
-    )
-    # Unicode collation is many times slower than comparing bytes, and ASCII has no need of it.
-    is_ascii = F.octet_length("name") == F.length("name")
-    plain = spellings.where(is_ascii).withColumn("name", F.lower("name"))
-    accented = spellings.where(~is_ascii).withColumn("name", F.collate("name", "UNICODE_CI"))
-    return _rarer_spellings(plain).unionByName(_rarer_spellings(accented))
-
-
-def _rarer_spellings(spellings: DataFrame) -> DataFrame:
-    commonest = F.min(F.struct(-F.col("n_rows"), "spelling"))["spelling"]
-    usual = (
-        spellings.groupBy("kind", "name")
-        .agg(commonest.alias("usual"), F.max("n_rows").alias("usual_rows"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
+    spellings = names.spellings({t.name: load(spark, data_dir, t) for t in names.TABLES})
     return (
-        spellings.join(usual, ["kind", "name"])
-        .where(F.col("spelling") != F.col("usual"))
-        .select("kind", "spelling", "n_rows", "usual", "usual_rows")
+        spellings.where((F.col("kind") != "code") & (F.col("spelling") != F.col("usual")))
+        .groupBy("kind", "spelling")
+        .agg(
+            F.sum("n_cells").alias("n_rows"),
+            F.max("usual").alias("usual"),
+            F.max("usual_cells").alias("usual_rows"),
+        )
     )
