@@ -8,31 +8,32 @@ and keeps nodes with close ids together.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import graph_blocks
-from quayside.operators.joins import lookup, salted_lookup, semi_join
-from quayside.operators.skew import HotKeys
+from quayside.operators.joins import lookup, salted_lookup, union_all
 from quayside.runtime import block_rows
-from quayside.storage import LoopTable, list_paths, materialize, new_folder, read_table, write_table
+from quayside.storage import LoopTable, materialize, materialize_result
 
 # An edge is a few numbers in NumPy arrays, so a task takes several times as many as it takes rows.
 _EDGES_PER_BLOCK_ROW = 4
-# How often a search that is still running sets aside the parts of the graph that are finished.
+# After this many iterations a search drops the edges that are settled, and forms new blocks.
 _ITERATIONS_PER_SWEEP = 8
+_ROOTS_SCHEMA = "node long, root long, home boolean"
 
 
-def _in_blocks(edges: DataFrame, n_edges: int | None, step: Callable, schema: str) -> DataFrame:
-    """Apply a block step: with the session's parallelism at first, later in full-size blocks."""
-    size = _EDGES_PER_BLOCK_ROW * block_rows(edges.sparkSession)
-    n_tasks = [] if n_edges is None else [math.ceil(n_edges / size)]
-    spread = edges.repartitionByRange(*n_tasks, "a", "b").sortWithinPartitions("a")
-    return spread.mapInArrow(partial(step, max_rows=2 * size), schema)
+def _block_edges(edges: DataFrame) -> int:
+    return _EDGES_PER_BLOCK_ROW * block_rows(edges.sparkSession)
+
+
+def _spread(arcs: DataFrame, n_arcs: int | None, size: int) -> DataFrame:
+    """Arcs of unknown number get the session's parallelism, and others full blocks of ``size``."""
+    n_tasks = [math.ceil(n_arcs / size)] if n_arcs else []
+    return arcs.repartitionByRange(*n_tasks, "a", "b").sortWithinPartitions("a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,11 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller graph. A task sees whole neighbourhoods and picks their representatives at random, so
     each level removes a steady share of the nodes: a long chain takes logarithmically many levels.
     """
-    levels, n_arcs, remaining = [], None, LoopTable()
+    levels, n_arcs, remaining, size = [], None, LoopTable(), _block_edges(edges)
     for level in count():
         arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        step = partial(graph_blocks.merge_connected, seed=level)
-        roots = materialize(_in_blocks(arcs, n_arcs, step, "node long, root long, home boolean"))
+        merge = partial(graph_blocks.merge_connected, max_rows=2 * size, seed=level)
+        roots = materialize(_spread(arcs, n_arcs, size).mapInArrow(merge, _ROOTS_SCHEMA))
         parents = roots.groupBy("node").agg(
             F.coalesce(F.min(F.when(F.col("home"), F.col("root"))), F.min("root")).alias("parent")
         )
@@ -69,54 +70,81 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def in_connected_blocks(edges: DataFrame, size: int) -> DataFrame:
+    """Store the edges in a folder per ``block`` of about ``size`` of them.
+
+    A component that fits lies whole in one block, whatever its ids. A larger one is cut into
+    ranges of ids.
+    """
+    n_blocks = math.ceil(edges.count() / size)
+    if n_blocks <= 1:
+        return materialize(edges.withColumn("block", F.lit(0)), "block")
+    labels = materialize(connected_components(edges).withColumnRenamed("node", "a"))
+    labelled = materialize(salted_lookup(edges, labels, ["a"], "b"))
+    large = labelled.groupBy("component").count().where(F.col("count") > size)
+    place = F.when(F.isnotnull("count"), F.struct("a", "b"))
+    salted = labelled.withColumn("_ends", F.hash("a", "b"))
+    marked = salted_lookup(salted, large, ["component"], "_ends")
+    spread = marked.repartitionByRange(n_blocks, "component", place)
+    numbered = spread.select(*edges.columns, F.spark_partition_id().alias("block"))
+    return materialize(numbered, "block")
+
+
 def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its least ``distance`` from any source.
 
     ``edges`` are undirected ``(a, b, length)`` with lengths of 0 or more, and ``sources`` has one
-    ``(node, distance)`` per starting point. In an iteration every task follows paths through its
-    whole block, so iterations count the blocks that a path crosses and not its edges. Edges that
-    can no longer shorten a path are dropped, which brings the remaining ones into fewer blocks.
+    ``(node, distance)`` per starting point. A task follows paths through its whole block, so every
+    component that fits in a block is done in one iteration. In larger ones, blocks pass on the
+    distances that improved, and only the blocks that got news are read again.
     """
-    spark = edges.sparkSession
-    folder, remaining = new_folder(spark, "distances"), LoopTable()
-    hubs = {end: HotKeys.of(edges, [end]) for end in ("a", "b")}
-    offer = F.least("distance_a", "distance_b") + F.col("length")
-    farther = F.greatest("distance_a", "distance_b")
-    is_pending = offer < farther
-
-    edges = edges.withColumns({"distance_a": F.lit(math.inf), "distance_b": F.lit(math.inf)})
-    improved = sources.select("node", "distance")
-    for iteration in count():
-        improved = write_table(improved, f"{folder}/{iteration}")
-        edges = remaining.advance(_with_distances(edges, improved, hubs))
-        if iteration and iteration % _ITERATIONS_PER_SWEEP == 0:
-            edges = remaining.advance(_unfinished_parts(edges, is_pending, hubs["a"]))
-        # No distance found from here on can be below the smallest offer that is pending.
-        floor, n_edges = edges.agg(F.min(F.when(is_pending, offer)), F.count("*")).first()
-        if floor is None:
-            break
-        edges = edges.where(is_pending | (floor + F.col("length") < farther))
-        offered = _in_blocks(
-            edges, n_edges if iteration else None, graph_blocks.relax, "node long, distance double"
-        )
-        improved = offered.groupBy("node").agg(F.min("distance").alias("distance"))
 
-    found = read_table(spark, *list_paths(spark, folder, "*"), schema=improved.schema)
-    return found.groupBy("node").agg(F.min("distance").alias("distance"))
+    def search() -> DataFrame:
+        remaining, known, is_done = edges, sources.select("node", "distance"), False
+        while not is_done:
+            blocks = in_connected_blocks(remaining, _block_edges(edges))
+            known, is_done = _sweep(blocks, known)
+            remaining = None if is_done else _unsettled(blocks, known)
+        return known
+
+    return materialize_result(edges.sparkSession, search)
+
+
+def _sweep(blocks: DataFrame, known: DataFrame) -> tuple[DataFrame, bool]:
+    """The distances after some iterations on fixed blocks, and whether they are final."""
+    ends = F.explode(F.array("a", "b")).alias("node")
+    seats = materialize(blocks.select("block", ends).distinct())
+    frontier, found, seeds = known.withColumn("found_in", F.lit(-1)), [known], []
+    for _ in range(_ITERATIONS_PER_SWEEP):
+        seeds.append(materialize(seats.join(frontier, "node")))
+        news = seeds[-1].where(F.col("block") != F.col("found_in"))
+        active = [row.block for row in news.select("block").distinct().collect()]
+        if not active:
+            break
+        frontier = _relax(blocks, union_all(seeds), active)
+        found.append(frontier.drop("found_in"))
+    least = union_all(found).groupBy("node").agg(F.min("distance").alias("distance"))
+    return (materialize(least), False) if active else (least, True)
 
 
-def _with_distances(edges: DataFrame, improved: DataFrame, hubs: dict[str, HotKeys]) -> DataFrame:
-    """Bring the distances that edges know of their two ends up to date."""
-    for end, other_end in (("a", "b"), ("b", "a")):
-        known, at_end = f"distance_{end}", improved.withColumnRenamed("node", end)
-        offers = salted_lookup(edges, at_end, [end], other_end, hot=hubs[end])
-        edges = offers.withColumn(known, F.least(known, "distance")).drop("distance")
-    return edges
+def _relax(blocks: DataFrame, seeds: DataFrame, active: list[int]) -> DataFrame:
+    """The distances that the active blocks improve, each with the block it was ``found_in``."""
+    is_active = F.expr(f"block IN ({', '.join(map(str, active))})")
+    edges, seeds = (table.where(is_active).groupBy("block") for table in (blocks, seeds))
+    schema = "node long, distance double, found_in int"
+    offered = edges.cogroup(seeds).applyInArrow(graph_blocks.relax, schema)
+    best = F.min("distance").alias("distance"), F.min_by("found_in", "distance").alias("found_in")
+    return materialize(offered.groupBy("node").agg(*best))
 
 
-def _unfinished_parts(edges: DataFrame, is_pending: Column, hubs: HotKeys) -> DataFrame:
-    """The edges connected to a pending one. Without the rest, a long road fits in one block."""
-    labels = materialize(connected_components(edges).withColumnRenamed("node", "a"))
-    unfinished = semi_join(labels, edges.where(is_pending), ["a"]).select("component").distinct()
-    nodes = salted_lookup(labels, unfinished, ["component"], "a", "left_semi")
-    return salted_lookup(edges, nodes.select("a"), ["a"], "b", "left_semi", hot=hubs)
+def _unsettled(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """The edges that may still shorten a path."""
+    for end, other_end in (("a", "b"), ("b", "a")):
+        edges = salted_lookup(edges, known.toDF(end, f"distance_{end}"), [end], other_end)
+    edges = materialize(edges.fillna(math.inf, ["distance_a", "distance_b"]))
+    offer = F.least("distance_a", "distance_b") + F.col("length")
+    farther = F.greatest("distance_a", "distance_b")
+    # No distance found from here on can be below the smallest offer that is pending.
+    floor = edges.where(offer < farther).agg(F.min(offer)).scalar()
+    is_open = (offer < farther) | (floor + F.col("length") < farther)
+    return materialize(edges.where(is_open).select("a", "b", "length"))

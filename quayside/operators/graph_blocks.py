@@ -36,29 +36,30 @@ def merge_connected(batches: Batches, max_rows: int, seed: int) -> Iterator[pa.R
         yield pa.record_batch({"node": nodes, "root": nodes[by_rank[root[rank]]], "home": home})
 
 
-def relax(batches: Batches, max_rows: int) -> Iterator[pa.RecordBatch]:
+def relax(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     """Spread known distances as far as a block's edges reach, and return those that improved."""
-    for block in _blocks(batches, max_rows):
-        nodes, a, b = _number_nodes(block)
-        known = np.empty(len(nodes))
-        known[a], known[b] = block["distance_a"].to_numpy(), block["distance_b"].to_numpy()
-        tails = np.concatenate([a, b])
-        by_tail = np.argsort(tails)
-        heads = np.concatenate([b, a])[by_tail]
-        lengths = np.tile(block["length"].to_numpy(), 2)[by_tail]
-        degree = np.bincount(tails)
-        last_arc = np.cumsum(degree)
-
-        distance = known.copy()
-        frontier = np.flatnonzero(np.isfinite(known))
-        while frontier.size:
-            fan = degree[frontier]
-            arcs = np.repeat(last_arc[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())
-            reached, offered = heads[arcs], np.repeat(distance[frontier], fan) + lengths[arcs]
-            frontier = np.unique(reached[offered < distance[reached]])
-            np.minimum.at(distance, reached, offered)
-        improved = distance < known
-        yield pa.record_batch({"node": nodes[improved], "distance": distance[improved]})
+    nodes, a, b = _number_nodes(edges)
+    known = np.full(len(nodes), np.inf)
+    seeded = np.searchsorted(nodes, seeds["node"].to_numpy())
+    np.minimum.at(known, seeded, seeds["distance"].to_numpy())
+    tails = np.concatenate([a, b])
+    by_tail = np.argsort(tails)
+    heads = np.concatenate([b, a])[by_tail]
+    lengths = np.tile(edges["length"].to_numpy(), 2)[by_tail]
+    degree = np.bincount(tails)
+    last_arc = np.cumsum(degree)
+
+    distance = known.copy()
+    frontier = np.flatnonzero(np.isfinite(known))
+    while frontier.size:
+        fan = degree[frontier]
+        arcs = np.repeat(last_arc[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())
+        reached, offered = heads[arcs], np.repeat(distance[frontier], fan) + lengths[arcs]
+        frontier = np.unique(reached[offered < distance[reached]])
+        np.minimum.at(distance, reached, offered)
+    improved = np.flatnonzero(distance < known)
+    found_in = pa.repeat(edges["block"][0], len(improved))
+    return pa.table({"node": nodes[improved], "distance": distance[improved], "found_in": found_in})
 
 
 def _blocks(batches: Batches, max_rows: int) -> Iterator[pa.Table]:

@@ -20,8 +20,8 @@ from quayside.storage import materialize
 def _road_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The places ``(kind, name, first_leg, node)`` and the edges ``(a, b, length)`` between them.
 
-    A place is numbered after its first leg. Sources list a region's legs together, so neighbours
-    get close numbers and mostly land in the same task.
+    A place is numbered after its first leg. That helps, where a source lists a region's legs
+    together, to keep neighbours in one task even if their network is too large for it.
     """
     legs = complete_legs(load_clean(spark, data_dir, ROUTES))
     legs = materialize(legs.select(ROW_NO, PORT, CITY, KM))

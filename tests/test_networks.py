@@ -6,19 +6,24 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
-from quayside.operators.allocation import assign_within_capacity
+from quayside.operators import graph
+from quayside.operators.allocation import allocate
 from quayside.operators.centrality import pagerank
 from quayside.operators.graph import connected_components, shortest_distances
 from quayside.operators.nearest import nearest_within
+from quayside.operators.transport import solve_block
 from quayside.plans import rerouting, road_network
 from quayside.plans.ports import nearest_safe_port
 from quayside.plans.trade import trade_centrality
 from quayside.sources.tables import small_table
-from tests.support import assert_same_rows, by_sql, rows_of, write_tables
+from quayside.storage import temporary_stages
+from tests.support import assert_same_rows, by_sql, rows_of, shared_entries, write_tables
 
 EDGES = "a bigint, b bigint, length double"
+OPTIONS = "client bigint, provider bigint, cost bigint, demand bigint, capacity bigint"
 POINTS = "id bigint, latitude double, longitude double"
 
 
@@ -101,11 +106,37 @@ def test_components_across_many_blocks(spark, tiny_blocks):
     assert set(map(frozenset, found.values())) == set(components(edges))
 
 
-def test_shortest_distances_across_many_blocks(spark, tiny_blocks):
-    edges, sources = tangled_graph(chain_length=70)
+def search(spark, edges, sources):
     starts = small_table(spark, [(node, 0.0) for node in sources], "node bigint, distance double")
-    found = shortest_distances(small_table(spark, edges, EDGES), starts)
-    assert dict(found.collect()) == pytest.approx(dijkstra(edges, sources))
+    return dict(shortest_distances(small_table(spark, edges, EDGES), starts).collect())
+
+
+def test_shortest_distances_across_many_blocks(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(graph, "_ITERATIONS_PER_SWEEP", 4)
+    edges, sources = tangled_graph(chain_length=70)
+    assert search(spark, edges, sources) == pytest.approx(dijkstra(edges, sources))
+
+
+def test_networks_that_fit_a_block_take_one_iteration_whatever_their_ids(
+    spark, tiny_blocks, monkeypatch
+):
+    ids = random.Random(3).sample(range(10**6), 20 * 40)
+    roads = [ids[start : start + 40] for start in range(0, len(ids), 40)]
+    edges = [(a, b, 1.0) for road in roads for a, b in pairwise(road)]
+    sources, relax, active = [road[0] for road in roads], graph._relax, []
+    monkeypatch.setattr(graph, "_relax", lambda *given: active.append(given[-1]) or relax(*given))
+    assert search(spark, edges, sources) == dijkstra(edges, sources)
+    assert len(active) == 1 and len(active[0]) >= 8
+
+
+@pytest.mark.parametrize(
+    "job", [road_network.road_distance_to_low_risk_port, rerouting.capacity_rerouting_plan]
+)
+def test_iterations_leave_nothing_behind(spark, sample, job):
+    before = shared_entries(spark)
+    with temporary_stages(spark):
+        job(spark, sample)
+    assert shared_entries(spark) == before
 
 
 def test_road_networks(spark, data_dir):
@@ -207,27 +238,72 @@ def test_nearest_sites_in_dense_clusters(spark):
     assert found == {origin: best for origin, best in expected.items() if best[1] is not None}
 
 
-def test_assignments_respect_capacity_and_leave_no_cheaper_room(spark, tiny_blocks):
-    draw = random.Random(6)
-    capacity = {provider: draw.choice([0, 15, 60, 200]) for provider in range(12)}
-    demand = {client: draw.randint(0, 20) for client in range(150)}
-    options = [
-        (client, provider, draw.randint(1, 5) * provider, demand[client], capacity[provider])
-        for client in demand
-        for provider in {1, *draw.sample(range(12), 2)}
+def random_options(draw, n_clients, n_providers, first_id=0):
+    capacity = [draw.choice([0, 4, 9, 30]) for _ in range(n_providers)]
+    return [
+        (first_id + client, first_id + provider, draw.randint(0, 9), demand, capacity[provider])
+        for client, demand in enumerate(draw.choices(range(9), k=n_clients))
+        for provider in draw.sample(range(n_providers), draw.randint(1, min(3, n_providers)))
     ]
-    schema = "client bigint, provider bigint, cost bigint, demand bigint, capacity bigint"
-    chosen = assign_within_capacity(small_table(spark, options, schema)).collect()
 
-    paid = {row.client: row.cost for row in chosen}
-    assert 0 < len(chosen) == len(paid) < len(demand)
-    assert set(map(tuple, chosen)) <= set(options)
-    room = dict(capacity)
-    for row in chosen:
-        room[row.provider] -= row.demand
-    assert min(room.values()) >= 0
-    for client, provider, cost, need, _ in options:
-        assert cost >= paid.get(client, math.inf) or need > room[provider]
+
+def optimum(options):
+    """The most volume and its least cost, sending one unit at a time by Bellman-Ford."""
+    room, price = Counter(), {}
+    for client, provider, cost, demand, capacity in options:
+        path = ["in", ("client", client), ("provider", provider), "out"]
+        for (a, b), limit, paid in zip(pairwise(path), (demand, demand, capacity), (0, cost, 0)):
+            room[a, b], price[a, b], price[b, a] = limit, paid, -paid
+    volume = total = 0
+    while True:
+        best, is_changed = {"in": (0, None)}, True
+        while is_changed:
+            is_changed = False
+            for (a, b), paid in price.items():
+                if room[a, b] and a in best and best[a][0] + paid < best.get(b, [math.inf])[0]:
+                    best[b], is_changed = (best[a][0] + paid, a), True
+        if "out" not in best:
+            return volume, total
+        volume, total, node = volume + 1, total + best["out"][0], "out"
+        while (before := best[node][1]) is not None:
+            room.update({(before, node): -1, (node, before): 1})
+            node = before
+
+
+def volume_and_cost(options, plan):
+    """Also checks that the plan is feasible and leaves no waiting client beside free room."""
+    costs, sent, taken = {option[:2]: option[2] for option in options}, Counter(), Counter()
+    for client, provider, amount in plan:
+        assert amount >= 0
+        sent[client] += amount
+        taken[provider] += amount
+    for client, provider, _, demand, capacity in options:
+        assert min(demand - sent[client], capacity - taken[provider]) == 0
+    return sent.total(), sum(costs[client, provider] * amount for client, provider, amount in plan)
+
+
+def test_a_block_is_solved_exactly():
+    draw = random.Random(5)
+    for _ in range(300):
+        options = random_options(draw, draw.randint(1, 12), draw.randint(1, 6))
+        table = pa.table(list(zip(*options)), OPTIONS.replace(" bigint", "").split(", "))
+        plan = [tuple(row.values()) for row in solve_block(table).to_pylist()]
+        assert volume_and_cost(options, plan) == optimum(options)
+
+
+def test_groups_that_fit_a_block_get_the_optimum(spark):
+    draw = random.Random(6)
+    groups = [random_options(draw, 10, 4, first_id=100 * group) for group in range(12)]
+    options = [option for group in groups for option in group]
+    plan = allocate(small_table(spark, options, OPTIONS), block_options=30).collect()
+    assert volume_and_cost(options, plan) == tuple(map(sum, zip(*map(optimum, groups))))
+
+
+def test_a_group_of_several_blocks_comes_close_to_the_optimum(spark):
+    options = random_options(random.Random(7), 150, 40)
+    plan = allocate(small_table(spark, options, OPTIONS), block_options=70).collect()
+    (volume, cost), (most, least) = volume_and_cost(options, plan), optimum(options)
+    assert volume >= 0.95 * most and cost / volume <= 1.2 * least / most
 
 
 def test_a_rerouting_plan_covers_the_displaced_cities_within_capacity(spark, data_dir):
@@ -241,22 +317,24 @@ def test_a_rerouting_plan_covers_the_displaced_cities_within_capacity(spark, dat
         if leg["risk_category"] == "Critique":
             closed[city].append(leg)
     plan = rerouting.capacity_rerouting_plan(spark, data_dir).collect()
-    assert sorted(row.destination_city for row in plan) == sorted(closed)
-    load = Counter()
+    assert {row.destination_city for row in plan} == set(closed)
+    load, covered = Counter(), Counter()
     for row in plan:
         lost = min(closed[row.destination_city], key=lambda leg: leg["choice"])
         assert row.closed_port == lost["start_port"]
         assert (row.status == "rerouted") == (row.new_port is not None)
+        covered[row.destination_city] += row.teu
         if row.new_port is not None:
             leg = legs[row.new_port, row.destination_city]
             assert leg["risk_score"] <= 0.7
             assert row.new_km == leg["distance_km"]
             assert row.extra_km == leg["distance_km"] - lost["distance_km"]
-            load[row.new_port_row_no] += row.demand_teu
+            load[row.new_port_row_no] += row.teu
             assert load[row.new_port_row_no] <= row.spare_teu
+    assert all(covered[row.destination_city] == row.demand_teu for row in plan)
 
 
-def test_a_full_port_sends_cities_on_to_the_next(spark, tmp_path):
+def rerouted(spark, folder, **planning_tables):
     def port(name, depth, **figures):
         return {"port_name": name, "iso3": "X", "max_depth": depth, **figures}
 
@@ -271,11 +349,35 @@ def test_a_full_port_sends_cities_on_to_the_next(spark, tmp_path):
         for city, others in reach.items()
         for port, km in {"Shut": 10, **others}.items()
     ]
-    folder = write_tables(tmp_path, ports=ports, road_routes=legs)
-    plan = rerouting.capacity_rerouting_plan(spark, folder).orderBy("destination_city").collect()
-    assert [(r.demand_teu, r.status, r.new_port, r.extra_km) for r in plan] == [
-        (1_000_000, "rerouted", "Near", 10),
-        (1_000_000, "rerouted", "Far", 40),
-        (1_000_000, "no_capacity", None, None),
-        (1_000_000, "no_route", None, None),
+    data_dir = write_tables(folder, ports=ports, road_routes=legs, **planning_tables)
+    plan = rerouting.capacity_rerouting_plan(spark, data_dir).collect()
+    return sorted((r.destination_city, r.status, r.new_port, r.teu, r.extra_km) for r in plan)
+
+
+def test_scarce_room_goes_to_the_cities_with_the_worst_alternative(spark, tmp_path):
+    shippers = [("A", 200), ("A", 100), ("A", -50), ("B", 300), ("C", 80), ("D", None)]
+    terminals = [("Near", 100), ("Near", 60), ("Near", -9), ("Far", 500)]
+    plan = rerouted(
+        spark,
+        tmp_path,
+        city_demand=[{"destination_city": city, "demand_teu": teu} for city, teu in shippers],
+        port_capacity=[{"port_name": p, "iso3": "X", "spare_teu": teu} for p, teu in terminals],
+    )
+    assert plan == [
+        ("A", "rerouted", "Near", 100, 10),
+        ("B", "rerouted", "Far", 80, 40),
+        ("B", "rerouted", "Near", 20, 20),
+        ("C", "rerouted", "Near", 40, 30),
+        ("D", "no_demand", None, 0, None),
+    ]
+
+
+def test_demand_and_room_are_estimated_from_volumes_where_they_are_not_given(spark, tmp_path):
+    assert rerouted(spark, tmp_path) == [
+        ("A", "rerouted", "Far", 500_000, 80),
+        ("A", "rerouted", "Near", 500_000, 10),
+        ("B", "rerouted", "Far", 1_000_000, 40),
+        ("C", "no_capacity", None, 300_000, None),
+        ("C", "rerouted", "Near", 700_000, 30),
+        ("D", "no_route", None, 1_000_000, None),
     ]
