@@ -37,7 +37,7 @@ def with_group_totals(
     if having is not None:
         groups = groups.where(having)
     copies = groups.withColumn("_salt", F.explode("_salt"))
-    return lookup(salted, copies, [*by, "_salt"]).drop("_salt")
+    return lookup(salted, copies, [*by, "_salt"], nulls_equal=True).drop("_salt")
 
 
 def occurrences(keys: np.ndarray, doc_ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

@@ -191,7 +191,7 @@ def _with_site_priors(judged: DataFrame) -> DataFrame:
 def _prior_strength(groups: DataFrame, level: str, parent: str, rate: float) -> float:
     """The weight of a level's beta prior in documents, by the beta-binomial method of moments."""
     n, parent_n = F.col(f"{level}_n"), F.col(f"{parent}_n")
-    gap = F.col(f"{level}_good") / n - F.col(f"{parent}_good") / parent_n
+    gap = F.col(f"{level}_good") / n - F.try_divide(f"{parent}_good", parent_n)
     rest = 1 - n / parent_n
     scatter, by_chance, per_correlation = (
         groups.where(n > 0).agg(F.sum(n * gap * gap), F.sum(rest), F.sum((n - 1) * rest)).first()

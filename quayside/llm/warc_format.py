@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import struct
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -32,6 +31,7 @@ EMPTY_FRAME = struct.pack(_SKIPPABLE_HEADER, EXTENSION_FRAME_MAGIC, 0)
 _MIN_SAMPLES = 16
 _MIN_DICTIONARY_BYTES = 1024
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 32
+_READ_BYTES = 8 << 10
 
 
 def sha1_label(data: bytes) -> str:
@@ -98,19 +98,40 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
 
 def read_archive(archive: bytes | memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's header fields, by lower-case name, and its block. Damage is an error."""
-    decompressor = zstandard.ZstdDecompressor(_embedded_dictionary(archive))
-    stream = io.BufferedReader(decompressor.stream_reader(archive, read_across_frames=True))
-    while version := stream.readline():
-        if not version.startswith(b"WARC/"):
-            raise ValueError("A record does not begin with a WARC version.")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode().partition(":")
-            fields[name.lower()] = value.strip()
-        block = stream.read(int(fields.get("content-length", 0)))
-        if stream.read(len(END_OF_SECTION)) != END_OF_SECTION:
-            raise ValueError("A record is cut short.")
-        yield fields, block
+    pending = bytearray()
+    for content in _frames(archive):
+        pending += content
+        while (head_end := pending.find(END_OF_SECTION)) >= 0:
+            fields, start = _fields(pending[:head_end]), head_end + len(END_OF_SECTION)
+            end = start + int(fields["content-length"])
+            if len(pending) < end + len(END_OF_SECTION):
+                break
+            yield fields, bytes(pending[start:end])
+            del pending[: end + len(END_OF_SECTION)]
+    if pending:
+        raise ValueError("The archive ends inside a record.")
+
+
+def _frames(archive: bytes | memoryview) -> Iterator[bytes]:
+    """The content of each frame; that of a skippable frame is empty."""
+    decompressor, position = zstandard.ZstdDecompressor(_embedded_dictionary(archive)), 0
+    while position < len(archive):
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            if position == len(archive):
+                raise ValueError("The archive ends inside a frame.")
+            chunk = archive[position : position + _READ_BYTES]
+            parts.append(frame.decompress(chunk))
+            position += len(chunk) - len(frame.unused_data)
+        yield b"".join(parts)
+
+
+def _fields(head: bytearray) -> dict[str, str]:
+    version, *lines = head.decode().split("\r\n")
+    if not version.startswith("WARC/"):
+        raise ValueError("A record does not begin with a WARC version.")
+    pairs = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip() for name, _, value in pairs}
 
 
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
