@@ -104,10 +104,10 @@ def plan_mix(
 ) -> Mix:
     """Decide how often each document is taken for a mix of ``scale`` times the corpus, and where.
 
-    Documents are taken whole, so a source misses its target by at most half a document, and no
-    document is taken again before all of its source have had their turn. Documents of size 0 are
-    never taken, and an empty corpus gives an empty mix. The plan depends on the ``seed`` and the
-    rows, but not on their order or partitioning.
+    Documents are taken whole, and none is taken again before all of its source have had their turn.
+    A source's last one is chosen to fit, so it misses its target by half a document at worst.
+    Documents of size 0 are never taken, and an empty corpus gives an empty mix. The plan depends
+    on the ``seed`` and the rows, but not on their order or partitioning.
     """
     spark, sizes = corpus.documents.sparkSession, corpus.source_sizes
     targets = source_targets(sizes, weights, scale * sum(sizes.values()), max_epochs)
@@ -119,17 +119,16 @@ def plan_mix(
     sources = F.broadcast(small_table(spark, sources, _SOURCES_SCHEMA))
     documents = lookup(corpus.documents, sources, ["source"], nulls_equal=True)
     size, shuffled = F.col("size"), [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    start = F.col("epoch") * F.col("source_size") + F.col("weight_before")
-    taken = (
-        with_running_total(documents.where(size > 0), ["source_no"], shuffled, size)
+    turns = (
+        materialize(with_running_total(documents.where(size > 0), ["source_no"], shuffled, size))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .where(start + size / 2 <= F.col("target"))
-        .withColumn("block", F.floor(start / block_size))
+        .withColumn("start", F.col("epoch") * F.col("source_size") + F.col("weight_before"))
     )
+    taken = _up_to_targets(turns).withColumn("block", F.floor(F.col("start") / block_size))
     draw = partial(_draw_blocks, quotas=quotas, n_shards=n_shards, seed=seed)
     blocks = spark.range(n_shards).mapInArrow(draw, "source_no long, block long, shard int")
     draws = taken.join(blocks, ["source_no", "block"]).select(
-        "doc_id", "epoch", "shard", F.xxhash64(F.lit(seed), "source_no", start).alias("order")
+        "doc_id", "epoch", "shard", F.xxhash64(F.lit(seed), "source_no", "start").alias("order")
     )
     return Mix(documents.drop("source_no"), draws, n_shards)
 
@@ -163,6 +162,22 @@ def shard_share(
     return first, quotas
 
 
+def _up_to_targets(turns: DataFrame) -> DataFrame:
+    """The turns that end within their source's target, and the one that best fills the gap."""
+    size, gap = F.col("size"), F.col("target") - F.col("start")
+    # A source has at most one turn that crosses its target.
+    crossing = turns.where((gap > 0) & (size > gap)).select("source_no", "epoch", "start")
+    fillers = (
+        turns.where(size > gap)
+        .drop("start")
+        .join(F.broadcast(crossing), ["source_no", "epoch"])
+        .where(size < 2 * gap)
+        .groupBy(*crossing.columns)
+        .agg(F.min(F.struct(F.abs(size - gap), "doc_id"))["doc_id"].alias("doc_id"))
+    )
+    return turns.where(size <= gap).select(*fillers.columns).unionByName(fillers)
+
+
 def _draw_blocks(
     batches: Batches, quotas: np.ndarray, n_shards: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
