@@ -45,7 +45,21 @@ def find_copies(
         F.lit(0).cast("long").alias("branch"),
         normalize(text_or_empty()).cast("binary").alias("rest"),
     )
-    decided, width = [], first_digit_bytes
+    groups = materialize_result(docs.sparkSession, lambda: _partition(undecided, first_digit_bytes))
+    row = F.col("row").withField("keep_id", F.col("keep_id"))
+    row = row.withField("group_size", F.col("group_size"))
+    row = row.withField("kept", F.col("row.doc_id") == F.col("keep_id"))
+    return groups.select(row.alias("row")).select("row.*")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """Keep one row, with all its columns, of each group that ``find_copies`` finds."""
+    return keep_documents(docs, find_copies(docs).where("kept"))
+
+
+def _partition(undecided: DataFrame, width: int) -> DataFrame:
+    """Split level by level. Only the undecided rows go on, with the rest of their text."""
+    decided = []
     while True:
         level = materialize(_split(undecided, width))
         decided.append(level.where("is_decided").select("row", "keep_id", "group_size"))
@@ -53,22 +67,9 @@ def find_copies(
             "row.doc_id", "row", F.col("keep_id").alias("branch"), "rest"
         )
         if undecided.isEmpty():
-            break
+            return union_all(decided)
         width = min(width * _WIDENING, _MAX_DIGIT_BYTES)
 
-    row = F.col("row").withField("keep_id", F.col("keep_id"))
-    row = row.withField("group_size", F.col("group_size"))
-    row = row.withField("kept", F.col("row.doc_id") == F.col("keep_id"))
-    return union_all(decided).select(row.alias("row")).select("row.*")
-
-
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keep one row, with all its columns, of each group that ``find_copies`` finds."""
-    kept = materialize_result(
-        docs.sparkSession, lambda: find_copies(docs).where("kept").select("doc_id")
-    )
-    return keep_documents(docs, kept)
-
 
 def _split(rows: DataFrame, width: int) -> DataFrame:
     """Split every branch by its next ``width`` bytes. A new branch is named by its largest id."""

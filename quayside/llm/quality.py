@@ -21,7 +21,7 @@ from quayside.llm.arrays import Batches, slices
 from quayside.llm.documents import identified, keep_documents, text_or_empty
 from quayside.llm.quality_features import FEATURES, measure
 from quayside.operators.joins import salted_lookup
-from quayside.storage import materialize, materialize_result
+from quayside.storage import materialize
 
 # A level's prior weighs as much as this many documents, at least and at most.
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
@@ -107,11 +107,7 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
     """Keep one row, with all its columns, of each document that ``score_quality`` keeps."""
-    kept = materialize_result(
-        docs.sparkSession,
-        lambda: score_quality(docs, labels, host, path).where("kept").select("doc_id"),
-    )
-    return keep_documents(docs, kept)
+    return keep_documents(docs, score_quality(docs, labels, host, path).where("kept"))
 
 
 def fit_text_model(measured: DataFrame, labels: DataFrame, max_rows: int) -> TextModel:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quayside.functions.expressions import quoted
 from quayside.functions.numbers import finite
 from quayside.llm.documents import identified, text_or_empty
 from quayside.operators.running import with_running_total
-from quayside.storage import LoopTable
+from quayside.storage import LoopTable, materialize_result
 
 MAX_SHARDS = 1 << 20
 
@@ -51,27 +52,15 @@ def assign_shards(
     """
     if not dimensions:
         raise ValueError("A k-d tree needs at least one dimension.")
-    text, state = text_or_empty().cast("binary"), LoopTable()
+    text = text_or_empty().cast("binary")
     rows = identified(
         docs,
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.array(*(finite(value.cast("double")) for value in dimensions)).alias("point"),
     )
-    rows = state.advance(rows)
-    total, *scales = rows.agg(F.sum("size"), *_extents(len(dimensions))).first()
-    if n_shards is None:
-        n_shards = max(math.ceil((total or 0) / target_bytes), 1)
-    if not 1 <= n_shards <= MAX_SHARDS:
-        raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}.")
-
-    rows = rows.withColumns({"shard": F.lit(0), "span": F.lit(n_shards)})
-    for _ in range((n_shards - 1).bit_length()):
-        rows = state.advance(_split_nodes(rows, scales))
-    numbered = with_running_total(rows.drop("point"), ["shard"], ["doc_id"], F.lit(1))
-    return numbered.select(
-        "doc_id", "size", "text_crc32", "shard", F.col("weight_before").alias("slot")
-    )
+    grow = partial(_grow_tree, rows, len(dimensions), target_bytes, n_shards)
+    return materialize_result(docs.sparkSession, grow)
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -87,6 +76,25 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _grow_tree(
+    rows: DataFrame, n_dimensions: int, target_bytes: int, n_shards: int | None
+) -> DataFrame:
+    state = LoopTable()
+    rows = state.advance(rows)
+    total, *scales = rows.agg(F.sum("size"), *_extents(n_dimensions)).first()
+    if n_shards is None:
+        n_shards = max(math.ceil((total or 0) / target_bytes), 1)
+    if not 1 <= n_shards <= MAX_SHARDS:
+        raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}.")
+
+    rows = rows.withColumns({"shard": F.lit(0), "span": F.lit(n_shards)})
+    for _ in range((n_shards - 1).bit_length()):
+        rows = state.advance(_split_nodes(rows, scales))
+    numbered = with_running_total(rows.drop("point"), ["shard"], ["doc_id"], F.lit(1))
+    slot = F.col("weight_before").alias("slot")
+    return numbered.select("doc_id", "size", "text_crc32", "shard", slot)
+
+
 def _extents(n_dimensions: int) -> list[Column]:
     coordinates = (F.col("point")[axis] for axis in range(n_dimensions))
     return [F.zeroifnull(F.max(value) - F.min(value)) for value in coordinates]
