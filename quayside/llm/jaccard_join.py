@@ -9,6 +9,7 @@ group of near copies costs about one comparison per member, however large it is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -33,6 +34,7 @@ from quayside.llm.grouping import OCCURRENCES_SCHEMA, occurrences, shared_keys,
 from quayside.llm.partenum import signatures
 from quayside.llm.words import ShingleSets
 from quayside.operators.graph import connected_components
+from quayside.operators.joins import salted_lookup
 from quayside.storage import materialize, materialize_result
 
 # A shingle is reported as boilerplate by every batch in which this many documents have it.
@@ -40,6 +42,16 @@ _COMMON_IN_BATCH = 3
 _MAX_COMMON_SHINGLES = 1 << 17
 _COMMON_FILTER_BITS = 23
 
+_SURVEY_SCHEMA = "doc_id long, n_shingles long, common array<struct<shingle long, n long>>"
+
+
+@dataclass(frozen=True)
+class _Likeness:
+    """When two texts count as similar."""
+
+    shingle_words: int
+    threshold: Fraction
+
 
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = 1 << 19
@@ -54,55 +66,55 @@ def similar_groups(
     A text that is null or has no words links with nothing. A repeated row gets the same result
     each time, a row without an id is left out, and an empty table gives no rows.
     """
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    if shingle_words < 1 or not 0 < similarity <= 1:
+    likeness = _Likeness(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+    if shingle_words < 1 or not 0 < likeness.threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
-    texts = texts_of(docs)
-    survey = materialize(
-        texts.mapInArrow(
-            partial(_survey, shingle_words=shingle_words),
-            "doc_id long, n_shingles long, common array<struct<shingle long, n long>>",
+
+    def join() -> DataFrame:
+        texts = texts_of(docs)
+        survey = materialize(texts.mapInArrow(partial(_survey, likeness=likeness), _SURVEY_SCHEMA))
+        candidates = _candidates(texts, likeness, _boilerplate(survey), block_bytes)
+        return survey.join(_linked_groups(candidates, likeness), "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
         )
-    )
-    sign = partial(
-        _signatures, shingle_words=shingle_words, threshold=similarity, common=_boilerplate(survey)
-    )
+
+    return materialize_result(docs.sparkSession, join)
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep the row with the smallest id, with all its columns, of each of ``similar_groups``."""
+    groups = similar_groups(docs, shingle_words, threshold)
+    return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+
+
+def _candidates(
+    texts: DataFrame, likeness: _Likeness, common: Broadcast, block_bytes: int
+) -> DataFrame:
+    """The texts that share a signature, with their ``clusters`` and their ``size`` in blocks."""
+    sign = partial(_signatures, likeness=likeness, common=common)
     shared = shared_keys(texts.mapInArrow(sign, OCCURRENCES_SCHEMA))
     clusters = shared.groupBy("doc_id").agg(F.collect_set("first_id").alias("clusters"))
-    candidates = materialize(
-        texts.join(clusters, "doc_id").withColumn("size", F.octet_length("text") / block_bytes)
-    )
+    size = F.octet_length("text") / block_bytes
+    return materialize(texts.join(clusters, "doc_id").withColumn("size", size))
+
+
+def _linked_groups(candidates: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Compare within the blocks of each cluster, then across them as far as that leaves doubt."""
     members = candidates.select("doc_id", "size", F.explode("clusters").alias("cluster"))
-    members = materialize(
-        with_group_totals(members, ["cluster"], "doc_id", {"n_blocks": _n_blocks(F.col("size"))})
-    )
+    n_blocks = F.ceil(F.sum("size")).cast("int")
+    members = materialize(with_group_totals(members, ["cluster"], "doc_id", {"n_blocks": n_blocks}))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(candidates.select("doc_id", "text"), "doc_id")
-        link = partial(_links, shingle_words=shingle_words, threshold=similarity)
+        filled = salted_lookup(tiles, candidates.select("doc_id", "text"), ["doc_id"], "tile")
         ordered = filled.repartition("tile").sortWithinPartitions("tile", "doc_id")
-        return materialize(ordered.mapInArrow(link, "a long, b long"))
+        return materialize(ordered.mapInArrow(partial(_links, likeness=likeness), "a long, b long"))
 
     links = links_in(_tiles_within_blocks(members))
     groups = _smallest_ids(links)
     undecided = materialize(_tiles_across_blocks(members, groups))
-    if not undecided.isEmpty():
-        further = links_in(undecided)
-        if not further.isEmpty():
-            groups = _smallest_ids(links.unionByName(further))
-    return survey.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
-    )
-
-
-def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the row with the smallest id, with all its columns, of each of ``similar_groups``."""
-
-    def first_of_each() -> DataFrame:
-        groups = similar_groups(docs, shingle_words, threshold)
-        return groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-
-    return keep_documents(docs, materialize_result(docs.sparkSession, first_of_each))
+    if undecided.isEmpty() or (further := links_in(undecided)).isEmpty():
+        return groups
+    return _smallest_ids(links.unionByName(further))
 
 
 def _boilerplate(survey: DataFrame) -> Broadcast:
@@ -114,10 +126,6 @@ def _boilerplate(survey: DataFrame) -> Broadcast:
     return survey.sparkSession.sparkContext.broadcast(common["shingle"].to_numpy())
 
 
-def _n_blocks(size: Column) -> Column:
-    return F.ceil(F.sum(size)).cast("int")
-
-
 def _own_block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "cluster"), F.col(n_blocks)).cast("int")
 
@@ -177,10 +185,10 @@ def _smallest_ids(links: DataFrame) -> DataFrame:
     return materialize(labelled.select(F.col("node").alias("doc_id"), "label"))
 
 
-def _survey(batches: Batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _survey(batches: Batches, likeness: _Likeness) -> Iterator[pa.RecordBatch]:
     """Each document's set size. A batch's first row also reports the batch's boilerplate."""
     for batch in slices(batches):
-        sets = ShingleSets(batch["text"], shingle_words)
+        sets = ShingleSets(batch["text"], likeness.shingle_words)
         counts = np.bincount(sets.members)
         common = np.flatnonzero(counts >= _COMMON_IN_BATCH)
         reports = pa.StructArray.from_arrays(
@@ -197,27 +205,28 @@ def _survey(batches: Batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(
-    batches: Batches, shingle_words: int, threshold: Fraction, common: Broadcast
+    batches: Batches, likeness: _Likeness, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     is_common = np.zeros(1 << _COMMON_FILTER_BITS, bool)
     mask = len(is_common) - 1
     is_common[common.value & mask] = True
     for batch in slices(batches):
-        sets = ShingleSets(batch["text"], shingle_words)
-        keys, rows = signatures(sets, threshold, is_common[sets.fingerprints.view(np.int64) & mask])
+        sets = ShingleSets(batch["text"], likeness.shingle_words)
+        marks = is_common[sets.fingerprints.view(np.int64) & mask]
+        keys, rows = signatures(sets, likeness.threshold, marks)
         yield occurrences(keys, batch["doc_id"].to_numpy()[rows], np.ones(len(keys), np.int64))
 
 
-def _links(batches: Batches, shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _links(batches: Batches, likeness: _Likeness) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile", SLICE_BYTES):
-        sets = ShingleSets(batch["text"], shingle_words)
+        sets = ShingleSets(batch["text"], likeness.shingle_words)
         labels = batch["label"].to_numpy().copy()
         is_held = np.zeros(len(sets.fingerprints), bool)
         bounds = [*run_starts(batch["tile"].to_numpy()).tolist(), len(batch)]
         links = [
             link
             for start, end in pairwise(bounds)
-            for link in _spanning_links(sets, start, labels[start:end], threshold, is_held)
+            for link in _spanning_links(sets, start, labels[start:end], likeness.threshold, is_held)
         ]
         ends = np.array(links, np.int64).reshape(-1, 2)
         yield pa.record_batch({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
