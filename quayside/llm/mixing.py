@@ -30,6 +30,8 @@ from quayside.storage import materialize
 
 MAX_SOURCES = 100_000
 
+# NumPy draws from populations of under a billion.
+_MAX_BLOCKS = 900_000_000
 _SOURCES_SCHEMA = "source string, source_no long, source_size long, target double"
 
 
@@ -112,7 +114,8 @@ def plan_mix(
     spark, sizes = corpus.documents.sparkSession, corpus.source_sizes
     targets = source_targets(sizes, weights, scale * sum(sizes.values()), max_epochs)
     n_shards = max(math.ceil(sum(targets.values()) / shard_size), 1)
-    block_size = max(math.ceil(sum(targets.values()) / (n_shards * blocks_per_shard)), 1)
+    n_blocks = min(n_shards * blocks_per_shard, _MAX_BLOCKS)
+    block_size = max(math.ceil(sum(targets.values()) / n_blocks), 1)
     quotas = np.array([math.ceil(target / block_size) for target in targets.values()], np.int64)
 
     sources = [(source, no, sizes[source], targets[source]) for no, source in enumerate(sizes)]
