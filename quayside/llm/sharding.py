@@ -80,14 +80,14 @@ def _grow_tree(
     rows: DataFrame, n_dimensions: int, target_bytes: int, n_shards: int | None
 ) -> DataFrame:
     state = LoopTable()
-    rows = state.advance(rows)
+    rows = state.advance(rows.withColumn("shard", F.lit(0)))
     total, *scales = rows.agg(F.sum("size"), *_extents(n_dimensions)).first()
     if n_shards is None:
         n_shards = max(math.ceil((total or 0) / target_bytes), 1)
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}.")
 
-    rows = rows.withColumns({"shard": F.lit(0), "span": F.lit(n_shards)})
+    rows = rows.withColumn("span", F.lit(n_shards))
     for _ in range((n_shards - 1).bit_length()):
         rows = state.advance(_split_nodes(rows, scales))
     numbered = with_running_total(rows.drop("point"), ["shard"], ["doc_id"], F.lit(1))
