@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,13 @@ from quayside.sources.tables import RAW_TABLES
 from quayside.storage import temporary_stages, write_table
 from quayside.streaming.runner import Pace
 
+PACKAGES = (jobs, plans, streaming, models)
 
-def catalog() -> dict[str, Callable[..., DataFrame]]:
+
+def catalog(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public job and report that needs nothing but a session and a data folder."""
     found = {}
-    for package in (jobs, plans, streaming, models):
+    for package in packages:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -43,8 +46,8 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, function in catalog().items():
+def _list(args: argparse.Namespace) -> None:
+    for name, function in catalog(args.packages).items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
@@ -55,7 +58,7 @@ def _import(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    function = catalog().get(args.name)
+    function = catalog(args.packages).get(args.name)
     if function is None:
         raise SystemExit(f"There is no {args.name}; 'quayside list' shows what can be run.")
     accepted = inspect.signature(function).parameters
@@ -103,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
+    """Carry out one command on the jobs and reports of some packages."""
+    args = _parser().parse_args(argv, argparse.Namespace(packages=packages))
     args.command(args)
