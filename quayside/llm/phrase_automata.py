@@ -19,7 +19,8 @@ _MAX_WINDOWS_PER_PHRASE = 256
 def repeated_window_starts(words: Words, window: int) -> np.ndarray:
     """Which words begin a window that also begins earlier in these texts."""
     ids, text_of = words.ids(), owners(words.counts)
-    places, n_windows = _recurring_phrases(ids, text_of, window_starts(words.counts, window), window)
+    starts = window_starts(words.counts, window)
+    places, n_windows = _recurring_phrases(ids, text_of, starts, window)
     if not len(places):
         return np.zeros(len(words), bool)
     lengths = n_windows + window - 1

@@ -21,7 +21,7 @@ BYTE_CLASSES = {
     "line_breaks": b"\n",
     "non_ascii": bytes(range(128, 256)),
 }
-WORD_CLASSES = ("short_words", "letterless_words", "doubled_words", "reused_words", "reused_phrases")
+WORD_CLASSES = ("short_words", "non_words", "doubled_words", "reused_words", "reused_phrases")
 FEATURES = (*BYTE_CLASSES, *WORD_CLASSES, "log_words", "log_word_bytes")
 
 _SHORT_WORD_BYTES = 3

@@ -71,7 +71,7 @@ def signatures_by_text(texts, threshold, common_share):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.integers(0, 10), st.integers())
+@given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.integers(0, 10), st.uuids())
 def test_sets_at_the_threshold_share_a_signature(n_shared, percent, split, common_share, salt):
     n_differences = n_shared * (100 - percent) // percent
     words = [f"{salt}:{n}" for n in range(n_shared + n_differences)]

@@ -49,7 +49,7 @@ def tangled_texts(window):
 @given(st.lists(st.text("ab  ", max_size=60), min_size=1, max_size=5), st.integers(1, 4))
 def test_an_automaton_locates_every_later_occurrence(texts, window):
     words = Words(pa.array(texts))
-    expected = [first + s for first, starts in zip(words.first, repeats(texts, window)) for s in starts]
+    expected = [first + s for first, own in zip(words.first, repeats(texts, window)) for s in own]
     assert repeated_window_starts(words, window).nonzero()[0].tolist() == expected
 
 
