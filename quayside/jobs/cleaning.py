@@ -199,16 +199,14 @@ def etl_run(
     Every input is checked for its required columns before any output is touched.
     """
     out_dir = out_dir or new_folder(spark, "etl")
-    inputs = map_concurrently(
-        spark, lambda table: (table, load(spark, data_dir, table, keep_extra=keep_extra)), RAW_TABLES
-    )
+    read = partial(load, spark, data_dir, keep_extra=keep_extra)
+    raw = {t.name: rows for t, rows in zip(RAW_TABLES, map_concurrently(spark, read, RAW_TABLES))}
 
-    def run(given: tuple[Table, DataFrame]) -> Outcome:
-        table, raw = given
+    def run(table: Table) -> Outcome:
         options = options_for(table, years, date_formats)
-        return clean_and_export(raw, table, out_dir, read_back=True, **options)
+        return clean_and_export(raw[table.name], table, out_dir, read_back=True, **options)
 
-    outcomes = map_concurrently(spark, run, inputs)
+    outcomes = map_concurrently(spark, run, RAW_TABLES)
     write_log(spark, (outcome.trail for outcome in outcomes), f"{out_dir}/etl_log")
     return small_table(spark, (outcome.profile for outcome in outcomes), PROFILE_SCHEMA)
 

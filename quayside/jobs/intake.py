@@ -15,7 +15,6 @@ from quayside.functions.numbers import first_where
 from quayside.functions.parsing import ISO_DATES, parse_date
 from quayside.jobs.cleaning import Outcome, clean_and_export, options_for, write_log
 from quayside.operators.joins import lookup, salted_lookup, union_all
-from quayside.operators.running import with_running_total
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import deliveries
 from quayside.sources.csv_files import read_csv, read_exported_csv
@@ -138,17 +137,6 @@ def csv_load_canal_strict(
     return verdicts
 
 
-def _as_raw_table(loaded: DataFrame, table: Table, *further: Column) -> DataFrame:
-    """Number loaded records in order of delivery. Each canal file is a waterway of its own."""
-    sizes = loaded.groupBy("file_id").agg(F.max("record_no").alias("n_records"))
-    in_order = with_running_total(sizes, [], ["file_id"], F.col("n_records"))
-    starts = materialize(in_order.select("file_id", "weight_before"))
-    placed = salted_lookup(loaded, starts, ["file_id"], "record_no").withColumns(
-        {ROW_NO: F.col("weight_before") + F.col("record_no"), WATERWAY: F.col("file_id")}
-    )
-    return materialize(placed.select(*table.columns, *further))
-
-
 def _clean_deliveries(
     spark: SparkSession,
     data_dir: str,
@@ -165,7 +153,9 @@ def _clean_deliveries(
             further = [F.col(name).alias(heading) for name, heading in ORIGIN.items()]
             names = deliveries.extra_names(files, table.columns)
             further += typed_extras(extra_types(names, loaded))
-        raw, options = _as_raw_table(loaded, table, *further), options_for(table, years, date_formats)
+        # Each canal file is a waterway of its own.
+        raw = loaded.withColumn(WATERWAY, F.col("file_id")).select(*table.columns, *further)
+        options = options_for(table, years, date_formats)
         outcome, all_files, rejected = run_concurrently(
             spark,
             lambda: clean_and_export(raw, table, out_dir, read_back=True, **options),
@@ -176,7 +166,7 @@ def _clean_deliveries(
         return _Intake(table, (*all_files, rejected, *rows), outcome)
 
     with temporary_stages(spark):
-        delivered = load_deliveries(spark, data_dir)
+        delivered = deliveries.with_row_offsets(load_deliveries(spark, data_dir))
         intakes = map_concurrently(spark, run, RAW_TABLES)
     write_log(spark, (intake.outcome.trail for intake in intakes), f"{out_dir}/etl_log")
     return intakes

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import total
 from quayside.jobs.analysis import FIGURES
 from quayside.jobs.intake import etl_run_from_csv
-from quayside.plans import canal, countries, logistics, overview, ports, rerouting, road_network, trade
+from quayside.plans import (
+    canal,
+    countries,
+    logistics,
+    overview,
+    ports,
+    rerouting,
+    road_network,
+    trade,
+)
 from quayside.runtime import map_concurrently, sharing_results
 from quayside.sources.tables import small_table
 from quayside.storage import new_folder, temporary_stages, write_table

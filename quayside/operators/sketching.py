@@ -17,7 +17,7 @@ def per_bundle(df: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def frequent_items(df: DataFrame, item: Column, k: int, tracked: int) -> DataFrame:
-    """The ``k`` commonest values as ``item`` and estimated ``count``, with the table's ``n_rows``."""
+    """The ``k`` commonest values as ``item`` and estimated ``count``, and ``n_rows`` in all."""
     sketch = F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))

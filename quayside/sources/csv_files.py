@@ -71,8 +71,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, keep_extra: bool = Fa
         fault = f"lacks required columns: {absent}" if absent else "has two columns of one name"
         raise ValueError(f"{paths[file.file_id - 1]} {fault}")
 
-    width = F.size("header").alias("width")
-    layout = files.select("file_id", "rows_before", width, *deliveries.layout(table, (), keep_extra))
+    carried = F.size("header").alias("width"), *deliveries.layout(table, (), keep_extra)
+    layout = files.select("file_id", "rows_before", *carried)
     split = deliveries.with_fields(lookup(records.where("record_no > 0"), layout, ["file_id"]))
     refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), "record"))
     row_no = F.when(F.col("overlong"), refusal).otherwise(F.col("rows_before") + F.col("record_no"))

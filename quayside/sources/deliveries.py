@@ -19,10 +19,18 @@ from quayside.functions.csv_text import fields_of, first_record, records_of
 from quayside.functions.expressions import text_array
 from quayside.functions.labels import map_values
 from quayside.functions.parsing import normalize_name, null_if_missing, parse_as
+from quayside.operators.running import with_running_total
 from quayside.sources.csv_records import read_records
 from quayside.sources.extra_columns import EXTRAS
-from quayside.sources.tables import DELIVERIES, RAW_TABLES, Table, load, small_table
-from quayside.storage import escape_glob, list_files, list_paths, materialize_result, readable_path
+from quayside.sources.tables import DELIVERIES, RAW_TABLES, ROW_NO, Table, load, small_table
+from quayside.storage import (
+    escape_glob,
+    list_files,
+    list_paths,
+    materialize,
+    materialize_result,
+    readable_path,
+)
 
 OK = "ok"
 OVERLONG = "overlong_record"
@@ -31,6 +39,7 @@ MAX_WHOLE_FILE_BYTES = 64 << 20
 RECORDS_PER_PART = 50_000
 
 _RECORDS_PER_SLICE = 1000
+_ROW_NUMBERS_PER_FILE = 10**10
 
 
 def _with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -60,6 +69,13 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def with_row_offsets(deliveries: DataFrame) -> DataFrame:
+    """Reserve a range of row numbers for every file, in order of delivery, from ``row_offset``."""
+    ranked = with_running_total(deliveries.select("file_id").distinct(), [], ["file_id"], F.lit(1))
+    offset = (F.col("weight_before") * _ROW_NUMBERS_PER_FILE).alias("row_offset")
+    return deliveries.join(materialize(ranked.select("file_id", offset)), "file_id")
+
+
 def first_parts(deliveries: DataFrame) -> DataFrame:
     """One row per file."""
     return deliveries.where(_records_before(deliveries) == 0)
@@ -113,12 +129,15 @@ def parse_records(
 
     ``optional`` names further text columns, null where a file lacks them, and ``keep_extra`` adds
     all undeclared ones as ``extras``. An overlong record has its text in ``rejected_text``;
-    ``accepted`` and ``quarantined`` take the two kinds apart.
+    ``accepted`` and ``quarantined`` take the two kinds apart. If the files have row offsets, the
+    records get a ``row_no``.
     """
-    usable = files.where(F.col("status") == OK)
-    records = split_records(usable, *layout(table, optional, keep_extra))
     rejected_text = F.when(F.col("overlong"), F.col("record")).alias("rejected_text")
-    leading = ["file_id", "record_no", rejected_text]
+    carried, leading = layout(table, optional, keep_extra), ["file_id", "record_no", rejected_text]
+    if "row_offset" in files.columns:
+        carried.append(F.col("row_offset"))
+        leading.append((F.col("row_offset") + F.col("record_no")).alias(ROW_NO))
+    records = split_records(files.where(F.col("status") == OK), *carried)
     return typed_records(records, table, leading, optional, keep_extra)
 
 

@@ -95,7 +95,8 @@ class UpsertTable:
             return no_rows(self.spark, self.schema)
         versioned = StructType(list(self.schema)).add(_VERSION, "long")
         rows = read_table(self.spark, *folders, schema=versioned)
-        return (dedup_first(rows, self.key, F.desc(_VERSION)) if has_repeats else rows).drop(_VERSION)
+        latest = dedup_first(rows, self.key, F.desc(_VERSION)) if has_repeats else rows
+        return latest.drop(_VERSION)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return anti_join(older, newer, self.key).unionByName(newer.select(*self.schema.names))

@@ -78,7 +78,9 @@ def world(tmp_path_factory):
             (2, "2020-01-01", 10, "Normal", 4, 6),
             (2, "2020-01-15", 30, "Normal", 10, 10),
         ),
-        canal_markers=table("waterway_id marker_date", (1, APR), (2, JAN), (2, APR), (9, JAN), (1,)),
+        canal_markers=table(
+            "waterway_id marker_date", (1, APR), (2, JAN), (2, APR), (9, JAN), (1, None)
+        ),
         road_routes=table(
             "start_port destination_city country_iso distance_km duration_minutes risk_level",
             ("Safi", "Fes", "MAR", 100, 100, "Low"),

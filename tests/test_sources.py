@@ -92,7 +92,8 @@ def test_records_are_found_across_splits_and_blocks(spark, tiny_blocks, tmp_path
     # Made-up fields of the characters that decide where a record ends.
     draw, text = random.Random(2), io.StringIO()
     pieces = ['"', ",", "\n", "\r\n", "a", ',"', "é"]
-    records = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in "ab"] for _ in range(300)]
+    cells = ["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(600)]
+    records = [cells[start : start + 2] for start in range(0, 600, 2)]
     for fields in records:
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\r\n"])).writerow(fields)
     (tmp_path / "_a.csv").write_bytes(text.getvalue().encode())
