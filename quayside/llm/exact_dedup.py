@@ -76,7 +76,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     digits = rows.withColumns(
         {"digit": F.substring("rest", 1, width), "rest": F.substr("rest", F.lit(width + 1))}
     )
-    totals = {"keep_id": F.max("doc_id"), "group_size": F.count("*")}
+    totals = {"keep_id": (F.max, F.col("doc_id")), "group_size": (F.sum, F.lit(1))}
     grouped = with_group_totals(
         digits, ["branch", "digit"], "doc_id", totals, having=F.col("group_size") > 1
     )

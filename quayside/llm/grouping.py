@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,29 +14,33 @@ from quayside.operators.joins import lookup
 
 OCCURRENCES_SCHEMA = "key long, doc_id long, batch_first long, reported long"
 
+_SALTS_PER_TASK = 4
+
 
 def with_group_totals(
     df: DataFrame,
     by: Sequence[str],
     spread_by: str,
-    totals: Mapping[str, Column],
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
     having: Column | None = None,
 ) -> DataFrame:
-    """Add aggregates of each row's group, or nulls where they do not satisfy ``having``.
+    """Add sums, minima or maxima of each row's group, or nulls where they fail ``having``.
 
-    Groups are aggregated on the map side first. Rows are then salted by the hash of ``spread_by``,
-    and a group's totals are copied only to the salts that it uses: a hot group is spread over all
-    tasks without a pass to find it.
+    A total is given as its function and its argument. Rows are salted by the hash of ``spread_by``
+    and aggregated per salt first, so a hot group is spread over all tasks without a pass to find
+    it, and only one row per salt is brought together.
     """
-    n_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(8 * n_salts)))
-    groups = salted.groupBy(*by).agg(
-        *(total.alias(name) for name, total in totals.items()),
-        F.collect_set("_salt").alias("_salt"),
+    n_salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    group = Window.partitionBy(F.xxhash64(*by), *by)
+    per_salt = salted.groupBy(*by, "_salt").agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    copies = per_salt.withColumns(
+        {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
     if having is not None:
-        groups = groups.where(having)
-    copies = groups.withColumn("_salt", F.explode("_salt"))
+        copies = copies.where(having)
     return lookup(salted, copies, [*by, "_salt"], nulls_equal=True).drop("_salt")
 
 

@@ -101,8 +101,8 @@ def _candidates(
 def _linked_groups(candidates: DataFrame, likeness: _Likeness) -> DataFrame:
     """Compare within the blocks of each cluster, then across them as far as that leaves doubt."""
     members = candidates.select("doc_id", "size", F.explode("clusters").alias("cluster"))
-    n_blocks = F.ceil(F.sum("size")).cast("int")
-    members = materialize(with_group_totals(members, ["cluster"], "doc_id", {"n_blocks": n_blocks}))
+    sized = with_group_totals(members, ["cluster"], "doc_id", {"n_blocks": (F.sum, F.col("size"))})
+    members = materialize(sized.withColumn("n_blocks", F.ceil("n_blocks").cast("int")))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = salted_lookup(tiles, candidates.select("doc_id", "text"), ["doc_id"], "tile")
@@ -181,7 +181,8 @@ def _tiles_across_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _smallest_ids(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its component as ``label``."""
     components = materialize(connected_components(links))
-    labelled = with_group_totals(components, ["component"], "node", {"label": F.min("node")})
+    smallest = {"label": (F.min, F.col("node"))}
+    labelled = with_group_totals(components, ["component"], "node", smallest)
     return materialize(labelled.select(F.col("node").alias("doc_id"), "label"))
 
 

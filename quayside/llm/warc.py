@@ -67,7 +67,7 @@ def write_archives(
     )
     # SHA-1 is what the format records, but colliding payloads can be made, so it decides nothing.
     keyed = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
-    totals = {"original": F.max(F.struct("page_id", "url")), "n_pages": F.count("*")}
+    totals = {"original": (F.max, F.struct("page_id", "url")), "n_pages": (F.sum, F.lit(1))}
     grouped = with_group_totals(keyed, ["content"], "page_id", totals, F.col("n_pages") > 1)
     is_revisit = (F.col("original.page_id") != F.col("page_id")) & (
         F.octet_length("text") >= min_revisit_bytes

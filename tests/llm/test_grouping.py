@@ -32,7 +32,7 @@ def largest_task_share(rows):
 def test_totals_of_a_hot_group_are_joined_back_evenly(spark, many_tasks):
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
     table = spark.range(9000).withColumn("key", key)
-    totals = with_group_totals(table, ["key"], "id", {"n": F.count("*")}, F.col("n") > 1)
+    totals = with_group_totals(table, ["key"], "id", {"n": (F.sum, F.lit(1))}, F.col("n") > 1)
     rows = totals.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.n == (3000 if row.key is None else None) for row in rows) and len(rows) == 9000
     assert largest_task_share(rows) < 0.1
