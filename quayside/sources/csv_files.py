@@ -61,7 +61,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, keep_extra: bool = Fa
     becomes a waterway, numbered from 1. A faulty header or a record with too many fields fails the
     read. With ``keep_extra``, undeclared columns follow the others, each with its inferred type.
     """
-    paths = [file for file, size in list_files(spark, path).items() if size]
+    sizes = list_files(spark, path)
+    paths = [file for file in sizes if sizes[file] and not file.endswith("/_SUCCESS")]
     if not paths:
         raise ValueError(f"There is nothing to read in {path}.")
     records = read_records(spark, dict(enumerate(paths, start=1)))

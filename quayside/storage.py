@@ -57,7 +57,7 @@ def readable_path(spark: SparkSession, path: str) -> str:
     if not (name.startswith(("_", ".")) or name.endswith("._COPYING_")):
         return path
     source_system, source = _locate(spark, path)
-    target_system, target = _locate(spark, f"{_new_stage(spark)}/copy")
+    target_system, target = _locate(spark, f"{_new_stage(spark)}/copy{name}".rstrip("_"))
     file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
     file_util.copy(source_system, source, target_system, target, False, source_system.getConf())
     return target_system.makeQualified(target).toString()
