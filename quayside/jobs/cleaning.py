@@ -24,7 +24,7 @@ from quayside.cleaning import RULES, canal, clean_table, load_clean, routes, tra
 from quayside.cleaning.audit import VALIDATION, AuditTrail, audit_log, count_and_profile, count_rows
 from quayside.functions.expressions import as_rows, record
 from quayside.functions.parsing import ISO_DATES, date_format_of
-from quayside.operators.quality import quality_profile
+from quayside.operators.quality import profile_while_writing, quality_profile
 from quayside.operators.rows import keep_positive
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
@@ -58,7 +58,9 @@ def _export(cleaned: DataFrame, table: Table, out_dir: str, read_back: bool) ->
     if read_back:
         write_csv(rows, path)
         return quality_profile(read_exported_csv(spark, path, dict(rows.dtypes)), name).first()
-    profile = quality_profile(rows, name, distinct=bool(table.key))
+    if table.key:
+        return profile_while_writing(rows, name, partial(write_csv, path=path))
+    profile = quality_profile(rows, name)
     return run_concurrently(spark, profile.first, lambda: write_csv(rows, path))[0]
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, quoted, record
@@ -20,24 +20,33 @@ def count_in_profile(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
 
 
-def quality_profile(
-    df: DataFrame, table_name: str, *further: Column, distinct: bool = False
-) -> DataFrame:
+def quality_profile(df: DataFrame, table_name: str, *further: Column) -> DataFrame:
     """One row: rows, columns, null cells, and rows that repeat another in every column.
 
-    Finding the repeats shuffles the whole table; set ``distinct`` for one that cannot have any.
-    The ``further`` aggregates are taken in the same pass, and see repeated rows only once.
+    Finding the repeats shuffles the whole table. The ``further`` aggregates are taken in the same
+    pass, and see repeated rows only once.
     """
+    return _distinct_rows(df).agg(*_profile(df, table_name, copies="_copies"), *further)
+
+
+def profile_while_writing(
+    df: DataFrame, table_name: str, write: Callable[[DataFrame], None]
+) -> Row:
+    """The ``quality_profile`` of a table that cannot have repeats, at no cost of a pass."""
+    observation = Observation()
+    write(df.observe(observation, *_profile(df, table_name, copies="1")))
+    return Row(**observation.get)
+
+
+def _profile(df: DataFrame, table_name: str, copies: str) -> list[Column]:
     nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
-    rows = df.withColumn("_copies", F.lit(1)) if distinct else _distinct_rows(df)
-    return rows.agg(
+    return [
         F.lit(table_name).alias("table_name"),
-        F.expr("zeroifnull(sum(_copies)) AS n_rows"),
+        F.expr(f"zeroifnull(sum({copies})) AS n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
-        F.expr(f"zeroifnull(sum(_copies * ({nulls_in_row}))) AS null_cells"),
-        F.expr("zeroifnull(sum(_copies - 1)) AS duplicate_rows"),
-        *further,
-    )
+        F.expr(f"zeroifnull(sum({copies} * ({nulls_in_row}))) AS null_cells"),
+        F.expr(f"zeroifnull(sum({copies} - 1)) AS duplicate_rows"),
+    ]
 
 
 def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
