@@ -73,20 +73,17 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     All rows are shuffled once, and a key's task gets only one row of it from each batch. The rows
     that are left then pass the result on to the others of their batch.
     """
-    batch_first = F.coalesce("batch_first", "doc_id")
-    is_silent = F.col("reported") == 0
     across_batches = Window.partitionBy("key", "silent_in")
-    within_batch = Window.partitionBy("key", "batch_first")
+    within_batch = Window.partitionBy("key", F.coalesce("batch_first", "doc_id"))
+    earliest = (F.min(name).over(across_batches) for name in ("batch_first", "doc_id"))
     return (
-        rows.withColumn("silent_in", F.when(is_silent, F.col("batch_first")))
+        rows.withColumn("silent_in", F.when(F.col("reported") == 0, F.col("batch_first")))
         .select(
             "key",
             "doc_id",
-            batch_first.alias("batch_first"),
+            "batch_first",
             F.sum("reported").over(across_batches).alias("total"),
-            F.least(
-                F.min("batch_first").over(across_batches), F.min("doc_id").over(across_batches)
-            ).alias("first_id"),
+            F.least(*earliest).alias("first_id"),
         )
         .where(F.col("total") != 1)
         .select(
