@@ -41,6 +41,8 @@ from quayside.storage import materialize, materialize_result
 _COMMON_IN_BATCH = 3
 _MAX_COMMON_SHINGLES = 1 << 17
 _COMMON_FILTER_BITS = 23
+# Comparing a block of documents that do not link costs the square of their number.
+_MAX_BLOCK_ROWS = 192
 
 _SURVEY_SCHEMA = "doc_id long, n_shingles long, common array<struct<shingle long, n long>>"
 
@@ -94,7 +96,7 @@ def _candidates(
     sign = partial(_signatures, likeness=likeness, common=common)
     shared = shared_keys(texts.mapInArrow(sign, OCCURRENCES_SCHEMA))
     clusters = shared.groupBy("doc_id").agg(F.collect_set("first_id").alias("clusters"))
-    size = F.octet_length("text") / block_bytes
+    size = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _MAX_BLOCK_ROWS))
     return materialize(texts.join(clusters, "doc_id").withColumn("size", size))
 
 
