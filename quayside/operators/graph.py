@@ -32,6 +32,8 @@ def _block_edges(edges: DataFrame) -> int:
 
 def _spread(arcs: DataFrame, n_arcs: int | None, size: int) -> DataFrame:
     """Arcs of unknown number get the session's parallelism, and others full blocks of ``size``."""
+    if n_arcs and n_arcs <= size:
+        return arcs.coalesce(1)
     n_tasks = [math.ceil(n_arcs / size)] if n_arcs else []
     return arcs.repartitionByRange(*n_tasks, "a", "b").sortWithinPartitions("a")
 
