@@ -44,7 +44,7 @@ _COMMON_FILTER_BITS = 23
 # Comparing a block of documents that do not link costs the square of their number.
 _MAX_BLOCK_ROWS = 192
 
-_SURVEY_SCHEMA = "doc_id long, n_shingles long, common array<struct<shingle long, n long>>"
+_MEASURED = "doc_id long, n_shingles long, common array<struct<shingle long, n long>>"
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ def similar_groups(
 
     def join() -> DataFrame:
         texts = texts_of(docs)
-        survey = materialize(texts.mapInArrow(partial(_survey, likeness=likeness), _SURVEY_SCHEMA))
-        candidates = _candidates(texts, likeness, _boilerplate(survey), block_bytes)
-        return survey.join(_linked_groups(candidates, likeness), "doc_id", "left").select(
+        measured = materialize(texts.mapInArrow(partial(_measure, likeness=likeness), _MEASURED))
+        candidates = _candidates(texts, likeness, _boilerplate(measured), block_bytes)
+        return measured.join(_linked_groups(candidates, likeness), "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
         )
 
@@ -119,13 +119,13 @@ def _linked_groups(candidates: DataFrame, likeness: _Likeness) -> DataFrame:
     return _smallest_ids(links.unionByName(further))
 
 
-def _boilerplate(survey: DataFrame) -> Broadcast:
+def _boilerplate(measured: DataFrame) -> Broadcast:
     """The shingles that make up a set share of all reports, which bounds how many there are."""
-    reports = survey.select(F.inline("common"))
+    reports = measured.select(F.inline("common"))
     total = reports.agg(F.sum("n")).scalar()
     counts = reports.groupBy("shingle").agg(F.sum("n").alias("n_documents"))
     common = counts.where(F.col("n_documents") >= total / _MAX_COMMON_SHINGLES).toArrow()
-    return survey.sparkSession.sparkContext.broadcast(common["shingle"].to_numpy())
+    return measured.sparkSession.sparkContext.broadcast(common["shingle"].to_numpy())
 
 
 def _own_block(n_blocks: str) -> Column:
@@ -188,7 +188,7 @@ def _smallest_ids(links: DataFrame) -> DataFrame:
     return materialize(labelled.select(F.col("node").alias("doc_id"), "label"))
 
 
-def _survey(batches: Batches, likeness: _Likeness) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Batches, likeness: _Likeness) -> Iterator[pa.RecordBatch]:
     """Each document's set size. A batch's first row also reports the batch's boilerplate."""
     for batch in slices(batches):
         sets = ShingleSets(batch["text"], likeness.shingle_words)
