@@ -99,6 +99,15 @@ def distinct_per_text(text_of: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _possibly_repeated(fingerprints: np.ndarray) -> np.ndarray:
+    """The places whose fingerprint agrees with another in its upper half."""
+    marked = np.sort(fingerprints.view(np.int64) >> 32 << 32 | np.arange(len(fingerprints)))
+    ties = np.flatnonzero(np.diff(marked >> 32) == 0)
+    is_tied = np.zeros(len(marked), bool)
+    is_tied[ties] = is_tied[ties + 1] = True
+    return marked[is_tied] & 0xFFFFFFFF
+
+
 class ShingleSets:
     """Each text's distinct shingles of ``size`` words, after lower-casing A to Z.
 
@@ -116,9 +125,13 @@ class ShingleSets:
         counts = words.counts + missing
 
         starts = window_starts(counts, size)
-        shingles = window_ids(word_ids, starts, size)
-        self.fingerprints = np.empty(shingles.max(initial=-1) + 1, np.uint64)
-        self.fingerprints[shingles] = window_fingerprints(hashes[word_ids], size)[starts]
+        self.fingerprints = window_fingerprints(hashes[word_ids], size)[starts]
+        # A shingle is named after one of its windows. Only those that may be equal are compared.
+        shingles, alike = np.arange(len(starts)), _possibly_repeated(self.fingerprints)
+        contents = window_ids(word_ids, starts[alike], size)
+        named_after = np.empty_like(alike)
+        named_after[contents] = alike
+        shingles[alike] = named_after[contents]
         text_of = owners(np.maximum(counts - size + 1, 0))
         text_of, self.members = distinct_per_text(text_of, shingles)
         self.first = np.searchsorted(text_of, np.arange(len(texts) + 1))
