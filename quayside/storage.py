@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_stages: ContextVar[list[str] | None] = ContextVar("temporary_stages", default=None)
 
@@ -153,10 +154,18 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and remove the stages that it needed on the way."""
-    folder = _new_stage(spark)
-    with temporary_stages(spark):
-        return write_table(build(), folder)
+    """Materialize what ``build`` returns, and free the disk space that it needed on the way.
+
+    Its stages go at the end. The shuffle files behind each go as soon as that stage is stored,
+    where Spark would otherwise keep them until a garbage collection.
+    """
+    folder, was_eager = _new_stage(spark), spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
+    spark.conf.set(_EAGER_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_stages(spark):
+            return write_table(build(), folder)
+    finally:
+        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, was_eager)
 
 
 class LoopTable:
