@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import Batches, offsets_of, slices
+from quayside.llm.arrays import SLICE_BYTES, Batches, offsets_of, slices
 from quayside.llm.documents import text_or_empty
-from quayside.llm.pretokens import share_tokenizer, worker_encoder
+from quayside.llm.pretokens import TOKEN_ID, share_tokenizer, worker_encoder
 
 _SCHEMA = (
     "n_tokens long, token_ids binary, "
@@ -76,8 +77,24 @@ class OpenBins:
         return bins.pop()
 
 
+def best_fit(
+    pieces: Iterable[Piece], capacity: int, open_bins: int, lookahead: int
+) -> Iterator[list[Piece]]:
+    """The bins of a stream as they close. Of every ``lookahead`` pieces, the longest go first."""
+    bins, pieces = OpenBins(capacity, open_bins), iter(pieces)
+    while waiting := list(islice(pieces, lookahead)):
+        waiting.sort(key=attrgetter("length"), reverse=True)
+        yield from filter(None, map(bins.place, waiting))
+    yield from bins.close_all()
+
+
 def pack_sequences(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, open_bins: int = 1024
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    open_bins: int = 1024,
+    lookahead: int | None = None,
 ) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most ``capacity`` tokens.
 
@@ -86,6 +103,10 @@ def pack_sequences(
     it streams by, with at most ``open_bins`` unfinished sequences, so nothing is shuffled. Give it
     a stored table, whose row order a retried task reproduces.
 
+    Up to ``lookahead`` pieces wait to be placed, so that the short ones fill the gaps which the
+    long ones leave. The default is ``open_bins``, as many more would push bins out before their
+    fillers come. With 1, pieces are placed strictly as they arrive.
+
     A row is one sequence: a unique ``sequence_id``, ``n_tokens``, the ``token_ids`` as
     little-endian unsigned 32-bit numbers, and its ``pieces``. These say which ids of which document
     (``doc_id``, ``piece``, ``start``, ``length``) lie at which ``offset``.
@@ -93,14 +114,16 @@ def pack_sequences(
     A null or empty text is just ``end_id``. Every row is packed, so a repeated row is packed as
     often as it occurs and one without an id gives pieces without one. No rows give no sequences.
     """
-    if capacity < 1 or open_bins < 1:
-        raise ValueError("The capacity and the number of open bins must be positive.")
+    lookahead = open_bins if lookahead is None else lookahead
+    if min(capacity, open_bins, lookahead) < 1:
+        raise ValueError("The capacity, the open bins and the lookahead must be positive.")
     pack = partial(
         _pack,
         tokenizer=share_tokenizer(docs.sparkSession, tokenizer_file),
         capacity=capacity,
         end_id=end_id,
         open_bins=open_bins,
+        lookahead=lookahead,
     )
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sequence_id = F.monotonically_increasing_id().alias("sequence_id")
@@ -108,21 +131,28 @@ def pack_sequences(
 
 
 def _pack(
-    batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int, open_bins: int
+    batches: Batches,
+    tokenizer: Broadcast,
+    capacity: int,
+    end_id: int,
+    open_bins: int,
+    lookahead: int,
 ) -> Iterator[pa.RecordBatch]:
-    bins = OpenBins(capacity, open_bins)
+    pieces = _tokenized(batches, tokenizer, capacity, end_id)
+    closed = best_fit(pieces, capacity, open_bins, lookahead)
+    per_batch = max(SLICE_BYTES // (capacity * TOKEN_ID.itemsize), 1)
+    while bins := list(islice(closed, per_batch)):
+        yield _sequences(bins)
+
+
+def _tokenized(
+    batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int
+) -> Iterator[Piece]:
     for batch in slices(batches):
         ids, offsets = worker_encoder(tokenizer).token_ids(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        closed = [
-            bins.place(piece)
-            for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist()))
-            for piece in _pieces(doc_id, ids[start:end], capacity)
-        ]
-        if any(closed):
-            yield _sequences(list(filter(None, closed)))
-    if remaining := bins.close_all():
-        yield _sequences(remaining)
+        for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
+            yield from _pieces(doc_id, ids[start:end], capacity)
 
 
 def _pieces(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[Piece]:

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quayside.llm.packing import OpenBins, Piece, pack_sequences
+from quayside.llm.packing import OpenBins, Piece, best_fit, pack_sequences
 from quayside.llm.pretokens import TOKEN_ID, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 
@@ -35,6 +35,31 @@ def test_the_bitset_finds_the_tightest_bin_and_closes_the_fullest(lengths, max_o
     assert loads == scanning_best_fit(lengths, max_open)
 
 
+def loads_of(lengths, max_open, lookahead):
+    pieces = (Piece(0, 0, 0, length, b"") for length in lengths)
+    bins = best_fit(pieces, CAPACITY, max_open, lookahead)
+    return (sum(piece.length for piece in pieces) for pieces in bins)
+
+
+@given(st.lists(st.integers(1, CAPACITY), max_size=80), st.integers(1, 6), st.integers(1, 9))
+def test_waiting_pieces_are_placed_longest_first(lengths, max_open, lookahead):
+    windows = (lengths[start : start + lookahead] for start in range(0, len(lengths), lookahead))
+    ordered = [length for window in windows for length in sorted(window, reverse=True)]
+    assert list(loads_of(lengths, max_open, lookahead)) == scanning_best_fit(ordered, max_open)
+
+
+def test_looking_ahead_saves_short_pieces_for_the_gaps():
+    lengths = [24] * 4 + [40] * 4
+    assert len(list(loads_of(lengths, 8, lookahead=1))) == 6
+    assert list(loads_of(lengths, 8, lookahead=8)) == [CAPACITY] * 4
+
+
+def test_a_stream_is_read_no_further_than_the_lookahead():
+    lengths = iter([CAPACITY // 2] * 100)
+    assert next(loads_of(lengths, 4, lookahead=10)) == CAPACITY
+    assert len(list(lengths)) == 90
+
+
 def packed(spark, rows):
     return pack_sequences(documents(spark, rows), tokenizer_path(), CAPACITY, END, 16).collect()
 
