@@ -34,6 +34,7 @@ from quayside.llm.pretokens import TOKEN_ID, Encoder, share_tokenizer, worker_en
 # never a collision. A slot's value counts votes while the table is built, and tokens afterwards.
 _KEY_BYTES = 16
 _SLOT = np.dtype([("key", np.uint64, 2), ("value", np.int64)])
+_PARTITIONS_PER_TABLE = 16
 _TABLES_PER_MERGE = 16
 _MIN_VOTES = 3
 
@@ -64,14 +65,18 @@ def count_tokens(
 def frequent_pre_tokens(docs: DataFrame, tokenizer_file: str, n_slots: int = 2**18) -> np.ndarray:
     """A hash table with the token counts of the frequent pre-tokens of all texts.
 
-    The pre-tokens that hash to a slot compete for it by majority vote. Each core fills one such
+    The pre-tokens that hash to a slot compete for it by majority vote. Each task fills one such
     table, and the tables are merged as a tree, so the size is ``n_slots`` whatever the corpus.
+    A task reads only a few partitions, however few cores the session has when it starts. So the
+    scan spreads over executors that join later, and losing one costs little.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
-    n_tables = spark.sparkContext.defaultParallelism
-    texts = docs.select(text_or_empty().alias("text")).coalesce(n_tables)
-    tables = texts.mapInArrow(partial(_poll, tokenizer=tokenizer, n_slots=n_slots), "votes binary")
+    texts = docs.select(text_or_empty().alias("text"))
+    n_partitions, n_cores = texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    n_tables = max(math.ceil(n_partitions / _PARTITIONS_PER_TABLE), min(n_partitions, n_cores), 1)
+    poll = partial(_poll, tokenizer=tokenizer, n_slots=n_slots)
+    tables = texts.coalesce(n_tables).mapInArrow(poll, "votes binary")
     while n_tables > _TABLES_PER_MERGE:
         n_tables = math.ceil(n_tables / _TABLES_PER_MERGE)
         merge = partial(_merge, n_slots=n_slots)

@@ -70,6 +70,21 @@ def test_the_table_holds_the_frequent_pre_tokens_and_answers_first(spark, monkey
     assert "Exchange" not in final_plan(counts)
 
 
+def test_the_first_pass_gets_more_tasks_than_cores_on_a_large_input(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_PARTITIONS_PER_TABLE", 2)
+    n_tasks = spark.sparkContext.defaultParallelism + 2
+    started, poll = spark.sparkContext.accumulator(0), token_counts._poll
+
+    def counted(batches, **options):
+        started.add(1)
+        return poll(batches, **options)
+
+    monkeypatch.setattr(token_counts, "_poll", counted)
+    docs = spark.range(0, 200, 1, 2 * n_tasks).selectExpr("' harbour' AS text")
+    table = frequent_pre_tokens(docs, tokenizer_path(), n_slots=64)
+    assert (started.value, np.count_nonzero(table["value"])) == (n_tasks, 1)
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), tokenizer_path()).collect() == []
 
