@@ -45,6 +45,8 @@ _COMMON_FILTER_BITS = 23
 _MAX_BLOCK_ROWS = 192
 
 _MEASURED = "doc_id long, n_shingles long, common array<struct<shingle long, n long>>"
+_LINK_COLUMNS = ("a", "b", "n_shared", "n_union")
+_LINKS = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,13 @@ class _Likeness:
     shingle_words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> _Likeness:
+        exact = Fraction(threshold).limit_denominator(1_000_000)
+        if shingle_words < 1 or not 0 < exact <= 1:
+            raise ValueError("Shingles need a word, and the threshold must be above 0, up to 1.")
+        return cls(shingle_words, exact)
+
 
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = 1 << 19
@@ -68,27 +77,55 @@ def similar_groups(
     A text that is null or has no words links with nothing. A repeated row gets the same result
     each time, a row without an id is left out, and an empty table gives no rows.
     """
-    likeness = _Likeness(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    if shingle_words < 1 or not 0 < likeness.threshold <= 1:
-        raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
+    likeness = _Likeness.of(shingle_words, threshold)
 
     def join() -> DataFrame:
-        texts = texts_of(docs)
-        measured = materialize(texts.mapInArrow(partial(_measure, likeness=likeness), _MEASURED))
-        candidates = _candidates(texts, likeness, _boilerplate(measured), block_bytes)
-        return measured.join(_linked_groups(candidates, likeness), "doc_id", "left").select(
+        measured, _, groups = _self_join(docs, likeness, block_bytes)
+        return measured.join(groups, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
         )
 
     return materialize_result(docs.sparkSession, join)
 
 
+def connecting_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = 1 << 19
+) -> DataFrame:
+    """Similar pairs that connect every one of ``similar_groups``, and so show why it is a group.
+
+    A row has the smaller ``doc_id``, the ``other_id``, the exact sizes ``n_shared`` and ``n_union``
+    of their shingle sets, and the ``similarity``. There are a few per member, not all pairs of a
+    group: two similar documents are always connected, but perhaps through others.
+
+    Texts that are null or have no words and rows without an id are in no pair. A repeated row does
+    not link with itself, and an empty table gives no rows.
+    """
+    likeness = _Likeness.of(shingle_words, threshold)
+
+    def join() -> DataFrame:
+        _, links, _ = _self_join(docs, likeness, block_bytes)
+        pairs = links.distinct().withColumnsRenamed({"a": "doc_id", "b": "other_id"})
+        return pairs.withColumn("similarity", F.col("n_shared") / F.col("n_union"))
+
+    return materialize_result(docs.sparkSession, join)
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the row with the smallest id, with all its columns, of each of ``similar_groups``."""
     groups = similar_groups(docs, shingle_words, threshold)
     return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 
 
+def _self_join(
+    docs: DataFrame, likeness: _Likeness, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes of all sets, the links that were confirmed, and the groups that these form."""
+    texts = texts_of(docs)
+    measured = materialize(texts.mapInArrow(partial(_measure, likeness=likeness), _MEASURED))
+    candidates = _candidates(texts, likeness, _boilerplate(measured), block_bytes)
+    return measured, *_links_and_groups(candidates, likeness)
+
+
 def _candidates(
     texts: DataFrame, likeness: _Likeness, common: Broadcast, block_bytes: int
 ) -> DataFrame:
@@ -100,7 +137,7 @@ def _candidates(
     return materialize(texts.join(clusters, "doc_id").withColumn("size", size))
 
 
-def _linked_groups(candidates: DataFrame, likeness: _Likeness) -> DataFrame:
+def _links_and_groups(candidates: DataFrame, likeness: _Likeness) -> tuple[DataFrame, DataFrame]:
     """Compare within the blocks of each cluster, then across them as far as that leaves doubt."""
     members = candidates.select("doc_id", "size", F.explode("clusters").alias("cluster"))
     sized = with_group_totals(members, ["cluster"], "doc_id", {"n_blocks": (F.sum, F.col("size"))})
@@ -109,14 +146,15 @@ def _linked_groups(candidates: DataFrame, likeness: _Likeness) -> DataFrame:
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = salted_lookup(tiles, candidates.select("doc_id", "text"), ["doc_id"], "tile")
         ordered = filled.repartition("tile").sortWithinPartitions("tile", "doc_id")
-        return materialize(ordered.mapInArrow(partial(_links, likeness=likeness), "a long, b long"))
+        return materialize(ordered.mapInArrow(partial(_links, likeness=likeness), _LINKS))
 
     links = links_in(_tiles_within_blocks(members))
     groups = _smallest_ids(links)
     undecided = materialize(_tiles_across_blocks(members, groups))
     if undecided.isEmpty() or (further := links_in(undecided)).isEmpty():
-        return groups
-    return _smallest_ids(links.unionByName(further))
+        return links, groups
+    links = links.unionByName(further)
+    return links, _smallest_ids(links)
 
 
 def _boilerplate(measured: DataFrame) -> Broadcast:
@@ -182,7 +220,7 @@ def _tiles_across_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _smallest_ids(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its component as ``label``."""
-    components = materialize(connected_components(links))
+    components = materialize(connected_components(links.select("a", "b")))
     smallest = {"label": (F.min, F.col("node"))}
     labelled = with_group_totals(components, ["component"], "node", smallest)
     return materialize(labelled.select(F.col("node").alias("doc_id"), "label"))
@@ -231,14 +269,18 @@ def _links(batches: Batches, likeness: _Likeness) -> Iterator[pa.RecordBatch]:
             for start, end in pairwise(bounds)
             for link in _spanning_links(sets, start, labels[start:end], likeness.threshold, is_held)
         ]
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        yield pa.record_batch({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
+        one, other, n_shared, n_union = np.array(links, np.int64).reshape(-1, 4).T.copy()
+        doc_ids = batch["doc_id"].to_numpy()
+        yield pa.record_batch([doc_ids[one], doc_ids[other], n_shared, n_union], _LINK_COLUMNS)
 
 
 def _spanning_links(
     sets: ShingleSets, start: int, labels: np.ndarray, threshold: Fraction, is_held: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """Merge the labels of the similar sets of one tile, giving each merge as a pair of labels."""
+) -> Iterator[tuple[int, int, int, int]]:
+    """Merge the labels of the similar sets of one tile.
+
+    Each merge gives the two rows that caused it, and the sizes of their intersection and union.
+    """
     for row in range(len(labels) - 1):
         others = row + np.flatnonzero(labels[row:] != labels[row])
         if not len(others):
@@ -249,7 +291,8 @@ def _spanning_links(
         shared = sums_between(is_held[sets.of(start + others)], offsets_of(sizes))
         is_held[own] = False
         union = len(own) + sizes - shared
-        similar = others[shared * threshold.denominator >= union * threshold.numerator]
-        merged = list(set(labels[similar].tolist()))
-        yield from ((labels[row], label) for label in merged)
-        labels[np.isin(labels, merged)] = labels[row]
+        similar = np.flatnonzero(shared * threshold.denominator >= union * threshold.numerator)
+        merged = dict(zip(labels[others[similar]].tolist(), similar.tolist()))
+        for place in merged.values():
+            yield start + row, start + others[place], shared[place], union[place]
+        labels[np.isin(labels, list(merged))] = labels[row]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm.jaccard_join import drop_near_copies, similar_groups
+from quayside.llm.jaccard_join import connecting_links, drop_near_copies, similar_groups
 from quayside.llm.partenum import signatures
 from quayside.llm.words import ShingleSets
 from tests.llm.corpus import (
@@ -97,6 +97,21 @@ def test_groups_are_those_of_all_pairs(spark, size, percent, block_bytes):
     assert as_sorted(found.collect()) == as_sorted(brute_force(rows, size, percent))
 
 
+def test_links_are_true_pairs_that_connect_every_group(spark):
+    rows = numbered([*families(), *ODD_TEXTS, *["the same few words"] * 200])
+    docs = documents(spark, [*rows, rows[0], (None, "one")])
+    links = connecting_links(docs, block_bytes=4000).collect()
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, n_shared, n_union, similarity in links:
+        assert a < b and (n_shared, n_union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        assert similarity == n_shared / n_union >= 0.8
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
+    assert [(i, len(sets[i]), min(groups[i])) for i, _ in rows] == brute_force(rows, 5, 80)
+    assert len(set(links)) == len(links) < 3 * len(rows)
+
+
 def test_the_first_whole_row_of_each_group_stays(spark):
     words = invented_words(random.Random(15), 50)
     near = [(3, " ".join(words), "en"), (4, " ".join(words[1:]), "fr")]
@@ -108,3 +123,4 @@ def test_the_first_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+    assert connecting_links(documents(spark, [])).collect() == []
