@@ -50,12 +50,15 @@ def write_archives(
     fetched_at: datetime | None = None,
     dictionary_bytes: int = 64 << 10,
     level: int = 3,
+    archive_bytes: int = 256 << 20,
 ) -> None:
     """Archive the rows of ``page_id``, ``url`` and ``html`` in a ``folder`` that is still absent.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
-    a response record and the others revisit it. Each task writes one archive: it trains a
-    dictionary on its first records, embeds it, and compresses every record on its own.
+    a response record and the others revisit it. An archive embeds a dictionary that is trained on
+    its first records, and every record is compressed on its own. A task starts a new archive after
+    about ``archive_bytes`` of pages at most, so that a reader can hold any one of them. Towards
+    that, a single page counts for no more than ``SLICE_BYTES``.
 
     Null html is an empty payload, and a page without a URL gets a URN. A repeated row is archived
     as often as it occurs, a row without an id is left out, and an empty table gives no records.
@@ -75,13 +78,15 @@ def write_archives(
     original = F.when(is_revisit, F.col("original")).alias("original")
 
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    compress = partial(_compress, date=date, dictionary_bytes=dictionary_bytes, level=level)
+    n_slices = max(archive_bytes // SLICE_BYTES, 1)
+    compress = partial(
+        _compress, date=date, dictionary_bytes=dictionary_bytes, level=level, n_slices=n_slices
+    )
     frames = grouped.select("page_id", "url", "text", original).mapInArrow(compress, "data binary")
     # The text writer copies bytes unchanged, commits only finished tasks and reaches every file
     # system that Spark does. The separator it insists on is made a frame that all readers skip.
-    frames.select(F.col("data").cast("string")).write.text(
-        folder, compression="none", lineSep=EMPTY_FRAME.decode("ascii")
-    )
+    writer = frames.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", n_slices)
+    writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode("ascii"))
     change_suffix(pages.sparkSession, folder, ".txt", SUFFIX)
 
 
@@ -112,15 +117,15 @@ def with_revisited(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _compress(
-    batches: Batches, date: str, dictionary_bytes: int, level: int
+    batches: Batches, date: str, dictionary_bytes: int, level: int, n_slices: int
 ) -> Iterator[pa.RecordBatch]:
-    compressor = None
-    for batch in slices(batches):
+    """One row of frames per slice of pages. Every ``n_slices`` rows are an archive of their own."""
+    for number, batch in enumerate(slices(batches)):
         records, frames = [], []
         for page in batch.to_pylist():
             original = page["original"] and tuple(page["original"].values())
             records.append(page_record(page["page_id"], page["url"], page["text"], date, original))
-        if compressor is None:
+        if number % n_slices == 0:
             dictionary = train_dictionary(records, dictionary_bytes, level)
             compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
             frames.append(dictionary_frame(dictionary))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.llm.warc import read_archives, with_revisited, write_archives
 from quayside.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, as_sorted, prose
+from tests.support import settings
 
 
 def pages(spark, rows):
@@ -115,3 +116,14 @@ def test_an_empty_table_gives_no_records_and_a_folder_is_never_replaced(spark, t
     assert read_archives(spark, folder).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(pages(spark, []), folder)
+
+
+def test_a_task_starts_a_new_archive_with_its_own_dictionary_at_the_size_limit(spark, tmp_path):
+    html = "repeat(concat('<p>', id, '</p>'), 2000) AS html"
+    table = spark.range(100, 700, 1, 1).selectExpr("id AS page_id", "NULL AS url", html)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_archives(table, f"{tmp_path}/out", archive_bytes=4 << 20)
+    assert len(list(tmp_path.glob("out/*.warc.zst"))) == 3
+    records = read_archives(spark, f"{tmp_path}/out")
+    read_back = records.selectExpr("page_id", "md5(payload)").collect()
+    assert sorted(read_back) == sorted(table.selectExpr("page_id", "md5(html)").collect())
