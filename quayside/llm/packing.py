@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import SLICE_BYTES, Batches, offsets_of, slices
 from quayside.llm.documents import text_or_empty
-from quayside.llm.pretokens import TOKEN_ID, share_tokenizer, worker_encoder
+from quayside.llm.pretokens import share_tokenizer, worker_encoder
+from quayside.llm.word_merges import TOKEN_ID
 
 _SCHEMA = (
     "n_tokens long, token_ids binary, "

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable
 from itertools import compress, pairwise
 from pathlib import Path
 
@@ -21,10 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quayside.llm.arrays import cut_bytes, text_bytes
+from quayside.llm.arrays import cut_bytes, sums_between, text_bytes
+from quayside.llm.word_merges import TOKEN_ID, WordMerger, tokens_in_merge_order
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-TOKEN_ID = np.dtype("<u4")
 
 _UNSURE, _SPACE, _LETTER, _NUMBER, _SYMBOL, _APOSTROPHE = range(6)
 _CERTAIN_CUTS = {
@@ -38,6 +39,8 @@ _CUT_BETWEEN = bytes(pair % 8 in _CERTAIN_CUTS.get(pair // 8, ()) for pair in ra
 _CACHE_ENTRIES = 500_000
 _MAX_CACHED_BYTES = 48
 _PIECES_PER_CALL = 2_000
+# Merging a word in bulk costs the square of its length.
+_MAX_WORD_BYTES = 64
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
@@ -50,27 +53,31 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     definition = Path(path).read_text(encoding="utf-8", errors="replace")
     if not _has_independent_pre_tokens(definition):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer in JSON form.")
-    return spark.sparkContext.broadcast({"definition": definition, "classes": _classes()})
+    arguments = (definition, _classes(), tokens_in_merge_order(definition))
+    return spark.sparkContext.broadcast({"arguments": arguments})
 
 
 def worker_encoder(shared: Broadcast) -> Encoder:
     """This worker's encoder. It is kept with the broadcast, so its cache outlasts a task."""
     state = shared.value
     if "encoder" not in state:
-        state["encoder"] = Encoder(state["definition"], state["classes"])
+        state["encoder"] = Encoder(*state["arguments"])
     return state["encoder"]
 
 
 class Encoder:
     """A tokenizer with a bounded cache of the pre-tokens that it has encoded."""
 
-    def __init__(self, definition: str, classes: np.ndarray) -> None:
+    def __init__(
+        self, definition: str, classes: np.ndarray, tokens: dict[bytes, int] | None
+    ) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special_strings = [token.content.encode() for token in added]
         self._classes = classes
+        self._merger = WordMerger(tokens) if tokens else None
         self._cache: dict[bytes, bytes] = {}
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -95,23 +102,48 @@ class Encoder:
         pieces = pre_tokens.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._cache.get, pieces))
         misses = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(misses), _PIECES_PER_CALL):
-            places = misses[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._tokenize([pieces[place] for place in places])):
-                encoded[place] = ids
-                if len(pieces[place]) <= _MAX_CACHED_BYTES:
-                    self._cache[pieces[place]] = ids
+        fresh = self._merge_words(pre_tokens.take(np.array(misses, np.int64)), self._tokenize)
+        for place, ids in zip(misses, fresh.to_numpy(zero_copy_only=False).tolist()):
+            encoded[place] = ids
+            if len(pieces[place]) <= _MAX_CACHED_BYTES:
+                self._cache[pieces[place]] = ids
         if len(self._cache) > _CACHE_ENTRIES:
             self._evict()
         return pa.array(encoded, pa.large_binary())
 
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between the texts."""
+        """The ids of all texts end to end, and the offsets between the texts.
+
+        Plain words skip the cache, as merging them in bulk is faster than looking each one up.
+        """
         distinct, sequence, first = self.split(texts)
-        data, offsets = text_bytes(self.encode(distinct).take(sequence))
+        data, offsets = text_bytes(self._merge_words(distinct, self.encode).take(sequence))
         return data.view(TOKEN_ID), offsets[first] // TOKEN_ID.itemsize
 
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
+    def _merge_words(
+        self, pre_tokens: pa.Array, encode_others: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        """Encode the plain words, which are letters after at most one space, in one call."""
+        if self._merger is None:
+            return encode_others(pre_tokens)
+        data, offsets = text_bytes(pre_tokens)
+        n_non_letters = sums_between(self._classify(data) != _LETTER, offsets)
+        is_word = n_non_letters == (data[offsets[:-1]] == ord(" "))
+        is_word &= np.diff(offsets) <= _MAX_WORD_BYTES
+        try:
+            words = self._merger.encode(pre_tokens.filter(is_word))
+        except UnicodeDecodeError:
+            return encode_others(pre_tokens)
+        both = pa.concat_arrays([words, encode_others(pre_tokens.filter(~is_word))])
+        return both.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+    def _tokenize(self, pre_tokens: pa.Array) -> pa.Array:
+        pieces, encoded = pre_tokens.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            encoded += self._library_ids(pieces[start : start + _PIECES_PER_CALL])
+        return pa.array(encoded, pa.large_binary())
+
+    def _library_ids(self, pieces: list[bytes]) -> list[bytes]:
         texts = [piece.decode(errors="replace") for piece in pieces]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, TOKEN_ID).tobytes()

@@ -18,12 +18,13 @@ from quayside.llm.exact_dedup import find_copies
 from quayside.llm.jaccard_join import similar_groups
 from quayside.llm.mixing import Mix, measure_corpus, plan_mix
 from quayside.llm.packing import pack_sequences
-from quayside.llm.pretokens import TOKEN_ID, tokenizer_path
+from quayside.llm.pretokens import tokenizer_path
 from quayside.llm.quality import score_quality
 from quayside.llm.sharding import assign_shards, category
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.vector_search import quantize, top_k_search
+from quayside.llm.word_merges import TOKEN_ID
 from quayside.storage import materialize, new_folder, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)

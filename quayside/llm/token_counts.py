@@ -28,7 +28,8 @@ from quayside.llm.arrays import (
     text_bytes,
 )
 from quayside.llm.documents import text_or_empty
-from quayside.llm.pretokens import TOKEN_ID, Encoder, share_tokenizer, worker_encoder
+from quayside.llm.pretokens import Encoder, share_tokenizer, worker_encoder
+from quayside.llm.word_merges import TOKEN_ID
 
 # A key is a pre-token of up to 15 bytes itself, padded and followed by its length, so a hit is
 # never a collision. A slot's value counts votes while the table is built, and tokens afterwards.

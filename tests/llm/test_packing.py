@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quayside.llm.packing import OpenBins, Piece, best_fit, pack_sequences
-from quayside.llm.pretokens import TOKEN_ID, tokenizer_path
+from quayside.llm.pretokens import tokenizer_path
+from quayside.llm.word_merges import TOKEN_ID
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 
 CAPACITY, END = 64, 2

@@ -24,7 +24,10 @@ def encoder(spark):
 
 
 def encoded(encoder, texts):
+    """Each text's ids, which must be the same with every pre-token sent through the cache."""
     ids, offsets = encoder.token_ids(pa.array(texts, pa.string()))
+    distinct, sequence, _ = encoder.split(pa.array(texts, pa.string()))
+    assert b"".join(encoder.encode(distinct).take(sequence).to_pylist()) == ids.tobytes()
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
