@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -129,3 +130,16 @@ def final_plan(df):
     """The physical plan as it stands once the query has run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled(df):
+    """The rows and uncompressed bytes that a query shuffles where no table counts as small."""
+    spark = df.sparkSession
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        df.collect()
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    stages = re.findall(r"ShuffleQueryStage.*sizeInBytes=(\S+) (\w+), rowCount=([\d.E+]+)", plan)
+    assert stages
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    n_bytes = sum(float(size) * units[unit] for size, unit, _ in stages)
+    return sum(float(n_rows) for _, _, n_rows in stages), n_bytes
