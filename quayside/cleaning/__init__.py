@@ -7,7 +7,7 @@ counts on the raw rows what each step does. Storing both is left to ``quayside.j
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,21 +25,24 @@ class Rules:
     """How one raw table is cleaned and audited.
 
     ``statistics`` gives the whole-table figures that both need, as keyword arguments for them.
-    ``review`` adds to a trail what can only be counted on the clean rows.
+    ``review`` adds to a trail what can only be counted on the clean rows. ``storing`` holds
+    arguments for ``clean`` that leave its rows as they are, and pay off if all columns are needed.
     """
 
     clean: Callable[..., DataFrame]
     audit: Callable[..., AuditTrail]
     statistics: Callable[[DataFrame], dict[str, Any]] = lambda raw: {}
     review: Callable[[AuditTrail, DataFrame], None] = lambda trail, cleaned: None
+    storing: dict[str, Any] = field(default_factory=dict)
 
 
+_SPARSE = {"sparse": True}
 RULES = {
     tables.LOGISTICS.name: Rules(logistics.clean, logistics.audit),
-    tables.PORTS.name: Rules(ports.clean, ports.audit, ports.statistics),
+    tables.PORTS.name: Rules(ports.clean, ports.audit, ports.statistics, storing=_SPARSE),
     tables.TRADE.name: Rules(trade.clean, trade.audit, trade.statistics),
     tables.CANAL.name: Rules(canal.clean, canal.audit, review=canal.review),
-    tables.ROUTES.name: Rules(routes.clean, routes.audit, routes.statistics),
+    tables.ROUTES.name: Rules(routes.clean, routes.audit, routes.statistics, storing=_SPARSE),
 }
 
 

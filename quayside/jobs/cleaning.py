@@ -30,7 +30,7 @@ from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
 from quayside.sources.csv_files import read_exported_csv, write_csv
 from quayside.sources.tables import RAW_TABLES, ROW_NO, Table, load, small_table
-from quayside.storage import new_folder, write_table
+from quayside.storage import COMPACT, new_folder, write_table
 
 PROFILE_SCHEMA = (
     "table_name string, n_rows bigint, n_columns int, null_cells bigint, duplicate_rows bigint"
@@ -72,9 +72,10 @@ def clean_and_export(
     spark, rules = raw.sparkSession, RULES[table.name]
     options |= rules.statistics(raw)
     path = f"{out_dir}/{table.clean_name}.parquet"
+    clean = partial(clean_table, raw, table, **options, **rules.storing)
     cleaned, trail = run_concurrently(
         spark,
-        lambda: write_table(clean_table(raw, table, **options), path),
+        lambda: write_table(clean(), path, compression=COMPACT),
         lambda: rules.audit(partial(count_and_profile, raw, table), **options),
     )
     after, _ = run_concurrently(

@@ -1,4 +1,4 @@
-"""Data-quality measures. Each reads its table once and combines rows before any shuffle."""
+"""Data-quality measures. Each combines rows before any shuffle."""
 
 from __future__ import annotations
 
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.numbers import percent
+from quayside.operators.screening import screen_repeats
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
 
 
+def _with_copies(df: DataFrame) -> DataFrame:
+    """The same as ``_distinct_rows``, but only rows that may have a copy are shuffled whole."""
+    candidates, single = screen_repeats(df, list(map(quoted, df.columns)))
+    return _distinct_rows(candidates).unionByName(single.withColumn("_copies", F.lit(1)))
+
+
 def count_in_profile(condition: Column) -> Column:
     """An aggregate for ``quality_profile``: the number of rows that meet a condition."""
     return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
@@ -25,11 +32,11 @@ def quality_profile(
 ) -> DataFrame:
     """One row: rows, columns, null cells, and rows that repeat another in every column.
 
-    Finding the repeats shuffles the whole table; set ``distinct`` for one that cannot have any.
-    The ``further`` aggregates are taken in the same pass, and see repeated rows only once.
+    Finding the repeats takes further scans; set ``distinct`` for a table that cannot have any.
+    The ``further`` aggregates are taken in the same query, and see repeated rows only once.
     """
     nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
-    rows = df.withColumn("_copies", F.lit(1)) if distinct else _distinct_rows(df)
+    rows = df.withColumn("_copies", F.lit(1)) if distinct else _with_copies(df)
     return rows.agg(
         F.lit(table_name).alias("table_name"),
         F.expr("zeroifnull(sum(_copies)) AS n_rows"),
