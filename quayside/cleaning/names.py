@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.parsing import strip
-from quayside.operators.joins import lookup, salted_lookup, union_all
+from quayside.operators.joins import salted_lookup, union_all
+from quayside.operators.screening import key_filter, with_may_match
 from quayside.operators.skew import HotKeys
 from quayside.sources.tables import LOGISTICS, PORTS, ROUTES, ROW_NO, TRADE, Table
-from quayside.storage import materialize
 
 TABLES = (LOGISTICS, PORTS, TRADE, ROUTES)
 KINDS = {
@@ -44,30 +44,40 @@ def spellings(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     # Spark has no function for Unicode normal forms. Only the distinct spellings reach Python.
     folded = F.pandas_udf(lambda texts: texts.str.lower().str.normalize("NFC"), "string")
-    counted = materialize(
+    counted = (
         union_all(map(cells, TABLES))
         .groupBy("table_name", "column_name", "kind", "spelling")
         .agg(F.count("*").alias("n_cells"))
         .withColumn("name", folded(strip(F.col("spelling"))))
     )
-    preference = F.struct(-F.col("n_cells"), F.length("spelling"), "spelling")
-    usual = (
-        counted.groupBy("kind", "name", "spelling")
-        .agg(F.sum("n_cells").alias("n_cells"))
-        .groupBy("kind", "name")
-        .agg(F.min(preference)["spelling"].alias("usual"), F.max("n_cells").alias("usual_cells"))
-    )
-    return lookup(counted, usual, ["kind", "name"]).drop("name")
+    # A name has one row per spelling and column here, however many cells hold it.
+    name = Window.partitionBy("kind", "name")
+    alike = name.orderBy("spelling").rangeBetween(Window.currentRow, Window.currentRow)
+    preference = F.struct(-F.col("all_cells"), F.length("spelling"), "spelling")
+    usual = {
+        "usual": F.min(preference).over(name)["spelling"],
+        "usual_cells": F.max("all_cells").over(name),
+    }
+    summed = counted.withColumn("all_cells", F.sum("n_cells").over(alike))
+    return summed.withColumns(usual).drop("name", "all_cells")
 
 
 def respell(raw: DataFrame, table: Table, all_spellings: DataFrame) -> DataFrame:
-    """Replace every name of a raw table by its usual spelling."""
+    """Replace every name of a raw table by its usual spelling.
+
+    Only the rows that may hold another spelling go through the joins.
+    """
     variants = all_spellings.where(F.col("table_name") == table.name).where("spelling != usual")
-    rows = raw.select(ROW_NO, F.struct(*map(quoted, raw.columns)).alias("row"))
+    known = key_filter(variants, ["column_name", "spelling"])
+    marked = raw.select(ROW_NO, F.struct(*map(quoted, raw.columns)).alias("row"))
+    for name in columns_of(table):
+        marked = with_may_match(marked, name, [F.lit(name), F.col("row")[name]], known)
+    may_change = F.expr(" OR ".join(columns_of(table)) or "false")
+    rows = marked.where(may_change).select(ROW_NO, "row")
     for name in columns_of(table):
         own = variants.where(F.col("column_name") == name).select("spelling", "usual")
         keyed, hot = rows.withColumn(name, F.col("row")[name]), HotKeys.of(raw, [name])
         matched = salted_lookup(keyed, own.toDF(name, "usual"), [name], ROW_NO, hot=hot)
         respelled = F.col("row").withField(name, F.coalesce("usual", name))
         rows = matched.select(ROW_NO, respelled.alias("row"))
-    return rows.select("row.*")
+    return rows.select("row.*").unionByName(marked.where(~may_change).select("row.*"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleaning import RULES, names
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources.tables import Table, load, small_table
-from quayside.storage import materialize, new_folder, temporary_stages, write_table
+from quayside.storage import COMPACT, materialize, new_folder, temporary_stages, write_table
 
 REPORT_SCHEMA = (
     "table_name string, column_name string, changed_cells bigint, values_before bigint, "
@@ -26,16 +28,18 @@ def harmonize_names_run(
     """
     out_dir = out_dir or new_folder(spark, "harmonized")
     raw = {table.name: load(spark, data_dir, table, keep_extra=True) for table in names.TABLES}
+    store = partial(write_table, compression=COMPACT)
 
     def rewrite_and_clean(table: Table) -> tuple[int, int]:
-        clean, rewritten = RULES[table.name].clean, f"{out_dir}/rewritten"
+        rules, rewritten = RULES[table.name], f"{out_dir}/rewritten"
         respelled = names.respell(raw[table.name], table, spellings)
-        write_table(respelled, f"{rewritten}/{table.name}.parquet")
+        store(respelled, f"{rewritten}/{table.name}.parquet")
+        stored = load(spark, rewritten, table)
         path = f"{out_dir}/clean/{table.clean_name}.parquet"
         return run_concurrently(
             spark,
-            lambda: clean(load(spark, data_dir, table)).count(),
-            lambda: write_table(clean(load(spark, rewritten, table)), path).count(),
+            lambda: rules.clean(load(spark, data_dir, table)).count(),
+            lambda: store(rules.clean(stored, **rules.storing), path).count(),
         )
 
     with temporary_stages(spark):
