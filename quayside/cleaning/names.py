@@ -13,6 +13,7 @@ from quayside.operators.joins import salted_lookup, union_all
 from quayside.operators.screening import key_filter, with_may_match
 from quayside.operators.skew import HotKeys
 from quayside.sources.tables import LOGISTICS, PORTS, ROUTES, ROW_NO, TRADE, Table
+from quayside.storage import materialize
 
 TABLES = (LOGISTICS, PORTS, TRADE, ROUTES)
 KINDS = {
@@ -65,7 +66,8 @@ def spellings(raw: Mapping[str, DataFrame]) -> DataFrame:
 def respell(raw: DataFrame, table: Table, all_spellings: DataFrame) -> DataFrame:
     """Replace every name of a raw table by its usual spelling.
 
-    Only the rows that may hold another spelling go through the joins.
+    Only the rows that may hold another spelling go through the joins. They are stored first, so
+    that one pass over them finds the hot keys of all the joins.
     """
     variants = all_spellings.where(F.col("table_name") == table.name).where("spelling != usual")
     known = key_filter(variants, ["column_name", "spelling"])
@@ -73,11 +75,13 @@ def respell(raw: DataFrame, table: Table, all_spellings: DataFrame) -> DataFrame
     for name in columns_of(table):
         marked = with_may_match(marked, name, [F.lit(name), F.col("row")[name]], known)
     may_change = F.expr(" OR ".join(columns_of(table)) or "false")
-    rows = marked.where(may_change).select(ROW_NO, "row")
+    rows = materialize(marked.where(may_change).select(ROW_NO, "row"))
+    cells = F.array(*(F.col("row")[name] for name in columns_of(table)))
+    hot = HotKeys.of(rows.select(F.explode(cells).alias("spelling")), ["spelling"])
     for name in columns_of(table):
         own = variants.where(F.col("column_name") == name).select("spelling", "usual")
-        keyed, hot = rows.withColumn(name, F.col("row")[name]), HotKeys.of(raw, [name])
-        matched = salted_lookup(keyed, own.toDF(name, "usual"), [name], ROW_NO, hot=hot)
-        respelled = F.col("row").withField(name, F.coalesce("usual", name))
+        keyed = rows.withColumn("spelling", F.col("row")[name])
+        matched = salted_lookup(keyed, own, ["spelling"], ROW_NO, hot=hot)
+        respelled = F.col("row").withField(name, F.coalesce("usual", "spelling"))
         rows = matched.select(ROW_NO, respelled.alias("row"))
     return rows.select("row.*").unionByName(marked.where(~may_change).select("row.*"))

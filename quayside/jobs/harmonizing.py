@@ -32,14 +32,16 @@ def harmonize_names_run(
 
     def rewrite_and_clean(table: Table) -> tuple[int, int]:
         rules, rewritten = RULES[table.name], f"{out_dir}/rewritten"
-        respelled = names.respell(raw[table.name], table, spellings)
+        respelled = names.respell(raw[table.name], table, variants)
         store(respelled, f"{rewritten}/{table.name}.parquet")
         stored = load(spark, rewritten, table)
         path = f"{out_dir}/clean/{table.clean_name}.parquet"
+        # No statistic depends on a name, so the raw and the rewritten table have the same.
+        clean = partial(rules.clean, **rules.statistics(stored))
         return run_concurrently(
             spark,
-            lambda: rules.clean(load(spark, data_dir, table)).count(),
-            lambda: store(rules.clean(stored, **rules.storing), path).count(),
+            lambda: clean(load(spark, data_dir, table)).count(),
+            lambda: store(clean(stored, **rules.storing), path).count(),
         )
 
     with temporary_stages(spark):
@@ -51,6 +53,7 @@ def harmonize_names_run(
             F.count_distinct("usual"),
         )
         figures = {tuple(row[:2]): row[2:] for row in by_column.collect()}
+        variants = materialize(spellings.where(is_changed), "table_name", "column_name")
         clean_rows = map_concurrently(spark, rewrite_and_clean, names.TABLES)
     report = [
         (table.name, column, *figures.get((table.name, column), (0, 0, 0)), *counts)

@@ -132,6 +132,17 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counted(df, n_read):
+    """The same rows. Every pass over them adds their number to the accumulator ``n_read``."""
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(tally, df.schema)
+
+
 def shuffled(df):
     """The rows and uncompressed bytes that a query shuffles where no table counts as small."""
     spark = df.sparkSession
