Profile tables in fewer passes in etl_run

Symptom: etl_run read 5.0 million rows for 0.6 million rows of input, and parsed every exported CSV file two or three times.
Evidence: Each of its ten quality profiles scanned for fingerprints, again for the rows that may repeat, and again for all other rows.
Fix: One aggregation now takes all figures and compares the possible repeats. Exported tables with a unique key need no fingerprints, as only rows whose key may have changed in the export can be equal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2455 -> 1900 s, shuffle 3.45 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 10.76 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10202 -> 7748 s, shuffle 20.98 -> 19.01 GB, spill 0.23 -> 0.06 GB, read 125.91 -> 64.72 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2186 -> 2028 s, shuffle 3.36 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 20.15 -> 10.54 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -28,7 +28,7 @@ from quayside.operators.quality import quality_profile
 from quayside.operators.rows import keep_positive
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
-from quayside.sources.csv_files import read_exported_csv, write_csv
+from quayside.sources.csv_files import is_read_as_written, read_exported_csv, write_csv
 from quayside.sources.tables import RAW_TABLES, ROW_NO, Table, load, small_table
 from quayside.storage import COMPACT, new_folder, write_table
 
@@ -57,7 +57,10 @@ def _export(cleaned: DataFrame, table: Table, out_dir: str, read_back: bool) ->
     rows, path = cleaned.drop(ROW_NO), f"{out_dir}/{name}"
     if read_back:
         write_csv(rows, path)
-        return quality_profile(read_exported_csv(spark, path, dict(rows.dtypes)), name).first()
+        written = read_exported_csv(spark, path, dict(rows.dtypes))
+        # Clean keys are unique, so rows can only become equal if the export changes their keys.
+        distinct = is_read_as_written(table.key) if table.key else False
+        return quality_profile(written, name, distinct=distinct).first()
     profile = quality_profile(rows, name, distinct=bool(table.key))
     return run_concurrently(spark, profile.first, lambda: write_csv(rows, path))[0]
 

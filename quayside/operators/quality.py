@@ -9,40 +9,40 @@ from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.numbers import percent
-from quayside.operators.screening import screen_repeats
+from quayside.operators.screening import with_may_repeat
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
 
 
-def _with_copies(df: DataFrame) -> DataFrame:
-    """The same as ``_distinct_rows``, but only rows that may have a copy are shuffled whole."""
-    candidates, single = screen_repeats(df, list(map(quoted, df.columns)))
-    return _distinct_rows(candidates).unionByName(single.withColumn("_copies", F.lit(1)))
-
-
 def count_in_profile(condition: Column) -> Column:
     """An aggregate for ``quality_profile``: the number of rows that meet a condition."""
-    return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
+    return F.count_if(condition)
 
 
 def quality_profile(
-    df: DataFrame, table_name: str, *further: Column, distinct: bool = False
+    df: DataFrame, table_name: str, *further: Column, distinct: Column | bool = False
 ) -> DataFrame:
     """One row: rows, columns, null cells, and rows that repeat another in every column.
 
-    Finding the repeats takes further scans; set ``distinct`` for a table that cannot have any.
-    The ``further`` aggregates are taken in the same query, and see repeated rows only once.
+    One scan takes all figures and the ``further`` aggregates, and shuffles only the rows that may
+    have a copy. Finding those rows takes a scan before it, which ``distinct`` saves: set it for a
+    table that cannot have repeats, or give a condition that only rows without a copy can meet.
     """
-    nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
-    rows = df.withColumn("_copies", F.lit(1)) if distinct else _with_copies(df)
+    columns = list(map(quoted, df.columns))
+    nulls_in_row = " + ".join(f"int({name} IS NULL)" for name in columns)
+    if distinct is False:
+        rows = with_may_repeat(df, "_may_repeat", columns)
+    else:
+        rows = df.withColumn("_may_repeat", ~F.lit(distinct).eqNullSafe(True))
+    candidate = F.when(F.col("_may_repeat"), F.struct(*columns))
     return rows.agg(
         F.lit(table_name).alias("table_name"),
-        F.expr("zeroifnull(sum(_copies)) AS n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"),
-        F.expr(f"zeroifnull(sum(_copies * ({nulls_in_row}))) AS null_cells"),
-        F.expr("zeroifnull(sum(_copies - 1)) AS duplicate_rows"),
+        F.count("*").alias("n_rows"),
+        F.lit(len(columns)).alias("n_columns"),
+        F.expr(f"zeroifnull(sum({nulls_in_row})) AS null_cells"),
+        (F.count_if("_may_repeat") - F.count_distinct(candidate)).alias("duplicate_rows"),
         *further,
     )
 

@@ -58,12 +58,22 @@ def screen(
     return candidates.drop("_may_match"), rest.drop("_may_match")
 
 
+def _recurring(df: DataFrame, key: Sequence[Column | str]) -> tuple[list[Column], DataFrame]:
+    """A key's fingerprint, and the filter of the fingerprints that occur more than once."""
+    fingerprint = F.shiftrightunsigned(F.xxhash64(*key), 64 - _FINGERPRINT_BITS)
+    recurring = df.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
+    return [fingerprint], key_filter(recurring, ["fingerprint"])
+
+
 def screen_repeats(df: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur again in ``df``, and those whose key certainly does not.
 
     Only fingerprints are shuffled. ``df`` is read for them and for each part, and must give the
     same rows every time.
     """
-    fingerprint = F.shiftrightunsigned(F.xxhash64(*key), 64 - _FINGERPRINT_BITS)
-    recurring = df.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
-    return screen(df, [fingerprint], key_filter(recurring, ["fingerprint"]))
+    return screen(df, *_recurring(df, key))
+
+
+def with_may_repeat(df: DataFrame, name: str, key: Sequence[Column | str]) -> DataFrame:
+    """Add the verdict of ``screen_repeats`` as a column, so that one scan serves both parts."""
+    return with_may_match(df, name, *_recurring(df, key))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import quoted
+from quayside.functions.numbers import all_known
 from quayside.functions.parsing import null_if_missing
 from quayside.operators.joins import lookup
 from quayside.sources import deliveries
@@ -49,6 +50,14 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
     return _blank_missing(reader.csv(escape_glob(path)))
 
 
+def is_read_as_written(texts: Sequence[str]) -> Column:
+    """Whether these text cells of a row of ``read_exported_csv`` are certainly unchanged.
+
+    A null may have been a missing-value token, and a replacement character any invalid byte.
+    """
+    return all_known(*texts) & ~F.concat(*texts).contains("\N{REPLACEMENT CHARACTER}")
+
+
 def _blank_missing(df: DataFrame) -> DataFrame:
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
     return df.withColumns({name: null_if_missing(df[quoted(name)]) for name in texts})

@@ -6,17 +6,20 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quayside.jobs import analysis, cleaning
 from quayside.plans import trade
 from quayside.plans.countries import country_risk_profile
 from quayside.plans.ports import ports_summary
-from quayside.sources.tables import RAW_TABLES
+from quayside.sources.csv_files import read_exported_csv
+from quayside.sources.tables import RAW_TABLES, ROUTES, load
 from tests.support import (
     CLEAN_STATEMENTS,
     as_exported,
     assert_same_rows,
     by_sql,
+    counted,
     read_csv_folder,
     rows_of,
     write_tables,
@@ -70,6 +73,28 @@ def test_the_whole_run_reports_what_reads_back(spark, data_dir, tmp_path):
     assert [int(row["affected"]) for row in exports] == [row["n_rows"] for row in expected]
 
 
+def test_one_pass_over_the_files_finds_the_rows_that_became_equal(spark, tmp_path, monkeypatch):
+    cities = [None, None, "", "NA", " NA", "Kiel", "Kiel", "Kiel ", "Kiel\r", "Kiel\n", '"Kiel"']
+    legs = [{"start_port": "P", "destination_city": city} for city in cities]
+    raw = load(spark, write_tables(tmp_path, road_routes=legs), ROUTES)
+    n_read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        cleaning, "read_exported_csv", lambda *args: counted(read_exported_csv(*args), n_read)
+    )
+    profile = cleaning.clean_and_export(raw, ROUTES, f"{tmp_path}/out", read_back=True).profile
+    assert (profile.n_rows, profile.duplicate_rows) == (9, 2)
+    assert n_read.value == 9
+
+
+def test_keys_that_differ_only_in_invalid_bytes_read_back_as_repeats(spark, tmp_path):
+    # Made up for the test: names in hexadecimal, of which two end in a byte that is not UTF-8.
+    legs = [{"start_port": "P", "destination_city": city} for city in ("4BFE", "4BFF", "4B")]
+    raw = load(spark, write_tables(tmp_path, road_routes=legs), ROUTES)
+    raw = raw.withColumn("destination_city", F.unhex("destination_city").cast("string"))
+    profile = cleaning.clean_and_export(raw, ROUTES, f"{tmp_path}/out", read_back=True).profile
+    assert (profile.n_rows, profile.duplicate_rows) == (3, 1)
+
+
 def test_a_rerun_replaces_earlier_output_and_reports_can_read_it(spark, sample, messy, tmp_path):
     out = str(tmp_path)
     cleaning.etl_run(spark, messy, out)

@@ -1,13 +1,14 @@
 """Repeats are found exactly, without shuffling the rows that occur once."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators import screening
-from quayside.operators.quality import quality_profile
+from quayside.operators.quality import count_in_profile, quality_profile
 from quayside.operators.rows import dedup_first, sparse_dedup_first
 from quayside.sources.tables import small_table
 from quayside.storage import materialize
-from tests.support import column, shuffled
+from tests.support import column, counted, shuffled
 
 
 def test_rows_that_occur_once_are_not_shuffled_whole(spark):
@@ -30,3 +31,17 @@ def test_equal_fingerprints_do_not_make_rows_equal(spark, monkeypatch, bits):
     assert quality_profile(rows.drop("row_no"), "t").collect() == [("t", 9, 3, 12, 4)]
     for dedup in (dedup_first, sparse_dedup_first):
         assert column(dedup(rows, ["x", "y"], "row_no"), "row_no") == [0, 1, 3, 4, 6]
+
+
+def test_a_profile_takes_two_passes_and_counts_repeated_rows_in_every_figure(spark):
+    cells = [("a", 1), ("a", 1), ("", 2), (None, 2), (None, None), (None, None), ("b", 3)]
+    n_read = spark.sparkContext.accumulator(0)
+    rows = counted(small_table(spark, cells, "x string, y bigint"), n_read)
+    profile = quality_profile(rows, "t", count_in_profile(F.col("y") < 3), F.max("y"))
+    assert profile.collect() == [("t", 7, 2, 5, 2, 4, 3)]
+    assert n_read.value == 2 * len(cells)
+
+
+def test_rows_are_compared_unless_they_are_known_to_be_distinct(spark):
+    rows = small_table(spark, [(None,), (None,), (1,), (1,), (2,)], "x bigint")
+    assert quality_profile(rows, "t", distinct=F.col("x") > 1).collect() == [("t", 5, 1, 2, 2)]
