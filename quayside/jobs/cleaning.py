Free the shuffle files of etl_run as it goes

Symptom: etl_run was stopped on 0.10 GB of input at 0.76 GB of disk, over its limit of 0.70 GB.
Evidence: 280 MB had been shuffled by then, and Spark kept those files until a garbage collection while the CSV exports were being written.
Fix: Run the job through materialize_result, which removes the shuffle files of each query as soon as it ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2455 -> 1900 s, shuffle 3.45 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 10.76 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10202 -> 7748 s, shuffle 20.98 -> 19.01 GB, spill 0.23 -> 0.06 GB, read 125.91 -> 64.72 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2186 -> 2028 s, shuffle 3.36 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 20.15 -> 10.54 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,7 +30,7 @@ from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import tables
 from quayside.sources.csv_files import is_read_as_written, read_exported_csv, write_csv
 from quayside.sources.tables import RAW_TABLES, ROW_NO, Table, load, small_table
-from quayside.storage import COMPACT, new_folder, write_table
+from quayside.storage import COMPACT, materialize_result, new_folder, write_table
 
 PROFILE_SCHEMA = (
     "table_name string, n_rows bigint, n_columns int, null_cells bigint, duplicate_rows bigint"
@@ -210,9 +210,14 @@ def etl_run(
         options = options_for(table, years, date_formats)
         return clean_and_export(raw[table.name], table, out_dir, read_back=True, **options)
 
-    outcomes = map_concurrently(spark, run, RAW_TABLES)
-    write_log(spark, (outcome.trail for outcome in outcomes), f"{out_dir}/etl_log")
-    return small_table(spark, (outcome.profile for outcome in outcomes), PROFILE_SCHEMA)
+    def report() -> DataFrame:
+        outcomes = map_concurrently(spark, run, RAW_TABLES)
+        write_log(spark, (outcome.trail for outcome in outcomes), f"{out_dir}/etl_log")
+        profiles = (outcome.profile for outcome in outcomes)
+        return small_table(spark, profiles, PROFILE_SCHEMA).coalesce(1)
+
+    # This frees the shuffle files of each cleaning before its much larger CSV export is written.
+    return materialize_result(spark, report)
 
 
 def etl_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

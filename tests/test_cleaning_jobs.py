@@ -95,6 +95,20 @@ def test_keys_that_differ_only_in_invalid_bytes_read_back_as_repeats(spark, tmp_
     assert (profile.n_rows, profile.duplicate_rows) == (3, 1)
 
 
+def test_a_run_frees_its_shuffle_files_as_it_goes(spark, empty, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    seen, clean_and_export = [], cleaning.clean_and_export
+
+    def watched(*args, **options):
+        seen.append(spark.conf.get(setting))
+        return clean_and_export(*args, **options)
+
+    monkeypatch.setattr(cleaning, "clean_and_export", watched)
+    report = cleaning.etl_run(spark, empty).collect()
+    assert [row.table_name for row in report] == [table.clean_name for table in RAW_TABLES]
+    assert (seen, spark.conf.get(setting)) == (["true"] * len(RAW_TABLES), "false")
+
+
 def test_a_rerun_replaces_earlier_output_and_reports_can_read_it(spark, sample, messy, tmp_path):
     out = str(tmp_path)
     cleaning.etl_run(spark, messy, out)
