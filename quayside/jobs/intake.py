@@ -14,7 +14,7 @@ from quayside.functions.expressions import as_rows, quoted, record
 from quayside.functions.numbers import first_where
 from quayside.functions.parsing import ISO_DATES, parse_date
 from quayside.jobs.cleaning import Outcome, clean_and_export, options_for, write_log
-from quayside.operators.joins import salted_lookup, sparse_lookup, union_all
+from quayside.operators.joins import salted_lookup, sparse_anti_join, union_all
 from quayside.runtime import map_concurrently, run_concurrently
 from quayside.sources import deliveries
 from quayside.sources.csv_files import read_csv, read_exported_csv
@@ -246,6 +246,8 @@ def trade_merge_deliveries(
         lambda: stored.replace(start, version=0),
         lambda: load_dataset(load_deliveries(spark, data_dir), TRADE, out_dir),
     )
-    changed = merge_trade(stored, records).select(*TRADE.key, "change")
-    merged = sparse_lookup(stored.read(), changed, TRADE.key, nulls_equal=True)
-    return merged.fillna({"change": "unchanged"})
+    # This keeps reading the versions that exist now, as the merge only adds a new one.
+    before = stored.read()
+    changed = merge_trade(stored, records).select(*before.columns, "change")
+    kept = sparse_anti_join(before, changed.where(F.col("change") == "updated"), TRADE.key)
+    return kept.withColumn("change", F.lit("unchanged")).unionByName(changed)
